@@ -15,7 +15,6 @@ def summarize_exposure(accounts: DataFrame, positions: DataFrame) -> DataFrame:
 
     ``position_text`` is ``flat``, a description of the only position, or a line of totals.
     """
-    n_positions, gross, unrealized = (F.col(c) for c in ("n_positions", "gross_value", "unrealized_pl"))
     totals = positions.groupBy("account_id").agg(
         F.count("*").alias("n_positions"),
         F.sum(F.abs("market_value")).alias("gross_value"),
@@ -23,6 +22,8 @@ def summarize_exposure(accounts: DataFrame, positions: DataFrame) -> DataFrame:
         F.min(F.struct("symbol", "side", "qty", "avg_entry_price")).alias("only"),
     )
 
+    n_positions = F.col("n_positions")
+    gross, unrealized = F.col("gross_value"), F.col("unrealized_pl")
     entry_price = F.coalesce("only.avg_entry_price", F.lit(0.0))
     one_position = F.format_string(
         "%d %s %s @ $%s",

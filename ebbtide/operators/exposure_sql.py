@@ -17,7 +17,8 @@ WITH totals AS (
 SELECT account_id, n_positions, gross_value, unrealized_pl,
     CASE n_positions WHEN 0 THEN 'flat'
     WHEN 1 THEN format(
-        '{{}} @ ${{}}{{:.2f}}', holding, if(price < 0, '-', ''), {DISPLAY_SIZE_SQL.format("price", 2)}
+        '{{}} @ ${{}}{{:.2f}}', holding, if(price < 0, '-', ''),
+        {DISPLAY_SIZE_SQL.format("price", 2)}
     )
     ELSE format(
         '{{}} positions, gross ${{:,}}, unrealized {{}}{{:,.2f}}', n_positions,

@@ -106,7 +106,8 @@ def _chain_steps(steps: DataFrame, keys: list[str], order: list[str]) -> DataFra
         kept, added = 1.0, 0.0
         for batch in batches:
             keep_before, add_before = [], []
-            for is_first, keep, add in zip(*batch.select(["is_first", "keep", "add"]).to_pydict().values()):
+            columns = [batch[name].to_pylist() for name in ("is_first", "keep", "add")]
+            for is_first, keep, add in zip(*columns):
                 if is_first:
                     kept, added = 1.0, 0.0
                 keep_before.append(kept)
@@ -138,12 +139,9 @@ def average_cost_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     # Quantities alone decide what a fill does to the entry price: it keeps a part of it and adds
     # an amount. Steps of that form combine into one, first within minutes and then across them.
     keep, add = F.col("keep"), F.col("add")
-    steps = running_positions(recorded_fills(records).where(price > 0)).withColumns(
-        {
-            "keep": F.when(starts_anew, 0.0).when(enlarges, held / position).otherwise(1.0),
-            "add": F.when(starts_anew, price).when(enlarges, price * traded / position).otherwise(0.0),
-        }
-    )
+    new_share = F.when(starts_anew, 1.0).when(enlarges, traded / position).otherwise(0.0)
+    ledger = running_positions(recorded_fills(records).where(price > 0))
+    steps = ledger.withColumns({"keep": 1 - new_share, "add": new_share * price})
     steps = _chain_steps(steps, POSITION_MINUTE, FILL_ORDER).checkpoint()
 
     last_fill = F.struct(*FILL_ORDER)

@@ -306,12 +306,13 @@ def monthly_account_returns(
     snapshots = spark.read.schema(SNAPSHOTS).parquet(f"{data_dir}/snapshots.parquet")
 
     by_month = Window.partitionBy("account_id").orderBy("month_start")
+    previous_end = F.lag("end_equity", default=settings.starting_capital).over(by_month)
     start_equity, growth = F.col("start_equity"), F.col("growth")
     months = (
         equity_readings(snapshots)
         .groupBy("account_id", F.trunc("et_date", "month").alias("month_start"))
         .agg(F.count("*").alias("n_readings"), F.max_by("equity", "et_date").alias("end_equity"))
-        .withColumn("start_equity", F.lag("end_equity", 1, settings.starting_capital).over(by_month))
+        .withColumn("start_equity", previous_end)
         .withColumn("growth", F.when(start_equity > 0, F.col("end_equity") / start_equity))
         # Idle accounts all tie at a growth of exactly 1; the slice spreads them over tasks.
         .withColumn("slice", F.pmod(F.xxhash64("account_id"), F.lit(GROUP_SLICES)))

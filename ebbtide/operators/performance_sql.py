@@ -85,7 +85,8 @@ WITH figures AS (
         coalesce(avg(pnl) FILTER (pnl < 0), 0) AS avg_loss,
         coalesce(max(pnl), 0) AS largest_win, coalesce(min(pnl), 0) AS largest_loss,
         coalesce(avg(pnl), 0) AS expectancy,
-        coalesce(sum(pnl) FILTER (pnl > 0), 0) AS won, coalesce(-sum(pnl) FILTER (pnl < 0), 0) AS lost
+        coalesce(sum(pnl) FILTER (pnl > 0), 0) AS won,
+        coalesce(-sum(pnl) FILTER (pnl < 0), 0) AS lost
     FROM ({READING_SPANS_SQL}) LEFT JOIN ({DAILY_PNL_SQL}) USING (account_id) GROUP BY account_id
 )
 SELECT * EXCLUDE (won, lost),
@@ -144,6 +145,7 @@ WITH ends AS (
 SELECT account_id, month_start, n_readings, start_equity, end_equity,
     (growth - 1) * 100 AS return_pct,
     CASE WHEN growth IS NOT NULL
-         THEN rank() OVER (PARTITION BY month_start ORDER BY growth DESC NULLS LAST) END AS month_rank
+         THEN rank() OVER (PARTITION BY month_start ORDER BY growth DESC NULLS LAST)
+    END AS month_rank
 FROM months
 """

@@ -65,7 +65,11 @@ def closed_bar_signals(
 
 
 def size_targets(
-    holdings: DataFrame, assets: DataFrame, raw_bars: DataFrame, days: list[date], settings: Settings
+    holdings: DataFrame,
+    assets: DataFrame,
+    raw_bars: DataFrame,
+    days: list[date],
+    settings: Settings,
 ) -> DataFrame:
     """Screen each holding on its ``as_of`` date, one of ``days``, and size it in whole shares.
 
@@ -115,6 +119,7 @@ def decide_transitions(targets: DataFrame, positions: DataFrame, settings: Setti
     status, transition, action = F.col("status"), F.col("transition"), F.col("action")
     current, target, delta = F.col("current_qty"), F.col("target_qty"), F.col("delta")
     wanted = F.col("signal") * F.col("target_abs_qty")
+    goes_flat = transition.isin("shortable_skip", "flip")
     held = positions.select(*HOLDING_KEY, "signed_qty", "available_qty")
 
     decisions = (
@@ -129,7 +134,7 @@ def decide_transitions(targets: DataFrame, positions: DataFrame, settings: Setti
             .when(F.signum(wanted) == -F.signum(current), "flip")
             .otherwise("scale"),
         )
-        .withColumn("target_qty", F.when(transition.isin("shortable_skip", "flip"), 0).otherwise(wanted))
+        .withColumn("target_qty", F.when(goes_flat, 0).otherwise(wanted))
         .withColumn("delta", target - current)
         .withColumn(
             "action",
@@ -170,7 +175,9 @@ def gate_orders(decisions: DataFrame, sent_orders: DataFrame) -> DataFrame:
         .otherwise("submit")
     )
     return (
-        decisions.join(used_keys, order_key, "left").withColumn("outcome", outcome).drop("key_is_used")
+        decisions.join(used_keys, order_key, "left")
+        .withColumn("outcome", outcome)
+        .drop("key_is_used")
     )
 
 
@@ -288,12 +295,13 @@ def decision_table(
     """The day's decisions as display rows for each account's run summary; dashes mark skips."""
     signal = F.col("signal")
     weight_text = number_text(F.col("weight") * 100, 2, unit="%", settle_decimals=6)
+    signal_text = F.when(signal == 1, "LONG").when(signal == -1, "SHORT").otherwise(DASH)
     position_text = F.format_string("%d → %d", "current_qty", "target_qty")
     order_text = F.format_string("%s %d", "side", "qty")
     return plan_day(spark, data_dir, as_of, settings).select(
         *HOLDING_KEY,
         weight_text.alias("weight_text"),
-        F.when(signal == 1, "LONG").when(signal == -1, "SHORT").otherwise(DASH).alias("signal_text"),
+        signal_text.alias("signal_text"),
         "transition",
         F.when(signal.isNotNull(), position_text).otherwise(DASH).alias("position_text"),
         F.when(F.col("action").isNotNull(), order_text).otherwise(DASH).alias("orders_text"),
@@ -341,7 +349,7 @@ def stale_orders(
 def last_closed_bars(
     spark: SparkSession, data_dir: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """For every symbol and day on which a launch needed it, the last two closes and their signal."""
+    """The last two closes and their signal, for every symbol and day that a launch asked for."""
     requests = spark.read.schema(RUN_REQUESTS).parquet(f"{data_dir}/run_requests.parquet")
     universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
     raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
@@ -400,5 +408,6 @@ def order_signal_audit(
         .where(F.col("side").isin("buy", "sell") & F.col("client_order_id").isin(signal_keys))
         .withColumn("order_signal", F.when(F.col("side") == "buy", 1).otherwise(-1))
         .join(signals, ["symbol", "et_date"], "left")
-        .select("id", *HOLDING_KEY, "et_date", "order_signal", "bar_signal", verdict.alias("verdict"))
+        .withColumn("verdict", verdict)
+        .select("id", *HOLDING_KEY, "et_date", "order_signal", "bar_signal", "verdict")
     )

@@ -381,13 +381,16 @@ def sharpe_bootstrap(
     data_dir: str,
     as_of: date = AS_OF,
     settings: Settings = Settings(),
-    n_resamples: int = 1_000,
+    n_draws: int = 100,
+    n_shuffles: int = 30,
     min_trades: int = 30,
 ) -> DataFrame:
     """A 90% bootstrap interval around each symbol's Sharpe ratio, to tell an edge from luck.
 
-    The draws are seeded by the symbol and made from its sorted trades, so neither row order nor
-    a retried task changes the interval.
+    A resample is a count of how often each trade is drawn. Each of ``n_draws`` sets of counts is
+    applied to ``n_shuffles`` orderings of the trades, so one matrix product gives thousands of
+    resamples from few random numbers. The generator is seeded by the symbol and the trades start
+    sorted, so neither row order nor a retried task changes the interval.
     """
     raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
     series = reversal_series(clean_bars(raw_bars, settings.lookback_start(as_of), as_of))
@@ -397,10 +400,16 @@ def sharpe_bootstrap(
     def resampled_interval(seeds: pd.Series, samples: pd.Series) -> pd.DataFrame:
         intervals = []
         for seed, trades in zip(seeds, samples):
-            draws = np.random.default_rng(seed).choice(trades, (n_resamples, len(trades)))
-            mean = draws.mean(axis=1)
-            draws -= mean[:, None]
-            deviation = np.sqrt(np.einsum("ij,ij->i", draws, draws) / (len(trades) - 1))
+            n, random = len(trades), np.random.default_rng(seed)
+            picks = random.integers(n, size=(n_draws, n)) + n * np.arange(n_draws)[:, None]
+            counts = np.bincount(picks.ravel(), minlength=picks.size).reshape(picks.shape)
+
+            # Measured from the median, a resample of identical trades has a deviation of exactly 0.
+            median = trades[n // 2]
+            offsets = random.permuted(np.tile(trades - median, (n_shuffles, 1)), axis=1).T
+            sums, squares = counts @ offsets, counts @ offsets**2
+            mean = median + sums / n
+            deviation = np.sqrt(np.maximum(squares - sums**2 / n, 0) / (n - 1))
             sharpe = mean / np.where(deviation > NEAR_ZERO, deviation, np.inf) * annualize + 0.0
             intervals.append(np.quantile(sharpe, [0.05, 0.95], method="inverted_cdf"))
         return pd.DataFrame(intervals, columns=["sharpe_low", "sharpe_high"])

@@ -65,7 +65,8 @@ def backtest_run(
     # Each symbol is worked out once, however many accounts list it. Caching keeps the series
     # partitioned by symbol for the four outputs that are made from it.
     bars = clean_bars(raw_bars, settings.lookback_start(as_of), as_of)
-    series = reversal_series(bars.join(holdings.select("symbol").distinct(), "symbol")).persist()
+    listed = holdings.select("symbol").distinct()
+    series = reversal_series(bars.join(listed, "symbol", "left_semi")).persist()
     try:
         buckets = bucket_by_sample(series, settings.in_sample_share)
         buckets.write.mode("overwrite").parquet(f"{output_dir}/sample_buckets/as_of={as_of}")
@@ -75,7 +76,8 @@ def backtest_run(
 
         returns = daily_portfolio_returns(holdings, symbol_histories(series))
         equity = compound_equity(returns, settings.starting_capital)
-        equity.write.mode("overwrite").parquet(f"{output_dir}/portfolio_curves/as_of={as_of}")
+        equity_dir = f"{output_dir}/portfolio_curves/as_of={as_of}"
+        equity.write.mode("overwrite").parquet(equity_dir)
 
         trade = F.when(F.col("long_only"), F.col("long_only_return")).otherwise(
             F.col("trade_log_return")
@@ -94,7 +96,7 @@ def backtest_run(
     finally:
         series.unpersist()
 
-    equity = spark.read.schema(equity.schema).parquet(f"{output_dir}/portfolio_curves/as_of={as_of}")
+    equity = spark.read.schema(equity.schema).parquet(equity_dir)
     stats = score_portfolios(equity, settings.periods_per_year)
     stats.write.mode("overwrite").parquet(f"{output_dir}/portfolio_stats/as_of={as_of}")
 

@@ -225,7 +225,8 @@ def report_table(spark: SparkSession, data_dir: str, settings: Settings = Settin
 def _table_row(*cells: Column) -> Column:
     """A line of a Markdown table. Null shows as a dash; hand-typed text cannot break the table."""
     texts = [F.coalesce(cell.cast("string"), F.lit(DASH)) for cell in cells]
-    texts = [F.regexp_replace(F.translate(text, "\r\n", "  "), r"[|\\<]", r"\\$0") for text in texts]
+    texts = [F.translate(text, "\r\n", "  ") for text in texts]
+    texts = [F.regexp_replace(text, r"[|\\<]", r"\\$0") for text in texts]
     return F.format_string("| %s |", F.concat_ws(" | ", *texts))
 
 
@@ -282,8 +283,9 @@ def report_documents(
     until = datetime.combine(as_of, report_time, MARKET_ZONE)
     orders = (
         list_recent_orders(typed_orders(latest_records(records)), universe, until)
+        .withColumn("line", order_line)
         .groupBy("account_id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", order_line.alias("line")))).alias("rows"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "line"))).alias("rows"))
         .select("account_id", F.concat_ws("\n", F.lit(ORDERS_HEADER), "rows.line").alias("orders"))
     )
 

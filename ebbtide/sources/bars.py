@@ -167,7 +167,7 @@ def scan_bars(
 
     return (
         clean_bars(raw_bars, settings.lookback_start(as_of), as_of)
-        .join(universe.select("symbol").distinct(), "symbol")
+        .join(universe.select("symbol").distinct(), "symbol", "left_semi")
         .select(*BAR_KEY, *BAR_VALUES)
     )
 

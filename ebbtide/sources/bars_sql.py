@@ -7,8 +7,8 @@ FROM raw_bars WHERE isfinite(close) AND close > 0
 
 CLEAN_BARS_SQL = f"""
 SELECT symbol, et_date,
-    nullif(open, 'NaN'::DOUBLE) AS open, nullif(high, 'NaN'::DOUBLE) AS high,
-    nullif(low, 'NaN'::DOUBLE) AS low, close, nullif(volume, 'NaN'::DOUBLE) AS volume
+    if(isnan(open), NULL, open) AS open, if(isnan(high), NULL, high) AS high,
+    if(isnan(low), NULL, low) AS low, close, if(isnan(volume), NULL, volume) AS volume
 FROM ({VALID_BARS_SQL})
 QUALIFY row_number() OVER (PARTITION BY symbol, et_date ORDER BY ts DESC, seq DESC) = 1
 """

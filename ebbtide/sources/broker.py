@@ -220,14 +220,14 @@ def upsert_orders(records: DataFrame, table_dir: str) -> DataFrame:
         stored = table.select(
             "id", F.col("fetched_at").alias("stored_fetch"), F.col("month").alias("stored_month")
         )
+        # An order stays in the month it was first stored in, even if its creation time changes.
         newer = (
             offered.join(stored, "id", "left")
             .where(F.col("stored_fetch").isNull() | (F.col("fetched_at") > F.col("stored_fetch")))
+            .withColumn("month", F.coalesce("stored_month", "month"))
             .checkpoint()
         )
-        # A corrected creation time moves an order, so its former month is rewritten as well.
-        moves = newer.select("month", "stored_month").distinct().collect()
-        months = sorted({month for move in moves for month in move if month is not None})
+        months = [row.month for row in newer.select("month").distinct().collect()]
         if months:
             kept = table.where(F.col("month").isin(months)).join(newer, "id", "left_anti")
             merged = kept.unionByName(newer.select(*table.columns))

@@ -14,9 +14,10 @@ from ebbtide.sources.schemas import LANDING_FILES, SNAPSHOT_ORDERS, SNAPSHOT_POS
 from ebbtide.sources.storage import find_paths, new_output_dir
 
 # A price file's header is t,T,s,i,o,h,l,c. Spark cannot tell t from T, so fields go by position.
+# Spark fills _corrupt_record when a line has too few or too many fields.
 PRICE_LINE = """
     bar_date string, closing_time string, symbol string, bar_interval string,
-    open string, high string, low string, close string
+    open string, high string, low string, close string, _corrupt_record string
 """
 
 # Variants keep each value's JSON type, so one value of the wrong type spoils only its own column.
@@ -30,7 +31,7 @@ ISO_INSTANT = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\
 
 
 def landed_files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """The files of one kind, as rows of the landing table plus ``path``; none if there is no folder.
+    """The files of one kind, as landing table rows plus ``path``; none for a missing folder.
 
     In a plain folder all files count as that kind. A file's date is the one in its name, or else
     the day it was last changed, and its account comes from a parent folder ``account_id=<n>``.
@@ -39,6 +40,7 @@ def landed_files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
         table = spark.read.schema(LANDING_FILES).parquet(f"{data_dir}/landing_files.parquet")
         return table.where(F.col("kind") == kind).withColumn("path", F.lit(None).cast("string"))
 
+    account_in_path = F.regexp_extract("path", r"/account_id=(\d+)/", 1).try_cast("bigint")
     date_in_name = F.regexp_extract("path", r"(\d{4}-\d\d-\d\d)[^/]*$", 1).try_cast("date")
     return (
         spark.read.format("binaryFile")
@@ -47,7 +49,7 @@ def landed_files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
         .select(
             F.xxhash64("path").alias("file_id"),
             F.lit(kind).alias("kind"),
-            F.regexp_extract("path", r"/account_id=(\d+)/", 1).try_cast("bigint").alias("account_id"),
+            account_in_path.alias("account_id"),
             F.coalesce(date_in_name, market_date("modificationTime")).alias("file_date"),
             F.col("content").cast("string").alias("content"),
             "path",
@@ -64,12 +66,14 @@ def scan_ohlc_csv(spark: SparkSession, data_dir: str, output_dir: str | None = N
     output_dir = output_dir or new_output_dir(spark, "scan_ohlc_csv")
     files = landed_files(spark, data_dir, "ohlc_csv")
 
-    text_lines = F.split(F.regexp_replace("content", r"\r?\n\z", ""), r"\r?\n")
+    unix_text = F.replace("content", F.lit("\r\n"), F.lit("\n"))
+    text_lines = F.split(F.rtrim(unix_text, F.lit("\n")), "\n")
     # Unpacking with inline parses a line once; field access would parse it for every field.
     fields = F.inline(F.array(F.from_csv("line", PRICE_LINE, {"quote": ""})))
     bar_date, prices = F.col("bar_date"), ["open", "high", "low", "close"]
     reason = (
-        F.when(F.regexp_count("line", F.lit(",")) != 7, "wrong_field_count")
+        F.when(F.col("line") == "", "blank_line")
+        .when(F.col("_corrupt_record").isNotNull(), "wrong_field_count")
         .when(bar_date.isNull(), "bad_date")
         .when(F.col("symbol").isNull(), "missing_symbol")
         .when(~F.col("bar_interval").eqNullSafe("1d"), "not_daily")
@@ -205,7 +209,9 @@ def merge_order_exports(
         name: F.try_to_timestamp(F.concat(name, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
         for name in ("created_at", "filled_at")
     }
-    numbers = {name: plain_decimal(F.col(name)) for name in ("qty", "filled_qty", "filled_avg_price")}
+    numbers = {
+        name: plain_decimal(F.col(name)) for name in ("qty", "filled_qty", "filled_avg_price")
+    }
     reason = (
         F.when(F.col("account_id").isNull(), "missing_account")
         .when(F.col("fields").isNull(), "wrong_field_count")

@@ -77,7 +77,13 @@ def append_snapshot_log(
 def build_snapshots(accounts: DataFrame, positions: DataFrame, open_orders: DataFrame) -> DataFrame:
     """Nest each account's balances, all its positions and its shown open orders in one row."""
     position = F.struct(
-        "symbol", "side", "qty", "avg_entry_price", "market_value", "unrealized_pl", "unrealized_plpc"
+        "symbol",
+        "side",
+        "qty",
+        "avg_entry_price",
+        "market_value",
+        "unrealized_pl",
+        "unrealized_plpc",
     )
     position_lists = positions.groupBy("account_id").agg(
         F.sort_array(F.collect_list(position)).alias("positions")

@@ -117,15 +117,20 @@ def publish_staged_partitions(
 
 
 def current_rows(
-    spark: SparkSession, table_dir: str, schema: str, keys: list[str], before_batch: int | None = None
+    spark: SparkSession,
+    table_dir: str,
+    schema: str,
+    keys: list[str],
+    before_batch: int | None = None,
 ) -> DataFrame:
-    """The current row of each key in a table that a stream upserts into; none before its first batch.
+    """The current row of each key in a table that a stream upserts into, which may not exist yet.
 
     Such a table is merged on read. A batch writes the rows that it changed to ``batch_id=<n>``, and
     a key's newest row wins. So an upsert costs only as much as the change, and a replayed batch
     just replaces its own folder. ``before_batch`` gives the table as that batch first found it.
     """
-    versions = spark.read.schema(f"{schema}, batch_id bigint").parquet(*find_paths(spark, table_dir))
+    paths = find_paths(spark, table_dir)
+    versions = spark.read.schema(f"{schema}, batch_id bigint").parquet(*paths)
     if before_batch is not None:
         versions = versions.where(F.col("batch_id") < before_batch)
     values = [name for name in versions.columns if name not in (*keys, "batch_id")]

@@ -74,8 +74,9 @@ def stream_drawdown_monitor(
             F.count("*").alias("n_snapshots"),
             F.max("taken_at").alias("last_taken_at"),
             F.max_by("account.equity", F.struct("taken_at", "seq")).alias("equity"),
-            F.greatest(F.max("account.equity"), F.lit(settings.starting_capital)).alias("high_water"),
+            F.max("account.equity").alias("high_water"),
         )
+        .withColumn("high_water", F.greatest("high_water", F.lit(settings.starting_capital)))
         .withColumn("drawdown_pct", (F.col("equity") / F.col("high_water") - 1) * 100)
     )
 
@@ -124,9 +125,11 @@ def stream_positions(
         )
 
         # Spark moves the semi-join below the merge on read, so only the batch's orders are merged.
-        known = known_shares.join(arrived, "id", "left_semi").select("id", F.struct("*").alias("old"))
-        newer = known.join(arrived, "id", "right").where(
-            F.col("old").isNull() | (F.col("fetched_at") > F.col("old.fetched_at"))
+        newer = (
+            known_shares.join(arrived, "id", "left_semi")
+            .select("id", F.struct("*").alias("old"))
+            .join(arrived, "id", "right")
+            .where(F.col("old").isNull() | (F.col("fetched_at") > F.col("old.fetched_at")))
         )
         newer.write.mode("overwrite").parquet(f"{shares_dir}/batch_id={batch_id}")
         newer = spark.read.schema(newer.schema).parquet(f"{shares_dir}/batch_id={batch_id}")

@@ -126,13 +126,13 @@ def stream_bar_returns(
         is_unchanged = F.col("stored").isNotNull() & F.coalesce(same_return, F.isnull("prev_date"))
         (
             stored.unionByName(arrived, allowMissingColumns=True)
-            .withColumn("is_beaten", F.lead("et_date").over(by_recency).eqNullSafe(F.col("et_date")))
-            .where(~F.col("is_beaten"))
+            .withColumn("next_date", F.lead("et_date").over(by_recency))
+            .where(~F.col("next_date").eqNullSafe(F.col("et_date")))
             .withColumn("prev_date", F.lag("et_date").over(by_date))
             .withColumn("log_return", F.log(F.col("close") / F.lag("close").over(by_date)))
             .withColumn("next_signal", F.when(F.col("log_return") > 0, -1).otherwise(1))
             .where(~is_unchanged)
-            .drop("stored")
+            .drop("stored", "next_date")
             .write.mode("overwrite")
             .parquet(f"{table_dir}/batch_id={batch_id}")
         )

@@ -1,11 +1,174 @@
 """Building small input tables, and comparing a job's result with SQL run by DuckDB."""
 
+import itertools
 import math
+from datetime import date, datetime, time, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from ebbtide.settings import AS_OF, MARKET_ZONE, RUN_TIME
+from ebbtide.sources import schemas
+
+TABLES = {
+    "raw_bars": schemas.RAW_BARS,
+    "assets": schemas.ASSETS,
+    "market_sessions": schemas.MARKET_SESSIONS,
+    "accounts": schemas.ACCOUNTS,
+    "universe": schemas.UNIVERSE,
+    "weights": schemas.WEIGHTS,
+    "broker_positions": schemas.BROKER_POSITIONS,
+    "broker_orders": schemas.BROKER_ORDERS,
+    "snapshots": schemas.SNAPSHOTS,
+    "run_requests": schemas.RUN_REQUESTS,
+    "run_records": schemas.RUN_RECORDS,
+    "landing_files": schemas.LANDING_FILES,
+}
+
+# Rows get their seq or id from here, so a row that is built later counts as having come later.
+serial = itertools.count(1)
+
+
+def write_rows(path: Path, table: str, rows: list[dict]) -> None:
+    """Write rows of an input table as one Parquet file; columns that are left out are null."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    schema = to_arrow_schema(StructType.fromDDL(TABLES[table]))
+    pq.write_table(pa.Table.from_pylist(rows, schema), path)
+
+
+def write_tables(data_dir: Path, **tables: list[dict]) -> str:
+    """Write a data folder; tables that are not given are empty."""
+    assert tables.keys() <= TABLES.keys()
+    for table in TABLES:
+        write_rows(data_dir / f"{table}.parquet", table, tables.get(table, []))
+    return str(data_dir)
+
+
+def new_york(day: date, clock: str = "00:00") -> datetime:
+    """The instant at which clocks in New York show the given time."""
+    return datetime.combine(day, time.fromisoformat(clock), MARKET_ZONE).astimezone(timezone.utc)
+
+
+def days_ago(days: int) -> date:
+    return AS_OF - timedelta(days=days)
+
+
+def bar(symbol: str, day: date, close: float | None, **values) -> dict:
+    return {"seq": next(serial), "symbol": symbol, "ts": new_york(day), "close": close, **values}
+
+
+def daily_bars(symbol: str, closes: list[float], last_day: date = days_ago(1)) -> list[dict]:
+    """One bar per calendar day, ending on ``last_day``."""
+    first_day = last_day - timedelta(days=len(closes) - 1)
+    return [bar(symbol, first_day + timedelta(days=i), close) for i, close in enumerate(closes)]
+
+
+def closes_from(log_returns) -> list[float]:
+    """Closes that start at 100 and then move by the given log returns."""
+    return [100 * math.exp(total) for total in itertools.accumulate(log_returns, initial=0)]
+
+
+def session(day: date, close: str = "16:00") -> dict:
+    return {"et_date": day, "open_ts": new_york(day, "09:30"), "close_ts": new_york(day, close)}
+
+
+def asset(symbol: str, **flags) -> dict:
+    return {"symbol": symbol, "tradable": True, "shortable": True, "easy_to_borrow": True, **flags}
+
+
+def account(account_id: int, equity: float | None = 50_000.0, **values) -> dict:
+    return {"account_id": account_id, "equity": equity, **values}
+
+
+def listing(account_id: int, *symbols: str) -> list[dict]:
+    return [{"account_id": account_id, "symbol": symbol} for symbol in symbols]
+
+
+def weight(account_id: int, symbol: str, share: float | None) -> dict:
+    return {"seq": next(serial), "account_id": account_id, "symbol": symbol, "weight": share}
+
+
+def position(account_id: int, symbol: str, shares: int, **values) -> dict:
+    return {
+        "account_id": account_id,
+        "symbol": symbol,
+        "side": "short" if shares < 0 else "long",
+        "qty": str(shares),
+        "avg_entry_price": "100",
+        **values,
+    }
+
+
+def order(account_id: int, symbol: str, **values) -> dict:
+    return {
+        "id": f"order-{next(serial):06d}",
+        "account_id": account_id,
+        "fetched_at": RUN_TIME,
+        "created_at": new_york(days_ago(1), "15:00"),
+        "symbol": symbol,
+        "side": "buy",
+        "qty": "10",
+        "time_in_force": "cls",
+        "status": "filled",
+        **values,
+    }
+
+
+def snapshot(account_id: int, day: date, equity: float | None, label="post", **values) -> dict:
+    return {
+        "seq": next(serial),
+        "account_id": account_id,
+        "taken_at": new_york(day, "14:00"),
+        "et_date": day,
+        "label": label,
+        "account": {"equity": equity},
+        "positions": [],
+        "open_orders": [],
+        **values,
+    }
+
+
+def launch(account_id: int, requested_at: datetime, dry_run: bool | None = False) -> dict:
+    return {
+        "request_id": next(serial),
+        "account_id": account_id,
+        "requested_at": requested_at,
+        "dry_run": dry_run,
+    }
+
+
+def run_record(account_id: int, day: date, **values) -> dict:
+    return {
+        "seq": next(serial),
+        "account_id": account_id,
+        "et_run_date": day,
+        "et_run_time": new_york(day, "14:00"),
+        "account_equity": 50_000.0,
+        "dry_run": False,
+        "any_failure": False,
+        **values,
+    }
+
+
+def landing_file(kind: str, content: str | None, account_id=None, file_date=AS_OF) -> dict:
+    return {
+        "file_id": next(serial),
+        "kind": kind,
+        "account_id": account_id,
+        "file_date": file_date,
+        "content": content,
+    }
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns of a result as plain tuples, sorted by those columns with nulls first."""
+    rows = [tuple(row) for row in result.select(*columns or ["*"]).collect()]
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
@@ -41,8 +204,8 @@ def assert_same_rows(actual: DataFrame, expected: list[dict], tolerance: float =
         field.with_type(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(field.type) else field
         for field in table.schema
     ]
-    rows = table.cast(pa.schema(in_utc)).to_pylist()
-    for row, wanted in zip(sorted(rows, key=by_exact_columns), sorted(expected, key=by_exact_columns)):
+    rows = sorted(table.cast(pa.schema(in_utc)).to_pylist(), key=by_exact_columns)
+    for row, wanted in zip(rows, sorted(expected, key=by_exact_columns)):
         assert _is_close(row, wanted, tolerance), f"\n   got {row}\nwanted {wanted}"
     assert len(rows) == len(expected)
 
