@@ -52,6 +52,8 @@ JOBS = [
     robustness.strategy_mode_comparison,
     robustness.net_of_fees_backtest,
     robustness.delayed_fill_backtest,
+    robustness.flip_rule_backtest,
+    robustness.signal_revisions,
     robustness.walk_forward_validation,
     robustness.rolling_edge_monitor,
     robustness.parameter_sweep,
@@ -79,6 +81,7 @@ JOBS = [
     rebalance.target_sizes,
     rebalance.rebalance_plan,
     rebalance.intended_orders,
+    rebalance.auction_participation,
     rebalance.stale_orders,
     rebalance.decision_table,
     rebalance.run_summary,

@@ -289,6 +289,38 @@ def intended_orders(
     )
 
 
+def auction_participation(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, settings: Settings = Settings()
+) -> DataFrame:
+    """What all accounts together are about to send to each symbol's closing auction.
+
+    Accounts follow the same signal, so their orders add up instead of cancelling. Where the net
+    quantity is more than a small share of recent daily volume, the orders will move the close.
+    """
+    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
+    volumes = (
+        clean_bars(raw_bars, as_of - timedelta(days=settings.max_bar_age_days), as_of)
+        .where(is_finite("volume") & (F.col("volume") > 0))
+        .groupBy("symbol")
+        .agg(F.avg("volume").alias("avg_volume"))
+    )
+
+    is_buy, qty = F.col("side") == "buy", F.col("qty")
+    return (
+        intended_orders(spark, data_dir, as_of, settings)
+        .where(F.col("outcome") == "submit")
+        .groupBy("symbol")
+        .agg(
+            F.count("*").alias("n_orders"),
+            F.sum(F.when(is_buy, qty).otherwise(0)).alias("buy_qty"),
+            F.sum(F.when(is_buy, 0).otherwise(qty)).alias("sell_qty"),
+        )
+        .withColumn("net_qty", F.col("buy_qty") - F.col("sell_qty"))
+        .join(volumes, "symbol", "left")
+        .withColumn("volume_pct", F.abs("net_qty") / F.col("avg_volume") * 100)
+    )
+
+
 def decision_table(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, settings: Settings = Settings()
 ) -> DataFrame:

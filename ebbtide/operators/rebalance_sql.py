@@ -78,6 +78,19 @@ SELECT planned.* EXCLUDE (current_qty),
 FROM planned LEFT JOIN ({POSITIONS_SQL}) USING (account_id, symbol)
 """
 
+AUCTION_PARTICIPATION_SQL = f"""
+WITH demand AS (
+    SELECT symbol, count(*) AS n_orders, sum(if(side = 'buy', qty, 0))::BIGINT AS buy_qty,
+        sum(if(side = 'sell', qty, 0))::BIGINT AS sell_qty, buy_qty - sell_qty AS net_qty
+    FROM ({INTENDED_ORDERS_SQL}) WHERE outcome = 'submit' GROUP BY symbol
+), supply AS (
+    SELECT symbol, avg(volume) FILTER (isfinite(volume) AND volume > 0) AS avg_volume
+    FROM ({CLEAN_BARS_SQL}) WHERE et_date BETWEEN DATE '2026-03-17' AND DATE '2026-03-30'
+    GROUP BY symbol
+)
+SELECT *, 100 * abs(net_qty) / avg_volume AS volume_pct FROM demand LEFT JOIN supply USING (symbol)
+"""
+
 DECISION_TABLE_SQL = f"""
 SELECT account_id, symbol,
     printf('%.2f%%', {DISPLAY_SIZE_SQL.format("round(weight * 100, 6)", 2)}) AS weight_text,

@@ -122,6 +122,72 @@ def delayed_fill_backtest(
     )
 
 
+def flip_rule_backtest(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, settings: Settings = Settings()
+) -> DataFrame:
+    """Score each symbol under the daily run's rule that a flip only closes the position.
+
+    The backtest turns from long to short overnight, but an account spends a day flat in between.
+    ``n_flat`` counts those days, and ``ideal_return`` is what the backtest earns without them.
+    """
+    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
+    series = reversal_series(clean_bars(raw_bars, settings.lookback_start(as_of), as_of))
+
+    # A repeated signal is always held. In a run of changing signals, the first change closes the
+    # position, the second opens one, and so on: every other day of the run is flat.
+    by_date = Window.partitionBy("symbol").orderBy("et_date")
+    signal, day = F.col("signal"), F.col("day")
+    repeats = signal == F.coalesce(F.lag(signal).over(by_date), signal)
+    trades = (
+        series.withColumn("day", F.row_number().over(by_date))
+        .withColumn("repeat_day", F.when(repeats, day))
+        .withColumn("is_flat", (day - F.max("repeat_day").over(by_date)) % 2 == 1)
+    )
+    trade = F.when(F.col("is_flat"), 0.0).otherwise(F.col("trade_log_return"))
+    return (
+        trades.groupBy("symbol")
+        .agg(
+            *trade_scores(trade, settings.periods_per_year),
+            F.count_if("is_flat").alias("n_flat"),
+            F.coalesce(F.expm1(F.sum("trade_log_return")), F.lit(0.0)).alias("ideal_return"),
+        )
+        .drop("daily_sharpe")
+    )
+
+
+def signal_revisions(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, settings: Settings = Settings()
+) -> DataFrame:
+    """How much of each symbol's backtest rests on closes that were only corrected later.
+
+    A live run acts on bars as they first arrive. This trades the signals of those first closes at
+    the final prices, and counts the trades in which that means the opposite side.
+    """
+    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
+    bars = clean_bars(raw_bars, settings.lookback_start(as_of), as_of)
+
+    by_date = Window.partitionBy("symbol").orderBy("et_date")
+    final_signal, first_signal = (
+        F.when(F.lag(close).over(by_date) > F.lag(close, 2).over(by_date), -1).otherwise(1)
+        for close in ("close", "first_close")
+    )
+    log_return = F.coalesce(F.log(F.col("close") / F.lag("close").over(by_date)), F.lit(0.0))
+    days = bars.select(
+        "symbol",
+        (F.col("first_close") != F.col("close")).alias("is_revised"),
+        (first_signal != final_signal).alias("is_reversed"),
+        (final_signal * log_return).alias("final_trade"),
+        (first_signal * log_return).alias("first_trade"),
+    )
+    return days.groupBy("symbol").agg(
+        F.count("*").alias("n_bars"),
+        F.count_if("is_revised").alias("n_revised"),
+        F.count_if("is_reversed").alias("n_reversed"),
+        F.expm1(F.sum("final_trade")).alias("backtest_return"),
+        F.expm1(F.sum("first_trade")).alias("as_seen_return"),
+    )
+
+
 def walk_forward_validation(
     spark: SparkSession,
     data_dir: str,

@@ -2,7 +2,7 @@
 
 from ebbtide.functions.columns_sql import COMPOUND_RETURN_SQL, REVERTS_SQL, SHARPE_SQL, WIN_RATE_SQL
 from ebbtide.operators.signals_sql import GATE_SQL, LAGGED_ROWS_SQL, SIGNAL_SERIES_SQL
-from ebbtide.sources.bars_sql import LOOKBACK_BARS_SQL
+from ebbtide.sources.bars_sql import LOOKBACK_BARS_SQL, VALID_BARS_SQL
 
 STRATEGY_MODES_SQL = f"""
 WITH trades AS (
@@ -45,6 +45,38 @@ SELECT symbol, count(*) AS n_trades, exp(sum(prompt)) - 1 AS prompt_return,
 FROM trades GROUP BY symbol
 """
 
+FLIP_RULE_SQL = f"""
+WITH RECURSIVE days AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY et_date) AS day
+    FROM ({SIGNAL_SERIES_SQL})
+), positions (symbol, day, held) AS (
+    SELECT symbol, day, signal FROM days WHERE day = 1
+    UNION ALL
+    SELECT days.symbol, days.day, if(held = -signal, 0, signal)
+    FROM positions JOIN days ON days.symbol = positions.symbol AND days.day = positions.day + 1
+), trades AS (SELECT *, held * log_return AS r FROM days JOIN positions USING (symbol, day))
+SELECT symbol, count(r) AS n_trades, {WIN_RATE_SQL.format("r")} AS win_rate,
+    {COMPOUND_RETURN_SQL.format("r")} AS gross_return,
+    {SHARPE_SQL.format("r")} * sqrt(252) AS annual_sharpe, count(*) FILTER (held = 0) AS n_flat,
+    {COMPOUND_RETURN_SQL.format("trade_log_return")} AS ideal_return
+FROM trades GROUP BY symbol
+"""
+
+SIGNAL_REVISIONS_SQL = f"""
+WITH first_seen AS (
+    SELECT symbol, et_date, arg_min(close, seq) AS seen FROM ({VALID_BARS_SQL}) GROUP BY ALL
+), days AS (
+    SELECT *, if(lag(seen) OVER w > lag(seen, 2) OVER w, -1, 1) AS seen_signal
+    FROM ({SIGNAL_SERIES_SQL}) JOIN first_seen USING (symbol, et_date)
+    WINDOW w AS (PARTITION BY symbol ORDER BY et_date)
+)
+SELECT symbol, count(*) AS n_bars, count(*) FILTER (seen <> close) AS n_revised,
+    count(*) FILTER (seen_signal <> signal) AS n_reversed,
+    {COMPOUND_RETURN_SQL.format("trade_log_return")} AS backtest_return,
+    {COMPOUND_RETURN_SQL.format("seen_signal * log_return")} AS as_seen_return
+FROM days GROUP BY symbol
+"""
+
 WALK_FORWARD_VALIDATION_SQL = f"""
 WITH usable AS ({LAGGED_ROWS_SQL}), quarters AS (
     SELECT symbol, date_trunc('quarter', et_date)::DATE AS quarter_start, count(*) AS n_test,

@@ -39,6 +39,7 @@ def clean_bars(
 
     A bar is valid if its close is finite and positive. Among a day's valid bars the latest stamp
     wins, then the latest arrival. The winner keeps its ``ts`` and ``seq``; NaN becomes null.
+    ``first_close`` is the day's first valid close to arrive, before any revision.
     """
     # The bounds are put on the stamp, not on the derived date, so that they reach the scan.
     if start is not None:
@@ -56,6 +57,7 @@ def clean_bars(
             *[F.nanvl(F.max_by(name, recency), F.lit(None)).alias(name) for name in BAR_VALUES],
             F.max("ts").alias("ts"),
             F.max_by("seq", recency).alias("seq"),
+            F.min_by("close", "seq").alias("first_close"),
         )
     )
 
@@ -100,8 +102,14 @@ def upsert_bars(bars: DataFrame, table_dir: str) -> None:
 
     publish_staged_partitions(spark, table_dir, "month", BAR_KEY)
     if not find_paths(spark, f"{table_dir}/month=*"):
-        first_load = bars.hint("rebalance", "month").sortWithinPartitions("month", *BAR_KEY)
-        first_load.write.mode("append").partitionBy("month").parquet(table_dir)
+        (
+            bars.hint("rebalance", "month")
+            .sortWithinPartitions("month", *BAR_KEY)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month")
+            .parquet(table_dir)
+        )
         return
 
     ensure_checkpoint_dir(spark)
@@ -139,7 +147,7 @@ def refresh_bars(
     within_reach = F.col("month") >= start.replace(day=1)
     old_closes = (
         spark.read.schema(BAR_TABLE)
-        .parquet(table_dir)
+        .parquet(*find_paths(spark, table_dir))
         .where(within_reach)
         .select(*BAR_KEY, F.col("close").alias("old_close"))
         .checkpoint()

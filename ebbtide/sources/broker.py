@@ -233,8 +233,14 @@ def upsert_orders(records: DataFrame, table_dir: str) -> DataFrame:
             merged = kept.unionByName(newer.select(*table.columns))
             replace_partitions(merged, table_dir, "month", ["id"])
     else:
-        first_load = offered.hint("rebalance", "month").sortWithinPartitions("month", "id")
-        first_load.write.mode("append").partitionBy("month").parquet(table_dir)
+        (
+            offered.hint("rebalance", "month")
+            .sortWithinPartitions("month", "id")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month")
+            .parquet(table_dir)
+        )
 
     return spark.read.schema(ORDER_TABLE).parquet(table_dir).drop("fetched_at", "month")
 

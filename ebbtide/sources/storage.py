@@ -8,7 +8,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Spark's default JSON format would cut timestamps to milliseconds.
 JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -37,7 +36,10 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
 
 
 def find_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob on any Hadoop file system, sorted; none if it is missing."""
+    """The paths that match a glob on any Hadoop file system, sorted.
+
+    Spark reads an empty list of paths as no rows, which suits a table that may not exist yet.
+    """
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
     return sorted(match.getPath().toString() for match in matches or [])
@@ -114,24 +116,3 @@ def publish_staged_partitions(
             .parquet(table_dir)
         )
         file_system.createNewFile(published)
-
-
-def current_rows(
-    spark: SparkSession,
-    table_dir: str,
-    schema: str,
-    keys: list[str],
-    before_batch: int | None = None,
-) -> DataFrame:
-    """The current row of each key in a table that a stream upserts into, which may not exist yet.
-
-    Such a table is merged on read. A batch writes the rows that it changed to ``batch_id=<n>``, and
-    a key's newest row wins. So an upsert costs only as much as the change, and a replayed batch
-    just replaces its own folder. ``before_batch`` gives the table as that batch first found it.
-    """
-    paths = find_paths(spark, table_dir)
-    versions = spark.read.schema(f"{schema}, batch_id bigint").parquet(*paths)
-    if before_batch is not None:
-        versions = versions.where(F.col("batch_id") < before_batch)
-    values = [name for name in versions.columns if name not in (*keys, "batch_id")]
-    return versions.groupBy(*keys).agg(*[F.max_by(name, "batch_id").alias(name) for name in values])

@@ -1,15 +1,19 @@
 """Equity, drawdown and positions of each account, kept current from snapshots and order updates."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import is_finite
 from ebbtide.operators.fills import POSITION
+from ebbtide.operators.launches import ACCOUNT_DAY
 from ebbtide.operators.performance import equity_readings
 from ebbtide.settings import Settings
 from ebbtide.sources.broker import FINAL_STATUSES, latest_records, typed_orders
 from ebbtide.sources.schemas import BROKER_ORDERS, SNAPSHOTS
-from ebbtide.sources.storage import current_rows
+from ebbtide.sources.storage import ensure_checkpoint_dir
+from ebbtide.streaming.tables import current_rows, row_versions, upsert_batch
 
 DAILY_EQUITY = "account_id bigint, et_date date, seq bigint, label string, equity double"
 DRAWDOWNS = """
@@ -36,20 +40,16 @@ def stream_daily_equity(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(snapshots_dir)
     )
-
-    def upsert_readings(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
-
     (
         equity_readings(snapshots)
         .writeStream.outputMode("update")
-        .foreachBatch(upsert_readings)
+        .foreachBatch(partial(upsert_batch, table_dir=table_dir, keys=ACCOUNT_DAY))
         .option("checkpointLocation", f"{output_dir}/checkpoints/daily_equity")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-    return current_rows(spark, table_dir, DAILY_EQUITY, ["account_id", "et_date"])
+    return current_rows(row_versions(spark, table_dir, DAILY_EQUITY), ACCOUNT_DAY)
 
 
 def stream_drawdown_monitor(
@@ -79,19 +79,15 @@ def stream_drawdown_monitor(
         .withColumn("high_water", F.greatest("high_water", F.lit(settings.starting_capital)))
         .withColumn("drawdown_pct", (F.col("equity") / F.col("high_water") - 1) * 100)
     )
-
-    def upsert_drawdowns(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
-
     (
         drawdowns.writeStream.outputMode("update")
-        .foreachBatch(upsert_drawdowns)
+        .foreachBatch(partial(upsert_batch, table_dir=table_dir, keys=["account_id"]))
         .option("checkpointLocation", f"{output_dir}/checkpoints/drawdowns")
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-    return current_rows(spark, table_dir, DRAWDOWNS, ["account_id"])
+    return current_rows(row_versions(spark, table_dir, DRAWDOWNS), ["account_id"])
 
 
 def stream_positions(
@@ -103,11 +99,12 @@ def stream_positions(
     the order contributed before, as kept in ``order_shares``, and adds what it contributes now.
     A position is never summed again from all its orders.
     """
+    ensure_checkpoint_dir(spark)
     positions_dir, shares_dir = f"{output_dir}/positions", f"{output_dir}/order_shares"
 
     def upsert_positions(records: DataFrame, batch_id: int) -> None:
-        known_shares = current_rows(spark, shares_dir, ORDER_SHARES, ["id"], batch_id)
-        known_positions = current_rows(spark, positions_dir, POSITIONS, POSITION, batch_id)
+        known_shares = row_versions(spark, shares_dir, ORDER_SHARES, before_batch=batch_id)
+        known_positions = row_versions(spark, positions_dir, POSITIONS, before_batch=batch_id)
 
         # An order that is neither a buy nor a sell has direction 0, and so counts for nothing.
         direction = F.when(F.col("side") == "buy", 1).when(F.col("side") == "sell", -1).otherwise(0)
@@ -124,15 +121,14 @@ def stream_positions(
             (direction * is_open * unfilled).alias("open_qty"),
         )
 
-        # Spark moves the semi-join below the merge on read, so only the batch's orders are merged.
         newer = (
-            known_shares.join(arrived, "id", "left_semi")
+            current_rows(known_shares.join(arrived, "id", "left_semi"), ["id"])
             .select("id", F.struct("*").alias("old"))
             .join(arrived, "id", "right")
             .where(F.col("old").isNull() | (F.col("fetched_at") > F.col("old.fetched_at")))
+            .checkpoint()
         )
-        newer.write.mode("overwrite").parquet(f"{shares_dir}/batch_id={batch_id}")
-        newer = spark.read.schema(newer.schema).parquet(f"{shares_dir}/batch_id={batch_id}")
+        upsert_batch(newer.drop("old"), batch_id, shares_dir, ["id"])
 
         taken_back = (
             newer.where(F.col("old").isNotNull())
@@ -147,14 +143,9 @@ def stream_positions(
             .agg(*sums)
             .where(F.greatest(*[F.abs(name) for name in POSITION_TOTALS]) > 0)
         )
-        (
-            known_positions.join(changes, POSITION, "left_semi")
-            .unionByName(changes)
-            .groupBy(*POSITION)
-            .agg(*sums)
-            .write.mode("overwrite")
-            .parquet(f"{positions_dir}/batch_id={batch_id}")
-        )
+        touched = current_rows(known_positions.join(changes, POSITION, "left_semi"), POSITION)
+        updated = touched.unionByName(changes).groupBy(*POSITION).agg(*sums)
+        upsert_batch(updated, batch_id, positions_dir, POSITION)
 
     (
         spark.readStream.schema(BROKER_ORDERS)
@@ -166,4 +157,5 @@ def stream_positions(
         .start()
         .awaitTermination()
     )
-    return current_rows(spark, positions_dir, POSITIONS, POSITION).where(F.col("n_orders") > 0)
+    positions = current_rows(row_versions(spark, positions_dir, POSITIONS), POSITION)
+    return positions.where(F.col("n_orders") > 0)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from ebbtide.settings import AS_OF
 from ebbtide.sources.bars import BAR_KEY, clean_bars
 from ebbtide.sources.schemas import RAW_BARS
-from ebbtide.sources.storage import current_rows, find_paths
+from ebbtide.sources.storage import find_paths
+from ebbtide.streaming.tables import current_rows, row_versions, upsert_batch
 
 CLOSES = "symbol string, et_date date, close double, ts timestamp, seq bigint"
 BAR_RETURNS = f"{CLOSES}, prev_date date, log_return double, next_signal int"
@@ -72,7 +73,7 @@ def stream_signals(
 
         after = spark.read.schema(CLOSES).parquet(after_dir)
         changed = _next_signals(after).subtract(_next_signals(before))
-        changed.write.mode("overwrite").parquet(f"{signals_dir}/batch_id={batch_id}")
+        upsert_batch(changed, batch_id, signals_dir, ["symbol"])
 
     (
         spark.readStream.schema(RAW_BARS)
@@ -84,7 +85,7 @@ def stream_signals(
         .start()
         .awaitTermination()
     )
-    return current_rows(spark, signals_dir, SIGNALS, ["symbol"])
+    return current_rows(row_versions(spark, signals_dir, SIGNALS), ["symbol"])
 
 
 def stream_bar_returns(
@@ -106,9 +107,7 @@ def stream_bar_returns(
         slot = F.greatest("et_date", F.date_sub("first_arrival", 1))
         version = F.struct("et_date", "batch_id")
         stored = (
-            spark.read.schema(f"{BAR_RETURNS}, batch_id bigint")
-            .parquet(*find_paths(spark, table_dir))
-            .where(F.col("batch_id") < batch_id)
+            row_versions(spark, table_dir, BAR_RETURNS, before_batch=batch_id)
             .join(first_arrivals, "symbol")
             .withColumn("row", F.struct("et_date", "close", "ts", "seq", "prev_date", "log_return"))
             .groupBy("symbol", slot)
@@ -124,7 +123,7 @@ def stream_bar_returns(
             F.col("log_return") == F.col("stored.log_return")
         )
         is_unchanged = F.col("stored").isNotNull() & F.coalesce(same_return, F.isnull("prev_date"))
-        (
+        changed = (
             stored.unionByName(arrived, allowMissingColumns=True)
             .withColumn("next_date", F.lead("et_date").over(by_recency))
             .where(~F.col("next_date").eqNullSafe(F.col("et_date")))
@@ -133,9 +132,8 @@ def stream_bar_returns(
             .withColumn("next_signal", F.when(F.col("log_return") > 0, -1).otherwise(1))
             .where(~is_unchanged)
             .drop("stored", "next_date")
-            .write.mode("overwrite")
-            .parquet(f"{table_dir}/batch_id={batch_id}")
         )
+        upsert_batch(changed, batch_id, table_dir, BAR_KEY)
 
     (
         spark.readStream.schema(RAW_BARS)
@@ -147,4 +145,4 @@ def stream_bar_returns(
         .start()
         .awaitTermination()
     )
-    return current_rows(spark, table_dir, BAR_RETURNS, BAR_KEY).drop("ts", "seq")
+    return current_rows(row_versions(spark, table_dir, BAR_RETURNS), BAR_KEY).drop("ts", "seq")

@@ -58,6 +58,7 @@ def _bars(rng: random.Random) -> list[dict]:
                         open=rng.choice([value, *BAD_NUMBERS]),
                         high=rng.choice([value + 1, value - 1, None, math.nan]),
                         low=rng.choice([value - 1, value + 1, None, math.nan]),
+                        volume=rng.choice([9_000.0, 12_500.0, rng.choice(BAD_NUMBERS)]),
                     )
                 )
     rows += daily_bars("FLAT", [7.0] * 200)

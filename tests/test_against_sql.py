@@ -53,6 +53,8 @@ SQL_BY_JOB = {
     robustness.strategy_mode_comparison: robustness_sql.STRATEGY_MODES_SQL,
     robustness.net_of_fees_backtest: robustness_sql.NET_OF_FEES_SQL,
     robustness.delayed_fill_backtest: robustness_sql.DELAYED_FILLS_SQL,
+    robustness.flip_rule_backtest: robustness_sql.FLIP_RULE_SQL,
+    robustness.signal_revisions: robustness_sql.SIGNAL_REVISIONS_SQL,
     robustness.walk_forward_validation: robustness_sql.WALK_FORWARD_VALIDATION_SQL,
     robustness.rolling_edge_monitor: robustness_sql.ROLLING_EDGE_SQL,
     robustness.parameter_sweep: robustness_sql.PARAMETER_SWEEP_SQL,
@@ -76,6 +78,7 @@ SQL_BY_JOB = {
     rebalance.target_sizes: rebalance_sql.TARGET_SIZES_SQL,
     rebalance.rebalance_plan: rebalance_sql.REBALANCE_PLAN_SQL,
     rebalance.intended_orders: rebalance_sql.INTENDED_ORDERS_SQL,
+    rebalance.auction_participation: rebalance_sql.AUCTION_PARTICIPATION_SQL,
     rebalance.stale_orders: rebalance_sql.STALE_ORDERS_SQL,
     rebalance.decision_table: rebalance_sql.DECISION_TABLE_SQL,
     rebalance.order_signal_audit: rebalance_sql.ORDER_SIGNAL_AUDIT_SQL,

@@ -15,7 +15,7 @@ from ebbtide.settings import AS_OF, RUN_TIME
 from ebbtide.sources.bars import clean_bars
 from ebbtide.sources.broker import FINAL_STATUSES
 from ebbtide.sources.broker_sql import ORDER_HISTORY_SQL
-from ebbtide.streaming import accounts, prices, trading
+from ebbtide.streaming import accounts, prices, tables, trading
 from tests.helpers import (
     account,
     assert_same_rows,
@@ -38,6 +38,12 @@ from tests.helpers import (
 )
 
 
+@pytest.fixture(autouse=True)
+def frequent_full_copies(monkeypatch):
+    """Make the third batch a full copy, so that a few batches cover both kinds of upsert."""
+    monkeypatch.setattr(tables, "BATCHES_PER_FULL_COPY", 2)
+
+
 @pytest.fixture
 def deliver(tmp_path):
     """A function that lands each list of rows as one file of a feed, and returns its folder."""
@@ -183,7 +189,7 @@ def test_launches_meet_their_orders_whichever_comes_first(spark, deliver, output
 
 
 def test_each_day_is_planned_once_and_a_failed_run_is_retried(spark, tmp_path, deliver, output_dir):
-    tables = {
+    inputs = {
         "accounts": [account(n) for n in range(1, 6)],
         "universe": [row for n in (1, 3, 4) for row in listing(n, "A")] + listing(2, "A", "B"),
         "assets": [asset("A"), asset("B")],
@@ -193,15 +199,15 @@ def test_each_day_is_planned_once_and_a_failed_run_is_retried(spark, tmp_path, d
     }
     ignored = [launch(4, RUN_TIME, dry_run=True), launch(4, new_york(AS_OF, "10:00"))]
     feed = deliver("run_requests", [launch(n, RUN_TIME) for n in (1, 1, 2, 3, 5)] + ignored)
-    data_dir = write_tables(tmp_path / "a", **tables)
+    data_dir = write_tables(tmp_path / "a", **inputs)
     plans = trading.stream_rebalance(spark, feed, data_dir, output_dir)
 
     assert rows_of(plans, "account_id", "symbol", "delta") == [(1, "A", 475)]
     failed = spark.read.parquet(f"{output_dir}/failed_runs")
     assert rows_of(failed, "account_id", "error") == [(2, "too_few_bars"), (5, "bad_settings")]
 
-    tables["raw_bars"] += daily_bars("B", [51.0, 50.0])
-    data_dir = write_tables(tmp_path / "b", **tables)
+    inputs["raw_bars"] += daily_bars("B", [51.0, 50.0])
+    data_dir = write_tables(tmp_path / "b", **inputs)
     deliver("run_requests", [launch(1, RUN_TIME), launch(2, RUN_TIME)])
     trading.stream_rebalance(spark, feed, data_dir, output_dir)
     lose_last_commit(output_dir)
