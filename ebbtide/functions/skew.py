@@ -40,8 +40,8 @@ def salted_join(
     lookup: DataFrame,
     keys: list[str],
     spread_by: str,
-    rows_per_slice: int,
     how: str = "inner",
+    rows_per_slice: int = 500_000,
 ) -> DataFrame:
     """Inner or left join that cuts the frequent keys of ``rows`` into slices by ``spread_by``.
 

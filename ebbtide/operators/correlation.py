@@ -27,7 +27,7 @@ MIN_BLOCK_SIZE = 1_000
 MAX_BLOCK_SIZE = 8_000
 
 # Rows of a tile that are multiplied at once, which bounds a task's memory.
-STRIP_ROWS = 256
+STRIP_ROWS = 128
 
 
 def _past_year_returns(series: DataFrame, as_of: date) -> DataFrame:
@@ -54,12 +54,16 @@ def _tiles(returns: DataFrame, min_days: int) -> GroupedData:
         math.ceil(n_symbols / MAX_BLOCK_SIZE),
         min(n_symbols // MIN_BLOCK_SIZE, blocks_for_all_cores),
     )
+    row_block, column_block = F.col("row_block"), F.col("column_block")
     return (
         returns.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(n_blocks)))
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
         .withColumn("row_block", F.least("block", "other_block"))
         .withColumn("column_block", F.greatest("block", "other_block"))
-        .groupBy("row_block", "column_block")
+        .withColumn("tile", (column_block * (column_block + 1) / 2 + row_block).cast("int"))
+        # Tiles are few and costly, so each gets a task of its own instead of a hashed partition.
+        .repartitionById(n_blocks * (n_blocks + 1) // 2, "tile")
+        .groupBy("tile")
     )
 
 
@@ -76,11 +80,12 @@ def _close_partners(
     left = np.flatnonzero(tile["block"] == tile["row_block"])
     right = np.flatnonzero(tile["block"] == tile["column_block"])
     on_diagonal = tile["row_block"].iat[0] == tile["column_block"].iat[0]
-    y, y_squared, has_y = values[right].T, (values[right] ** 2).T, present[right].T
+    y, has_y = np.float32(values[right].T), np.float32(present[right].T)
+    y_squared = y**2
 
     for start in range(0, len(left), STRIP_ROWS):
         strip = left[start : start + STRIP_ROWS]
-        x, has_x = values[strip], present[strip]
+        x, has_x = np.float32(values[strip]), np.float32(present[strip])
 
         # Missing days are zeros, so these products are sums over each pair's common days.
         n, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
@@ -88,17 +93,19 @@ def _close_partners(
         covariance = n * (x @ y) - sum_x * sum_y
         spread = np.sqrt(np.abs((squares_x - sum_x**2) * (squares_y - sum_y**2)))
 
-        # Differences of sums lose precision, so they only nominate pairs, with room to spare.
-        slack = 1e-6 * np.sqrt(squares_x * squares_y)
+        # These single-precision figures only nominate pairs. The slack exceeds their worst
+        # rounding error over a year of days, so no qualifying pair is passed over.
+        slack = 0.01 * np.sqrt(squares_x * squares_y)
         nominated = (n >= min_days) & (covariance + slack > threshold * spread)
         if on_diagonal:
             nominated &= strip[:, None] < right
 
+        # Nominees are measured in double precision, about the means of their common days.
         for i in np.flatnonzero(nominated.any(axis=1)):
             partners = right[nominated[i]]
-            common = present[partners] * has_x[i]
+            common = present[partners] * present[strip[i]]
             n_days = common.sum(axis=1)
-            own, other = common * x[i], common * values[partners]
+            own, other = common * values[strip[i]], common * values[partners]
             own -= common * (own.sum(axis=1) / n_days)[:, None]
             other -= common * (other.sum(axis=1) / n_days)[:, None]
             own_norm, other_norm = np.linalg.norm(own, axis=1), np.linalg.norm(other, axis=1)

@@ -60,7 +60,8 @@ def break_down_holdings(holdings: DataFrame, positions: DataFrame) -> DataFrame:
         .join(positions, HOLDING_KEY, "left")
         .fillna({"side": "flat", "qty": 0})
     )
-    unlisted = positions.join(holdings, "account_id", "left_anti").withColumn("weight", F.lit(0.0))
+    has_list = holdings.select("account_id").distinct()
+    unlisted = positions.join(has_list, "account_id", "left_anti").withColumn("weight", F.lit(0.0))
     return listed.unionByName(unlisted).select(
         *HOLDING_KEY, "weight", "side", "qty", "avg_entry_price", "market_value", "unrealized_pl"
     )

@@ -113,30 +113,30 @@ def account_holdings(accounts: DataFrame, universe: DataFrame, weights: DataFram
 
 
 def symbol_histories(series: DataFrame) -> DataFrame:
-    """One row per symbol with its daily simple returns in both modes, as lists of date and gain.
+    """One row per symbol with ``days``: each date, its trade's simple return, and its side.
 
-    The lookback bounds the lists. Joining accounts to one row per symbol, and unpacking it
+    The lookback bounds the list. Joining accounts to one row per symbol, and unpacking it
     afterwards, is much cheaper than sorting and joining a row per symbol and day.
     """
-    modes = {"long_short_days": "trade_log_return", "long_only_days": "long_only_return"}
-    gains = {name: F.expm1(F.coalesce(r, F.lit(0.0))).alias("gain") for name, r in modes.items()}
-    return series.groupBy("symbol").agg(
-        *[F.collect_list(F.struct("et_date", gain)).alias(name) for name, gain in gains.items()]
-    )
+    gain = F.expm1(F.coalesce("trade_log_return", F.lit(0.0)))
+    day = F.struct("et_date", gain.alias("gain"), (F.col("signal") < 0).alias("is_short"))
+    return series.groupBy("symbol").agg(F.collect_list(day).alias("days"))
 
 
-def _with_history(holdings: DataFrame, histories: DataFrame) -> DataFrame:
-    """Give each holding ``days``: its symbol's history in the mode that its account trades."""
-    days = F.when(F.col("long_only"), F.col("long_only_days")).otherwise(F.col("long_short_days"))
-    joined = salted_join(holdings, histories, ["symbol"], "account_id", HOLDERS_PER_SLICE)
-    return joined.select(*holdings.columns, days.alias("days"))
+def _holding_days(holdings: DataFrame, histories: DataFrame) -> DataFrame:
+    """One row per holding and date, with its ``gain``. Long-only accounts sit out short days."""
+    gain = F.when(F.col("long_only") & F.col("is_short"), 0.0).otherwise(F.col("gain"))
+    return (
+        salted_join(holdings, histories, ["symbol"], "account_id", rows_per_slice=HOLDERS_PER_SLICE)
+        .select(*holdings.columns, F.inline("days"))
+        .select(*holdings.columns, "et_date", gain.alias("gain"))
+    )
 
 
 def daily_portfolio_returns(holdings: DataFrame, histories: DataFrame) -> DataFrame:
     """Each account's log return on every date on which one of its weighted symbols has a bar."""
     return (
-        _with_history(holdings.where(F.col("weight") > 0), histories)
-        .select("account_id", "weight", F.inline("days"))
+        _holding_days(holdings.where(F.col("weight") > 0), histories)
         .groupBy("account_id", "et_date")
         .agg(F.log1p(F.sum(F.col("weight") * F.col("gain"))).alias("portfolio_return"))
     )
@@ -240,8 +240,7 @@ def portfolio_attribution(
         "account_id", "et_date", (settings.starting_capital * growth).alias("opening_equity")
     )
     earnings = (
-        _with_history(holdings, histories)
-        .select(*HOLDING_KEY, "weight", F.inline("days"))
+        _holding_days(holdings, histories)
         .join(opening_equity.hint("merge"), ["account_id", "et_date"])
         .groupBy(*HOLDING_KEY)
         .agg(
@@ -316,10 +315,13 @@ def _maximize_growth(holdings: pa.Table, tolerance: float) -> pa.Table:
     histories = holdings["days"].combine_chunks()
     days = histories.flatten()
     dates, row = np.unique(days.field("et_date").cast(pa.int32()), return_inverse=True)
+    gain = days.field("gain").to_numpy()
+    if holdings["long_only"][0].as_py():
+        gain = np.where(days.field("is_short"), 0.0, gain)
 
     # Column 0 is cash. It wins ties, so a symbol that never moved gets no weight.
     gains = np.zeros((len(dates), 1 + len(holdings)), order="F")
-    gains[row, 1 + histories.value_parent_indices().to_numpy()] = days.field("gain").to_numpy()
+    gains[row, 1 + histories.value_parent_indices().to_numpy()] = gain
     weights = np.zeros(gains.shape[1])
     weights[0] = 1.0
     while True:
@@ -349,8 +351,9 @@ def growth_optimal_weights(
     weight, marginal = F.col("weight"), F.col("marginal")
     by_promise = Window.partitionBy("account_id").orderBy(marginal.desc(), "symbol")
 
-    holdings = holdings.select(*HOLDING_KEY, "long_only")
-    pending = holdings.withColumns({"weight": F.lit(0.0), "marginal": F.lit(0.0)})
+    pending = holdings.select(
+        *HOLDING_KEY, "long_only", F.lit(0.0).alias("weight"), F.lit(0.0).alias("marginal")
+    )
     fitted = pending.select(*HOLDING_KEY, "weight").limit(0)
     while True:
         newcomers = (
@@ -359,9 +362,12 @@ def growth_optimal_weights(
             .where(F.col("place") <= batch_size)
             .drop("place")
         )
+        candidates = pending.where(weight > 0).unionByName(newcomers)
         solved = (
-            _with_history(pending.where(weight > 0).unionByName(newcomers), histories)
-            .select(*HOLDING_KEY, "days")
+            salted_join(
+                candidates, histories, ["symbol"], "account_id", rows_per_slice=HOLDERS_PER_SLICE
+            )
+            .select(*HOLDING_KEY, "long_only", "days")
             .groupBy("account_id")
             .applyInArrow(
                 lambda table: _maximize_growth(table, tolerance / 10),
@@ -370,15 +376,21 @@ def growth_optimal_weights(
             .where(weight > 0)
             .checkpoint()
         )
-        fitted = fitted.join(pending, "account_id", "left_anti").unionByName(solved)
+        sizes = pending.groupBy("account_id").count()
+        fitted = fitted.join(sizes, "account_id", "left_anti").unionByName(solved)
 
-        wide_accounts = pending.groupBy("account_id").count().where(F.col("count") > batch_size)
+        wide_accounts = sizes.where(F.col("count") > batch_size)
         if wide_accounts.isEmpty():
             return fitted
 
-        wide = holdings.join(wide_accounts, "account_id", "left_semi")
-        wide = wide.join(solved, HOLDING_KEY, "left").fillna({"weight": 0.0}).checkpoint()
-        days = _with_history(wide, histories).select(*wide.columns, F.inline("days"))
+        wide = (
+            salted_join(pending, wide_accounts, ["account_id"], spread_by="symbol")
+            .select(*HOLDING_KEY, "long_only")
+            .join(solved, HOLDING_KEY, "left")
+            .fillna({"weight": 0.0})
+            .checkpoint()
+        )
+        days = _holding_days(wide, histories)
         values = days.groupBy("account_id", "et_date").agg(
             (1 + F.sum(weight * F.col("gain"))).alias("value")
         )
@@ -418,12 +430,8 @@ def fit_portfolio_weights(
     series = reversal_series(clean_bars(raw_bars, settings.lookback_start(as_of), as_of))
     holdings = account_holdings(accounts, universe, weights).checkpoint()
     histories = symbol_histories(series).checkpoint()
-    training = histories.withColumns(
-        {
-            mode: F.filter(mode, lambda day: day["et_date"] < holdout_start)
-            for mode in ("long_short_days", "long_only_days")
-        }
-    )
+    known_days = F.filter("days", lambda day: day["et_date"] < holdout_start)
+    training = histories.withColumn("days", known_days)
 
     reweighted = (
         holdings.withColumnRenamed("weight", "old_weight")
@@ -439,8 +447,5 @@ def fit_portfolio_weights(
             F.sum(F.when(~known, log_return)).alias("test_growth"),
         )
     )
-    return (
-        reweighted.select(*HOLDING_KEY, "old_weight", F.col("weight").alias("new_weight"))
-        .join(growth, "account_id", "left")
-        .fillna({"train_growth": 0.0, "test_growth": 0.0})
-    )
+    compared = reweighted.select(*HOLDING_KEY, "old_weight", F.col("weight").alias("new_weight"))
+    return salted_join(compared, growth, ["account_id"], "symbol", how="left").fillna(0.0)

@@ -26,9 +26,7 @@ from ebbtide.sources.schemas import (
     UNIVERSE,
     WEIGHTS,
 )
-
-# The holders of a popular symbol are sized in slices of about this many.
-HOLDERS_PER_SLICE = 500_000
+from ebbtide.sources.storage import ensure_checkpoint_dir
 
 
 def closed_bar_signals(
@@ -79,14 +77,8 @@ def size_targets(
     market = assets.withColumn("as_of", F.explode(F.lit(days))).join(
         closed_bar_signals(raw_bars, min(days), max(days), settings), ["symbol", "as_of"], "left"
     )
-    screened = salted_join(
-        holdings,
-        market.fillna(False, ["tradable", "shortable", "easy_to_borrow"]),
-        keys=["symbol", "as_of"],
-        spread_by="account_id",
-        rows_per_slice=HOLDERS_PER_SLICE,
-        how="left",
-    )
+    market = market.fillna(False, ["tradable", "shortable", "easy_to_borrow"])
+    screened = salted_join(holdings, market, ["symbol", "as_of"], "account_id", how="left")
 
     finding = (
         F.when(F.col("weight") == 0, "no_allocation")
@@ -192,10 +184,13 @@ def find_stale_orders(
     if keep_prefix:
         key = F.col("client_order_id")
         stale = stale.where(key.isNull() | ~key.startswith(keep_prefix))
-    return (
-        stale.join(holdings.where(F.col("weight") > 0), HOLDING_KEY, "left_semi")
+    traded = (
+        holdings.where(F.col("weight") > 0)
         .join(assets.where(F.col("tradable")), "symbol", "left_semi")
-        .select("id", *HOLDING_KEY, "created_at", "status", "client_order_id")
+        .select(*HOLDING_KEY)
+    )
+    return salted_join(stale, traded, HOLDING_KEY, spread_by="id").select(
+        "id", *HOLDING_KEY, "created_at", "status", "client_order_id"
     )
 
 
@@ -365,6 +360,7 @@ def stale_orders(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, settings: Settings = Settings()
 ) -> DataFrame:
     """The leftover open orders that the day's run would cancel, counted per account and symbol."""
+    ensure_checkpoint_dir(spark)
     accounts = spark.read.schema(ACCOUNTS).parquet(f"{data_dir}/accounts.parquet")
     universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
     weights = spark.read.schema(WEIGHTS).parquet(f"{data_dir}/weights.parquet")
@@ -373,7 +369,7 @@ def stale_orders(
 
     holdings = account_holdings(accounts, universe, weights)
     orders = typed_orders(latest_records(records))
-    stale = find_stale_orders(orders, holdings, assets, settings.day_prefix(as_of))
+    stale = find_stale_orders(orders, holdings, assets, settings.day_prefix(as_of)).checkpoint()
     counted = with_group_totals(stale, HOLDING_KEY, "id", {"n_stale": (F.sum, F.lit(1))})
     return counted.select(*stale.columns, "n_stale")
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ebbtide.functions.skew import salted_join, with_group_totals
 from ebbtide.functions.statistics import gate_verdict, trade_scores
 from ebbtide.operators.portfolio import (
-    HOLDERS_PER_SLICE,
     HOLDING_KEY,
     account_holdings,
     compound_equity,
@@ -91,8 +90,10 @@ def backtest_run(
                 *gate_verdict(F.col("in_sample")),
                 *trade_scores(trade, settings.periods_per_year),
             )
-            .checkpoint()
         )
+        scored = salted_join(
+            holdings, scores_by_mode, ["symbol", "long_only"], "account_id", how="left"
+        ).checkpoint()
     finally:
         series.unpersist()
 
@@ -100,9 +101,6 @@ def backtest_run(
     stats = score_portfolios(equity, settings.periods_per_year)
     stats.write.mode("overwrite").parquet(f"{output_dir}/portfolio_stats/as_of={as_of}")
 
-    scored = salted_join(
-        holdings, scores_by_mode, ["symbol", "long_only"], "account_id", HOLDERS_PER_SLICE, "left"
-    )
     untested = scored.where(F.col("n_bars").isNull()).select(*HOLDING_KEY, "weight")
     untested.write.mode("overwrite").parquet(f"{output_dir}/symbols_without_bars/as_of={as_of}")
 

@@ -31,6 +31,31 @@ from ebbtide.sources.storage import new_output_dir
 # The New York time of day up to which a report lists recent orders.
 REPORT_TIME = RUN_TIME.astimezone(MARKET_ZONE).time()
 
+# The arguments of number_text for each figure that is not a plain count.
+MONEY = {"decimals": 2, "currency": "$", "grouped": True}
+PROFIT = {**MONEY, "signed": True}
+NUMBER_FORMATS = {
+    "equity": MONEY,
+    "starting_capital": MONEY,
+    "high_water": MONEY,
+    "total_pnl": PROFIT,
+    "total_return_pct": {"decimals": 2, "unit": "%", "signed": True},
+    "annual_return_pct": {"decimals": 2, "unit": "%", "signed": True},
+    "daily_sharpe": {"decimals": 4},
+    "annual_sharpe": {"decimals": 4},
+    "sortino": {"decimals": 4},
+    "calmar": {"decimals": 2},
+    "max_drawdown_pct": {"decimals": 2, "unit": "%"},
+    "win_rate_pct": {"decimals": 1, "unit": "%"},
+    "profit_factor": {"decimals": 2},
+    "expectancy": PROFIT,
+    "avg_win": PROFIT,
+    "avg_loss": PROFIT,
+    "largest_win": PROFIT,
+    "largest_loss": PROFIT,
+    "win_loss_ratio": {"decimals": 2},
+}
+
 # The figures that head a report, by section.
 HEADLINES = {
     "account": ["equity", "high_water", "total_return_pct", "annual_return_pct"],
@@ -163,42 +188,19 @@ def account_report(
     )
 
 
-def _figure_texts(settings: Settings) -> dict[str, Column]:
-    """How each column of ``account_figures`` is shown. Null means that history is too short."""
-    money = {"decimals": 2, "currency": "$", "grouped": True}
-    gain = {**money, "signed": True}
-    formats = {
-        "equity": money,
-        "high_water": money,
-        "total_pnl": gain,
-        "total_return_pct": {"decimals": 2, "unit": "%", "signed": True},
-        "annual_return_pct": {"decimals": 2, "unit": "%", "signed": True},
-        "daily_sharpe": {"decimals": 4},
-        "annual_sharpe": {"decimals": 4},
-        "sortino": {"decimals": 4},
-        "calmar": {"decimals": 2},
-        "max_drawdown_pct": {"decimals": 2, "unit": "%"},
-        "win_rate_pct": {"decimals": 1, "unit": "%"},
-        "profit_factor": {"decimals": 2},
-        "expectancy": gain,
-        "avg_win": gain,
-        "avg_loss": gain,
-        "largest_win": gain,
-        "largest_loss": gain,
-        "win_loss_ratio": {"decimals": 2},
-    }
-    too_short = F.lit(f"N/A (need >={settings.min_history_days} days)")
-    streak = F.col("current_streak")
-    return {
-        **{
-            name: F.coalesce(number_text(F.col(name), **options), too_short)
-            for name, options in formats.items()
-        },
-        "starting_capital": number_text(F.lit(settings.starting_capital), **money),
-        "current_streak": F.when(streak > 0, F.format_string("%d win(s)", streak))
-        .when(streak < 0, F.format_string("%d loss(es)", -streak))
-        .otherwise(DASH),
-    }
+def _figure_text(name: str, settings: Settings) -> Column:
+    """A column of ``account_figures`` as it is shown. Null means that history is too short."""
+    figure = F.col(name)
+    if name == "current_streak":
+        return (
+            F.when(figure > 0, F.format_string("%d win(s)", figure))
+            .when(figure < 0, F.format_string("%d loss(es)", -figure))
+            .otherwise(DASH)
+        )
+    if name in NUMBER_FORMATS:
+        too_short = F.lit(f"N/A (need >={settings.min_history_days} days)")
+        return F.coalesce(number_text(figure, **NUMBER_FORMATS[name]), too_short)
+    return figure
 
 
 def report_table(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
@@ -210,24 +212,23 @@ def report_table(spark: SparkSession, data_dir: str, settings: Settings = Settin
         F.struct(
             F.lit(section).alias("section"),
             F.lit(metric).alias("metric"),
-            F.col(metric).alias("value_text"),
+            _figure_text(metric, settings).alias("value_text"),
         )
         for section, metrics in HEADLINES.items()
         for metric in metrics
     ]
-    return (
-        account_figures(equity_readings(snapshots), accounts, settings)
-        .withColumns(_figure_texts(settings))
-        .select("account_id", F.inline(F.array(*rows)))
-    )
+    figures = account_figures(equity_readings(snapshots), accounts, settings)
+    return figures.select("account_id", F.inline(F.array(*rows)))
+
+
+def _cell_text(name: str) -> Column:
+    """Text from settings or from the broker, made safe for a cell of a Markdown table."""
+    return F.regexp_replace(F.translate(name, "\r\n", "  "), r"[|\\<]", r"\\$0")
 
 
 def _table_row(*cells: Column) -> Column:
-    """A line of a Markdown table. Null shows as a dash; hand-typed text cannot break the table."""
-    texts = [F.coalesce(cell.cast("string"), F.lit(DASH)) for cell in cells]
-    texts = [F.translate(text, "\r\n", "  ") for text in texts]
-    texts = [F.regexp_replace(text, r"[|\\<]", r"\\$0") for text in texts]
-    return F.format_string("| %s |", F.concat_ws(" | ", *texts))
+    """A line of a Markdown table, in which null shows as a dash."""
+    return F.format_string("| %s |", F.array_join(F.array(*cells), " | ", DASH))
 
 
 def report_documents(
@@ -256,29 +257,29 @@ def report_documents(
     records = spark.read.schema(BROKER_ORDERS).parquet(f"{data_dir}/broker_orders.parquet")
     positions = typed_positions(positions)
 
-    figure_tables = [
-        F.concat_ws(
-            "\n",
-            F.lit(f"## {title}\n\n| Metric | Value |\n|---|--:|"),
-            *[_table_row(F.lit(label), F.col(name)) for name, label in labels.items()],
-        )
+    template = "\n\n".join(
+        f"## {title}\n\n| Metric | Value |\n|---|--:|"
+        + "".join(f"\n| {label} | %s |" for label in labels.values())
         for title, labels in DOCUMENT_SECTIONS.items()
-    ]
+    )
+    names = [name for labels in DOCUMENT_SECTIONS.values() for name in labels]
+    figure_tables = F.format_string(template, *[_figure_text(name, settings) for name in names])
     figures = (
         account_figures(equity_readings(snapshots), accounts, settings)
         .join(summarize_exposure(accounts, positions), "account_id")
-        .withColumns(_figure_texts(settings))
-        .select("account_id", F.concat_ws("\n\n", *figure_tables).alias("figures"))
+        .withColumn("starting_capital", F.lit(settings.starting_capital))
+        .withColumn("position_text", _cell_text("position_text"))
+        .select("account_id", figure_tables.alias("figures"))
     )
 
     order_line = _table_row(
         utc_text("created_at"),
-        F.col("symbol"),
-        F.upper("side"),
-        F.col("filled_qty"),
-        F.col("qty"),
-        F.col("status"),
-        number_text(F.col("filled_avg_price"), 2, currency="$"),
+        _cell_text("symbol"),
+        F.upper(_cell_text("side")),
+        F.col("filled_qty").cast("string"),
+        F.col("qty").cast("string"),
+        _cell_text("status"),
+        number_text(F.col("filled_avg_price"), **MONEY),
     )
     until = datetime.combine(as_of, report_time, MARKET_ZONE)
     orders = (
@@ -290,13 +291,13 @@ def report_documents(
     )
 
     holding_line = _table_row(
-        F.col("symbol"),
+        _cell_text("symbol"),
         number_text(F.col("weight") * 100, 1, unit="%"),
-        F.col("side"),
-        F.col("qty"),
-        number_text(F.col("avg_entry_price"), 2, currency="$"),
-        number_text(F.col("market_value"), 2, currency="$", grouped=True),
-        number_text(F.col("unrealized_pl"), 2, currency="$", grouped=True, signed=True),
+        _cell_text("side"),
+        F.col("qty").cast("string"),
+        number_text(F.col("avg_entry_price"), **MONEY),
+        number_text(F.col("market_value"), **MONEY),
+        number_text(F.col("unrealized_pl"), **PROFIT),
     )
     breakdown = break_down_holdings(account_holdings(accounts, universe, weights), positions)
     n_pages = F.ceil(F.col("n_holdings") / holdings_per_page).cast("int")

@@ -114,6 +114,7 @@ def upsert_bars(bars: DataFrame, table_dir: str) -> None:
 
     ensure_checkpoint_dir(spark)
     bars = bars.checkpoint()
+    # Only lists of months reach the driver; as literals they prune the table's partitions.
     offered_months = [row.month for row in bars.select("month").distinct().collect()]
     table = spark.read.schema(BAR_TABLE).parquet(table_dir)
     changed = bars.subtract(table.where(F.col("month").isin(offered_months)))
@@ -215,15 +216,18 @@ def bar_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions = spark.read.schema(MARKET_SESSIONS).parquet(f"{data_dir}/market_sessions.parquet")
 
     close = F.col("close")
-    valid = is_finite(close) & (close > 0)
+    valid_close = F.when(is_finite(close) & (close > 0), close)
+    recency = F.when(close.isNotNull(), F.struct("ts", "seq"))
     low, high = F.nanvl("low", F.lit(None)), F.nanvl("high", F.lit(None))
-    days = raw_bars.groupBy("symbol", market_date("ts").alias("et_date")).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(valid).alias("n_valid"),
-        (F.min(F.when(valid, close)) < F.max(F.when(valid, close))).alias("revised"),
-        F.max_by((close < low) | (close > high), F.when(valid, F.struct("ts", "seq"))).alias(
-            "bad_range"
-        ),
+    days = (
+        raw_bars.withColumn("close", valid_close)
+        .groupBy("symbol", market_date("ts").alias("et_date"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count(close).alias("n_valid"),
+            (F.min(close) < F.max(close)).alias("revised"),
+            F.max_by((close < low) | (close > high), recency).alias("bad_range"),
+        )
     )
 
     calendar = sessions.select("et_date", F.lit(True).alias("is_session"))

@@ -60,20 +60,23 @@ def stream_rebalance(
     run_records = spark.read.schema(RUN_RECORDS).parquet(f"{data_dir}/run_records.parquet")
 
     holdings = account_holdings(accounts, universe, weights).checkpoint()
+    positions = typed_positions(positions)
     recorded_successes = run_records.where(~F.col("dry_run") & ~F.col("any_failure")).select(
         "account_id", F.col("et_run_date").alias("et_date")
     )
 
     def serve_launches(launches: DataFrame, batch_id: int) -> None:
+        # The batch's dates, usually just one, limit the bars and markers that are read.
+        days = [row.et_date for row in launches.select("et_date").distinct().collect()]
+        if not days:
+            return
+
         # A replayed batch ignores its own markers, so it makes the same plans again.
         markers = (
             spark.read.schema(PLAN_MARKERS)
             .parquet(*find_paths(spark, f"{output_dir}/plan_markers"))
             .where(F.col("batch_id") < batch_id)
         )
-        days = [row.et_date for row in launches.select("et_date").distinct().collect()]
-        if not days:
-            return
         finished = recorded_successes.unionByName(markers.select(*ACCOUNT_DAY))
         runs = (
             launches.groupBy(*ACCOUNT_DAY)
@@ -86,7 +89,7 @@ def stream_rebalance(
         targets = size_targets(due, assets, raw_bars, days, settings)
         plan_columns = ["symbol", "signal", "transition", "current_qty", "target_qty", "delta"]
         plans = (
-            decide_transitions(targets, typed_positions(positions), settings)
+            decide_transitions(targets, positions, settings)
             .select(*ACCOUNT_DAY, *plan_columns, "error")
             .checkpoint()
         )
