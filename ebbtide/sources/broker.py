@@ -217,7 +217,7 @@ def upsert_orders(records: DataFrame, table_dir: str) -> DataFrame:
     if find_paths(spark, f"{table_dir}/month=*"):
         ensure_checkpoint_dir(spark)
         table = spark.read.schema(ORDER_TABLE).parquet(table_dir)
-        stored = table.select(
+        stored = table.join(offered, "id", "left_semi").select(
             "id", F.col("fetched_at").alias("stored_fetch"), F.col("month").alias("stored_month")
         )
         # An order stays in the month it was first stored in, even if its creation time changes.
