@@ -10,7 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-GROUP_SLICES = 1_024
+# Enough slices to spread one key over all cores of a large cluster.
+MAX_SLICES = 8_192
 MAX_HOT_KEYS = 10_000
 
 
@@ -25,7 +26,7 @@ def with_group_totals(
     ``totals`` maps a new column's name to ``F.sum``, ``F.min`` or ``F.max`` and its argument.
     Groups are cut into slices by ``spread_by``; only the subtotals of the slices meet.
     """
-    sliced = rows.withColumn("slice", F.pmod(F.xxhash64(spread_by), F.lit(GROUP_SLICES)))
+    sliced = rows.withColumn("slice", F.pmod(F.xxhash64(spread_by), F.lit(MAX_SLICES)))
     group = Window.partitionBy(*keys)
     slice_totals = (
         sliced.groupBy(*keys, "slice")
@@ -56,7 +57,7 @@ def salted_join(
         .orderBy(F.desc("n_slices"), *keys)
         .limit(MAX_HOT_KEYS)
     )
-    n_slices = F.coalesce("n_slices", F.lit(1))
+    n_slices = F.least(F.coalesce("n_slices", F.lit(1)), F.lit(MAX_SLICES))
     sliced = rows.join(hot_keys, keys, "left").withColumn(
         "slice", F.pmod(F.xxhash64(spread_by), n_slices)
     )

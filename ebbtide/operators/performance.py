@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import is_finite
-from ebbtide.functions.skew import GROUP_SLICES
+from ebbtide.functions.skew import MAX_SLICES
 from ebbtide.functions.statistics import sharpe_ratio
 from ebbtide.settings import AS_OF, NEAR_ZERO, Settings
 from ebbtide.sources.schemas import ACCOUNTS, SNAPSHOTS
@@ -315,7 +315,7 @@ def monthly_account_returns(
         .withColumn("start_equity", previous_end)
         .withColumn("growth", F.when(start_equity > 0, F.col("end_equity") / start_equity))
         # Idle accounts all tie at a growth of exactly 1; the slice spreads them over tasks.
-        .withColumn("slice", F.pmod(F.xxhash64("account_id"), F.lit(GROUP_SLICES)))
+        .withColumn("slice", F.pmod(F.xxhash64("account_id"), F.lit(MAX_SLICES)))
         .checkpoint()
     )
 
