@@ -182,6 +182,7 @@ def main(argv: list[str] | None = None) -> None:
         SparkSession.builder.appName(f"ebbtide {job.__name__}")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
     result = job(spark, **options)

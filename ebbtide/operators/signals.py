@@ -28,17 +28,26 @@ def reversal_series(bars: DataFrame) -> DataFrame:
     short signal are spent in cash.
     """
     by_date = Window.partitionBy("symbol").orderBy("et_date")
-    close = F.col("close")
-    return (
-        bars.select("symbol", "et_date", "close")
-        .withColumn("log_return", F.log(close / F.lag(close).over(by_date)))
-        .withColumn("lag_return", F.lag("log_return").over(by_date))
-        .withColumn("direction", F.when(F.col("lag_return") > 0, 1).otherwise(-1))
-        .withColumn("signal", -F.col("direction"))
+    previous, before_that = F.lag("close").over(by_date), F.lag("close", 2).over(by_date)
+    returns = bars.select(
+        "symbol",
+        "et_date",
+        "close",
+        F.log(F.col("close") / previous).alias("log_return"),
+        F.log(previous / before_that).alias("lag_return"),
+    )
+
+    direction = F.when(F.col("lag_return") > 0, 1).otherwise(-1)
+    signal = -direction
+    long_only_signal = F.greatest(signal, F.lit(0))
+    return returns.select(
+        "*",
+        direction.alias("direction"),
+        signal.alias("signal"),
         # Adding 0.0 turns a negative zero into a plain one.
-        .withColumn("trade_log_return", F.col("signal") * F.col("log_return") + 0.0)
-        .withColumn("long_only_signal", F.greatest("signal", F.lit(0)))
-        .withColumn("long_only_return", F.col("long_only_signal") * F.col("log_return") + 0.0)
+        (signal * F.col("log_return") + 0.0).alias("trade_log_return"),
+        long_only_signal.alias("long_only_signal"),
+        (long_only_signal * F.col("log_return") + 0.0).alias("long_only_return"),
     )
 
 

@@ -168,17 +168,31 @@ def refresh_bars(
 
 
 def scan_bars(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, settings: Settings = Settings()
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    settings: Settings = Settings(),
+    table_dir: str | None = None,
 ) -> DataFrame:
-    """The bars a backtest loads: the lookback before ``as_of``, for symbols that are listed."""
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
+    """The bars a backtest loads: the lookback before ``as_of``, for symbols that are listed.
+
+    They come from the stored table in ``table_dir`` if one is given, or else from the feed.
+    """
+    start = settings.lookback_start(as_of)
     universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
+    if table_dir:
+        bars = (
+            spark.read.schema(BAR_TABLE)
+            .parquet(table_dir)
+            .where(F.col("month").between(start.replace(day=1), as_of))
+            .where((F.col("et_date") >= start) & (F.col("et_date") < as_of))
+        )
+    else:
+        raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
+        bars = clean_bars(raw_bars, start, as_of)
 
-    return (
-        clean_bars(raw_bars, settings.lookback_start(as_of), as_of)
-        .join(universe.select("symbol").distinct(), "symbol", "left_semi")
-        .select(*BAR_KEY, *BAR_VALUES)
-    )
+    listed = universe.select("symbol").distinct()
+    return bars.join(listed, "symbol", "left_semi").select(*BAR_KEY, *BAR_VALUES)
 
 
 def bar_coverage(

@@ -37,14 +37,15 @@ def test_latest_valid_bar_of_a_new_york_date_wins(spark, tmp_path, output_dir):
     ]
 
 
-def test_lookback_from_a_leap_day_starts_on_february_28(spark, tmp_path):
+def test_lookback_from_a_leap_day_starts_on_february_28(spark, tmp_path, output_dir):
     days = [date(2019, 2, 27), date(2019, 2, 28), date(2024, 2, 28), date(2024, 2, 29)]
     raw_bars = [bar(symbol, day, 1.0, ts=new_york(day, "23:59")) for day in days for symbol in "AB"]
     data_dir = write_tables(tmp_path, raw_bars=raw_bars, universe=listing(1, "A", "A"))
+    bars.bar_ingest(spark, data_dir, output_dir)
 
-    loaded = bars.scan_bars(spark, data_dir, as_of=date(2024, 2, 29))
-
-    assert rows_of(loaded, "symbol", "et_date") == [("A", days[1]), ("A", days[2])]
+    for table_dir in (None, f"{output_dir}/bars"):
+        loaded = bars.scan_bars(spark, data_dir, date(2024, 2, 29), table_dir=table_dir)
+        assert rows_of(loaded, "symbol", "et_date") == [("A", days[1]), ("A", days[2])]
 
 
 def test_date_range_and_unused_columns_reach_the_scan(spark, sample_dir, capsys):
