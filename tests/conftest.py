@@ -7,8 +7,6 @@ from pyspark.sql import SparkSession
 from tests.awkward_tables import awkward_tables
 from tests.helpers import write_tables
 
-QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory) -> SparkSession:
@@ -23,7 +21,6 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.executorEnv.PYTHONPATH", str(Path(__file__).parents[1]))
         # The rest only shortens the many tiny jobs of a test run.
-        .config("spark.driver.extraJavaOptions", QUICK_JIT)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "1000")
         .config("spark.sql.ui.explainMode", "simple")

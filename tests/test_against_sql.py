@@ -1,5 +1,7 @@
 """Each job against a plain SQL statement of its result, on realistic and on awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ebbtide.operators import (
@@ -115,11 +117,28 @@ TOLERANCES = {portfolio.portfolio_attribution: 1e-6, fills.mark_to_market_pnl: 1
 UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir):
+    """The selected comparisons, run a few at a time, since one small job leaves most cores idle."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir}
+
+    def compare(job, tables):
+        result = job(spark, folders[tables])
+        assert_matches_sql(result, SQL_BY_JOB[job], folders[tables], TOLERANCES.get(job, 1e-9))
+        return result
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["job"], case["tables"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("job", SQL_BY_JOB, ids=lambda job: job.__name__)
-def test_job_matches_sql(spark, data_dir, capsys, job):
-    result = job(spark, data_dir)
-    assert_matches_sql(result, SQL_BY_JOB[job], data_dir, TOLERANCES.get(job, 1e-9))
+def test_job_matches_sql(comparisons, capsys, job, tables):
+    comparisons[job, tables].result().explain()
 
-    result.explain()
     plan = capsys.readouterr().out
+    assert "Physical Plan" in plan
     assert [step for step in UNSCALABLE_STEPS if step in plan] == []
