@@ -78,9 +78,8 @@ def backtest_run(
         equity_dir = f"{output_dir}/portfolio_curves/as_of={as_of}"
         equity.write.mode("overwrite").parquet(equity_dir)
 
-        trade = F.when(F.col("long_only"), F.col("long_only_return")).otherwise(
-            F.col("trade_log_return")
-        )
+        long_only_trade = F.when(F.col("long_only"), F.col("long_only_return"))
+        trade = long_only_trade.otherwise(F.col("trade_log_return"))
         scores_by_mode = (
             split_by_time(series, settings.in_sample_share)
             .withColumn("long_only", F.explode(F.lit([False, True])))

@@ -102,8 +102,8 @@ def stream_bar_returns(
         arrived = clean_bars(raw_bars).select(*BAR_KEY, "close", "ts", "seq")
         first_arrivals = arrived.groupBy("symbol").agg(F.min("et_date").alias("first_arrival"))
 
-        # Of the stored rows before a symbol's first arrival only the last one matters. Giving
-        # them all one slot, the day before, reduces that history on the map side.
+        # Take the newest version of each stored row. Of those dated before the symbol's first
+        # arrival only the last matters, so they share one slot and shrink to a single row.
         slot = F.greatest("et_date", F.date_sub("first_arrival", 1))
         version = F.struct("et_date", "batch_id")
         stored = (
@@ -118,7 +118,8 @@ def stream_bar_returns(
         # A date now has at most two rows, the stored one and the arrived one; the later one wins.
         by_recency = Window.partitionBy("symbol").orderBy("et_date", "ts", "seq", "stored")
         by_date = Window.partitionBy("symbol").orderBy("et_date")
-        # A stored row with no row before it here lies ahead of all arrivals, so it is still right.
+
+        # A stored row with no row before it here is older than all arrivals, so it is still right.
         same_return = (F.col("prev_date") == F.col("stored.prev_date")) & (
             F.col("log_return") == F.col("stored.log_return")
         )
