@@ -89,6 +89,7 @@ JOBS = [
     fills.position_ledger,
     fills.position_reconciliation,
     fills.average_cost_ledger,
+    fills.round_trips,
     fills.mark_to_market_pnl,
     fills.execution_quality,
     fills.distinct_traders_approx,

@@ -40,8 +40,8 @@ def recorded_fills(records: DataFrame) -> DataFrame:
     )
 
 
-def running_positions(fills: DataFrame) -> DataFrame:
-    """Add ``position_qty``: the shares held after each fill, starting from none."""
+def with_running_sum(fills: DataFrame, column: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``column`` over the position's fills up to and including each."""
     fills = fills.withColumn("minute", F.floor(F.unix_seconds("fill_time") / 60))
 
     earlier_minutes = (
@@ -49,9 +49,9 @@ def running_positions(fills: DataFrame) -> DataFrame:
     )
     openings = (
         fills.groupBy(*POSITION_MINUTE)
-        .agg(F.sum("signed_qty").alias("traded"))
-        .select(*POSITION_MINUTE, F.sum("traded").over(earlier_minutes).alias("opening_qty"))
-        .fillna({"opening_qty": 0})
+        .agg(F.sum(column).alias("subtotal"))
+        .select(*POSITION_MINUTE, F.sum("subtotal").over(earlier_minutes).alias("opening"))
+        .fillna({"opening": 0})
     )
 
     minute_so_far = (
@@ -61,17 +61,16 @@ def running_positions(fills: DataFrame) -> DataFrame:
     )
     return (
         fills.join(openings, POSITION_MINUTE)
-        .withColumn("position_qty", F.col("opening_qty") + F.sum("signed_qty").over(minute_so_far))
-        .drop("opening_qty")
+        .withColumn(name, F.col("opening") + F.sum(column).over(minute_so_far))
+        .drop("opening")
     )
 
 
 def position_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each account's position in each symbol after every recorded fill."""
     records = spark.read.schema(BROKER_ORDERS).parquet(f"{data_dir}/broker_orders.parquet")
-    return running_positions(recorded_fills(records)).select(
-        "id", *POSITION, "fill_time", "signed_qty", "position_qty"
-    )
+    ledger = with_running_sum(recorded_fills(records), "signed_qty", "position_qty")
+    return ledger.select("id", *POSITION, "fill_time", "signed_qty", "position_qty")
 
 
 def position_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +139,8 @@ def average_cost_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     # an amount. Steps of that form combine into one, first within minutes and then across them.
     keep, add = F.col("keep"), F.col("add")
     new_share = F.when(starts_anew, 1.0).when(enlarges, traded / position).otherwise(0.0)
-    ledger = running_positions(recorded_fills(records).where(price > 0))
+    priced_fills = recorded_fills(records).where(price > 0)
+    ledger = with_running_sum(priced_fills, "signed_qty", "position_qty")
     steps = ledger.withColumns({"keep": 1 - new_share, "add": new_share * price})
     steps = _chain_steps(steps, POSITION_MINUTE, FILL_ORDER).checkpoint()
 
@@ -164,6 +164,53 @@ def average_cost_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trade that an account made, from leaving flat to being flat again, with its profit.
+
+    The report counts days as trades; these are the real ones. A fill that crosses zero ends one
+    trip and starts the next. A trip that is still open has no end and no profit yet. Fills without
+    a price are left out.
+    """
+    ensure_checkpoint_dir(spark)
+    records = spark.read.schema(BROKER_ORDERS).parquet(f"{data_dir}/broker_orders.parquet")
+
+    price, traded, position = F.col("price"), F.col("signed_qty"), F.col("position_qty")
+    held = position - traded
+    crosses_zero = F.signum(held) * F.signum(position) < 0
+    ledger = (
+        with_running_sum(recorded_fills(records).where(price > 0), "signed_qty", "position_qty")
+        .withColumn("starts_trip", ((held == 0) | crosses_zero).cast("int"))
+        .checkpoint()
+    )
+    numbered = with_running_sum(ledger, "starts_trip", "trip_no")
+
+    own_leg = F.struct(
+        "trip_no",
+        F.when(crosses_zero, position).otherwise(traded).alias("shares"),
+        position.alias("held_after"),
+    )
+    closing_leg = F.struct(
+        (F.col("trip_no") - 1).alias("trip_no"),
+        (-held).alias("shares"),
+        F.lit(0).alias("held_after"),
+    )
+    legs = F.when(crosses_zero, F.array(closing_leg, own_leg)).otherwise(F.array(own_leg))
+
+    closed_at = F.max(F.when(F.col("held_after") == 0, F.col("fill_time")))
+    return (
+        numbered.select(*POSITION, "fill_time", price, F.inline(legs))
+        .groupBy(*POSITION, "trip_no")
+        .agg(
+            F.when(F.max("held_after") > 0, "long").otherwise("short").alias("side"),
+            F.min("fill_time").alias("opened_at"),
+            closed_at.alias("closed_at"),
+            F.count("*").alias("n_fills"),
+            F.max(F.abs("held_after")).alias("peak_qty"),
+            F.when(closed_at.isNotNull(), F.sum(-F.col("shares") * price)).alias("pnl"),
+        )
+    )
+
+
 def mark_to_market_pnl(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Profit to date, open shares included, on each session before ``as_of`` that a position lived.
 

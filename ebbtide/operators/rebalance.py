@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ebbtide.functions.columns import DASH, is_finite, market_date, number_text
 from ebbtide.functions.skew import salted_join, with_group_totals
 from ebbtide.operators.portfolio import HOLDING_KEY, account_holdings
-from ebbtide.settings import AS_OF, MARKET_ZONE, RUN_TIME, Settings
+from ebbtide.settings import AS_OF, MARKET_ZONE, RUN_TIME, Settings, trading_date
 from ebbtide.sources.bars import clean_bars
 from ebbtide.sources.broker import FINAL_STATUSES, latest_records, typed_orders, typed_positions
 from ebbtide.sources.schemas import (
@@ -342,7 +342,7 @@ def run_summary(
     settings: Settings = Settings(),
 ) -> DataFrame:
     """The JSON record that a dry run would log for each account, to review it without running."""
-    as_of = run_time.astimezone(MARKET_ZONE).date()
+    as_of = trading_date(run_time)
     records = spark.read.schema(BROKER_ORDERS).parquet(f"{data_dir}/broker_orders.parquet")
     sent_today = records.where(F.col("client_order_id").startswith(settings.day_prefix(as_of)))
 

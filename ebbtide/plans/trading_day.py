@@ -20,7 +20,7 @@ from ebbtide.operators.rebalance import (
     size_targets,
 )
 from ebbtide.plans.report import account_report
-from ebbtide.settings import MARKET_ZONE, RUN_TIME, Settings
+from ebbtide.settings import MARKET_ZONE, RUN_TIME, Settings, trading_date
 from ebbtide.sources.broker import (
     EXPORT_DIALECT,
     EXPORT_FILE,
@@ -80,7 +80,7 @@ def rebalance_run(
     """
     output_dir = output_dir or new_output_dir(spark, "rebalance_run")
     ensure_checkpoint_dir(spark)
-    as_of = run_time.astimezone(MARKET_ZONE).date()
+    as_of = trading_date(run_time)
     today = f"et_run_date={as_of}"
     launch = f"launch={run_time.astimezone(timezone.utc):{LAUNCH_FORMAT}}"
     launch = f"{today}/mode={'dry' if dry_run else 'live'}/{launch}"
@@ -204,19 +204,19 @@ def run_trading_day(
     A finished stage is noted in ``workflow_progress``, so a restart with the same ``run_time``
     goes on where it stopped. A stage that stopped midway is safe to run again.
     """
-    local_time = run_time.astimezone(MARKET_ZONE)
+    as_of = trading_date(run_time)
     stages = {
         "pre_snapshot": partial(snapshot_capture, run_time=run_time, label="pre"),
         "rebalance": partial(rebalance_run, run_time=run_time, settings=settings),
         "post_snapshot": partial(snapshot_capture, run_time=run_time, label="post"),
         "report": partial(
             account_report,
-            as_of=local_time.date(),
-            report_time=local_time.time(),
+            as_of=as_of,
+            report_time=run_time.astimezone(MARKET_ZONE).time(),
             settings=settings,
             snapshot_log_dir=f"{output_dir}/snapshot_log",
         ),
-        "export": partial(export_orders_csv, as_of=local_time.date()),
+        "export": partial(export_orders_csv, as_of=as_of),
     }
     if stop_after is not None and stop_after not in stages:
         raise ValueError(f"stop_after must be one of {', '.join(stages)}, not {stop_after!r}")
@@ -250,7 +250,7 @@ def daily_workflow(
     output_dir = output_dir or new_output_dir(spark, "daily_workflow")
     run_trading_day(spark, data_dir, output_dir, run_time, settings)
 
-    as_of = run_time.astimezone(MARKET_ZONE).date()
+    as_of = trading_date(run_time)
     launch = f"launch={run_time.astimezone(timezone.utc):{LAUNCH_FORMAT}}"
     outcomes = spark.read.schema(RUN_OUTCOMES).parquet(
         f"{output_dir}/run_outcomes/et_run_date={as_of}/mode=live/{launch}/attempt=1"

@@ -16,6 +16,13 @@ HOLDOUT_START = date(2025, 10, 1)
 NEAR_ZERO = 1e-12
 
 
+def trading_date(run_time: datetime) -> date:
+    """The New York date of a run. A time without a zone would depend on the machine's own."""
+    if run_time.tzinfo is None:
+        raise ValueError(f"The run time {run_time} needs a time zone")
+    return run_time.astimezone(MARKET_ZONE).date()
+
+
 @dataclass(frozen=True)
 class Settings:
     """What can be tuned about the backtest, the daily run and the report."""
@@ -38,6 +45,12 @@ class Settings:
     starting_capital: float = 50_000.0
     min_history_days: int = 30
 
+    def __post_init__(self) -> None:
+        if not 0 < self.in_sample_share < 1:
+            raise ValueError("in_sample_share must leave rows for both samples")
+        if self.starting_capital <= 0:
+            raise ValueError("starting_capital must be positive")
+
     def lookback_start(self, as_of: date) -> date:
         """First date of the backtest that ends before ``as_of``; February 29 falls back to 28."""
         year = as_of.year - self.lookback_years

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import is_finite, utc_text
-from ebbtide.settings import MARKET_ZONE, RUN_TIME
+from ebbtide.settings import RUN_TIME, trading_date
 from ebbtide.sources.broker import latest_records, list_open_orders, typed_orders, typed_positions
 from ebbtide.sources.schemas import (
     ACCOUNTS,
@@ -131,7 +131,7 @@ def snapshot_capture(
         raise ValueError(f"label must be one of {', '.join(SNAPSHOT_LABELS)}, not {label!r}")
     output_dir = output_dir or new_output_dir(spark, "snapshot_capture")
     log_dir = f"{output_dir}/snapshot_log"
-    et_date = run_time.astimezone(MARKET_ZONE).date()
+    et_date = trading_date(run_time)
     day_dir = f"{log_dir}/et_date={et_date}"
     capture_id = f"{label}@{run_time.astimezone(timezone.utc).isoformat()}"
 

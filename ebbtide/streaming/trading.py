@@ -11,6 +11,7 @@ from ebbtide.operators.portfolio import account_holdings
 from ebbtide.operators.rebalance import decide_transitions, size_targets
 from ebbtide.settings import Settings
 from ebbtide.sources.broker import typed_positions
+from ebbtide.sources.logs import RUN_MARKERS
 from ebbtide.sources.schemas import (
     ACCOUNTS,
     ASSETS,
@@ -46,8 +47,9 @@ def stream_rebalance(
     """Serve launches as they arrive: store one plan per account and day, and return all plans.
 
     A live launch inside the order window starts a run, unless the day already has a success in
-    the run records or in ``plan_markers``. A successful run goes to ``plans`` and gets a marker. A
-    run with invalid settings or an error only goes to ``failed_runs``, so the next launch retries.
+    the run records, in ``run_markers`` or in ``plan_markers``. A successful run goes to ``plans``
+    and gets a plan marker. A run with invalid settings or an error only goes to ``failed_runs``,
+    so the next launch tries again.
     """
     ensure_checkpoint_dir(spark)
     accounts = spark.read.schema(ACCOUNTS).parquet(f"{data_dir}/accounts.parquet")
@@ -58,11 +60,15 @@ def stream_rebalance(
     positions = spark.read.schema(BROKER_POSITIONS).parquet(f"{data_dir}/broker_positions.parquet")
     sessions = spark.read.schema(MARKET_SESSIONS).parquet(f"{data_dir}/market_sessions.parquet")
     run_records = spark.read.schema(RUN_RECORDS).parquet(f"{data_dir}/run_records.parquet")
+    marker_paths = find_paths(spark, f"{output_dir}/run_markers")
+    run_markers = spark.read.schema(RUN_MARKERS).json(marker_paths, mode="FAILFAST")
 
     holdings = account_holdings(accounts, universe, weights).checkpoint()
     positions = typed_positions(positions)
-    recorded_successes = run_records.where(~F.col("dry_run") & ~F.col("any_failure")).select(
-        "account_id", F.col("et_run_date").alias("et_date")
+    recorded_successes = (
+        run_records.where(~F.col("dry_run") & ~F.col("any_failure"))
+        .unionByName(run_markers, allowMissingColumns=True)
+        .select("account_id", F.col("et_run_date").alias("et_date"))
     )
 
     def serve_launches(launches: DataFrame, batch_id: int) -> None:

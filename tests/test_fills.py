@@ -18,6 +18,8 @@ from tests.helpers import (
     write_tables,
 )
 
+PRICED_FILLS = f"SELECT * FROM ({FILLS_SQL}) WHERE price > 0 ORDER BY fill_time, id"
+
 
 def fill(shares: int, price: float, second: int, account_id: int = 1, **values) -> dict:
     return order(
@@ -33,8 +35,7 @@ def fill(shares: int, price: float, second: int, account_id: int = 1, **values)
 
 def average_costs_fill_by_fill(data_dir: str) -> list[dict]:
     books, ledger = defaultdict(lambda: (0, 0.0)), []
-    priced = f"SELECT * FROM ({FILLS_SQL}) WHERE price > 0 ORDER BY fill_time, id"
-    for row in run_sql(priced, data_dir).to_pylist():
+    for row in run_sql(PRICED_FILLS, data_dir).to_pylist():
         key, traded, price = (row["account_id"], row["symbol"]), row["signed_qty"], row["price"]
         (held, entry), realized = books[key], 0.0
         if held * traded >= 0:
@@ -76,6 +77,37 @@ def test_average_cost_through_adding_closing_and_crossing_zero(spark, tmp_path):
     ]
 
 
+def test_round_trips_match_a_share_by_share_walk(spark, data_dir):
+    trips, held = defaultdict(list), defaultdict(int)
+    for row in run_sql(PRICED_FILLS, data_dir).to_pylist():
+        key, step = (row["account_id"], row["symbol"]), 1 if row["signed_qty"] > 0 else -1
+        for _ in range(abs(row["signed_qty"])):
+            if held[key] == 0:
+                trips[key].append([])
+            held[key] += step
+            trips[key][-1].append((row["id"], row["fill_time"], held[key], -step * row["price"]))
+
+    expected = []
+    for (account_id, symbol), walks in trips.items():
+        for trip_no, walk in enumerate(walks, 1):
+            ids, times, positions, cash = zip(*walk)
+            expected.append(
+                {
+                    "account_id": account_id,
+                    "symbol": symbol,
+                    "trip_no": trip_no,
+                    "side": "long" if positions[0] > 0 else "short",
+                    "opened_at": times[0],
+                    "closed_at": None if positions[-1] else times[-1],
+                    "n_fills": len(set(ids)),
+                    "peak_qty": max(map(abs, positions)),
+                    "pnl": None if positions[-1] else math.fsum(cash),
+                }
+            )
+
+    assert_same_rows(fills.round_trips(spark, data_dir), expected, tolerance=1e-7)
+
+
 def test_average_costs_match_a_fill_by_fill_loop(spark, data_dir):
     ledger = fills.average_cost_ledger(spark, data_dir)
     assert_same_rows(ledger, average_costs_fill_by_fill(data_dir), tolerance=1e-7)

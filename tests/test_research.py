@@ -71,6 +71,12 @@ def test_settings_change_the_split_and_the_annualization(spark, tmp_path):
     assert row.annual_sharpe == pytest.approx(row.daily_sharpe * math.sqrt(365))
 
 
+@pytest.mark.parametrize("name", ["in_sample_share", "starting_capital"])
+def test_settings_that_would_give_no_result_are_refused(name):
+    with pytest.raises(ValueError, match=name):
+        Settings(**{name: 0.0})
+
+
 def test_the_gate_takes_two_shuffles(spark, sample_dir, capsys):
     signals.edge_gate(spark, sample_dir).explain()
     assert capsys.readouterr().out.count("Exchange") == 2

@@ -15,6 +15,7 @@ from ebbtide.settings import AS_OF, RUN_TIME
 from ebbtide.sources.bars import clean_bars
 from ebbtide.sources.broker import FINAL_STATUSES
 from ebbtide.sources.broker_sql import ORDER_HISTORY_SQL
+from ebbtide.sources.logs import write_run_log
 from ebbtide.streaming import accounts, prices, tables, trading
 from tests.helpers import (
     account,
@@ -190,15 +191,17 @@ def test_launches_meet_their_orders_whichever_comes_first(spark, deliver, output
 
 def test_each_day_is_planned_once_and_a_failed_run_is_retried(spark, tmp_path, deliver, output_dir):
     inputs = {
-        "accounts": [account(n) for n in range(1, 6)],
-        "universe": [row for n in (1, 3, 4) for row in listing(n, "A")] + listing(2, "A", "B"),
+        "accounts": [account(n) for n in range(1, 7)],
+        "universe": [row for n in (1, 3, 4, 6) for row in listing(n, "A")] + listing(2, "A", "B"),
         "assets": [asset("A"), asset("B")],
         "raw_bars": daily_bars("A", [101.0, 100.0]),
         "market_sessions": [session(AS_OF)],
         "run_records": [run_record(3, AS_OF)],
     }
+    marked_dir = write_tables(tmp_path / "marked", run_records=[run_record(6, AS_OF)])
+    write_run_log(spark, marked_dir, output_dir)
     ignored = [launch(4, RUN_TIME, dry_run=True), launch(4, new_york(AS_OF, "10:00"))]
-    feed = deliver("run_requests", [launch(n, RUN_TIME) for n in (1, 1, 2, 3, 5)] + ignored)
+    feed = deliver("run_requests", [launch(n, RUN_TIME) for n in (1, 1, 2, 3, 5, 6)] + ignored)
     data_dir = write_tables(tmp_path / "a", **inputs)
     plans = trading.stream_rebalance(spark, feed, data_dir, output_dir)
 

@@ -98,6 +98,11 @@ def test_dry_runs_and_launches_outside_the_window_order_nothing(
         assert not list(Path(output_dir, log).rglob("*.json"))
 
 
+def test_a_run_time_without_a_zone_is_refused(spark, sample_dir, output_dir):
+    with pytest.raises(ValueError, match="time zone"):
+        trading_day.daily_workflow(spark, sample_dir, output_dir, RUN_TIME.replace(tzinfo=None))
+
+
 def test_a_restarted_day_repeats_nothing(spark, tmp_path, output_dir, tables, monkeypatch):
     data_dir = write_tables(tmp_path, **tables)
     append_snapshot_log(spark, data_dir, output_dir)
