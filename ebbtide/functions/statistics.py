@@ -17,7 +17,8 @@ def sharpe_ratio(log_return: Column) -> Column:
 def trade_scores(log_return: Column, periods_per_year: int, win_above: float = 0.0) -> list[Column]:
     """Count, win rate, compound return and Sharpe ratios of a group's non-null log returns.
 
-    A flat day is a trade that did not win. A group without trades scores zero on everything.
+    A trade wins if it earns more than ``win_above``, so a flat day counts but does not win. A group
+    without trades scores zero on everything.
     """
     daily_sharpe = sharpe_ratio(log_return)
     return [

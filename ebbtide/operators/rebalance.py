@@ -382,6 +382,7 @@ def last_closed_bars(
     universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
     raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
 
+    # The span of the launches limits the bars that are read. Without launches any day will do.
     launch_days = requests.select("account_id", market_date("requested_at").alias("as_of"))
     first_day, last_day = launch_days.agg(F.min("as_of"), F.max("as_of")).first()
     signals = closed_bar_signals(raw_bars, first_day or AS_OF, last_day or AS_OF, settings)
@@ -417,6 +418,7 @@ def order_signal_audit(
     records = spark.read.schema(BROKER_ORDERS).parquet(f"{data_dir}/broker_orders.parquet")
     raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
 
+    # The span of the orders limits the bars that are read. Without orders any day will do.
     span = records.agg(market_date(F.min("created_at")), market_date(F.max("created_at")))
     first_day, last_day = span.first()
     signals = closed_bar_signals(raw_bars, first_day or AS_OF, last_day or AS_OF, settings).select(
