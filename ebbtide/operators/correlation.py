@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from ebbtide.functions.graphs import connected_components
 from ebbtide.functions.skew import with_group_totals
 from ebbtide.operators.signals import reversal_series
 from ebbtide.settings import AS_OF, NEAR_ZERO, Settings
@@ -161,41 +162,6 @@ def correlated_pairs(
     )
 
 
-def connected_symbols(links: DataFrame) -> DataFrame:
-    """Turn links from a ``symbol`` to a smaller ``root`` into links to each component's smallest.
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), which shorten even a long chain in few rounds and never add
-    links. The smallest symbol of a component has no row of its own.
-    """
-    ensure_checkpoint_dir(links.sparkSession)
-    symbol, root, smallest = F.col("symbol"), F.col("root"), F.col("smallest")
-    smallest_neighbour = {"smallest": (F.min, root)}
-    while True:
-        links = links.distinct().checkpoint()
-        neighbours = links.unionByName(links.select(root.alias("symbol"), symbol.alias("root")))
-
-        # Finished when every symbol that has a smaller neighbour has no other neighbour.
-        unsettled = (
-            neighbours.groupBy("symbol")
-            .agg(F.count("*").alias("degree"), F.bool_or(root < symbol).alias("is_member"))
-            .where(F.col("is_member") & (F.col("degree") > 1))
-        )
-        if unsettled.isEmpty():
-            return links
-
-        large_star = (
-            with_group_totals(neighbours, ["symbol"], "root", smallest_neighbour)
-            .where(root > symbol)
-            .select(root.alias("symbol"), F.least(symbol, smallest).alias("root"))
-            .checkpoint()
-        )
-        links = with_group_totals(large_star, ["symbol"], "root", smallest_neighbour).select(
-            F.when(root == smallest, symbol).otherwise(root).alias("symbol"),
-            smallest.alias("root"),
-        )
-
-
 def correlation_clusters(
     spark: SparkSession,
     data_dir: str,
@@ -224,7 +190,7 @@ def correlation_clusters(
         return links[links["symbol"] != links["root"]]
 
     links = _tiles(returns, min_days).applyInPandas(links_in_tile, "symbol string, root string")
-    members = returns.join(connected_symbols(links), "symbol", "left").select(
+    members = returns.join(connected_components(links, "symbol"), "symbol", "left").select(
         "symbol", F.coalesce("root", "symbol").alias("cluster_symbol")
     )
     sized = with_group_totals(

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
+from ebbtide.functions.graphs import connected_components
 from ebbtide.operators import correlation, correlation_sql, models, robustness, signals
 from ebbtide.operators.signals_sql import LAGGED_ROWS_SQL, SIGNAL_SERIES_SQL
 from ebbtide.settings import AS_OF, HOLDOUT_START, Settings
@@ -164,6 +165,6 @@ def test_a_long_chain_of_links_is_one_component(spark):
     pairs = [*zip(chain, chain[1:]), ("x", "z"), ("y", "z"), ("y", "z")]
     links = spark.createDataFrame([(max(p), min(p)) for p in pairs], "symbol string, root string")
 
-    roots = rows_of(correlation.connected_symbols(links), "symbol", "root")
+    roots = rows_of(connected_components(links, "symbol"), "symbol", "root")
 
     assert roots == [(name, "c000") for name in sorted(chain)[1:]] + [("y", "x"), ("z", "x")]
