@@ -19,8 +19,7 @@ from ebbtide.functions.graphs import connected_components
 from ebbtide.functions.skew import with_group_totals
 from ebbtide.operators.signals import reversal_series
 from ebbtide.settings import AS_OF, NEAR_ZERO, Settings
-from ebbtide.sources.bars import clean_bars
-from ebbtide.sources.schemas import RAW_BARS
+from ebbtide.sources.bars import load_bars
 from ebbtide.sources.storage import ensure_checkpoint_dir
 
 # Symbols per side of a tile. Larger blocks shuffle less; smaller ones keep more cores busy.
@@ -129,8 +128,7 @@ def correlated_pairs(
     A pair is measured on the dates on which both have a return, and needs ``min_days`` of them.
     """
     ensure_checkpoint_dir(spark)
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
-    series = reversal_series(clean_bars(raw_bars, settings.lookback_start(as_of), as_of))
+    series = reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of))
     returns = _past_year_returns(series, as_of).checkpoint()
 
     def pairs_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
@@ -175,8 +173,7 @@ def correlation_clusters(
     A cluster is named after its first symbol. A symbol without partners is a cluster of one.
     """
     ensure_checkpoint_dir(spark)
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
-    series = reversal_series(clean_bars(raw_bars, settings.lookback_start(as_of), as_of))
+    series = reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of))
     returns = _past_year_returns(series, as_of).checkpoint()
 
     def links_in_tile(tile: pd.DataFrame) -> pd.DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import market_date
 from ebbtide.settings import AS_OF
-from ebbtide.sources.bars import clean_bars
-from ebbtide.sources.broker import latest_records, typed_orders, typed_positions
-from ebbtide.sources.schemas import BROKER_ORDERS, BROKER_POSITIONS, MARKET_SESSIONS, RAW_BARS
+from ebbtide.sources.bars import load_bars
+from ebbtide.sources.broker import load_orders, typed_positions
+from ebbtide.sources.schemas import BROKER_POSITIONS, MARKET_SESSIONS
 from ebbtide.sources.storage import ensure_checkpoint_dir
 
 POSITION = ["account_id", "symbol"]
@@ -24,19 +24,15 @@ POSITION_MINUTE = [*POSITION, "minute"]
 FILL_ORDER = ["fill_time", "id"]
 
 
-def recorded_fills(records: DataFrame) -> DataFrame:
+def recorded_fills(orders: DataFrame) -> DataFrame:
     """One row per order that traded any shares. Status is no guide: expired orders can have too."""
     filled_qty = F.col("filled_qty")
-    return (
-        typed_orders(latest_records(records))
-        .where((filled_qty > 0) & F.col("side").isin("buy", "sell"))
-        .select(
-            "id",
-            *POSITION,
-            F.coalesce("filled_at", "created_at").alias("fill_time"),
-            F.when(F.col("side") == "buy", filled_qty).otherwise(-filled_qty).alias("signed_qty"),
-            F.col("filled_avg_price").alias("price"),
-        )
+    return orders.where((filled_qty > 0) & F.col("side").isin("buy", "sell")).select(
+        "id",
+        *POSITION,
+        F.coalesce("filled_at", "created_at").alias("fill_time"),
+        F.when(F.col("side") == "buy", filled_qty).otherwise(-filled_qty).alias("signed_qty"),
+        F.col("filled_avg_price").alias("price"),
     )
 
 
@@ -68,17 +64,17 @@ def with_running_sum(fills: DataFrame, column: str, name: str) -> DataFrame:
 
 def position_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each account's position in each symbol after every recorded fill."""
-    records = spark.read.schema(BROKER_ORDERS).parquet(f"{data_dir}/broker_orders.parquet")
-    ledger = with_running_sum(recorded_fills(records), "signed_qty", "position_qty")
+    orders = load_orders(spark, data_dir)
+    ledger = with_running_sum(recorded_fills(orders), "signed_qty", "position_qty")
     return ledger.select("id", *POSITION, "fill_time", "signed_qty", "position_qty")
 
 
 def position_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the positions that the broker reports with those that the fills add up to."""
-    records = spark.read.schema(BROKER_ORDERS).parquet(f"{data_dir}/broker_orders.parquet")
+    orders = load_orders(spark, data_dir)
     positions = spark.read.schema(BROKER_POSITIONS).parquet(f"{data_dir}/broker_positions.parquet")
 
-    ledger = recorded_fills(records).groupBy(*POSITION).agg(F.sum("signed_qty").alias("ledger_qty"))
+    ledger = recorded_fills(orders).groupBy(*POSITION).agg(F.sum("signed_qty").alias("ledger_qty"))
     broker = typed_positions(positions).select(*POSITION, F.col("signed_qty").alias("broker_qty"))
     verdict = (
         F.when(F.col("difference") == 0, "match")
@@ -128,7 +124,7 @@ def average_cost_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     price and leaves it unchanged. A fill that crosses zero opens the other side at its own price.
     """
     ensure_checkpoint_dir(spark)
-    records = spark.read.schema(BROKER_ORDERS).parquet(f"{data_dir}/broker_orders.parquet")
+    orders = load_orders(spark, data_dir)
 
     price, traded, position = F.col("price"), F.col("signed_qty"), F.col("position_qty")
     held = position - traded
@@ -139,7 +135,7 @@ def average_cost_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     # an amount. Steps of that form combine into one, first within minutes and then across them.
     keep, add = F.col("keep"), F.col("add")
     new_share = F.when(starts_anew, 1.0).when(enlarges, traded / position).otherwise(0.0)
-    priced_fills = recorded_fills(records).where(price > 0)
+    priced_fills = recorded_fills(orders).where(price > 0)
     ledger = with_running_sum(priced_fills, "signed_qty", "position_qty")
     steps = ledger.withColumns({"keep": 1 - new_share, "add": new_share * price})
     steps = _chain_steps(steps, POSITION_MINUTE, FILL_ORDER).checkpoint()
@@ -172,13 +168,13 @@ def round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     a price are left out.
     """
     ensure_checkpoint_dir(spark)
-    records = spark.read.schema(BROKER_ORDERS).parquet(f"{data_dir}/broker_orders.parquet")
+    orders = load_orders(spark, data_dir)
 
     price, traded, position = F.col("price"), F.col("signed_qty"), F.col("position_qty")
     held = position - traded
     crosses_zero = F.signum(held) * F.signum(position) < 0
     ledger = (
-        with_running_sum(recorded_fills(records).where(price > 0), "signed_qty", "position_qty")
+        with_running_sum(recorded_fills(orders).where(price > 0), "signed_qty", "position_qty")
         .withColumn("starts_trip", ((held == 0) | crosses_zero).cast("int"))
         .checkpoint()
     )
@@ -216,8 +212,8 @@ def mark_to_market_pnl(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
     Shares are marked at the symbol's latest close, however old. Fills without a price are left out.
     """
-    records = spark.read.schema(BROKER_ORDERS).parquet(f"{data_dir}/broker_orders.parquet")
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
+    ensure_checkpoint_dir(spark)
+    orders = load_orders(spark, data_dir)
     sessions = spark.read.schema(MARKET_SESSIONS).parquet(f"{data_dir}/market_sessions.parquet")
 
     # Positions and closes each hold for a span of days. Both are spread over their span, so that
@@ -227,8 +223,8 @@ def mark_to_market_pnl(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
     by_day = Window.partitionBy(*POSITION).orderBy(first_day)
     days_held = F.sequence(first_day, F.when(position == 0, first_day).otherwise(last_day))
-    positions = (
-        recorded_fills(records)
+    daily_trades = (
+        recorded_fills(orders)
         .withColumn("first_day", market_date("fill_time"))
         .where((F.col("price") > 0) & (first_day < as_of))
         .groupBy(*POSITION, "first_day")
@@ -236,7 +232,10 @@ def mark_to_market_pnl(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
             F.sum("signed_qty").alias("traded"),
             F.sum(F.col("signed_qty") * F.col("price")).alias("spent"),
         )
-        .withColumns(
+        .checkpoint()
+    )
+    positions = (
+        daily_trades.withColumns(
             {
                 "position_qty": F.sum("traded").over(by_day),
                 "cost": F.sum("spent").over(by_day),
@@ -247,12 +246,16 @@ def mark_to_market_pnl(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
         .join(F.broadcast(sessions), "et_date", "left_semi")
     )
 
-    first_fill_day = records.agg(market_date(F.min(F.least("created_at", "filled_at")))).scalar()
+    # Only traded symbols need marks, and from before the first fill only their last close.
+    first_fill_day = daily_trades.agg(F.min(first_day)).first()[0] or as_of
+    traded = daily_trades.select("symbol").distinct()
     by_date = Window.partitionBy("symbol").orderBy("et_date")
     marks = (
-        clean_bars(raw_bars, end=as_of)
+        load_bars(spark, data_dir, end=first_fill_day, latest_only=True)
+        .unionByName(load_bars(spark, data_dir, first_fill_day, as_of))
+        .join(traded, "symbol", "left_semi")
         .withColumn("next_change", F.lead("et_date").over(by_date))
-        .withColumn("first_day", F.greatest("et_date", first_fill_day))
+        .withColumn("first_day", F.greatest("et_date", F.lit(first_fill_day)))
         .where(first_day <= last_day)
         .select(
             "symbol",
@@ -273,19 +276,20 @@ def execution_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     The backtest assumes complete fills at exactly the close. Slippage is in basis points, weighted
     by value traded, and positive when it was a cost.
     """
-    records = spark.read.schema(BROKER_ORDERS).parquet(f"{data_dir}/broker_orders.parquet")
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
-
-    first_order_day = records.agg(market_date(F.min("created_at"))).first()[0]
-    closes = clean_bars(raw_bars, start=first_order_day).select("symbol", "et_date", "close")
+    ensure_checkpoint_dir(spark)
+    orders = load_orders(spark, data_dir)
 
     qty, filled_qty, close = F.col("qty"), F.col("filled_qty"), F.col("close")
-    auction_orders = typed_orders(latest_records(records)).where(
+    auction_orders = orders.where(
         (F.col("time_in_force") == "cls")
         & F.col("status").isin("filled", "expired")
         & F.col("side").isin("buy", "sell")
         & (qty > 0)
     )
+    used = ["symbol", "created_at", "side", "qty", "filled_qty", "filled_avg_price"]
+    auction_orders = auction_orders.select(used).checkpoint()
+    first_order_day = auction_orders.agg(market_date(F.min("created_at"))).first()[0]
+    closes = load_bars(spark, data_dir, first_order_day).select("symbol", "et_date", "close")
 
     price = F.col("filled_avg_price")
     value = F.when((filled_qty > 0) & (price > 0), filled_qty * close)
@@ -309,11 +313,11 @@ def distinct_traders_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Accounts are counted with HyperLogLog sketches, whose standard error here is under 1%.
     """
-    records = spark.read.schema(BROKER_ORDERS).parquet(f"{data_dir}/broker_orders.parquet")
+    orders = load_orders(spark, data_dir)
 
     month = F.date_format(market_date("fill_time"), "yyyy-MM")
     return (
-        recorded_fills(records)
+        recorded_fills(orders)
         .withColumn("period", F.explode(F.array(month, F.lit("all"))))
         .groupBy("symbol", "period")
         .agg(

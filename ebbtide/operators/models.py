@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.operators.signals import reversal_series, split_by_time
 from ebbtide.settings import AS_OF, HOLDOUT_START, NEAR_ZERO, Settings
-from ebbtide.sources.bars import clean_bars
-from ebbtide.sources.schemas import RAW_BARS
+from ebbtide.sources.bars import load_bars
 from ebbtide.sources.storage import new_output_dir
 
 # An extreme move can round a probability to 0 or 1, which would make its log loss infinite.
@@ -35,8 +34,7 @@ def lag_regression(
     sign earned. Coefficients and scores are stored in ``lag_coefficients`` under ``as_of``.
     """
     output_dir = output_dir or new_output_dir(spark, "lag_regression")
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
-    series = reversal_series(clean_bars(raw_bars, settings.lookback_start(as_of), as_of))
+    series = reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of))
 
     # Fitting in a window puts the line on the test rows without a second pass or a join.
     symbol = Window.partitionBy("symbol")
@@ -81,8 +79,7 @@ def walk_forward_regression(
     min_train_rows: int = 60,
 ) -> DataFrame:
     """Predict each day's return with a line fitted on all the symbol's earlier months."""
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
-    series = reversal_series(clean_bars(raw_bars, settings.lookback_start(as_of), as_of))
+    series = reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of))
 
     # The frame only grows, so Spark updates one running fit instead of refitting every month.
     earlier_months = (
@@ -131,10 +128,9 @@ def pooled_direction_model(
     output_dir = output_dir or new_output_dir(spark, "pooled_direction_model")
     examples_dir = f"{output_dir}/direction_examples/as_of={as_of}"
     model_dir = f"{output_dir}/direction_model/as_of={as_of}"
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
 
     examples = (
-        reversal_series(clean_bars(raw_bars, settings.lookback_start(as_of), as_of))
+        reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of))
         .where(F.col("lag_return").isNotNull())
         .select("symbol", "et_date", "lag_return", (F.col("log_return") > 0).alias("went_up"))
     )

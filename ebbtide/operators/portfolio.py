@@ -17,8 +17,8 @@ from ebbtide.functions.statistics import trade_scores
 from ebbtide.operators.performance import equity_readings, reading_changes
 from ebbtide.operators.signals import reversal_series
 from ebbtide.settings import AS_OF, HOLDOUT_START, NEAR_ZERO, Settings
-from ebbtide.sources.bars import clean_bars
-from ebbtide.sources.schemas import ACCOUNTS, RAW_BARS, SNAPSHOTS, UNIVERSE, WEIGHTS
+from ebbtide.sources.bars import load_bars
+from ebbtide.sources.schemas import ACCOUNTS, SNAPSHOTS, UNIVERSE, WEIGHTS
 from ebbtide.sources.storage import ensure_checkpoint_dir
 
 HOLDING_KEY = ["account_id", "symbol"]
@@ -189,9 +189,8 @@ def portfolio_returns(
     accounts = spark.read.schema(ACCOUNTS).parquet(f"{data_dir}/accounts.parquet")
     universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
     weights = spark.read.schema(WEIGHTS).parquet(f"{data_dir}/weights.parquet")
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
 
-    series = reversal_series(clean_bars(raw_bars, settings.lookback_start(as_of), as_of))
+    series = reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of))
     holdings = account_holdings(accounts, universe, weights)
     return daily_portfolio_returns(holdings, symbol_histories(series))
 
@@ -224,9 +223,8 @@ def portfolio_attribution(
     accounts = spark.read.schema(ACCOUNTS).parquet(f"{data_dir}/accounts.parquet")
     universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
     weights = spark.read.schema(WEIGHTS).parquet(f"{data_dir}/weights.parquet")
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
 
-    series = reversal_series(clean_bars(raw_bars, settings.lookback_start(as_of), as_of))
+    series = reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of))
     histories = symbol_histories(series)
     holdings = account_holdings(accounts, universe, weights).where(F.col("weight") > 0).checkpoint()
 
@@ -267,12 +265,11 @@ def live_vs_backtest(
     accounts = spark.read.schema(ACCOUNTS).parquet(f"{data_dir}/accounts.parquet")
     universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
     weights = spark.read.schema(WEIGHTS).parquet(f"{data_dir}/weights.parquet")
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
 
     # Days before the first snapshot are compared with nothing, so they are not spread over the
     # accounts. A symbol's first bar stays, so that every account with a portfolio has a row.
     first_snapshot = snapshots.agg(F.min("et_date")).scalar()
-    series = reversal_series(clean_bars(raw_bars, settings.lookback_start(as_of), as_of)).where(
+    series = reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of)).where(
         (F.col("et_date") > first_snapshot) | F.col("log_return").isNull()
     )
     holdings = account_holdings(accounts, universe, weights)
@@ -425,9 +422,8 @@ def fit_portfolio_weights(
     accounts = spark.read.schema(ACCOUNTS).parquet(f"{data_dir}/accounts.parquet")
     universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
     weights = spark.read.schema(WEIGHTS).parquet(f"{data_dir}/weights.parquet")
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
 
-    series = reversal_series(clean_bars(raw_bars, settings.lookback_start(as_of), as_of))
+    series = reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of))
     holdings = account_holdings(accounts, universe, weights).checkpoint()
     histories = symbol_histories(series).checkpoint()
     known_days = F.filter("days", lambda day: day["et_date"] < holdout_start)

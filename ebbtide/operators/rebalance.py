@@ -5,7 +5,7 @@ A symbol that cannot be traded keeps its row, with the reason, so it never affec
 Nothing here writes anything or talks to a broker.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,14 +14,13 @@ from ebbtide.functions.columns import DASH, is_finite, market_date, number_text
 from ebbtide.functions.skew import salted_join, with_group_totals
 from ebbtide.operators.portfolio import HOLDING_KEY, account_holdings
 from ebbtide.settings import AS_OF, MARKET_ZONE, RUN_TIME, Settings, trading_date
-from ebbtide.sources.bars import clean_bars
-from ebbtide.sources.broker import FINAL_STATUSES, latest_records, typed_orders, typed_positions
+from ebbtide.sources.bars import load_bars
+from ebbtide.sources.broker import FINAL_STATUSES, load_orders, typed_positions
 from ebbtide.sources.schemas import (
     ACCOUNTS,
     ASSETS,
     BROKER_ORDERS,
     BROKER_POSITIONS,
-    RAW_BARS,
     RUN_REQUESTS,
     UNIVERSE,
     WEIGHTS,
@@ -30,17 +29,18 @@ from ebbtide.sources.storage import ensure_checkpoint_dir
 
 
 def closed_bar_signals(
-    raw_bars: DataFrame, first_day: date, last_day: date, settings: Settings
+    bars: DataFrame, first_day: date, last_day: date, settings: Settings
 ) -> DataFrame:
     """The signal of each symbol on each ``as_of`` date of a range, and the two closes behind it.
 
     Only bars dated before ``as_of`` are finished, and both must be recent. A symbol has no row on
     a day without two such bars. Each bar lists the few days on which it is the latest one, which
-    turns the as-of lookup into an equi-join on symbol and date.
+    turns the as-of lookup into an equi-join on symbol and date. The clean ``bars`` have to reach
+    back to ``settings.signal_start(first_day)``.
     """
     max_age = settings.max_bar_age_days
     by_date = Window.partitionBy("symbol").orderBy("et_date")
-    pairs = clean_bars(raw_bars, first_day - timedelta(days=max_age), last_day).select(
+    pairs = bars.select(
         "symbol",
         F.lag("et_date").over(by_date).alias("prev_prev_date"),
         F.col("et_date").alias("prev_date"),
@@ -65,7 +65,7 @@ def closed_bar_signals(
 def size_targets(
     holdings: DataFrame,
     assets: DataFrame,
-    raw_bars: DataFrame,
+    bars: DataFrame,
     days: list[date],
     settings: Settings,
 ) -> DataFrame:
@@ -75,7 +75,7 @@ def size_targets(
     or ``error``, with the cause in ``error``. Skipped holdings have no signal and no size.
     """
     market = assets.withColumn("as_of", F.explode(F.lit(days))).join(
-        closed_bar_signals(raw_bars, min(days), max(days), settings), ["symbol", "as_of"], "left"
+        closed_bar_signals(bars, min(days), max(days), settings), ["symbol", "as_of"], "left"
     )
     market = market.fillna(False, ["tradable", "shortable", "easy_to_borrow"])
     screened = salted_join(holdings, market, ["symbol", "as_of"], "account_id", how="left")
@@ -239,11 +239,11 @@ def plan_day(spark: SparkSession, data_dir: str, as_of: date, settings: Settings
     universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
     weights = spark.read.schema(WEIGHTS).parquet(f"{data_dir}/weights.parquet")
     assets = spark.read.schema(ASSETS).parquet(f"{data_dir}/assets.parquet")
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
+    bars = load_bars(spark, data_dir, settings.signal_start(as_of), as_of)
     positions = spark.read.schema(BROKER_POSITIONS).parquet(f"{data_dir}/broker_positions.parquet")
 
     holdings = account_holdings(accounts, universe, weights).withColumn("as_of", F.lit(as_of))
-    targets = size_targets(holdings, assets, raw_bars, [as_of], settings)
+    targets = size_targets(holdings, assets, bars, [as_of], settings)
     return decide_transitions(targets, typed_positions(positions), settings)
 
 
@@ -255,10 +255,10 @@ def target_sizes(
     universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
     weights = spark.read.schema(WEIGHTS).parquet(f"{data_dir}/weights.parquet")
     assets = spark.read.schema(ASSETS).parquet(f"{data_dir}/assets.parquet")
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
+    bars = load_bars(spark, data_dir, settings.signal_start(as_of), as_of)
 
     holdings = account_holdings(accounts, universe, weights).withColumn("as_of", F.lit(as_of))
-    return size_targets(holdings, assets, raw_bars, [as_of], settings).select(
+    return size_targets(holdings, assets, bars, [as_of], settings).select(
         *HOLDING_KEY, "weight", "status", "prev_close", "signal", "target_abs_qty", "can_short"
     )
 
@@ -292,9 +292,8 @@ def auction_participation(
     Accounts follow the same signal, so their orders add up instead of cancelling. Where the net
     quantity is more than a small share of recent daily volume, the orders will move the close.
     """
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
     volumes = (
-        clean_bars(raw_bars, as_of - timedelta(days=settings.max_bar_age_days), as_of)
+        load_bars(spark, data_dir, as_of - timedelta(days=settings.max_bar_age_days), as_of)
         .where(is_finite("volume") & (F.col("volume") > 0))
         .groupBy("symbol")
         .agg(F.avg("volume").alias("avg_volume"))
@@ -365,10 +364,9 @@ def stale_orders(
     universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
     weights = spark.read.schema(WEIGHTS).parquet(f"{data_dir}/weights.parquet")
     assets = spark.read.schema(ASSETS).parquet(f"{data_dir}/assets.parquet")
-    records = spark.read.schema(BROKER_ORDERS).parquet(f"{data_dir}/broker_orders.parquet")
 
     holdings = account_holdings(accounts, universe, weights)
-    orders = typed_orders(latest_records(records))
+    orders = load_orders(spark, data_dir)
     stale = find_stale_orders(orders, holdings, assets, settings.day_prefix(as_of)).checkpoint()
     counted = with_group_totals(stale, HOLDING_KEY, "id", {"n_stale": (F.sum, F.lit(1))})
     return counted.select(*stale.columns, "n_stale")
@@ -380,12 +378,13 @@ def last_closed_bars(
     """The last two closes and their signal, for every symbol and day that a launch asked for."""
     requests = spark.read.schema(RUN_REQUESTS).parquet(f"{data_dir}/run_requests.parquet")
     universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
 
     # The span of the launches limits the bars that are read. Without launches any day will do.
     launch_days = requests.select("account_id", market_date("requested_at").alias("as_of"))
     first_day, last_day = launch_days.agg(F.min("as_of"), F.max("as_of")).first()
-    signals = closed_bar_signals(raw_bars, first_day or AS_OF, last_day or AS_OF, settings)
+    first_day, last_day = first_day or AS_OF, last_day or AS_OF
+    bars = load_bars(spark, data_dir, settings.signal_start(first_day), last_day)
+    signals = closed_bar_signals(bars, first_day, last_day, settings)
 
     # An account's set of days is bounded by the calendar, however often it launched.
     days_by_account = launch_days.groupBy("account_id").agg(F.collect_set("as_of").alias("days"))
@@ -415,13 +414,14 @@ def order_signal_audit(
     The side of such an order is the signal that was traded. If it ``differs``, the run acted on a
     bar that was wrong or missing at the time.
     """
-    records = spark.read.schema(BROKER_ORDERS).parquet(f"{data_dir}/broker_orders.parquet")
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
+    orders = load_orders(spark, data_dir)
 
     # The span of the orders limits the bars that are read. Without orders any day will do.
-    span = records.agg(market_date(F.min("created_at")), market_date(F.max("created_at")))
+    span = orders.agg(market_date(F.min("created_at")), market_date(F.max("created_at")))
     first_day, last_day = span.first()
-    signals = closed_bar_signals(raw_bars, first_day or AS_OF, last_day or AS_OF, settings).select(
+    first_day, last_day = first_day or AS_OF, last_day or AS_OF
+    bars = load_bars(spark, data_dir, settings.signal_start(first_day), last_day)
+    signals = closed_bar_signals(bars, first_day, last_day, settings).select(
         "symbol", F.col("as_of").alias("et_date"), F.col("signal").alias("bar_signal")
     )
 
@@ -433,8 +433,7 @@ def order_signal_audit(
         .otherwise("differs")
     )
     return (
-        typed_orders(latest_records(records))
-        .withColumn("et_date", market_date("created_at"))
+        orders.withColumn("et_date", market_date("created_at"))
         .where(F.col("side").isin("buy", "sell") & F.col("client_order_id").isin(signal_keys))
         .withColumn("order_signal", F.when(F.col("side") == "buy", 1).otherwise(-1))
         .join(signals, ["symbol", "et_date"], "left")

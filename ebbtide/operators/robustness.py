@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ebbtide.functions.statistics import gate_verdict, reverts, sharpe_ratio, trade_scores
 from ebbtide.operators.signals import reversal_series, split_by_time
 from ebbtide.settings import AS_OF, HOLDOUT_START, NEAR_ZERO, Settings
-from ebbtide.sources.bars import clean_bars
+from ebbtide.sources.bars import clean_bars, load_bars
 from ebbtide.sources.schemas import RAW_BARS
 from ebbtide.sources.storage import ensure_checkpoint_dir
 
@@ -29,8 +29,7 @@ def strategy_mode_comparison(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, settings: Settings = Settings()
 ) -> DataFrame:
     """Score each symbol traded long-short, long-only and simply held, with the worst drawdown."""
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
-    series = reversal_series(clean_bars(raw_bars, settings.lookback_start(as_of), as_of))
+    series = reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of))
 
     returns = {
         "long_short": "trade_log_return",
@@ -73,8 +72,7 @@ def net_of_fees_backtest(
     fees_bps: Sequence[int] = (1, 5, 10),
 ) -> DataFrame:
     """Score each symbol when every trade pays a fee, and give the fee that would eat the edge."""
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
-    series = reversal_series(clean_bars(raw_bars, settings.lookback_start(as_of), as_of))
+    series = reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of))
 
     net_trade = F.col("trade_log_return") - F.col("fee_bps") / BASIS_POINTS
     break_even = F.coalesce(F.avg("trade_log_return") * BASIS_POINTS, F.lit(0.0))
@@ -98,8 +96,7 @@ def delayed_fill_backtest(
     The backtest holds a day's signal during that day. A live order is only filled at that day's
     close, so it earns the following day's return instead.
     """
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
-    series = reversal_series(clean_bars(raw_bars, settings.lookback_start(as_of), as_of))
+    series = reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of))
 
     by_date = Window.partitionBy("symbol").orderBy("et_date")
     informed_signal = F.when(F.col("lag_return").isNotNull(), F.col("signal"))
@@ -130,8 +127,7 @@ def flip_rule_backtest(
     The backtest turns from long to short overnight, but an account spends a day flat in between.
     ``n_flat`` counts those days, and ``ideal_return`` is what the backtest earns without them.
     """
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
-    series = reversal_series(clean_bars(raw_bars, settings.lookback_start(as_of), as_of))
+    series = reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of))
 
     # A repeated signal is always held. In a run of changing signals, the first change closes the
     # position, the second opens one, and so on: every other day of the run is flat.
@@ -196,8 +192,7 @@ def walk_forward_validation(
     min_train_rows: int = 60,
 ) -> DataFrame:
     """Per symbol and quarter: did the edge hold on all earlier bars, and did it hold then?"""
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
-    series = reversal_series(clean_bars(raw_bars, settings.lookback_start(as_of), as_of))
+    series = reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of))
 
     after_down = F.when(F.col("direction") == -1, F.col("log_return"))
     after_up = F.when(F.col("direction") == 1, F.col("log_return"))
@@ -241,8 +236,7 @@ def rolling_edge_monitor(
     window_bars: int = 63,
 ) -> DataFrame:
     """Test the edge on each day's trailing bars, and flag the days on which it stops holding."""
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
-    series = reversal_series(clean_bars(raw_bars, settings.lookback_start(as_of), as_of))
+    series = reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of))
 
     by_date = Window.partitionBy("symbol").orderBy("et_date")
     so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -282,9 +276,8 @@ def parameter_sweep(
     split_percents: Sequence[int] = (50, 75, 90),
 ) -> DataFrame:
     """Run the gate for every lookback and split, to find edges that do not hinge on either."""
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
     starts = {years: Settings(lookback_years=years).lookback_start(as_of) for years in lookbacks}
-    series = reversal_series(clean_bars(raw_bars, min(starts.values()), as_of))
+    series = reversal_series(load_bars(spark, data_dir, min(starts.values()), as_of))
 
     # A row is usable in a lookback if the older close behind its lagged return lies inside it.
     # Such rows are always the newest ones, so one series and one sort serve all lookbacks.
@@ -329,8 +322,7 @@ def horizon_edge(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, settings: Settings = Settings()
 ) -> DataFrame:
     """Whether each symbol reverts, trends or does neither on daily, weekly and monthly closes."""
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
-    bars = clean_bars(raw_bars, settings.lookback_start(as_of), as_of)
+    bars = load_bars(spark, data_dir, settings.lookback_start(as_of), as_of)
 
     # A bar closes a period if the symbol's next bar, if any, falls in a later one.
     by_date = Window.partitionBy("symbol").orderBy("et_date")
@@ -379,8 +371,7 @@ def gated_portfolio_holdout(
     is free of survivorship bias.
     """
     ensure_checkpoint_dir(spark)
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
-    series = reversal_series(clean_bars(raw_bars, settings.lookback_start(as_of), as_of))
+    series = reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of))
 
     # Blanking the lagged return takes the held-out rows out of both of the gate's samples.
     known = F.col("et_date") < holdout_start
@@ -425,8 +416,7 @@ def trade_return_quantiles(
 
     Quantiles come from mergeable sketches and are off by at most ``n / accuracy`` places.
     """
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
-    series = reversal_series(clean_bars(raw_bars, settings.lookback_start(as_of), as_of))
+    series = reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of))
 
     quantiles = F.percentile_approx("trade_log_return", list(RETURN_QUANTILES.values()), accuracy)
     return (
@@ -458,8 +448,7 @@ def sharpe_bootstrap(
     resamples from few random numbers. The generator is seeded by the symbol and the trades start
     sorted, so neither row order nor a retried task changes the interval.
     """
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
-    series = reversal_series(clean_bars(raw_bars, settings.lookback_start(as_of), as_of))
+    series = reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of))
     annualize = math.sqrt(settings.periods_per_year)
 
     @F.pandas_udf("sharpe_low double, sharpe_high double")

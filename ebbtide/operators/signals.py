@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.statistics import gate_verdict, trade_scores
 from ebbtide.settings import AS_OF, Settings
-from ebbtide.sources.bars import clean_bars
-from ebbtide.sources.schemas import RAW_BARS
+from ebbtide.sources.bars import load_bars
 from ebbtide.sources.storage import ensure_checkpoint_dir
 
 
@@ -102,16 +101,14 @@ def signal_series(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, settings: Settings = Settings()
 ) -> DataFrame:
     """Returns, signals and trade returns for every bar of the lookback before ``as_of``."""
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
-    return reversal_series(clean_bars(raw_bars, settings.lookback_start(as_of), as_of))
+    return reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of))
 
 
 def direction_buckets(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, settings: Settings = Settings()
 ) -> DataFrame:
     """Each symbol's returns after up days and after down days: the raw evidence for an edge."""
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
-    series = reversal_series(clean_bars(raw_bars, settings.lookback_start(as_of), as_of))
+    series = reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of))
 
     return series.groupBy("symbol", "direction").agg(
         F.count("log_return").alias("n"),
@@ -124,8 +121,7 @@ def sample_buckets(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, settings: Settings = Settings()
 ) -> DataFrame:
     """Returns after up and down days in-sample, out-of-sample and in full, to see if they last."""
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
-    series = reversal_series(clean_bars(raw_bars, settings.lookback_start(as_of), as_of))
+    series = reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of))
     return bucket_by_sample(series, settings.in_sample_share)
 
 
@@ -133,8 +129,7 @@ def edge_gate(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, settings: Settings = Settings()
 ) -> DataFrame:
     """Why each symbol passes or fails: where its history is split, and the four means tested."""
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
-    series = reversal_series(clean_bars(raw_bars, settings.lookback_start(as_of), as_of))
+    series = reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of))
 
     in_sample = F.col("in_sample")
     return (
@@ -157,8 +152,7 @@ def backtest_summary(
     Failing symbols keep their row. ``any_pass`` says on every row whether any symbol passed.
     """
     ensure_checkpoint_dir(spark)
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
-    series = reversal_series(clean_bars(raw_bars, settings.lookback_start(as_of), as_of))
+    series = reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of))
 
     # The scores are used twice below; the checkpoint saves a second pass over the bars.
     scores = (
@@ -186,6 +180,5 @@ def cumulative_returns(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, settings: Settings = Settings()
 ) -> DataFrame:
     """Each symbol's cumulative strategy return by date, ready to be charted."""
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
-    series = reversal_series(clean_bars(raw_bars, settings.lookback_start(as_of), as_of))
+    series = reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of))
     return cumulative_curve(series, settings.in_sample_share)

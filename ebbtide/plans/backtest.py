@@ -23,9 +23,9 @@ from ebbtide.operators.signals import (
     split_by_time,
 )
 from ebbtide.settings import AS_OF, Settings
-from ebbtide.sources.bars import clean_bars
+from ebbtide.sources.bars import load_bars
 from ebbtide.sources.landing import scan_ohlc_csv
-from ebbtide.sources.schemas import ACCOUNTS, RAW_BARS, UNIVERSE, WEIGHTS
+from ebbtide.sources.schemas import ACCOUNTS, UNIVERSE, WEIGHTS
 from ebbtide.sources.storage import ensure_checkpoint_dir, new_output_dir
 
 
@@ -55,7 +55,6 @@ def backtest_run(
     accounts = spark.read.schema(ACCOUNTS).parquet(f"{data_dir}/accounts.parquet")
     universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
     weights = spark.read.schema(WEIGHTS).parquet(f"{data_dir}/weights.parquet")
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
 
     rejected = settings_violations(accounts, universe, weights)
     rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected_accounts/as_of={as_of}")
@@ -63,7 +62,7 @@ def backtest_run(
 
     # Each symbol is worked out once, however many accounts list it. Caching keeps the series
     # partitioned by symbol for the four outputs that are made from it.
-    bars = clean_bars(raw_bars, settings.lookback_start(as_of), as_of)
+    bars = load_bars(spark, data_dir, settings.lookback_start(as_of), as_of)
     listed = holdings.select("symbol").distinct()
     series = reversal_series(bars.join(listed, "symbol", "left_semi")).persist()
     try:

@@ -16,16 +16,9 @@ from ebbtide.operators.performance import (
 )
 from ebbtide.operators.portfolio import account_holdings
 from ebbtide.settings import AS_OF, MARKET_ZONE, RUN_TIME, Settings
-from ebbtide.sources.broker import latest_records, list_recent_orders, typed_orders, typed_positions
+from ebbtide.sources.broker import recent_orders, typed_positions
 from ebbtide.sources.logs import SNAPSHOT_LOG
-from ebbtide.sources.schemas import (
-    ACCOUNTS,
-    BROKER_ORDERS,
-    BROKER_POSITIONS,
-    SNAPSHOTS,
-    UNIVERSE,
-    WEIGHTS,
-)
+from ebbtide.sources.schemas import ACCOUNTS, BROKER_POSITIONS, SNAPSHOTS, UNIVERSE, WEIGHTS
 from ebbtide.sources.storage import new_output_dir
 
 # The New York time of day up to which a report lists recent orders.
@@ -120,6 +113,7 @@ def account_report(
     settings: Settings = Settings(),
     report_time: time = REPORT_TIME,
     snapshot_log_dir: str | None = None,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Store every account's report for the date ``as_of`` and return its main figures.
 
@@ -137,7 +131,6 @@ def account_report(
     universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
     weights = spark.read.schema(WEIGHTS).parquet(f"{data_dir}/weights.parquet")
     positions = spark.read.schema(BROKER_POSITIONS).parquet(f"{data_dir}/broker_positions.parquet")
-    records = spark.read.schema(BROKER_ORDERS).parquet(f"{data_dir}/broker_orders.parquet")
     if snapshot_log_dir:
         snapshots = spark.read.schema(SNAPSHOT_LOG).json(snapshot_log_dir, mode="FAILFAST")
     else:
@@ -153,7 +146,7 @@ def account_report(
     holdings.write.mode("overwrite").parquet(f"{output_dir}/report_holdings/report_date={as_of}")
 
     until = datetime.combine(as_of, report_time, MARKET_ZONE)
-    orders = list_recent_orders(typed_orders(latest_records(records)), universe, until)
+    orders = recent_orders(spark, data_dir, until, history_dir)
     orders.write.mode("overwrite").parquet(f"{output_dir}/report_orders/report_date={as_of}")
 
     # The stored series already holds the readings, which saves a second pass over the log.
@@ -254,7 +247,6 @@ def report_documents(
     weights = spark.read.schema(WEIGHTS).parquet(f"{data_dir}/weights.parquet")
     snapshots = spark.read.schema(SNAPSHOTS).parquet(f"{data_dir}/snapshots.parquet")
     positions = spark.read.schema(BROKER_POSITIONS).parquet(f"{data_dir}/broker_positions.parquet")
-    records = spark.read.schema(BROKER_ORDERS).parquet(f"{data_dir}/broker_orders.parquet")
     positions = typed_positions(positions)
 
     template = "\n\n".join(
@@ -283,7 +275,7 @@ def report_documents(
     )
     until = datetime.combine(as_of, report_time, MARKET_ZONE)
     orders = (
-        list_recent_orders(typed_orders(latest_records(records)), universe, until)
+        recent_orders(spark, data_dir, until)
         .withColumn("line", order_line)
         .groupBy("account_id")
         .agg(F.sort_array(F.collect_list(F.struct("place", "line"))).alias("rows"))

@@ -21,12 +21,13 @@ from ebbtide.operators.rebalance import (
 )
 from ebbtide.plans.report import account_report
 from ebbtide.settings import MARKET_ZONE, RUN_TIME, Settings, trading_date
+from ebbtide.sources.bars import load_bars
 from ebbtide.sources.broker import (
     EXPORT_DIALECT,
     EXPORT_FILE,
     export_orders_csv,
-    latest_records,
-    typed_orders,
+    load_orders,
+    merge_order_history,
     typed_positions,
 )
 from ebbtide.sources.logs import RUN_MARKERS, SNAPSHOT_LOG, snapshot_capture
@@ -36,7 +37,6 @@ from ebbtide.sources.schemas import (
     BROKER_ORDERS,
     BROKER_POSITIONS,
     MARKET_SESSIONS,
-    RAW_BARS,
     RUN_RECORDS,
     UNIVERSE,
     WEIGHTS,
@@ -63,6 +63,7 @@ def rebalance_run(
     run_time: datetime = RUN_TIME,
     settings: Settings = Settings(),
     dry_run: bool = False,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Launch the daily run for every account at ``run_time`` and return how each one fared.
 
@@ -91,7 +92,7 @@ def rebalance_run(
     universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
     weights = spark.read.schema(WEIGHTS).parquet(f"{data_dir}/weights.parquet")
     assets = spark.read.schema(ASSETS).parquet(f"{data_dir}/assets.parquet")
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
+    bars = load_bars(spark, data_dir, settings.signal_start(as_of), as_of)
     positions = spark.read.schema(BROKER_POSITIONS).parquet(f"{data_dir}/broker_positions.parquet")
     records = spark.read.schema(BROKER_ORDERS).parquet(f"{data_dir}/broker_orders.parquet")
     sessions = spark.read.schema(MARKET_SESSIONS).parquet(f"{data_dir}/market_sessions.parquet")
@@ -135,10 +136,10 @@ def rebalance_run(
     sent_today = sent_today.select("account_id", "client_order_id").union(
         queued.select("account_id", "client_order_id")
     )
-    targets = size_targets(holdings, assets, raw_bars, [as_of], settings)
+    targets = size_targets(holdings, assets, bars, [as_of], settings)
     decisions = decide_transitions(targets, typed_positions(positions), settings)
     decisions = gate_orders(decisions, sent_today).checkpoint()
-    orders = typed_orders(latest_records(records))
+    orders = load_orders(spark, data_dir, history_dir)
     stale = find_stale_orders(orders, holdings, assets, prefix).checkpoint()
 
     # Hand over the orders and log the runs.
@@ -202,21 +203,28 @@ def run_trading_day(
     """Run the day's unfinished stages in order, up to ``stop_after``, and return their names.
 
     A finished stage is noted in ``workflow_progress``, so a restart with the same ``run_time``
-    goes on where it stopped. A stage that stopped midway is safe to run again.
+    goes on where it stopped. A stage that stopped midway is safe to run again. The fetched orders
+    are merged into ``order_history`` once, and every later stage reads them from there.
     """
     as_of = trading_date(run_time)
+    history_dir = f"{output_dir}/order_history"
+    capture = partial(snapshot_capture, run_time=run_time, history_dir=history_dir)
     stages = {
-        "pre_snapshot": partial(snapshot_capture, run_time=run_time, label="pre"),
-        "rebalance": partial(rebalance_run, run_time=run_time, settings=settings),
-        "post_snapshot": partial(snapshot_capture, run_time=run_time, label="post"),
+        "orders": merge_order_history,
+        "pre_snapshot": partial(capture, label="pre"),
+        "rebalance": partial(
+            rebalance_run, run_time=run_time, settings=settings, history_dir=history_dir
+        ),
+        "post_snapshot": partial(capture, label="post"),
         "report": partial(
             account_report,
             as_of=as_of,
             report_time=run_time.astimezone(MARKET_ZONE).time(),
             settings=settings,
             snapshot_log_dir=f"{output_dir}/snapshot_log",
+            history_dir=history_dir,
         ),
-        "export": partial(export_orders_csv, as_of=as_of),
+        "export": partial(export_orders_csv, as_of=as_of, history_dir=history_dir),
     }
     if stop_after is not None and stop_after not in stages:
         raise ValueError(f"stop_after must be one of {', '.join(stages)}, not {stop_after!r}")

@@ -2,7 +2,7 @@
 
 from calendar import monthrange
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from zoneinfo import ZoneInfo
 
 MARKET_ZONE = ZoneInfo("America/New_York")
@@ -56,6 +56,10 @@ class Settings:
         year = as_of.year - self.lookback_years
         return date(year, as_of.month, min(as_of.day, monthrange(year, as_of.month)[1]))
 
+    def signal_start(self, as_of: date) -> date:
+        """Date of the oldest bar that may still go into the signal of ``as_of``."""
+        return as_of - timedelta(days=self.max_bar_age_days)
+
     def day_prefix(self, as_of: date) -> str:
         """How the keys of all orders from the run of ``as_of`` begin."""
         return f"{self.order_key_prefix}-{as_of}"

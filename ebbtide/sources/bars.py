@@ -5,7 +5,7 @@ reduces the feed by symbol and date, which Spark starts on the map side. After t
 at most one row per calendar day, and windows by symbol are small whatever the size of the feed.
 """
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from ebbtide.sources.schemas import MARKET_SESSIONS, RAW_BARS, UNIVERSE
 from ebbtide.sources.storage import (
     ensure_checkpoint_dir,
     find_paths,
+    holds_whole_table,
     new_output_dir,
     publish_staged_partitions,
     replace_partitions,
@@ -33,13 +34,17 @@ BAR_TABLE = """
 
 
 def clean_bars(
-    raw_bars: DataFrame, start: date | None = None, end: date | None = None
+    raw_bars: DataFrame,
+    start: date | None = None,
+    end: date | None = None,
+    latest_only: bool = False,
 ) -> DataFrame:
     """One bar per symbol and New York date, from ``start`` up to but excluding ``end``.
 
     A bar is valid if its close is finite and positive. Among a day's valid bars the latest stamp
     wins, then the latest arrival. The winner keeps its ``ts`` and ``seq``; NaN becomes null.
-    ``first_close`` is the day's first valid close to arrive, before any revision.
+    ``first_close`` is the day's first valid close to arrive, before any revision. With
+    ``latest_only``, all of a symbol's dates compete as if they were one.
     """
     # The bounds are put on the stamp, not on the derived date, so that they reach the scan.
     if start is not None:
@@ -52,8 +57,10 @@ def clean_bars(
     recency = F.struct("ts", "seq")
     return (
         raw_bars.where(is_finite("close") & (F.col("close") > 0))
-        .groupBy("symbol", market_date("ts").alias("et_date"))
+        .withColumn("et_date", market_date("ts"))
+        .groupBy(["symbol"] if latest_only else BAR_KEY)
         .agg(
+            *([F.max("et_date").alias("et_date")] if latest_only else []),
             *[F.nanvl(F.max_by(name, recency), F.lit(None)).alias(name) for name in BAR_VALUES],
             F.max("ts").alias("ts"),
             F.max_by("seq", recency).alias("seq"),
@@ -62,6 +69,37 @@ def clean_bars(
     )
 
 
+def load_bars(
+    spark: SparkSession,
+    data_dir: str,
+    start: date | None = None,
+    end: date | None = None,
+    *,
+    latest_only: bool = False,
+    table_dir: str | None = None,
+) -> DataFrame:
+    """The clean bars from ``start`` up to but excluding ``end``, from the cheaper of two sources.
+
+    If ``table_dir``, by default ``bars`` in the data folder, holds the table that ``bar_ingest``
+    and ``refresh_bars`` keep, only the months in range are read. Otherwise the feed is cleaned.
+    ``latest_only`` keeps each symbol's last bar in the range, and shuffles no others.
+    """
+    table_dir = table_dir or f"{data_dir}/bars"
+    if holds_whole_table(spark, table_dir):
+        bars = spark.read.schema(BAR_TABLE).parquet(table_dir)
+        if start is not None:
+            bars = bars.where((F.col("month") >= start.replace(day=1)) & (bars.et_date >= start))
+        if end is not None:
+            bars = bars.where((F.col("month") < end) & (bars.et_date < end))
+        if latest_only:
+            latest = [F.max_by(name, "et_date").alias(name) for name in ("et_date", *BAR_VALUES)]
+            bars = bars.groupBy("symbol").agg(*latest)
+    else:
+        raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
+        bars = clean_bars(raw_bars, start, end, latest_only)
+    return bars.select(*BAR_KEY, *BAR_VALUES)
+
+
 def bar_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the stored bar table from the feed and return what it holds.
 
@@ -141,7 +179,7 @@ def refresh_bars(
     """
     ensure_checkpoint_dir(spark)
     table_dir = f"{output_dir}/bars"
-    start = as_of - timedelta(days=settings.max_bar_age_days)
+    start = settings.signal_start(as_of)
     raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
 
     publish_staged_partitions(spark, table_dir, "month", BAR_KEY)
@@ -176,20 +214,11 @@ def scan_bars(
 ) -> DataFrame:
     """The bars a backtest loads: the lookback before ``as_of``, for symbols that are listed.
 
-    They come from the stored table in ``table_dir`` if one is given, or else from the feed.
+    They come from a stored table if there is one, or else from the feed. See ``load_bars``.
     """
     start = settings.lookback_start(as_of)
     universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
-    if table_dir:
-        bars = (
-            spark.read.schema(BAR_TABLE)
-            .parquet(table_dir)
-            .where(F.col("month").between(start.replace(day=1), as_of))
-            .where((F.col("et_date") >= start) & (F.col("et_date") < as_of))
-        )
-    else:
-        raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
-        bars = clean_bars(raw_bars, start, as_of)
+    bars = load_bars(spark, data_dir, start, as_of, table_dir=table_dir)
 
     listed = universe.select("symbol").distinct()
     return bars.join(listed, "symbol", "left_semi").select(*BAR_KEY, *BAR_VALUES)
@@ -199,12 +228,11 @@ def bar_coverage(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, settings: Settings = Settings()
 ) -> DataFrame:
     """How much history each listed symbol has in the lookback, to catch mistyped symbols."""
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
     universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
 
     listed = universe.groupBy("symbol").agg(F.count_distinct("account_id").alias("n_accounts"))
     history = (
-        clean_bars(raw_bars, settings.lookback_start(as_of), as_of)
+        load_bars(spark, data_dir, settings.lookback_start(as_of), as_of)
         .groupBy("symbol")
         .agg(
             F.count("*").alias("n_bars"),
@@ -235,8 +263,10 @@ def bar_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     low, high = F.nanvl("low", F.lit(None)), F.nanvl("high", F.lit(None))
     days = (
         raw_bars.withColumn("close", valid_close)
-        .groupBy("symbol", market_date("ts").alias("et_date"))
+        .withColumn("et_date", market_date("ts"))
+        .groupBy(["symbol"] if latest_only else BAR_KEY)
         .agg(
+            *([F.max("et_date").alias("et_date")] if latest_only else []),
             F.count("*").alias("n_rows"),
             F.count(close).alias("n_valid"),
             (F.min(close) < F.max(close)).alias("revised"),
@@ -264,11 +294,10 @@ def bar_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of sessions without a bar, across which a "daily" return spans several days."""
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
     sessions = spark.read.schema(MARKET_SESSIONS).parquet(f"{data_dir}/market_sessions.parquet")
 
     by_date = Window.partitionBy("symbol").orderBy("et_date")
-    neighbours = clean_bars(raw_bars).select(
+    neighbours = load_bars(spark, data_dir).select(
         "symbol",
         F.lag("et_date").over(by_date).alias("before_date"),
         F.col("et_date").alias("after_date"),

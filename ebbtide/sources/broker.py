@@ -15,6 +15,7 @@ from ebbtide.sources.schemas import BROKER_ORDERS, BROKER_POSITIONS, UNIVERSE
 from ebbtide.sources.storage import (
     ensure_checkpoint_dir,
     find_paths,
+    holds_whole_table,
     new_output_dir,
     publish_staged_partitions,
     replace_partitions,
@@ -58,9 +59,17 @@ ORDER_TABLE = """
     symbol string, side string, qty bigint, filled_qty bigint,
     time_in_force string, order_type string, status string,
     limit_price double, filled_avg_price double, client_order_id string,
-    fetched_at timestamp, month date
+    fetched_at timestamp,
+    as_sent struct<
+        created_at: timestamp, qty: string, filled_qty: string,
+        limit_price: string, filled_avg_price: string
+    >,
+    month date
 """
 
+# The values that an export needs just as the broker sent them.
+AS_SENT = ["created_at", "qty", "filled_qty", "limit_price", "filled_avg_price"]
+
 
 def _word(name: str) -> Column:
     """``buy`` for any of the broker's spellings: ``buy``, ``BUY`` or ``OrderSide.BUY``."""
@@ -112,6 +121,7 @@ def typed_orders(records: DataFrame) -> DataFrame:
         plain_decimal(F.col("filled_avg_price")).alias("filled_avg_price"),
         F.nullif("client_order_id", F.lit("")).alias("client_order_id"),
         "fetched_at",
+        F.struct(*AS_SENT).alias("as_sent"),
     )
 
 
@@ -124,6 +134,30 @@ def latest_records(records: DataFrame) -> DataFrame:
     return records.groupBy("id").agg(*[F.max_by(name, "fetched_at").alias(name) for name in others])
 
 
+def load_orders(
+    spark: SparkSession,
+    data_dir: str,
+    history_dir: str | None = None,
+    created_after: datetime | None = None,
+) -> DataFrame:
+    """Each order's latest state as a typed row, from the cheaper of two sources.
+
+    If ``history_dir``, by default ``order_history`` in the data folder, holds the table that
+    ``merge_order_history`` keeps, nothing is shuffled. Otherwise the fetched records are reduced.
+    With ``created_after``, older orders are left out before that.
+    """
+    is_wanted = F.col("created_at") > created_after if created_after else F.lit(True)
+    history_dir = history_dir or f"{data_dir}/order_history"
+    if holds_whole_table(spark, history_dir):
+        return spark.read.schema(ORDER_TABLE).parquet(history_dir).where(is_wanted).drop("month")
+
+    records = spark.read.schema(BROKER_ORDERS).parquet(f"{data_dir}/broker_orders.parquet")
+    if created_after:
+        # A later fetch may correct the creation time, so all records of these orders take part.
+        records = records.join(records.where(is_wanted).select("id").distinct(), "id", "left_semi")
+    return typed_orders(latest_records(records)).where(is_wanted)
+
+
 def _newest_listed(orders: DataFrame, universe: DataFrame, n_shown: int) -> DataFrame:
     """Each account's newest orders in symbols that it lists, numbered oldest first by ``place``.
 
@@ -158,10 +192,17 @@ def list_open_orders(orders: DataFrame, universe: DataFrame) -> DataFrame:
     )
 
 
-def list_recent_orders(orders: DataFrame, universe: DataFrame, until: datetime) -> DataFrame:
-    """The orders of the week up to ``until`` that an account's report shows."""
-    since = until.astimezone(timezone.utc) - RECENT_PERIOD
-    past_week = orders.where((F.col("created_at") > since) & (F.col("created_at") <= until))
+def recent_orders(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    history_dir: str | None = None,
+) -> DataFrame:
+    """Each account's ten newest orders of the past week in its listed symbols, oldest first."""
+    universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
+    since = run_time.astimezone(timezone.utc) - RECENT_PERIOD
+    orders = load_orders(spark, data_dir, history_dir, created_after=since)
+    past_week = orders.where(F.col("created_at") <= run_time)
     return _newest_listed(past_week, universe, RECENT_ORDERS_SHOWN).select(
         "account_id",
         "place",
@@ -185,21 +226,13 @@ def normalize_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct sighting of every order as a typed row: the life of each order by fetch."""
     records = spark.read.schema(BROKER_ORDERS).parquet(f"{data_dir}/broker_orders.parquet")
-    return typed_orders(records).distinct()
+    return typed_orders(records).drop("as_sent").distinct()
 
 
 def open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's 50 newest open orders in its listed symbols, oldest first."""
-    records = spark.read.schema(BROKER_ORDERS).parquet(f"{data_dir}/broker_orders.parquet")
     universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
-    return list_open_orders(typed_orders(latest_records(records)), universe)
-
-
-def recent_orders(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Each account's ten newest orders of the past week in its listed symbols, oldest first."""
-    records = spark.read.schema(BROKER_ORDERS).parquet(f"{data_dir}/broker_orders.parquet")
-    universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
-    return list_recent_orders(typed_orders(latest_records(records)), universe, run_time)
+    return list_open_orders(load_orders(spark, data_dir), universe)
 
 
 def upsert_orders(records: DataFrame, table_dir: str) -> DataFrame:
@@ -242,7 +275,7 @@ def upsert_orders(records: DataFrame, table_dir: str) -> DataFrame:
             .parquet(table_dir)
         )
 
-    return spark.read.schema(ORDER_TABLE).parquet(table_dir).drop("fetched_at", "month")
+    return spark.read.schema(ORDER_TABLE).parquet(table_dir).drop("fetched_at", "as_sent", "month")
 
 
 def merge_order_history(
@@ -255,7 +288,11 @@ def merge_order_history(
 
 
 def export_orders_csv(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Export every account's orders in its listed symbols as CSV, and return the lines read back.
 
@@ -265,16 +302,15 @@ def export_orders_csv(
     """
     output_dir = output_dir or new_output_dir(spark, "export_orders_csv")
     export_dir = f"{output_dir}/order_exports/report_date={as_of}"
-    records = spark.read.schema(BROKER_ORDERS).parquet(f"{data_dir}/broker_orders.parquet")
     universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
 
     lines = (
-        latest_records(records)
+        load_orders(spark, data_dir, history_dir)
+        .withColumns({name: F.col("as_sent")[name] for name in AS_SENT})
         .join(universe, ["account_id", "symbol"], "left_semi")
         .orderBy("account_id", "created_at", "id")
         .withColumnRenamed("order_type", "type")
         .withColumns({name: utc_text(name) for name in ("created_at", "submitted_at", "filled_at")})
-        .withColumns({name: _word(name) for name in ("side", "time_in_force", "type", "status")})
         .select(*EXPORT_FIELDS, "account_id")
     )
     lines.write.mode("overwrite").csv(

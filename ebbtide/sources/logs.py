@@ -11,15 +11,8 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import is_finite, utc_text
 from ebbtide.settings import RUN_TIME, trading_date
-from ebbtide.sources.broker import latest_records, list_open_orders, typed_orders, typed_positions
-from ebbtide.sources.schemas import (
-    ACCOUNTS,
-    BROKER_ORDERS,
-    BROKER_POSITIONS,
-    RUN_RECORDS,
-    SNAPSHOTS,
-    UNIVERSE,
-)
+from ebbtide.sources.broker import list_open_orders, load_orders, typed_positions
+from ebbtide.sources.schemas import ACCOUNTS, BROKER_POSITIONS, RUN_RECORDS, SNAPSHOTS, UNIVERSE
 from ebbtide.sources.storage import append_once, ensure_checkpoint_dir, find_paths, new_output_dir
 
 # Snapshots are taken before and after the daily run, and at the open and close of the market.
@@ -121,6 +114,7 @@ def snapshot_capture(
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
     label: str = "post",
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Log the state of every account in ``snapshot_log`` and return the new entries from there.
 
@@ -138,14 +132,13 @@ def snapshot_capture(
     accounts = spark.read.schema(ACCOUNTS).parquet(f"{data_dir}/accounts.parquet")
     universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
     positions = spark.read.schema(BROKER_POSITIONS).parquet(f"{data_dir}/broker_positions.parquet")
-    records = spark.read.schema(BROKER_ORDERS).parquet(f"{data_dir}/broker_orders.parquet")
 
     # Reading a list of no paths gives no rows, which is right for a log that is still empty.
     sequence = spark.read.schema("last_seq bigint").json(find_paths(spark, f"{log_dir}_sequence"))
     last_seq = sequence.agg(F.max("last_seq")).first()[0] or 0
     logged_today = spark.read.schema(SNAPSHOT_LOG).json(find_paths(spark, day_dir))
 
-    open_orders = list_open_orders(typed_orders(latest_records(records)), universe)
+    open_orders = list_open_orders(load_orders(spark, data_dir, history_dir), universe)
     entries = (
         build_snapshots(accounts, typed_positions(positions), open_orders)
         .join(logged_today.where(F.col("capture_id") == capture_id), "account_id", "left_anti")

@@ -116,3 +116,11 @@ def publish_staged_partitions(
             .parquet(table_dir)
         )
         file_system.createNewFile(published)
+
+
+def holds_whole_table(spark: SparkSession, table_dir: str) -> bool:
+    """Whether a partitioned table exists, and no merge stopped while replacing its partitions."""
+    staged = find_paths(spark, f"{table_dir}/_staged/*/_SUCCESS")
+    published = find_paths(spark, f"{table_dir}/_staged/*/_PUBLISHED")
+    is_settled = all(f"{path.removesuffix('_SUCCESS')}_PUBLISHED" in published for path in staged)
+    return is_settled and bool(find_paths(spark, f"{table_dir}/*=*"))

@@ -10,6 +10,7 @@ from ebbtide.operators.launches import ACCOUNT_DAY, label_launches
 from ebbtide.operators.portfolio import account_holdings
 from ebbtide.operators.rebalance import decide_transitions, size_targets
 from ebbtide.settings import Settings
+from ebbtide.sources.bars import load_bars
 from ebbtide.sources.broker import typed_positions
 from ebbtide.sources.logs import RUN_MARKERS
 from ebbtide.sources.schemas import (
@@ -18,7 +19,6 @@ from ebbtide.sources.schemas import (
     BROKER_ORDERS,
     BROKER_POSITIONS,
     MARKET_SESSIONS,
-    RAW_BARS,
     RUN_RECORDS,
     RUN_REQUESTS,
     UNIVERSE,
@@ -56,7 +56,6 @@ def stream_rebalance(
     universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
     weights = spark.read.schema(WEIGHTS).parquet(f"{data_dir}/weights.parquet")
     assets = spark.read.schema(ASSETS).parquet(f"{data_dir}/assets.parquet")
-    raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
     positions = spark.read.schema(BROKER_POSITIONS).parquet(f"{data_dir}/broker_positions.parquet")
     sessions = spark.read.schema(MARKET_SESSIONS).parquet(f"{data_dir}/market_sessions.parquet")
     run_records = spark.read.schema(RUN_RECORDS).parquet(f"{data_dir}/run_records.parquet")
@@ -92,7 +91,8 @@ def stream_rebalance(
         )
 
         due = holdings.join(runs, "account_id").withColumn("as_of", F.col("et_date"))
-        targets = size_targets(due, assets, raw_bars, days, settings)
+        bars = load_bars(spark, data_dir, settings.signal_start(min(days)), max(days))
+        targets = size_targets(due, assets, bars, days, settings)
         plan_columns = ["symbol", "signal", "transition", "current_qty", "target_qty", "delta"]
         plans = (
             decide_transitions(targets, positions, settings)

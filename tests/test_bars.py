@@ -102,3 +102,25 @@ def test_merge_that_stops_while_publishing_loses_no_bar(spark, tmp_path, output_
     bars.refresh_bars(spark, revised_dir, output_dir)
     latest = bars.refresh_bars(spark, write_tables(tmp_path / "nothing"), output_dir)
     assert rows_of(latest, "close") == [(10.0,)] * 25 + [(13.0,)]
+
+
+def test_stored_bars_equal_the_cleaned_feed_and_prune_months(spark, awkward_dir, tmp_path):
+    # This folder has no feed, so only the stored table can answer.
+    stored_dir = str(tmp_path)
+    bars.bar_ingest(spark, awkward_dir, stored_dir)
+
+    def loaded(data_dir: str, *span: date | None, **options: bool) -> list[tuple]:
+        return rows_of(bars.load_bars(spark, data_dir, *span, **options))
+
+    assert loaded(stored_dir) == loaded(awkward_dir)
+    latest = {row[0]: row for row in loaded(awkward_dir, None, days_ago(9))}
+    for data_dir in (stored_dir, awkward_dir):
+        assert loaded(data_dir, None, days_ago(9), latest_only=True) == list(latest.values())
+
+    # The damage is made up: a read that touched any of these files would fail.
+    older = [path for path in stored_files(f"{stored_dir}/bars") if "=2026-03" not in str(path)]
+    for path in older:
+        path.write_bytes(b"unreadable")
+    assert older and loaded(stored_dir, days_ago(14), AS_OF) == loaded(
+        awkward_dir, days_ago(14), AS_OF
+    )
