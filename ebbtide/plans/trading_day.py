@@ -69,11 +69,11 @@ def rebalance_run(
 
     An account is skipped for ``bad_settings``, because it ``already_ran``, or because the launch
     lies outside the order window. Otherwise its run has ``failed`` if a symbol had an error, and
-    has ``completed`` if not; the other symbols' orders go out in both cases. Outputs:
+    has ``completed`` if not; the other symbols' orders go out in both cases. Outputs, in order:
 
-    - ``orders_to_cancel`` and ``orders_to_submit``, which never repeat an order
     - ``run_log``, with one nested record per account that ran
     - ``run_outcomes``, the returned rows
+    - ``orders_to_cancel`` and ``orders_to_submit``, which never repeat an order
     - ``run_markers`` for completed accounts
 
     Markers are written last, so the next launch redoes whatever failed or was stopped midway. A
@@ -142,28 +142,10 @@ def rebalance_run(
     orders = load_orders(spark, data_dir, history_dir)
     stale = find_stale_orders(orders, holdings, assets, prefix).checkpoint()
 
-    # Hand over the orders and log the runs.
-    if not dry_run:
-        to_cancel = stale.withColumn("et_run_date", F.lit(as_of))
-        append_once(to_cancel, f"{output_dir}/orders_to_cancel", "et_run_date", ["id"])
-        to_submit = decisions.where(F.col("outcome") == "submit").select(
-            "account_id",
-            "client_order_id",
-            "symbol",
-            "side",
-            "qty",
-            "intent",
-            F.lit("market").alias("order_type"),
-            F.lit("cls").alias("time_in_force"),
-            F.col("as_of").alias("et_run_date"),
-        )
-        order_key = ["account_id", "client_order_id"]
-        append_once(to_submit, f"{output_dir}/orders_to_submit", "et_run_date", order_key)
-
+    # Log before handing anything over, so that no order can go out without a record of it.
     runs = nest_run_records(decisions, run_time, dry_run)
     runs.drop("et_run_date").write.mode("overwrite").json(f"{output_dir}/run_log/{attempt}")
 
-    # Record the outcomes, and only then mark the completed accounts.
     counts = decisions.groupBy("account_id").agg(
         F.count("*").alias("n_symbols"),
         F.count_if(F.col("transition") == "error").alias("n_errors"),
@@ -183,7 +165,24 @@ def rebalance_run(
         .parquet(f"{output_dir}/run_outcomes/{attempt}")
     )
 
+    # Hand over the orders, and only then mark the completed accounts.
     if not dry_run:
+        to_cancel = stale.withColumn("et_run_date", F.lit(as_of))
+        append_once(to_cancel, f"{output_dir}/orders_to_cancel", "et_run_date", ["id"])
+        to_submit = decisions.where(F.col("outcome") == "submit").select(
+            "account_id",
+            "client_order_id",
+            "symbol",
+            "side",
+            "qty",
+            "intent",
+            F.lit("market").alias("order_type"),
+            F.lit("cls").alias("time_in_force"),
+            F.col("as_of").alias("et_run_date"),
+        )
+        order_key = ["account_id", "client_order_id"]
+        append_once(to_submit, f"{output_dir}/orders_to_submit", "et_run_date", order_key)
+
         completed = runs.where(~F.col("any_failure")).select(
             "account_id", "et_run_date", "et_run_time", "account_equity"
         )

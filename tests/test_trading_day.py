@@ -122,3 +122,26 @@ def test_a_restarted_day_repeats_nothing(spark, tmp_path, output_dir, tables, mo
     ]
     assert queued_orders(spark, output_dir) == [(1, "A", 475), (2, "A", 237)]
     assert trading_day.run_trading_day(spark, data_dir, output_dir) == []
+
+
+def test_orders_of_a_stopped_run_stay_logged_as_submitted(
+    spark, tmp_path, output_dir, tables, monkeypatch
+):
+    data_dir = write_tables(tmp_path, **tables)
+
+    def stop_after_orders(rows, log_dir, *args):
+        append_once(rows, log_dir, *args)
+        if log_dir.endswith("orders_to_submit"):
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(trading_day, "append_once", stop_after_orders)
+        trading_day.rebalance_run(spark, data_dir, output_dir)
+    trading_day.rebalance_run(spark, data_dir, output_dir)
+
+    run_log = spark.read.json(f"{output_dir}/run_log")
+    assert rows_of(run_log, "account_id", "attempt", "decisions.order.outcome")[:2] == [
+        (1, 1, ["submit"]),
+        (1, 2, ["duplicate"]),
+    ]
+    assert queued_orders(spark, output_dir) == [(1, "A", 475), (2, "A", 237)]
