@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import ISO_DATE, market_date, plain_decimal
 from ebbtide.sources.broker import EXPORT_FIELDS, EXPORT_RECORD
-from ebbtide.sources.schemas import LANDING_FILES, SNAPSHOT_ORDERS, SNAPSHOT_POSITIONS
+from ebbtide.sources.schemas import LANDING_FILES, SNAPSHOT_ORDER, SNAPSHOT_POSITION
 from ebbtide.sources.storage import find_paths, new_output_dir
 
 # A price file's header is t,T,s,i,o,h,l,c. Spark cannot tell t from T, so fields go by position.
@@ -21,13 +21,17 @@ PRICE_LINE = """
 """
 
 # Variants keep each value's JSON type, so one value of the wrong type spoils only its own column.
+# They refuse an object with a repeated key, so list elements are first taken as their JSON text.
 ARCHIVED_LOG = """array<struct<
     timestamp: variant, et_date: variant, label: variant,
-    account: variant, positions: variant, open_orders: variant
+    account: struct<
+        equity: variant, cash: variant, buying_power: variant, portfolio_value: variant
+    >,
+    positions: array<string>, open_orders: array<string>
 >>"""
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 BALANCES = ["equity", "cash", "buying_power", "portfolio_value"]
-ISO_INSTANT = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+ISO_INSTANT = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
 def landed_files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -115,6 +119,16 @@ def _json_number(value: Column) -> Column:
     return F.when(is_number, value.try_cast("double"))
 
 
+def _json_objects(texts: Column, schema: str) -> Column:
+    """A list of JSON texts as structs, converting values such as ``"5"`` or 5.0 where possible."""
+
+    def as_struct(text: Column) -> Column:
+        converted = F.try_variant_get(F.try_parse_json(text), "$", schema)
+        return F.coalesce(converted, F.from_json(text, schema))
+
+    return F.transform(texts, as_struct)
+
+
 def scan_snapshot_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -150,23 +164,23 @@ def scan_snapshot_log(
 
     entry = F.col("entry")
     taken_at, et_date = _json_text(entry["timestamp"]), _json_text(entry["et_date"])
-    balances = [
-        _json_number(F.try_variant_get(entry["account"], f"$.{name}", "variant")).alias(name)
-        for name in BALANCES
-    ]
+    instant = F.regexp_replace(taken_at, r"^(.{16})(?!:)", "$1:00").try_cast("timestamp")
+    balances = [_json_number(entry["account"][name]).alias(name) for name in BALANCES]
     snapshots = (
         logs.where(F.col("reason").isNull())
-        .select("file_id", "account_id", F.posexplode(entries).alias("pos", "entry"))
+        .select("*", F.posexplode(entries).alias("pos", "entry"))
         .select(
             "file_id",
+            "file_date",
+            "path",
             (F.col("pos") + 1).alias("entry_no"),
             "account_id",
-            F.when(taken_at.rlike(ISO_INSTANT), taken_at.try_cast("timestamp")).alias("taken_at"),
+            F.when(taken_at.rlike(ISO_INSTANT), instant).alias("taken_at"),
             F.when(et_date.rlike(ISO_DATE), et_date.try_cast("date")).alias("et_date"),
             _json_text(entry["label"]).alias("label"),
             F.struct(*balances).alias("account"),
-            F.try_variant_get(entry["positions"], "$", SNAPSHOT_POSITIONS).alias("positions"),
-            F.try_variant_get(entry["open_orders"], "$", SNAPSHOT_ORDERS).alias("open_orders"),
+            _json_objects(entry["positions"], SNAPSHOT_POSITION).alias("positions"),
+            _json_objects(entry["open_orders"], SNAPSHOT_ORDER).alias("open_orders"),
         )
     )
     snapshots.write.mode("overwrite").parquet(f"{output_dir}/archived_snapshots")

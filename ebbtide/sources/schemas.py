@@ -37,21 +37,21 @@ BROKER_ORDERS = """
     limit_price string, filled_avg_price string, client_order_id string
 """
 
-SNAPSHOT_POSITIONS = """array<struct<
+SNAPSHOT_POSITION = """struct<
     symbol: string, side: string, qty: bigint, avg_entry_price: double, market_value: double,
     unrealized_pl: double, unrealized_plpc: double
->>"""
+>"""
 
-SNAPSHOT_ORDERS = """array<struct<
+SNAPSHOT_ORDER = """struct<
     created_at: string, symbol: string, side: string, qty: bigint, filled_qty: bigint,
     time_in_force: string, status: string, client_order_id: string
->>"""
+>"""
 
 # The log of account snapshots; seq is the order of logging, which need not be the order in time.
 SNAPSHOTS = f"""
     seq bigint, account_id bigint, taken_at timestamp, et_date date, label string,
     account struct<equity: double, cash: double, buying_power: double, portfolio_value: double>,
-    positions {SNAPSHOT_POSITIONS}, open_orders {SNAPSHOT_ORDERS}
+    positions array<{SNAPSHOT_POSITION}>, open_orders array<{SNAPSHOT_ORDER}>
 """
 
 # Launches of the daily run, delivered at least once; a null dry_run means false.
