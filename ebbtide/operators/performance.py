@@ -6,6 +6,7 @@ aggregates share one partitioning by account.
 """
 
 import math
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,32 +16,70 @@ from ebbtide.functions.columns import is_finite
 from ebbtide.functions.skew import MAX_SLICES
 from ebbtide.functions.statistics import sharpe_ratio
 from ebbtide.settings import AS_OF, NEAR_ZERO, Settings
+from ebbtide.sources.logs import SNAPSHOT_LOG
 from ebbtide.sources.schemas import ACCOUNTS, SNAPSHOTS
-from ebbtide.sources.storage import ensure_checkpoint_dir
+from ebbtide.sources.storage import ensure_checkpoint_dir, find_paths
 
 DAYS_PER_YEAR = 365.25
 
 
+def reading_of_day(value: Column | str, log_order: Column) -> Column:
+    """An aggregate: the value from a day's last ``post`` snapshot, or else from its first one."""
+    last_post = F.when(F.col("label") == "post", log_order)
+    return F.coalesce(F.max_by(value, last_post), F.min_by(value, log_order))
+
+
 def equity_readings(snapshots: DataFrame) -> DataFrame:
     """One reading per account and day: the last ``post`` snapshot, or else the day's first one.
 
     Log order decides, not the time taken. Snapshots without a finite equity are ignored. This is
     a plain aggregation, so it serves a stream as well as a table.
     """
-    last_post = F.when(F.col("label") == "post", F.col("seq"))
+    values = [reading_of_day(name, F.col("seq")).alias(name) for name in ("seq", "label", "equity")]
     return (
         snapshots.withColumn("equity", F.col("account.equity"))
         .where(is_finite("equity"))
         .groupBy("account_id", "et_date")
-        .agg(
-            *[
-                F.coalesce(F.max_by(name, last_post), F.min_by(name, "seq")).alias(name)
-                for name in ("seq", "label", "equity")
-            ]
-        )
+        .agg(*values)
     )
 
 
+def summarize_snapshot_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Per account and date of a JSON log: ``n_entries``, and the ``equity`` reading if any.
+
+    The rows are kept beside the log as Parquet. The log only ever gains files, so a date is parsed
+    again only if its number of files has changed.
+    """
+    summary_dir = f"{log_dir}_days"
+    n_files = Counter(path.split("/")[-2] for path in find_paths(spark, f"{log_dir}/*=*/part-*"))
+    stored = {tuple(path.split("/")[-2:]) for path in find_paths(spark, f"{summary_dir}/*=*/*=*")}
+    changed = {day: n for day, n in n_files.items() if (day, f"n_files={n}") not in stored}
+    if changed:
+        # A capture comes after everything imported before it, and before later imports.
+        position = F.when(F.col("capture_id").isNull(), F.col("seq")).otherwise(F.col("after_seq"))
+        log_order = F.struct(position, F.col("capture_id").isNotNull(), "seq")
+        reading = reading_of_day("account.equity", F.when(is_finite("account.equity"), log_order))
+        versions = F.map_from_arrays(F.lit(list(changed)), F.lit(list(changed.values())))
+        (
+            spark.read.schema(SNAPSHOT_LOG)
+            .option("basePath", log_dir)
+            .json([f"{log_dir}/{day}" for day in changed], mode="FAILFAST")
+            .groupBy("account_id", "et_date")
+            .agg(F.count("*").alias("n_entries"), reading.alias("equity"))
+            .withColumn("n_files", versions[F.concat(F.lit("et_date="), "et_date")])
+            .hint("rebalance", "et_date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("et_date", "n_files")
+            .parquet(summary_dir)
+        )
+
+    current = [f"{summary_dir}/{day}/n_files={n}" for day, n in n_files.items()]
+    reader = spark.read.schema("account_id bigint, n_entries bigint, equity double, et_date date")
+    days = reader.option("basePath", summary_dir).parquet(*current) if current else reader.parquet()
+    return days.drop("n_files")
+
+
 def reading_changes(readings: DataFrame) -> DataFrame:
     """Add the profit and the log return since the account's previous reading, however old.
 

@@ -12,12 +12,12 @@ from ebbtide.operators.performance import (
     account_figures,
     equity_readings,
     extend_equity,
+    summarize_snapshot_log,
     with_drawdown,
 )
 from ebbtide.operators.portfolio import account_holdings
 from ebbtide.settings import AS_OF, MARKET_ZONE, RUN_TIME, Settings
 from ebbtide.sources.broker import recent_orders, typed_positions
-from ebbtide.sources.logs import SNAPSHOT_LOG
 from ebbtide.sources.schemas import ACCOUNTS, BROKER_POSITIONS, SNAPSHOTS, UNIVERSE, WEIGHTS
 from ebbtide.sources.storage import new_output_dir
 
@@ -114,6 +114,7 @@ def account_report(
     report_time: time = REPORT_TIME,
     snapshot_log_dir: str | None = None,
     history_dir: str | None = None,
+    backdated: bool = False,
 ) -> DataFrame:
     """Store every account's report for the date ``as_of`` and return its main figures.
 
@@ -125,6 +126,9 @@ def account_report(
     - ``report_holdings``: weights next to positions
     - ``report_orders``: the latest orders of the past week
     - ``report_figures``: all figures, for accounts with a reading and a known equity
+
+    A ``backdated`` report ignores readings after ``as_of`` and takes the last one left for the
+    current equity. Positions and order states are known only as they are now.
     """
     output_dir = output_dir or new_output_dir(spark, "account_report")
     accounts = spark.read.schema(ACCOUNTS).parquet(f"{data_dir}/accounts.parquet")
@@ -132,12 +136,17 @@ def account_report(
     weights = spark.read.schema(WEIGHTS).parquet(f"{data_dir}/weights.parquet")
     positions = spark.read.schema(BROKER_POSITIONS).parquet(f"{data_dir}/broker_positions.parquet")
     if snapshot_log_dir:
-        snapshots = spark.read.schema(SNAPSHOT_LOG).json(snapshot_log_dir, mode="FAILFAST")
+        readings = summarize_snapshot_log(spark, snapshot_log_dir).dropna(subset="equity")
     else:
         snapshots = spark.read.schema(SNAPSHOTS).parquet(f"{data_dir}/snapshots.parquet")
+        readings = equity_readings(snapshots)
+    if backdated:
+        readings = readings.where(F.col("et_date") <= as_of)
+        latest = readings.groupBy("account_id").agg(F.max_by("equity", "et_date").alias("equity"))
+        accounts = accounts.drop("equity").join(latest, "account_id", "left")
     positions = typed_positions(positions)
 
-    points = extend_equity(equity_readings(snapshots), accounts, as_of)
+    points = extend_equity(readings, accounts, as_of)
     series = with_drawdown(points, settings.starting_capital)
     series_dir = f"{output_dir}/report_equity/report_date={as_of}"
     series.write.mode("overwrite").parquet(series_dir)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.operators.launches import label_launches
+from ebbtide.operators.performance import summarize_snapshot_log
 from ebbtide.operators.portfolio import account_holdings
 from ebbtide.operators.rebalance import (
     decide_transitions,
@@ -30,7 +31,7 @@ from ebbtide.sources.broker import (
     merge_order_history,
     typed_positions,
 )
-from ebbtide.sources.logs import RUN_MARKERS, SNAPSHOT_LOG, snapshot_capture
+from ebbtide.sources.logs import RUN_MARKERS, snapshot_capture
 from ebbtide.sources.schemas import (
     ACCOUNTS,
     ASSETS,
@@ -262,7 +263,7 @@ def daily_workflow(
     outcomes = spark.read.schema(RUN_OUTCOMES).parquet(
         f"{output_dir}/run_outcomes/et_run_date={as_of}/mode=live/{launch}/attempt=1"
     )
-    log = spark.read.schema(SNAPSHOT_LOG).json(f"{output_dir}/snapshot_log")
+    logged_days = summarize_snapshot_log(spark, f"{output_dir}/snapshot_log")
     queued = spark.read.schema(ORDERS_TO_SUBMIT).json(f"{output_dir}/orders_to_submit")
     figures = spark.read.schema("account_id bigint, trading_days bigint").parquet(
         f"{output_dir}/report_figures/report_date={as_of}"
@@ -272,7 +273,7 @@ def daily_workflow(
     )
 
     queued_today = queued.where(F.col("et_run_date") == as_of)
-    n_logged = log.groupBy("account_id").agg(F.count("*").alias("n_log_entries"))
+    n_logged = logged_days.groupBy("account_id").agg(F.sum("n_entries").alias("n_log_entries"))
     n_queued = queued_today.groupBy("account_id").agg(F.count("*").alias("n_submit"))
     n_exported = exported.groupBy("account_id").agg(F.count("*").alias("n_exported"))
     return (

@@ -18,8 +18,10 @@ from ebbtide.sources.storage import append_once, ensure_checkpoint_dir, find_pat
 # Snapshots are taken before and after the daily run, and at the open and close of the market.
 SNAPSHOT_LABELS = ("pre", "post", "market_open", "market_close")
 
-# capture_id names the capture that made an entry; it is null for entries that were imported.
-SNAPSHOT_LOG = f"{SNAPSHOTS}, capture_id string"
+# capture_id names the capture that made an entry, and after_seq is the highest seq that had been
+# imported by then. Both are null for imported entries, whose seq a capture may happen to share.
+SNAPSHOT_LOG = f"{SNAPSHOTS}, capture_id string, after_seq bigint"
+LOG_SEQUENCE = "last_seq bigint, last_import bigint"
 
 # seq is that of the run record behind a marker; it is null if the run itself left the marker.
 RUN_MARKERS = """
@@ -28,14 +30,17 @@ RUN_MARKERS = """
 
 
 def append_snapshots(entries: DataFrame, log_dir: str) -> None:
-    """Add whole nested entries to the snapshot log, unless their ``seq`` is already logged.
+    """Add whole nested entries to the snapshot log, unless it already holds them.
 
     A redelivered entry is a copy, so it is only looked for under its own date. The highest seq is
     noted beside the log first, which lets a capture number its entries without reading the log.
     """
-    last_seq = entries.agg(F.max("seq").alias("last_seq"))
-    last_seq.write.mode("append").json(f"{log_dir}_sequence")
-    append_once(entries, log_dir, "et_date", ["seq"])
+    if "capture_id" not in entries.columns:
+        entries = entries.withColumn("capture_id", F.lit(None).cast("string"))
+    last_import = F.max(F.when(F.col("capture_id").isNull(), F.col("seq")))
+    sequence = entries.agg(F.max("seq").alias("last_seq"), last_import.alias("last_import"))
+    sequence.write.mode("append").json(f"{log_dir}_sequence")
+    append_once(entries, log_dir, "et_date", ["seq", "capture_id"])
 
 
 def list_logged_snapshots(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -134,8 +139,8 @@ def snapshot_capture(
     positions = spark.read.schema(BROKER_POSITIONS).parquet(f"{data_dir}/broker_positions.parquet")
 
     # Reading a list of no paths gives no rows, which is right for a log that is still empty.
-    sequence = spark.read.schema("last_seq bigint").json(find_paths(spark, f"{log_dir}_sequence"))
-    last_seq = sequence.agg(F.max("last_seq")).first()[0] or 0
+    sequence = spark.read.schema(LOG_SEQUENCE).json(find_paths(spark, f"{log_dir}_sequence"))
+    last_seq, last_import = sequence.agg(F.max("last_seq"), F.max("last_import")).first()
     logged_today = spark.read.schema(SNAPSHOT_LOG).json(find_paths(spark, day_dir))
 
     open_orders = list_open_orders(load_orders(spark, data_dir, history_dir), universe)
@@ -144,11 +149,12 @@ def snapshot_capture(
         .join(logged_today.where(F.col("capture_id") == capture_id), "account_id", "left_anti")
         .withColumns(
             {
-                "seq": F.monotonically_increasing_id() + last_seq + 1,
+                "seq": F.monotonically_increasing_id() + (last_seq or 0) + 1,
                 "taken_at": F.lit(run_time),
                 "et_date": F.lit(et_date),
                 "label": F.lit(label),
                 "capture_id": F.lit(capture_id),
+                "after_seq": F.lit(last_import).cast("bigint"),
             }
         )
     )

@@ -61,7 +61,8 @@ def append_once(rows: DataFrame, log_dir: str, date_column: str, keys: list[str]
         overlap = [logged_dirs[day] for day in offered if day in logged_dirs]
         if overlap:
             logged = spark.read.schema(rows.schema).option("basePath", log_dir).json(overlap)
-            fresh = fresh.join(logged, keys, "left_anti")
+            same_key = [fresh[name].eqNullSafe(logged[name]) for name in keys]
+            fresh = fresh.join(logged, same_key, "left_anti")
 
     (
         fresh.hint("rebalance", date_column)

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ebbtide.operators.performance import summarize_snapshot_log
 from ebbtide.settings import AS_OF, RUN_TIME
 from ebbtide.sources import logs, storage
 from tests.helpers import (
@@ -90,3 +91,24 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         storage.ensure_checkpoint_dir(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_an_import_that_shares_a_captures_seq_is_kept_and_comes_last(spark, tmp_path, output_dir):
+    log_dir = f"{output_dir}/snapshot_log"
+    history = [snapshot(1, days_ago(1), 5.0, seq=0), snapshot(1, AS_OF, 1.0, seq=1)]
+    data_dir = write_tables(tmp_path / "first", accounts=[account(1, 2.0)], snapshots=history)
+    logs.append_snapshot_log(spark, data_dir, output_dir)
+    logs.snapshot_capture(spark, data_dir, output_dir)
+    days = summarize_snapshot_log(spark, log_dir)
+    assert rows_of(days, "n_entries", "equity") == [(1, 5.0), (2, 2.0)]
+
+    captured_seq = rows_of(logs.list_logged_snapshots(spark, log_dir), "seq")[-1][0]
+    later = [snapshot(1, AS_OF, 3.0, seq=captured_seq)]
+    for _ in range(2):
+        logs.append_snapshot_log(spark, write_tables(tmp_path / "b", snapshots=later), output_dir)
+    # The damage is made up: the summary would fail if it parsed the unchanged day again.
+    (untouched,) = Path(log_dir).glob(f"et_date={days_ago(1)}/*.json")
+    untouched.write_text("unreadable")
+
+    days = summarize_snapshot_log(spark, log_dir)
+    assert rows_of(days, "n_entries", "equity") == [(1, 5.0), (3, 3.0)]

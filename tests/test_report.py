@@ -140,3 +140,13 @@ def test_documents_show_figures_holdings_and_orders(spark, tmp_path, output_dir)
 
     (file,) = Path(output_dir).glob(f"report_files/report_date={AS_OF}/account_id=1/*/part-*")
     assert file.read_text() == pages[1, 1] + "\n"
+
+
+def test_a_backdated_report_uses_nothing_dated_later(spark, tmp_path, output_dir):
+    data_dir = write_tables(tmp_path, accounts=[account(1, 90_000.0)], snapshots=january(1))
+
+    figures = report.account_report(spark, data_dir, output_dir, date(2026, 1, 12), backdated=True)
+
+    assert rows_of(figures, "equity", "trading_days", "high_water") == [(51_000.0, 3, 51_000.0)]
+    series = spark.read.parquet(f"{output_dir}/report_equity")
+    assert rows_of(series, "et_date", "equity")[-1] == (date(2026, 1, 12), 51_000.0)
