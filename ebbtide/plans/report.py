@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import DASH, number_text, utc_text
-from ebbtide.functions.skew import with_group_totals
 from ebbtide.operators.exposure import break_down_holdings, summarize_exposure
 from ebbtide.operators.performance import (
     account_figures,
@@ -240,15 +239,12 @@ def report_documents(
     as_of: date = AS_OF,
     settings: Settings = Settings(),
     report_time: time = REPORT_TIME,
-    holdings_per_page: int = 1_000,
-    as_files: bool = False,
 ) -> DataFrame:
     """Write each account's report for ``as_of`` in Markdown: figures, holdings and recent orders.
 
-    The documents are stored as rows of ``report_documents``, with a file name each, because
-    millions of tiny files would swamp a cluster's storage. With ``as_files`` each also becomes a
-    text file of its own under ``report_files``. An account with very many holdings continues on
-    further pages, and one without figures gets a note in their place.
+    Every account gets one text file under ``report_documents/report_date=<date>/account_id=<id>``,
+    and a row with its ``path``. The lines are sorted and streamed into the file, so a document
+    can have any number of holdings. An account without figures gets a note in their place.
     """
     output_dir = output_dir or new_output_dir(spark, "report_documents")
     accounts = spark.read.schema(ACCOUNTS).parquet(f"{data_dir}/accounts.parquet")
@@ -301,40 +297,36 @@ def report_documents(
         number_text(F.col("unrealized_pl"), **PROFIT),
     )
     breakdown = break_down_holdings(account_holdings(accounts, universe, weights), positions)
-    n_pages = F.ceil(F.col("n_holdings") / holdings_per_page).cast("int")
-    holdings = (
-        with_group_totals(breakdown, ["account_id"], "symbol", {"n_holdings": (F.sum, F.lit(1))})
-        .groupBy("account_id", (F.pmod(F.hash("symbol"), n_pages) + 1).alias("page"))
-        .agg(F.sort_array(F.collect_list(holding_line)).alias("lines"))
-        .withColumn("holdings", F.concat_ws("\n", F.lit(HOLDINGS_HEADER), "lines"))
+    holding_lines = breakdown.select(
+        "account_id", F.lit(1).alias("part"), "symbol", holding_line.alias("text")
     )
 
-    first_pages = (
-        accounts.select("account_id", F.lit(1).alias("page"))
-        .join(figures, "account_id", "left")
-        .join(orders, "account_id", "left")
-        .fillna(
-            {
-                "figures": "No figures yet: they need a snapshot and the current equity.",
-                "orders": "## Recent orders\n\nNone in the past week.",
-            }
-        )
-    )
-    page = F.col("page")
     title = F.format_string(f"# Account %d on {as_of}", "account_id")
-    title = F.when(page == 1, title).otherwise(F.format_string("%s, page %d", title, page))
-    body = F.concat_ws("\n\n", title, "figures", "holdings", "orders")
-    documents = first_pages.join(holdings, ["account_id", "page"], "full").select(
-        "account_id",
-        page,
-        F.format_string(f"report_{as_of}_%d_%d.md", "account_id", page).alias("file_name"),
-        body.alias("markdown"),
+    no_figures = F.lit("No figures yet: they need a snapshot and the current equity.")
+    no_orders = F.lit("## Recent orders\n\nNone in the past week.")
+    above = F.concat_ws("\n\n", title, F.coalesce("figures", no_figures), F.lit(HOLDINGS_HEADER))
+    below = F.concat(F.lit("\n"), F.coalesce("orders", no_orders))
+    surrounding_parts = F.create_map(F.lit(0), above, F.lit(2), below)
+    documents_dir = f"{output_dir}/report_documents/report_date={as_of}"
+    (
+        accounts.join(figures, "account_id", "left")
+        .join(orders, "account_id", "left")
+        .select("account_id", F.explode(surrounding_parts).alias("part", "text"))
+        .unionByName(holding_lines.join(accounts, "account_id", "semi"), allowMissingColumns=True)
+        .repartition("account_id")
+        .sortWithinPartitions("account_id", "part", "symbol")
+        .select("account_id", "text")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("maxRecordsPerFile", 0)
+        .partitionBy("account_id")
+        .text(documents_dir)
     )
 
-    documents_dir = f"{output_dir}/report_documents/report_date={as_of}"
-    documents.write.mode("overwrite").parquet(documents_dir)
-    stored = spark.read.schema(documents.schema).parquet(documents_dir)
-    if as_files:
-        files = stored.drop("file_name").write.mode("overwrite").partitionBy("account_id", "page")
-        files.text(f"{output_dir}/report_files/report_date={as_of}")
-    return stored.withColumn("report_date", F.lit(as_of))
+    return (
+        spark.read.schema("value string, account_id bigint")
+        .text(documents_dir)
+        .groupBy("account_id", F.col("_metadata.file_path").alias("path"))
+        .agg(F.count("*").alias("n_lines"))
+        .select("account_id", F.lit(as_of).alias("report_date"), "path", "n_lines")
+    )

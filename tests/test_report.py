@@ -1,6 +1,8 @@
 import math
+import re
 from datetime import date, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,7 +110,7 @@ def test_numbers_are_settled_and_then_rounded_half_to_even(spark):
 
 
 def test_documents_show_figures_holdings_and_orders(spark, tmp_path, output_dir):
-    many_symbols = [f"S{n}" for n in range(25)]
+    many_symbols = [f"S{n:04}" for n in range(2_500)]
     data_dir = write_tables(
         tmp_path,
         accounts=[account(1, 50_490.0), account(2), account(3)],
@@ -118,12 +120,10 @@ def test_documents_show_figures_holdings_and_orders(spark, tmp_path, output_dir)
         broker_orders=[order(1, "A", side="sell", filled_qty="4", status="expired")],
     )
 
-    documents = report.report_documents(
-        spark, data_dir, output_dir, holdings_per_page=10, as_files=True
-    )
+    documents = rows_of(report.report_documents(spark, data_dir, output_dir), "account_id", "path")
 
-    pages = {(row.account_id, row.page): row.markdown for row in documents.collect()}
-    assert sorted(pages) == [(1, 1), (2, 1), (3, 1), (3, 2), (3, 3)]
+    assert [account_id for account_id, _ in documents] == [1, 2, 3]
+    texts = {key: Path(urlparse(path).path).read_text("utf-8") for key, path in documents}
     assert {
         "# Account 1 on 2026-03-31",
         "| Equity | $50,490.00 |",
@@ -133,13 +133,10 @@ def test_documents_show_figures_holdings_and_orders(spark, tmp_path, output_dir)
         "| A | 50.0% | short | -12 | $100.00 | -$1,250.50 | -$50.50 |",
         "| B\\|C | 50.0% | flat | 0 | — | — | — |",
         "| 2026-03-30 19:00:00 | A | SELL | 4 | 10 | expired | — |",
-    } <= set(pages[1, 1].splitlines())
-    assert "No figures yet" in pages[2, 1] and "None in the past week" in pages[2, 1]
-    all_pages = "".join(pages[3, page] for page in (1, 2, 3))
-    assert all(all_pages.count(f"| {symbol} |") == 1 for symbol in many_symbols)
-
-    (file,) = Path(output_dir).glob(f"report_files/report_date={AS_OF}/account_id=1/*/part-*")
-    assert file.read_text() == pages[1, 1] + "\n"
+    } <= set(texts[1].splitlines())
+    assert "No figures yet" in texts[2] and "None in the past week" in texts[2]
+    assert re.findall(r"\| (S\d+) \|", texts[3]) == many_symbols
+    assert texts[3].index("## Holdings") < texts[3].index("S0000") < texts[3].index("## Recent")
 
 
 def test_a_backdated_report_uses_nothing_dated_later(spark, tmp_path, output_dir):
