@@ -72,12 +72,16 @@ def size_targets(
     """Screen each holding on its ``as_of`` date, one of ``days``, and size it in whole shares.
 
     ``status`` is ``ok``, or says why the holding is skipped: ``no_allocation``, ``not_tradable``
-    or ``error``, with the cause in ``error``. Skipped holdings have no signal and no size.
+    or ``error``, with the cause in ``error``. Skipped holdings have no signal and no size. The
+    holdings are read several times, so they should be checkpointed.
     """
-    market = assets.withColumn("as_of", F.explode(F.lit(days))).join(
-        closed_bar_signals(bars, min(days), max(days), settings), ["symbol", "as_of"], "left"
+    signals = closed_bar_signals(bars, min(days), max(days), settings)
+    market = (
+        holdings.select("symbol", "as_of")
+        .distinct()
+        .join(assets.fillna(False, ["tradable", "shortable", "easy_to_borrow"]), "symbol")
+        .join(signals, ["symbol", "as_of"], "left")
     )
-    market = market.fillna(False, ["tradable", "shortable", "easy_to_borrow"])
     screened = salted_join(holdings, market, ["symbol", "as_of"], "account_id", how="left")
 
     finding = (
@@ -242,7 +246,9 @@ def plan_day(spark: SparkSession, data_dir: str, as_of: date, settings: Settings
     bars = load_bars(spark, data_dir, settings.signal_start(as_of), as_of)
     positions = spark.read.schema(BROKER_POSITIONS).parquet(f"{data_dir}/broker_positions.parquet")
 
-    holdings = account_holdings(accounts, universe, weights).withColumn("as_of", F.lit(as_of))
+    ensure_checkpoint_dir(spark)
+    holdings = account_holdings(accounts, universe, weights).checkpoint()
+    holdings = holdings.withColumn("as_of", F.lit(as_of))
     targets = size_targets(holdings, assets, bars, [as_of], settings)
     return decide_transitions(targets, typed_positions(positions), settings)
 
@@ -257,7 +263,9 @@ def target_sizes(
     assets = spark.read.schema(ASSETS).parquet(f"{data_dir}/assets.parquet")
     bars = load_bars(spark, data_dir, settings.signal_start(as_of), as_of)
 
-    holdings = account_holdings(accounts, universe, weights).withColumn("as_of", F.lit(as_of))
+    ensure_checkpoint_dir(spark)
+    holdings = account_holdings(accounts, universe, weights).checkpoint()
+    holdings = holdings.withColumn("as_of", F.lit(as_of))
     return size_targets(holdings, assets, bars, [as_of], settings).select(
         *HOLDING_KEY, "weight", "status", "prev_close", "signal", "target_abs_qty", "can_short"
     )

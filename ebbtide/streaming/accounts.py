@@ -2,18 +2,24 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.functions.columns import is_finite
+from ebbtide.functions.columns import is_finite, market_date
 from ebbtide.operators.fills import POSITION
 from ebbtide.operators.launches import ACCOUNT_DAY
 from ebbtide.operators.performance import equity_readings
 from ebbtide.settings import Settings
-from ebbtide.sources.broker import FINAL_STATUSES, latest_records, typed_orders
+from ebbtide.sources.broker import FINAL_STATUSES, typed_orders
 from ebbtide.sources.schemas import BROKER_ORDERS, SNAPSHOTS
 from ebbtide.sources.storage import ensure_checkpoint_dir
-from ebbtide.streaming.tables import current_rows, row_versions, upsert_batch
+from ebbtide.streaming.tables import (
+    current_rows,
+    monthly_versions,
+    row_versions,
+    upsert_batch,
+    upsert_monthly,
+)
 
 DAILY_EQUITY = "account_id bigint, et_date date, seq bigint, label string, equity double"
 DRAWDOWNS = """
@@ -98,12 +104,23 @@ def stream_positions(
     A record gives an order's total so far. So when a newer one arrives, the job takes back what
     the order contributed before, as kept in ``order_shares``, and adds what it contributes now.
     A position is never summed again from all its orders.
+
+    The shares are stored by month of fetch, and the stream's state knows the months in which each
+    order was fetched. A batch therefore opens only the months that hold its own orders.
     """
     ensure_checkpoint_dir(spark)
     positions_dir, shares_dir = f"{output_dir}/positions", f"{output_dir}/order_shares"
+    fetch_month = F.trunc(market_date("fetched_at"), "month")
+
+    def stored_shares(orders: DataFrame, months: Column, batch_id: int) -> DataFrame:
+        """The newest share of each order that is stored under one of its ``months``."""
+        wanted = orders.select("id", F.explode(months).alias("month"))
+        opened = [row.month for row in wanted.select("month").distinct().collect()]
+        versions = monthly_versions(spark, shares_dir, ORDER_SHARES, opened, batch_id)
+        return current_rows(versions.join(wanted, ["id", "month"], "left_semi"), ["id"])
 
-    def upsert_positions(records: DataFrame, batch_id: int) -> None:
-        known_shares = row_versions(spark, shares_dir, ORDER_SHARES, before_batch=batch_id)
+    def upsert_positions(states: DataFrame, batch_id: int) -> None:
+        states = states.checkpoint()
         known_positions = row_versions(spark, positions_dir, POSITIONS, before_batch=batch_id)
 
         # An order that is neither a buy nor a sell has direction 0, and so counts for nothing.
@@ -111,7 +128,7 @@ def stream_positions(
         direction = direction.cast("bigint")
         is_open = (~F.col("status").isin(FINAL_STATUSES)).cast("int")
         unfilled = F.zeroifnull(F.col("qty") - F.col("filled_qty"))
-        arrived = typed_orders(latest_records(records)).select(
+        arrived = typed_orders(states).select(
             "id",
             "fetched_at",
             *POSITION,
@@ -119,16 +136,21 @@ def stream_positions(
             (direction * F.col("filled_qty")).alias("position_qty"),
             (F.abs(direction) * is_open).alias("n_open"),
             (direction * is_open * unfilled).alias("open_qty"),
+            fetch_month.alias("month"),
         )
 
+        # An order that rests for years is fetched again and again. Its share is nearly always in
+        # one of its two latest months, so the others are opened only if it is not.
+        recent = stored_shares(states, F.slice("months", 1, 2), batch_id).checkpoint()
+        not_found = states.where(F.size("months") > 2).join(recent, "id", "left_anti")
         newer = (
-            current_rows(known_shares.join(arrived, "id", "left_semi"), ["id"])
+            recent.unionByName(stored_shares(not_found, F.col("months"), batch_id))
             .select("id", F.struct("*").alias("old"))
             .join(arrived, "id", "right")
             .where(F.col("old").isNull() | (F.col("fetched_at") > F.col("old.fetched_at")))
             .checkpoint()
         )
-        upsert_batch(newer.drop("old"), batch_id, shares_dir, ["id"])
+        upsert_monthly(newer.drop("old"), batch_id, shares_dir, ["id"])
 
         taken_back = (
             newer.where(F.col("old").isNotNull())
@@ -147,11 +169,17 @@ def stream_positions(
         updated = touched.unionByName(changes).groupBy(*POSITION).agg(*sums)
         upsert_batch(updated, batch_id, positions_dir, POSITION)
 
-    (
+    records = (
         spark.readStream.schema(BROKER_ORDERS)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(orders_dir)
-        .writeStream.foreachBatch(upsert_positions)
+    )
+    latest = [F.max_by(name, "fetched_at").alias(name) for name in records.drop("id").columns]
+    (
+        records.groupBy("id")
+        .agg(*latest, F.sort_array(F.collect_set(fetch_month), asc=False).alias("months"))
+        .writeStream.outputMode("update")
+        .foreachBatch(upsert_positions)
         .option("checkpointLocation", f"{output_dir}/checkpoints/positions")
         .trigger(availableNow=True)
         .start()

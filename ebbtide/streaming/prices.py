@@ -6,17 +6,24 @@ Keyed state in Python would instead send every refetch of a popular symbol throu
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbtide.settings import AS_OF
-from ebbtide.sources.bars import BAR_KEY, clean_bars
+from ebbtide.sources.bars import BAR_KEY, BAR_VALUES, clean_bars
 from ebbtide.sources.schemas import RAW_BARS
-from ebbtide.sources.storage import find_paths
-from ebbtide.streaming.tables import current_rows, row_versions, upsert_batch
+from ebbtide.sources.storage import ensure_checkpoint_dir, find_paths
+from ebbtide.streaming.tables import (
+    current_rows,
+    monthly_versions,
+    row_versions,
+    upsert_batch,
+    upsert_monthly,
+)
 
 CLOSES = "symbol string, et_date date, close double, ts timestamp, seq bigint"
 BAR_RETURNS = f"{CLOSES}, prev_date date, log_return double, next_signal int"
+STORED_MONTHS = "symbol string, months array<date>"
 SIGNALS = """
     symbol string, prev_prev_date date, prev_date date, prev_prev_close double, prev_close double,
     lag_return double, signal int
@@ -49,22 +56,33 @@ def stream_signals(
 ) -> DataFrame:
     """Keep each symbol's next signal in ``signals``, writing a row whenever a batch changes it.
 
-    Bars dated ``as_of`` or later are unfinished and ignored; the next day's fetch brings them
-    again. The job remembers only each symbol's two latest closes, so a late or revised bar counts
-    if it is among those.
+    Bars dated ``as_of`` or later are unfinished. They are remembered, and count once the job is
+    resumed with a later date, whether or not new files have come. Of the finished bars it keeps
+    each symbol's two latest, so a late or revised bar counts if it is among those, and the date
+    cannot move back.
     """
     signals_dir, state_dir = f"{output_dir}/signals", f"{output_dir}/signal_closes"
 
+    # Each new date lands as an empty file of bars, which makes the stream run a batch for it.
+    days_dir = f"{output_dir}/signal_days"
+    days = [path.split("/")[-2] for path in find_paths(spark, f"{days_dir}/*/_SUCCESS")]
+    if days and str(as_of) < days[-1]:
+        raise ValueError(f"The signals are already those of {days[-1]}, which is after {as_of}")
+    if str(as_of) not in days:
+        no_bars = spark.read.schema(RAW_BARS).parquet()
+        no_bars.write.mode("overwrite").parquet(f"{days_dir}/{as_of}")
+
     def update_signals(raw_bars: DataFrame, batch_id: int) -> None:
         # Batches take turns between two folders, so a replay finds its starting point intact.
         before_dir, after_dir = (f"{state_dir}/{n % 2}" for n in (batch_id - 1, batch_id))
         before = spark.read.schema(CLOSES).parquet(*find_paths(spark, before_dir))
 
+        is_finished = F.col("et_date") < as_of
         newest_first = Window.partitionBy("symbol").orderBy(F.desc("et_date"))
         candidates = raw_bars.unionByName(before.drop("et_date"), allowMissingColumns=True)
         (
-            clean_bars(candidates, end=as_of)
-            .withColumn("age", F.row_number().over(newest_first))
+            clean_bars(candidates)
+            .withColumn("age", F.count_if(is_finished).over(newest_first))
             .where(F.col("age") <= 2)
             .select(*before.columns)
             .write.mode("overwrite")
@@ -72,13 +90,16 @@ def stream_signals(
         )
 
         after = spark.read.schema(CLOSES).parquet(after_dir)
-        changed = _next_signals(after).subtract(_next_signals(before))
+        stored = current_rows(row_versions(spark, signals_dir, SIGNALS, batch_id), ["symbol"])
+        changed = _next_signals(after.where(is_finished)).subtract(stored)
         upsert_batch(changed, batch_id, signals_dir, ["symbol"])
 
     (
         spark.readStream.schema(RAW_BARS)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(bars_dir)
+        .select("seq", "symbol", "ts", *BAR_VALUES)
+        .unionByName(spark.readStream.schema(RAW_BARS).parquet(f"{days_dir}/*"))
         .writeStream.foreachBatch(update_signals)
         .option("checkpointLocation", f"{output_dir}/checkpoints/signals")
         .trigger(availableNow=True)
@@ -94,47 +115,65 @@ def stream_bar_returns(
     """Keep every daily close, its return and the signal it gives in ``bar_returns``.
 
     A late or revised bar corrects its own row and the row after it. Only rows that changed are
-    written.
+    written. ``bar_months`` lists the months in which each symbol has bars, so a batch reads only
+    the months of its own bars and, for each symbol, the nearest month on either side.
     """
-    table_dir = f"{output_dir}/bar_returns"
+    ensure_checkpoint_dir(spark)
+    table_dir, months_dir = f"{output_dir}/bar_returns", f"{output_dir}/bar_months"
 
     def upsert_returns(raw_bars: DataFrame, batch_id: int) -> None:
-        arrived = clean_bars(raw_bars).select(*BAR_KEY, "close", "ts", "seq")
-        first_arrivals = arrived.groupBy("symbol").agg(F.min("et_date").alias("first_arrival"))
-
-        # Take the newest version of each stored row. Of those dated before the symbol's first
-        # arrival only the last matters, so they share one slot and shrink to a single row.
-        slot = F.greatest("et_date", F.date_sub("first_arrival", 1))
-        version = F.struct("et_date", "batch_id")
-        stored = (
-            row_versions(spark, table_dir, BAR_RETURNS, before_batch=batch_id)
-            .join(first_arrivals, "symbol")
-            .withColumn("row", F.struct("et_date", "close", "ts", "seq", "prev_date", "log_return"))
-            .groupBy("symbol", slot)
-            .agg(F.max_by("row", version).alias("stored"))
-            .select("symbol", "stored.et_date", "stored.close", "stored.ts", "stored.seq", "stored")
+        arrived = (
+            clean_bars(raw_bars)
+            .select(*BAR_KEY, "close", "ts", "seq", F.trunc("et_date", "month").alias("month"))
+            .checkpoint()
         )
 
-        # A date now has at most two rows, the stored one and the arrived one; the later one wins.
-        by_recency = Window.partitionBy("symbol").orderBy("et_date", "ts", "seq", "stored")
-        by_date = Window.partitionBy("symbol").orderBy("et_date")
+        def is_within_reach(month: Column, place: Column) -> Column:
+            neighbours = F.array(F.get("months", place - 1), month, F.get("months", place + 1))
+            return F.arrays_overlap("arrivals", neighbours)
+
+        known = current_rows(row_versions(spark, months_dir, STORED_MONTHS, batch_id), ["symbol"])
+        calendars = (
+            arrived.groupBy("symbol")
+            .agg(F.collect_set("month").alias("arrivals"))
+            .join(known, "symbol", "left")
+            .withColumn("known", F.coalesce("months", F.array()))
+            .withColumn("months", F.sort_array(F.array_union("known", "arrivals")))
+            .checkpoint()
+        )
+        extended = calendars.where(F.col("months") != F.col("known")).select("symbol", "months")
+        upsert_batch(extended, batch_id, months_dir, ["symbol"])
 
-        # A stored row with no row before it here is older than all arrivals, so it is still right.
-        same_return = (F.col("prev_date") == F.col("stored.prev_date")) & (
-            F.col("log_return") == F.col("stored.log_return")
+        needed = calendars.select(
+            "symbol", F.explode(F.filter("months", is_within_reach)).alias("month")
         )
-        is_unchanged = F.col("stored").isNotNull() & F.coalesce(same_return, F.isnull("prev_date"))
+        months = [row.month for row in needed.select("month").distinct().collect()]
+        stored = monthly_versions(spark, table_dir, BAR_RETURNS, months, batch_id).join(
+            needed, ["symbol", "month"], "left_semi"
+        )
+
+        # Of a date's rows the latest bar wins, and of its versions the newest. An arrived row has
+        # no batch yet, so it loses to a stored copy of itself.
+        by_recency = Window.partitionBy("symbol").orderBy("et_date", "ts", "seq", "batch_id")
+        by_date = Window.partitionBy("symbol").orderBy("et_date")
+        derived, is_new = F.struct("prev_date", "log_return"), F.col("batch_id").isNull()
         changed = (
             stored.unionByName(arrived, allowMissingColumns=True)
             .withColumn("next_date", F.lead("et_date").over(by_recency))
             .where(~F.col("next_date").eqNullSafe(F.col("et_date")))
-            .withColumn("prev_date", F.lag("et_date").over(by_date))
-            .withColumn("log_return", F.log(F.col("close") / F.lag("close").over(by_date)))
+            .withColumns(
+                {
+                    "as_stored": derived,
+                    "follows_new": F.lag(is_new).over(by_date),
+                    "prev_date": F.lag("et_date").over(by_date),
+                    "log_return": F.log(F.col("close") / F.lag("close").over(by_date)),
+                }
+            )
+            .where(is_new | (F.col("follows_new") & (derived != F.col("as_stored"))))
             .withColumn("next_signal", F.when(F.col("log_return") > 0, -1).otherwise(1))
-            .where(~is_unchanged)
-            .drop("stored", "next_date")
+            .drop("batch_id", "next_date", "as_stored", "follows_new")
         )
-        upsert_batch(changed, batch_id, table_dir, BAR_KEY)
+        upsert_monthly(changed, batch_id, table_dir, BAR_KEY)
 
     (
         spark.readStream.schema(RAW_BARS)
@@ -146,4 +185,5 @@ def stream_bar_returns(
         .start()
         .awaitTermination()
     )
-    return current_rows(row_versions(spark, table_dir, BAR_RETURNS), BAR_KEY).drop("ts", "seq")
+    versions = monthly_versions(spark, table_dir, BAR_RETURNS)
+    return current_rows(versions, BAR_KEY).drop("ts", "seq", "month")

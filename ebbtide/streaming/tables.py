@@ -4,8 +4,15 @@ A batch writes the rows that it changed to the folder ``batch_id=<n>``, and a ke
 the current one. An upsert so costs only as much as the change, and a replayed batch just replaces
 its own folder. Now and then a batch writes all current rows instead, after which the folders
 before it are no longer read.
+
+A table that grows with history is also divided by month. A batch then reads only the months that
+it asks for, and each month gets its full copies on its own, when it has changed often enough.
 """
 
+from collections import defaultdict
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,3 +52,56 @@ def upsert_batch(changed: DataFrame, batch_id: int, table_dir: str, keys: list[s
         versions = stored.unionByName(changed.withColumn("batch_id", F.lit(batch_id)))
         changed = current_rows(versions, keys)
     changed.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
+
+
+def _month_folders(
+    spark: SparkSession, table_dir: str, before_batch: int | None
+) -> dict[date, list[str]]:
+    """For each month, the folders of finished batches from its last full copy on."""
+    finished = {path.split("/")[-2] for path in find_paths(spark, f"{table_dir}/*/_SUCCESS")}
+    versions = []
+    for folder in find_paths(spark, f"{table_dir}/batch_id=*/month=*/holds=*"):
+        batch_id, month, holds = (name.partition("=")[2] for name in folder.split("/")[-3:])
+        is_earlier = before_batch is None or int(batch_id) < before_batch
+        if is_earlier and f"batch_id={batch_id}" in finished:
+            versions.append((int(batch_id), date.fromisoformat(month), holds, folder))
+
+    folders = defaultdict(list)
+    for _, month, holds, folder in sorted(versions):
+        folders[month] = [folder] if holds == "all" else [*folders[month], folder]
+    return folders
+
+
+def monthly_versions(
+    spark: SparkSession,
+    table_dir: str,
+    schema: str,
+    months: Collection[date] | None = None,
+    before_batch: int | None = None,
+) -> DataFrame:
+    """``row_versions`` of a table that is divided by month, opening only the given ``months``."""
+    folders = _month_folders(spark, table_dir, before_batch)
+    needed = [path for month in (folders if months is None else months) for path in folders[month]]
+    reader = spark.read.schema(f"{schema}, batch_id bigint, month date")
+    versions = reader.option("basePath", table_dir).parquet(*needed) if needed else reader.parquet()
+    return versions.drop("holds")
+
+
+def upsert_monthly(changed: DataFrame, batch_id: int, table_dir: str, keys: list[str]) -> None:
+    """Store a batch's changed rows, one per key and ``month``. Other months are not touched."""
+    spark = changed.sparkSession
+    folders = _month_folders(spark, table_dir, batch_id)
+    due = [month for month, paths in folders.items() if len(paths) >= BATCHES_PER_FULL_COPY]
+    if due:
+        schema = changed.drop("month").schema.toNullable().toDDL()
+        stored = monthly_versions(spark, table_dir, schema, due, batch_id)
+        versions = stored.unionByName(changed.withColumn("batch_id", F.lit(batch_id)))
+        changed = current_rows(versions, [*keys, "month"])
+    (
+        changed.withColumn("holds", F.when(F.col("month").isin(due), "all").otherwise("changes"))
+        .hint("rebalance", "month")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("month", "holds")
+        .parquet(f"{table_dir}/batch_id={batch_id}")
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import market_date
+from ebbtide.functions.skew import salted_join
 from ebbtide.operators.launches import ACCOUNT_DAY, label_launches
 from ebbtide.operators.portfolio import account_holdings
 from ebbtide.operators.rebalance import decide_transitions, size_targets
@@ -33,6 +34,7 @@ PLANS = """
     account_id bigint, et_date date, symbol string, signal int, transition string,
     current_qty bigint, target_qty bigint, delta bigint, batch_id bigint
 """
+PLAN_COLUMNS = ["symbol", "signal", "transition", "current_qty", "target_qty", "delta"]
 PLAN_MARKERS = "account_id bigint, et_date date, batch_id bigint"
 
 
@@ -52,6 +54,7 @@ def stream_rebalance(
     so the next launch tries again.
     """
     ensure_checkpoint_dir(spark)
+    markers_dir = f"{output_dir}/plan_markers"
     accounts = spark.read.schema(ACCOUNTS).parquet(f"{data_dir}/accounts.parquet")
     universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
     weights = spark.read.schema(WEIGHTS).parquet(f"{data_dir}/weights.parquet")
@@ -77,11 +80,10 @@ def stream_rebalance(
             return
 
         # A replayed batch ignores its own markers, so it makes the same plans again.
-        markers = (
-            spark.read.schema(PLAN_MARKERS)
-            .parquet(*find_paths(spark, f"{output_dir}/plan_markers"))
-            .where(F.col("batch_id") < batch_id)
-        )
+        marked_days = find_paths(spark, f"{markers_dir}/et_date={{{','.join(map(str, days))}}}")
+        reader = spark.read.schema(PLAN_MARKERS)
+        reader = reader.option("basePath", markers_dir) if marked_days else reader
+        markers = reader.parquet(*marked_days).where(F.col("batch_id") < batch_id)
         finished = recorded_successes.unionByName(markers.select(*ACCOUNT_DAY))
         runs = (
             launches.groupBy(*ACCOUNT_DAY)
@@ -90,13 +92,13 @@ def stream_rebalance(
             .checkpoint()
         )
 
-        due = holdings.join(runs, "account_id").withColumn("as_of", F.col("et_date"))
+        due = salted_join(holdings, runs, ["account_id"], "symbol", rows_per_slice=10_000)
+        due = due.withColumn("as_of", F.col("et_date")).checkpoint()
         bars = load_bars(spark, data_dir, settings.signal_start(min(days)), max(days))
         targets = size_targets(due, assets, bars, days, settings)
-        plan_columns = ["symbol", "signal", "transition", "current_qty", "target_qty", "delta"]
         plans = (
             decide_transitions(targets, positions, settings)
-            .select(*ACCOUNT_DAY, *plan_columns, "error")
+            .select(*ACCOUNT_DAY, *PLAN_COLUMNS, "error")
             .checkpoint()
         )
 
@@ -109,8 +111,15 @@ def stream_rebalance(
         succeeded = results.where(F.col("error").isNull()).drop("error")
 
         kept = plans.join(failed, ACCOUNT_DAY, "left_anti").drop("error")
-        kept.write.mode("overwrite").parquet(f"{output_dir}/plans/batch_id={batch_id}")
-        succeeded.write.mode("overwrite").parquet(f"{output_dir}/plan_markers/batch_id={batch_id}")
+        for rows, table_dir in ((kept, f"{output_dir}/plans"), (succeeded, markers_dir)):
+            (
+                rows.withColumn("batch_id", F.lit(batch_id))
+                .hint("rebalance", "et_date")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("et_date", "batch_id")
+                .parquet(table_dir)
+            )
         failed.write.mode("overwrite").parquet(f"{output_dir}/failed_runs/batch_id={batch_id}")
 
     requests = (
@@ -128,7 +137,7 @@ def stream_rebalance(
         .awaitTermination()
     )
     stored = spark.read.schema(PLANS).parquet(*find_paths(spark, f"{output_dir}/plans"))
-    return stored.drop("batch_id")
+    return stored.select(*ACCOUNT_DAY, *PLAN_COLUMNS)
 
 
 def stream_order_dedup(
@@ -182,14 +191,13 @@ def stream_launch_orders(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(requests_dir)
         .where(~F.col("dry_run").eqNullSafe(True))
+        .select("request_id", "account_id", "requested_at")
+        .distinct()
         .select(
-            "request_id",
-            "account_id",
-            "requested_at",
+            "*",
             F.concat(F.lit(key_start), market_date("requested_at").cast("string")).alias("prefix"),
             F.explode(F.array(launch_slot, launch_slot + 1)).alias("slot"),
         )
-        .distinct()
     )
     orders = (
         spark.readStream.schema(BROKER_ORDERS)

@@ -2,6 +2,8 @@
 
 import random
 from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -71,6 +73,19 @@ def lose_last_commit(output_dir: str) -> None:
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
+@contextmanager
+def unreadable(table_dir: str, but: str) -> Iterator[None]:
+    """Damage a table's files for a while, except those with ``but`` in the name of a partition."""
+    files = [path for path in Path(table_dir).rglob("*.parquet") if f"={but}" not in str(path)]
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"made-up damage")
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def test_signals_change_only_with_the_two_latest_closes(spark, deliver, output_dir):
     first = daily_bars("A", [10.0, 11.0], days_ago(2)) + daily_bars("B", [5.0])
     irrelevant = [bar("A", days_ago(9), 1.0), bar("A", AS_OF, 1.0), bar("A", days_ago(2), None)]
@@ -107,7 +122,8 @@ def test_bar_returns_end_up_as_in_one_batch(spark, awkward_dir, deliver, output_
         F.when(log_return > 0, -1).otherwise(1).alias("next_signal"),
     )
     assert_same_rows(table, expected.toArrow().to_pylist())
-    assert spark.read.parquet(f"{output_dir}/bar_returns/batch_id=3").isEmpty()
+    replayed = spark.read.schema(prices.BAR_RETURNS).parquet(f"{output_dir}/bar_returns/batch_id=3")
+    assert replayed.isEmpty()
 
 
 def test_daily_equity_ends_up_as_in_one_batch(spark, awkward_dir, deliver, output_dir):
@@ -217,3 +233,70 @@ def test_each_day_is_planned_once_and_a_failed_run_is_retried(spark, tmp_path, d
     plans = trading.stream_rebalance(spark, feed, data_dir, output_dir)
 
     assert rows_of(plans, "account_id", "symbol") == [(1, "A"), (2, "A"), (2, "B")]
+
+
+def test_unfinished_bars_count_on_the_next_day_without_a_new_file(spark, deliver, output_dir):
+    feed = deliver("raw_bars", daily_bars("A", [10.0, 11.0, 9.0], AS_OF))
+    assert rows_of(prices.stream_signals(spark, feed, output_dir), "signal") == [(-1,)]
+
+    resumed = prices.stream_signals(spark, feed, output_dir, days_ago(-1))
+
+    fresh = prices.stream_signals(spark, feed, f"{output_dir}-fresh", days_ago(-1))
+    assert rows_of(resumed) == rows_of(fresh) and rows_of(fresh, "signal") == [(1,)]
+    with pytest.raises(ValueError, match="already"):
+        prices.stream_signals(spark, feed, output_dir, AS_OF)
+
+
+def test_a_days_bars_open_only_the_months_next_to_them(spark, deliver, output_dir):
+    history = [bar("A", days_ago(age), 8.0) for age in range(1, 900, 20)]
+    halted = [bar("B", days_ago(800), 2.0), bar("B", days_ago(200), 4.0)]
+    prices.stream_bar_returns(spark, deliver("raw_bars", history + halted), output_dir)
+
+    with unreadable(f"{output_dir}/bar_returns", but="2026"):
+        prices.stream_bar_returns(spark, deliver("raw_bars", [bar("A", AS_OF, 16.0)]), output_dir)
+    in_the_gap = deliver("raw_bars", [bar("B", days_ago(500), 8.0)])
+    table = prices.stream_bar_returns(spark, in_the_gap, output_dir)
+
+    assert rows_of(table, "symbol", "et_date", "prev_date", "next_signal")[-4:] == [
+        ("A", AS_OF, days_ago(1), -1),
+        ("B", days_ago(800), None, 1),
+        ("B", days_ago(500), days_ago(800), -1),
+        ("B", days_ago(200), days_ago(500), 1),
+    ]
+
+
+def test_a_days_orders_open_only_the_months_of_their_last_fetch(spark, deliver, output_dir):
+    def seen(order_id: str, age: int, shares: int) -> dict:
+        fetched_at = new_york(days_ago(age))
+        return order(1, "A", id=order_id, fetched_at=fetched_at, filled_qty=str(shares))
+
+    history = [seen("resting", age, 1) for age in (400, 300, 200, 40)] + [seen("old", 400, 10)]
+    accounts.stream_positions(spark, deliver("broker_orders", history), output_dir)
+
+    feed = deliver("broker_orders", [seen("resting", 0, 2), seen("new", 0, 100)])
+    with unreadable(f"{output_dir}/order_shares", but="2026"):
+        positions = accounts.stream_positions(spark, feed, output_dir)
+    assert rows_of(positions, "n_orders", "position_qty") == [(3, 112)]
+
+    deliver("broker_orders", [seen("old", 100, 20), seen("old", 0, 30)])
+    positions = accounts.stream_positions(spark, feed, output_dir)
+    assert rows_of(positions, "n_orders", "position_qty") == [(3, 132)]
+
+
+def test_a_launch_opens_only_the_markers_of_its_day(spark, tmp_path, deliver, output_dir):
+    data_dir = write_tables(
+        tmp_path / "tables",
+        accounts=[account(1)],
+        universe=listing(1, "A"),
+        assets=[asset("A")],
+        raw_bars=daily_bars("A", [99.0, 101.0, 100.0]),
+        market_sessions=[session(days_ago(1)), session(AS_OF)],
+    )
+    feed = deliver("run_requests", [launch(1, new_york(days_ago(1), "15:00"))])
+    trading.stream_rebalance(spark, feed, data_dir, output_dir)
+
+    deliver("run_requests", [launch(1, RUN_TIME)])
+    with unreadable(f"{output_dir}/plan_markers", but=str(AS_OF)):
+        plans = trading.stream_rebalance(spark, feed, data_dir, output_dir)
+
+    assert rows_of(plans, "et_date", "signal") == [(days_ago(1), -1), (AS_OF, 1)]
