@@ -8,6 +8,7 @@ across the totals of the minutes, and the two are combined.
 from collections.abc import Iterator
 from datetime import date
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -94,22 +95,28 @@ def _chain_steps(steps: DataFrame, keys: list[str], order: list[str]) -> DataFra
     """Given steps ``x -> keep * x + add``, give each the one step that sums up those before it.
 
     The result is in ``keep_before`` and ``add_before``. No window function carries such a value
-    from row to row, so sorted partitions stream through Python, one Arrow batch at a time.
+    from row to row, so sorted partitions stream through a vectorized scan, one Arrow batch at a time.
     """
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept, added = 1.0, 0.0
+        keep, add = np.ones(1), np.zeros(1)
         for batch in batches:
-            keep_before, add_before = [], []
-            columns = [batch[name].to_pylist() for name in ("is_first", "keep", "add")]
-            for is_first, keep, add in zip(*columns):
-                if is_first:
-                    kept, added = 1.0, 0.0
-                keep_before.append(kept)
-                add_before.append(added)
-                kept, added = keep * kept, keep * added + add
-            batch = batch.append_column("keep_before", pa.array(keep_before, pa.float64()))
-            yield batch.append_column("add_before", pa.array(add_before, pa.float64()))
+            # Element 0 carries the previous batch over, so element i is what precedes row i.
+            keep = np.append(keep[-1], batch["keep"])
+            add = np.append(add[-1], batch["add"])
+            starts = np.append(batch["is_first"], False)
+            keep[starts], add[starts] = 1.0, 0.0
+            places = np.arange(len(keep))
+            n_before = places - np.maximum.accumulate(places * starts)
+
+            # Each pass doubles the number of earlier steps that an element has taken in.
+            reach = 1
+            while len(rows := np.flatnonzero(n_before >= reach)):
+                add[rows] += keep[rows] * add[rows - reach]
+                keep[rows] *= keep[rows - reach]
+                reach *= 2
+            batch = batch.append_column("keep_before", pa.array(keep[:-1]))
+            yield batch.append_column("add_before", pa.array(add[:-1]))
 
     is_first = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1
     ordered = steps.withColumn("is_first", is_first).sortWithinPartitions(*keys, *order)
