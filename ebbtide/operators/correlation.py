@@ -29,10 +29,19 @@ MAX_BLOCK_SIZE = 8_000
 # Rows of a tile that are multiplied at once, which bounds a task's memory.
 STRIP_ROWS = 128
 
+# A symbol may lack this many of the usual trading days and still take the faster comparison.
+MAX_MISSING_DAYS = 5
 
-def _past_year_returns(series: DataFrame, as_of: date) -> DataFrame:
+
+def _past_year_returns(
+    spark: SparkSession, data_dir: str, as_of: date, settings: Settings
+) -> DataFrame:
     """One row per symbol with a bar in the past year: its returns and the days they fall on."""
-    year_start = Settings(lookback_years=1).lookback_start(as_of)
+    start = settings.lookback_start(as_of)
+    year_start = max(start, Settings(lookback_years=1).lookback_start(as_of))
+    # The year's first return needs one older bar, which may lie anywhere in the lookback.
+    older = load_bars(spark, data_dir, start, year_start, latest_only=True)
+    series = reversal_series(older.unionByName(load_bars(spark, data_dir, year_start, as_of)))
     point = F.struct(F.unix_date("et_date").alias("day"), "log_return")
     return (
         series.where(F.col("et_date") >= year_start)
@@ -67,6 +76,65 @@ def _tiles(returns: DataFrame, min_days: int) -> GroupedData:
     )
 
 
+def _bounding_vectors(
+    values: np.ndarray, present: np.ndarray, min_days: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors whose products are never below a positive correlation, and who has such a vector.
+
+    Two symbols with nearly complete calendars lose only a few days by being compared. At worst
+    these are a symbol's most extreme days, which bounds how far its variance can shrink and its
+    mean can shift. Each vector is scaled for that case.
+    """
+    centred = values - present * (values.sum(axis=1) / present.sum(axis=1))[:, None]
+    centred /= np.maximum(np.linalg.norm(centred, axis=1), NEAR_ZERO / 2)[:, None]
+    is_usual = present.mean(axis=0) > 0.5
+    extremes = np.sort(centred[:, is_usual] ** 2)[:, -MAX_MISSING_DAYS:]
+    lost = extremes.sum(axis=1) + (centred[:, ~is_usual] ** 2).sum(axis=1)
+    shift = lost * (MAX_MISSING_DAYS + present[:, ~is_usual].sum(axis=1)) / max(min_days, 1)
+    variance_left = 1 - lost - shift
+
+    n_missing = (1 - present[:, is_usual]).sum(axis=1)
+    is_bounded = (n_missing <= MAX_MISSING_DAYS) & (variance_left >= 0.5)
+    scale = np.sqrt(np.maximum(variance_left, 0.5))
+    return np.float32(np.column_stack([centred, np.sqrt(shift)]) / scale[:, None]), is_bounded
+
+
+def _nominees(
+    tile: pd.DataFrame, values: np.ndarray, present: np.ndarray, min_days: int, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield rows, columns, and which of their pairs may qualify. None that does is passed over.
+
+    These figures have single precision. Each slack exceeds their worst rounding error over a year.
+    """
+    is_left = (tile["block"] == tile["row_block"]).to_numpy()
+    is_right = (tile["block"] == tile["column_block"]).to_numpy()
+    vectors, is_bounded = _bounding_vectors(values, present, min_days)
+    is_bounded &= threshold > 0
+
+    left, right = np.flatnonzero(is_left & is_bounded), np.flatnonzero(is_right & is_bounded)
+    right_vectors = vectors[right].T
+    for start in range(0, len(left), STRIP_ROWS):
+        strip = left[start : start + STRIP_ROWS]
+        yield strip, right, vectors[strip] @ right_vectors + 0.001 > threshold
+
+    # Pairs with a patchy calendar take six products instead of one.
+    for rows, columns in ((~is_bounded, is_right), (is_bounded, is_right & ~is_bounded)):
+        left, right = np.flatnonzero(is_left & rows), np.flatnonzero(columns)
+        y, has_y = np.float32(values[right].T), np.float32(present[right].T)
+        y_squared = y**2
+        for start in range(0, len(left), STRIP_ROWS):
+            strip = left[start : start + STRIP_ROWS]
+            x, has_x = np.float32(values[strip]), np.float32(present[strip])
+
+            # Missing days are zeros, so these products are sums over each pair's common days.
+            n, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
+            squares_x, squares_y = n * (x**2 @ has_y), n * (has_x @ y_squared)
+            covariance = n * (x @ y) - sum_x * sum_y
+            spread = np.sqrt(np.abs((squares_x - sum_x**2) * (squares_y - sum_y**2)))
+            slack = 0.01 * np.sqrt(squares_x * squares_y)
+            yield strip, right, (n >= min_days) & (covariance + slack > threshold * spread)
+
+
 def _close_partners(
     tile: pd.DataFrame, min_days: int, threshold: float
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -77,26 +145,8 @@ def _close_partners(
     values[row, column] = np.concatenate(tile["returns"].to_numpy())
     present[row, column] = 1.0
 
-    left = np.flatnonzero(tile["block"] == tile["row_block"])
-    right = np.flatnonzero(tile["block"] == tile["column_block"])
     on_diagonal = tile["row_block"].iat[0] == tile["column_block"].iat[0]
-    y, has_y = np.float32(values[right].T), np.float32(present[right].T)
-    y_squared = y**2
-
-    for start in range(0, len(left), STRIP_ROWS):
-        strip = left[start : start + STRIP_ROWS]
-        x, has_x = np.float32(values[strip]), np.float32(present[strip])
-
-        # Missing days are zeros, so these products are sums over each pair's common days.
-        n, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
-        squares_x, squares_y = n * (x**2 @ has_y), n * (has_x @ y_squared)
-        covariance = n * (x @ y) - sum_x * sum_y
-        spread = np.sqrt(np.abs((squares_x - sum_x**2) * (squares_y - sum_y**2)))
-
-        # These single-precision figures only nominate pairs. The slack exceeds their worst
-        # rounding error over a year of days, so no qualifying pair is passed over.
-        slack = 0.01 * np.sqrt(squares_x * squares_y)
-        nominated = (n >= min_days) & (covariance + slack > threshold * spread)
+    for strip, right, nominated in _nominees(tile, values, present, min_days, threshold):
         if on_diagonal:
             nominated &= strip[:, None] < right
 
@@ -104,14 +154,14 @@ def _close_partners(
         for i in np.flatnonzero(nominated.any(axis=1)):
             partners = right[nominated[i]]
             common = present[partners] * present[strip[i]]
-            n_days = common.sum(axis=1)
+            n_days = np.maximum(common.sum(axis=1), 1)
             own, other = common * values[strip[i]], common * values[partners]
             own -= common * (own.sum(axis=1) / n_days)[:, None]
             other -= common * (other.sum(axis=1) / n_days)[:, None]
             own_norm, other_norm = np.linalg.norm(own, axis=1), np.linalg.norm(other, axis=1)
             varies = np.minimum(own_norm, other_norm) > NEAR_ZERO * np.sqrt(n_days - 1)
             correlation = (own * other).sum(axis=1) / np.where(varies, own_norm * other_norm, 1.0)
-            close = varies & (correlation >= threshold)
+            close = varies & (n_days >= min_days) & (correlation >= threshold)
             yield strip[i], partners[close], n_days[close], np.minimum(correlation[close], 1.0)
 
 
@@ -128,8 +178,7 @@ def correlated_pairs(
     A pair is measured on the dates on which both have a return, and needs ``min_days`` of them.
     """
     ensure_checkpoint_dir(spark)
-    series = reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of))
-    returns = _past_year_returns(series, as_of).checkpoint()
+    returns = _past_year_returns(spark, data_dir, as_of, settings).checkpoint()
 
     def pairs_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
         found = list(_close_partners(tile, min_days, threshold))
@@ -173,8 +222,7 @@ def correlation_clusters(
     A cluster is named after its first symbol. A symbol without partners is a cluster of one.
     """
     ensure_checkpoint_dir(spark)
-    series = reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of))
-    returns = _past_year_returns(series, as_of).checkpoint()
+    returns = _past_year_returns(spark, data_dir, as_of, settings).checkpoint()
 
     def links_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
         # Merging inside the tile leaves at most one link per symbol, however dense a cluster is.

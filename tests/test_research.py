@@ -11,6 +11,7 @@ from ebbtide.operators.signals_sql import LAGGED_ROWS_SQL, SIGNAL_SERIES_SQL
 from ebbtide.settings import AS_OF, HOLDOUT_START, Settings
 from tests.helpers import (
     assert_matches_sql,
+    bar,
     closes_from,
     daily_bars,
     days_ago,
@@ -168,3 +169,20 @@ def test_a_long_chain_of_links_is_one_component(spark):
     roots = rows_of(connected_components(links, "symbol"), "symbol", "root")
 
     assert roots == [(name, "c000") for name in sorted(chain)[1:]] + [("y", "x"), ("z", "x")]
+
+
+def test_pairs_survive_missing_extremes_and_a_bar_from_long_ago(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    market, raw_bars = rng.normal(0, 0.01, 200), []
+    for number in range(40):
+        closes = closes_from(market + rng.standard_t(3, 200) * 0.0035)
+        gaps = rng.choice(200, number % 9, replace=False)
+        raw_bars += np.delete(daily_bars(f"S{number}", closes), gaps).tolist()
+    raw_bars += [bar(symbol, days_ago(1_500), 60.0) for symbol in ("S0", "S9")]
+    data_dir = write_tables(tmp_path, raw_bars=raw_bars)
+
+    pairs = correlation.correlated_pairs(spark, data_dir)
+
+    assert_matches_sql(pairs, correlation_sql.CORRELATED_PAIRS_SQL, data_dir)
+    found = rows_of(pairs, "symbol_a", "symbol_b", "n_days")
+    assert ("S0", "S9", 201) in found and 100 < len(found) < 700
