@@ -49,6 +49,7 @@ JOBS = [
     signals.edge_gate,
     signals.backtest_summary,
     signals.cumulative_returns,
+    signals.backtest_curves,
     robustness.strategy_mode_comparison,
     robustness.net_of_fees_backtest,
     robustness.delayed_fill_backtest,
@@ -88,6 +89,7 @@ JOBS = [
     rebalance.order_signal_audit,
     fills.position_ledger,
     fills.position_reconciliation,
+    fills.cash_reconciliation,
     fills.average_cost_ledger,
     fills.round_trips,
     fills.mark_to_market_pnl,
@@ -96,6 +98,7 @@ JOBS = [
     exposure.position_state,
     exposure.exposure_summary,
     exposure.holdings_breakdown,
+    exposure.holdings_risk,
     exposure.snapshot_position_changes,
     exposure.symbol_exposure_history,
     performance.daily_equity,
@@ -111,9 +114,12 @@ JOBS = [
     backtest.backtest_run,
     backtest.csv_backtest,
     report.account_report,
+    report.full_history_report,
+    report.report_backfill,
     report.report_table,
     report.report_documents,
     trading_day.rebalance_run,
+    trading_day.submission_audit,
     trading_day.daily_workflow,
     prices.stream_signals,
     prices.stream_bar_returns,
@@ -166,7 +172,7 @@ def build_parser(now: datetime) -> argparse.ArgumentParser:
             elif isinstance(default, bool):
                 command.add_argument(flag, action="store_true")
             elif isinstance(default, tuple):
-                command.add_argument(flag, type=int, nargs="+", default=default)
+                command.add_argument(flag, type=type(default[0]), nargs="+", default=default)
             else:
                 command.add_argument(flag, type=converters.get(type(default)), default=default)
     return parser

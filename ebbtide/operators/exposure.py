@@ -1,11 +1,18 @@
 """What accounts hold: now, according to the broker, and over time, according to their snapshots."""
 
+from datetime import date
+from operator import add
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import is_finite, number_text
+from ebbtide.functions.skew import salted_join
 from ebbtide.operators.performance import equity_readings
-from ebbtide.operators.portfolio import HOLDING_KEY, account_holdings
+from ebbtide.operators.portfolio import HOLDERS_PER_SLICE, HOLDING_KEY, account_holdings
+from ebbtide.operators.signals import reversal_series
+from ebbtide.settings import AS_OF, Settings
+from ebbtide.sources.bars import load_bars
 from ebbtide.sources.broker import typed_positions
 from ebbtide.sources.schemas import ACCOUNTS, BROKER_POSITIONS, SNAPSHOTS, UNIVERSE, WEIGHTS
 
@@ -97,6 +104,60 @@ def position_state(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def holdings_risk(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    settings: Settings = Settings(),
+    tail_days: int = 20,
+) -> DataFrame:
+    """What today's holdings would have lost in a day, had each day of the lookback come again.
+
+    ``value_at_risk`` is the loss reached on one day in ``tail_days``, and ``expected_shortfall``
+    the mean loss on those days. Positions are valued at their latest close. Those in symbols
+    without any return are counted in ``n_unmeasured`` and left out.
+    """
+    positions = spark.read.schema(BROKER_POSITIONS).parquet(f"{data_dir}/broker_positions.parquet")
+    series = reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of))
+
+    # The lookback bounds both lists: a symbol's moves here, and an account's losses below.
+    move = F.struct("et_date", F.expm1("log_return").alias("gain"))
+    histories = (
+        series.where(F.col("log_return").isNotNull())
+        .groupBy("symbol")
+        .agg(F.max_by("close", "et_date").alias("close"), F.collect_list(move).alias("moves"))
+    )
+    held = typed_positions(positions).where(F.col("signed_qty") != 0)
+
+    # An unmeasured position keeps one row without a date. Each position counts on its first row.
+    losses, n_days = F.col("losses"), F.size("losses")
+    tail = F.slice(losses, 1, F.ceil(n_days / tail_days).cast("int"))
+    return (
+        salted_join(held, histories, ["symbol"], "account_id", "left", HOLDERS_PER_SLICE)
+        .select("*", F.posexplode_outer("moves").alias("place", "move"))
+        .groupBy("account_id", "move.et_date")
+        .agg(
+            F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("n_counted"),
+            F.sum(-F.col("signed_qty") * F.col("close") * F.col("move.gain")).alias("loss"),
+        )
+        .groupBy("account_id")
+        .agg(
+            F.sum("n_counted").alias("n_positions"),
+            F.sum(F.col("n_counted") * F.isnull("et_date").cast("int")).alias("n_unmeasured"),
+            F.sort_array(F.collect_list("loss"), asc=False).alias("losses"),
+        )
+        .select(
+            "account_id",
+            "n_positions",
+            "n_unmeasured",
+            n_days.cast("bigint").alias("n_days"),
+            F.array_min(tail).alias("value_at_risk"),
+            F.try_divide(F.reduce(tail, F.lit(0.0), add), F.size(tail)).alias("expected_shortfall"),
+            F.get(losses, 0).alias("worst_loss"),
+        )
+    )
+
+
 def snapshot_position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change in an account's quantity of a symbol from one snapshot to the next in time.
 

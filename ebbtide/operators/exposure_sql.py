@@ -3,6 +3,7 @@
 from ebbtide.functions.columns_sql import DISPLAY_SIZE_SQL
 from ebbtide.operators.performance_sql import DAILY_EQUITY_SQL
 from ebbtide.operators.portfolio_sql import RESOLVED_WEIGHTS_SQL
+from ebbtide.operators.signals_sql import SIGNAL_SERIES_SQL
 from ebbtide.sources.broker_sql import POSITIONS_SQL
 
 EXPOSURE_SUMMARY_SQL = f"""
@@ -81,3 +82,24 @@ SELECT symbol, et_date, count(DISTINCT account_id) FILTER (NOT is_short) AS n_lo
     coalesce(sum(value) FILTER (is_short), 0) AS short_value, max(value) AS largest_value
 FROM elements GROUP BY symbol, et_date
 """
+
+HOLDINGS_RISK_SQL = f"""
+WITH held AS (FROM ({POSITIONS_SQL}) WHERE signed_qty <> 0), moves AS (
+    SELECT symbol, et_date, exp(log_return) - 1 AS gain,
+        arg_max(close, et_date) OVER (PARTITION BY symbol) AS mark
+    FROM ({SIGNAL_SERIES_SQL}) QUALIFY gain IS NOT NULL
+), losses AS (
+    SELECT account_id, et_date, -sum(signed_qty * mark * gain) AS loss
+    FROM held JOIN moves USING (symbol) GROUP BY ALL
+), worst AS (
+    SELECT *, count(*) OVER (PARTITION BY account_id) AS n FROM losses
+    QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY loss DESC) <= ceil(n / 20)
+), counts AS (
+    SELECT account_id, count(*) AS n_positions,
+        count(*) FILTER (symbol NOT IN (SELECT symbol FROM moves)) AS n_unmeasured
+    FROM held GROUP BY account_id
+)
+SELECT account_id, n_positions, n_unmeasured, coalesce(max(n), 0) AS n_days,
+    min(loss) AS value_at_risk, avg(loss) AS expected_shortfall, max(loss) AS worst_loss
+FROM counts LEFT JOIN worst USING (account_id) GROUP BY 1, 2, 3
+"""

@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ebbtide.functions.columns import market_date
+from ebbtide.functions.columns import is_finite, market_date
 from ebbtide.settings import AS_OF
 from ebbtide.sources.bars import load_bars
 from ebbtide.sources.broker import load_orders, typed_positions
-from ebbtide.sources.schemas import BROKER_POSITIONS, MARKET_SESSIONS
+from ebbtide.sources.schemas import BROKER_POSITIONS, MARKET_SESSIONS, SNAPSHOTS
 from ebbtide.sources.storage import ensure_checkpoint_dir
 
 POSITION = ["account_id", "symbol"]
@@ -37,27 +37,36 @@ def recorded_fills(orders: DataFrame) -> DataFrame:
     )
 
 
-def with_running_sum(fills: DataFrame, column: str, name: str) -> DataFrame:
-    """Add ``name``: the sum of ``column`` over the position's fills up to and including each."""
-    fills = fills.withColumn("minute", F.floor(F.unix_seconds("fill_time") / 60))
+def with_running_sum(
+    rows: DataFrame,
+    column: str,
+    name: str,
+    keys: list[str] = POSITION,
+    order: list[str] = FILL_ORDER,
+) -> DataFrame:
+    """Add ``name``: the sum of ``column`` over a key's rows up to and including each.
+
+    By default these are a position's fills. ``order`` has to begin with a timestamp.
+    """
+    rows = rows.withColumn("minute", F.floor(F.unix_seconds(order[0]) / 60))
 
     earlier_minutes = (
-        Window.partitionBy(*POSITION).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*keys).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
     )
     openings = (
-        fills.groupBy(*POSITION_MINUTE)
+        rows.groupBy(*keys, "minute")
         .agg(F.sum(column).alias("subtotal"))
-        .select(*POSITION_MINUTE, F.sum("subtotal").over(earlier_minutes).alias("opening"))
+        .select(*keys, "minute", F.sum("subtotal").over(earlier_minutes).alias("opening"))
         .fillna({"opening": 0})
     )
 
     minute_so_far = (
-        Window.partitionBy(*POSITION_MINUTE)
-        .orderBy(*FILL_ORDER)
+        Window.partitionBy(*keys, "minute")
+        .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        fills.join(openings, POSITION_MINUTE)
+        rows.join(openings, [*keys, "minute"])
         .withColumn(name, F.col("opening") + F.sum(column).over(minute_so_far))
         .drop("opening")
     )
@@ -91,6 +100,76 @@ def position_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cash_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each change in cash between two snapshots against the fills in between.
+
+    What the fills leave ``unexplained`` is a transfer, a fee or a lost fill, and distorts the
+    reported profit. A period is a ``match`` within a cent, and ``unpriced`` if a fill has no price.
+    A fill at the very time of a snapshot comes before it. Snapshots without cash are skipped.
+    """
+    ensure_checkpoint_dir(spark)
+    snapshots = spark.read.schema(SNAPSHOTS).parquet(f"{data_dir}/snapshots.parquet")
+    balances = snapshots.where(is_finite("account.cash")).select(
+        "account_id",
+        F.col("taken_at").alias("at"),
+        F.struct("taken_at", "seq", "account.cash").alias("balance"),
+    )
+    trades = recorded_fills(load_orders(spark, data_dir)).select(
+        "account_id",
+        F.col("fill_time").alias("at"),
+        F.when(F.col("price") > 0, -F.col("signed_qty") * F.col("price")).alias("proceeds"),
+    )
+    events = (
+        balances.unionByName(trades, allowMissingColumns=True)
+        .withColumn("minute", F.floor(F.unix_seconds("at") / 60))
+        .checkpoint()
+    )
+
+    # A period's fills and the snapshot that ends it all have the same latest snapshot before them.
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_minutes = before.partitionBy("account_id").orderBy("minute")
+    earlier_events = before.partitionBy("account_id", "minute").orderBy("at", "balance.seq")
+    openings = (
+        events.groupBy("account_id", "minute")
+        .agg(F.max("balance").alias("balance"))
+        .select("account_id", "minute", F.max("balance").over(earlier_minutes).alias("opening"))
+    )
+    is_fill = F.col("balance").isNull()
+    periods = (
+        events.join(openings, ["account_id", "minute"])
+        .withColumn("previous", F.coalesce(F.max("balance").over(earlier_events), "opening"))
+        .where(F.col("previous").isNotNull())
+        .groupBy("account_id", "previous")
+        .agg(
+            F.max("balance").alias("closing"),
+            F.count_if(is_fill).alias("n_fills"),
+            F.count_if(is_fill & F.col("proceeds").isNull()).alias("n_unpriced"),
+            F.coalesce(F.sum("proceeds"), F.lit(0.0)).alias("trade_cash"),
+        )
+        .where(F.col("closing").isNotNull())
+        .select(
+            "closing.seq",
+            "account_id",
+            "closing.taken_at",
+            (F.col("closing.cash") - F.col("previous.cash")).alias("cash_change"),
+            "n_fills",
+            "n_unpriced",
+            "trade_cash",
+        )
+        .withColumn("unexplained", F.col("cash_change") - F.col("trade_cash"))
+        .checkpoint()
+    )
+
+    verdict = (
+        F.when(F.col("n_unpriced") > 0, "unpriced")
+        .when(F.round(F.abs("unexplained"), 6) <= 0.01, "match")
+        .otherwise("mismatch")
+    )
+    return with_running_sum(
+        periods, "unexplained", "unexplained_so_far", ["account_id"], ["taken_at", "seq"]
+    ).select(*periods.columns, "unexplained_so_far", verdict.alias("verdict"))
+
+
 def _chain_steps(steps: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Given steps ``x -> keep * x + add``, give each the one step that sums up those before it.
 

@@ -57,3 +57,25 @@ SELECT symbol, date_trunc('month', et_date)::DATE AS month_start, count(*) AS n_
         AS slippage_bps
 FROM measured GROUP BY 1, 2
 """
+
+CASH_RECONCILIATION_SQL = f"""
+WITH periods AS (
+    SELECT seq, account_id, taken_at, lag(taken_at) OVER w AS since,
+        account.cash - lag(account.cash) OVER w AS cash_change
+    FROM snapshots WHERE isfinite(account.cash)
+    WINDOW w AS (PARTITION BY account_id ORDER BY taken_at, seq) QUALIFY since IS NOT NULL
+), explained AS (
+    SELECT seq, periods.account_id, taken_at, cash_change, count(id) AS n_fills,
+        count(id) FILTER ((price > 0) IS NOT TRUE) AS n_unpriced,
+        coalesce(sum(-signed_qty * price) FILTER (price > 0), 0) AS trade_cash
+    FROM periods LEFT JOIN ({FILLS_SQL}) AS fills
+        ON fills.account_id = periods.account_id AND fill_time > since AND fill_time <= taken_at
+    GROUP BY 1, 2, 3, 4
+)
+SELECT *, cash_change - trade_cash AS unexplained,
+    sum(cash_change - trade_cash) OVER (PARTITION BY account_id ORDER BY taken_at, seq)
+        AS unexplained_so_far,
+    CASE WHEN n_unpriced > 0 THEN 'unpriced'
+         WHEN round(abs(unexplained), 6) <= 0.01 THEN 'match' ELSE 'mismatch' END AS verdict
+FROM explained
+"""

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import is_finite
 from ebbtide.functions.skew import MAX_SLICES
-from ebbtide.functions.statistics import sharpe_ratio
 from ebbtide.settings import AS_OF, NEAR_ZERO, Settings
 from ebbtide.sources.logs import SNAPSHOT_LOG
 from ebbtide.sources.schemas import ACCOUNTS, SNAPSHOTS
@@ -133,64 +132,85 @@ def _gain_to_loss(gain: Column, loss: Column) -> Column:
     )
 
 
-def history_figures(readings: DataFrame, settings: Settings) -> DataFrame:
-    """One row per account with every figure that its readings alone determine.
-
-    They are worked out together so that the full report needs one pass. Spark drops those that a
-    caller does not select.
-    """
+def _with_streaks(readings: DataFrame) -> DataFrame:
+    """Add ``streak``: the signed number of days since the sign of the profit last changed."""
     by_date = Window.partitionBy("account_id").orderBy("et_date")
     so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    pnl, log_return, sign, day = F.col("pnl"), F.col("log_return"), F.col("sign"), F.col("day")
-
-    # A streak is the signed number of days since the sign of the profit last changed.
-    streak_start = F.when(~sign.eqNullSafe(F.lag(sign).over(by_date)), day)
-    days = (
-        with_drawdown(reading_changes(readings), settings.starting_capital)
-        .withColumn("sign", F.when(pnl > 0, 1).when(pnl < 0, -1).otherwise(0))
+    pnl, sign, day = F.col("pnl"), F.col("sign"), F.col("day")
+    return (
+        readings.withColumn("sign", F.when(pnl > 0, 1).when(pnl < 0, -1).otherwise(0))
         .withColumn("day", F.row_number().over(by_date).cast("bigint"))
-        .withColumn("streak_start", streak_start)
+        .withColumn("streak_start", F.when(~sign.eqNullSafe(F.lag(sign).over(by_date)), day))
         .withColumn("streak", sign * (day - F.max("streak_start").over(so_far) + 1))
     )
 
-    span = F.datediff(F.max("et_date"), F.min("et_date"))
-    long_enough = (span >= settings.min_history_days) & (F.count(log_return) >= 2)
-    annualize = math.sqrt(settings.periods_per_year)
-    # The downside is the spread of the losing days about their own mean, not about zero.
-    downside = F.stddev_samp(F.when(log_return < 0, log_return))
-    sortino = F.when(downside > NEAR_ZERO, F.avg(log_return) / downside * annualize).otherwise(0.0)
 
+def history_figures(readings: DataFrame, settings: Settings, running: bool = False) -> DataFrame:
+    """One row per account with every figure that its readings alone determine.
+
+    With ``running`` there is a row per reading instead, with the figures as they stood that day.
+    They are worked out together so that the full report needs one pass. Spark drops those that a
+    caller does not select.
+    """
+    days = _with_streaks(with_drawdown(reading_changes(readings), settings.starting_capital))
+    pnl, log_return = F.col("pnl"), F.col("log_return")
     win, loss = F.when(pnl > 0, pnl), F.when(pnl < 0, pnl)
-    zero_without_days = {
-        "win_rate_pct": F.try_divide(100 * F.count(win), F.count(pnl)),
+    totals = {
+        "trading_days": F.count("*"),
+        "first_date": F.min("et_date"),
+        "last_date": F.max("et_date"),
+        "n_returns": F.count(log_return),
+        "mean_return": F.avg(log_return),
+        "deviation": F.stddev_samp(log_return),
+        # The downside is the spread of the losing days about their own mean, not about zero.
+        "downside": F.stddev_samp(F.when(log_return < 0, log_return)),
+        "high_water": F.max("high_water"),
+        "max_drawdown_pct": F.min("drawdown_pct"),
+        "n_days": F.count(pnl),
+        "n_wins": F.count(win),
+        "won": F.sum(win),
+        "lost": F.sum(loss),
         "avg_win": F.avg(win),
         "avg_loss": F.avg(loss),
         "largest_win": F.max(pnl),
         "largest_loss": F.min(pnl),
         "expectancy": F.avg(pnl),
-    }
-    return days.groupBy("account_id").agg(
-        F.count("*").alias("trading_days"),
-        F.greatest(span, F.lit(1)).cast("bigint").alias("calendar_days"),
-        F.count(log_return).alias("n_returns"),
-        F.when(long_enough, sharpe_ratio(log_return)).alias("daily_sharpe"),
-        F.when(long_enough, sharpe_ratio(log_return) * annualize).alias("annual_sharpe"),
-        F.when(long_enough, sortino).alias("sortino"),
-        F.max("high_water").alias("high_water"),
-        F.min("drawdown_pct").alias("max_drawdown_pct"),
-        F.count(pnl).alias("n_days"),
-        *[F.coalesce(value, F.lit(0.0)).alias(name) for name, value in zero_without_days.items()],
-        _gain_to_loss(F.sum(win), F.sum(loss)).alias("profit_factor"),
-        _gain_to_loss(F.avg(win), F.avg(loss)).alias("win_loss_ratio"),
         # The first reading has a streak of 0, so neither extreme can have the wrong sign.
-        F.max("streak").alias("max_win_streak"),
-        (-F.min("streak")).alias("max_loss_streak"),
-        F.max_by("streak", "et_date").alias("current_streak"),
+        "max_win_streak": F.max("streak"),
+        "max_loss_streak": F.max(-F.col("streak")),
+        "current_streak": F.max_by("streak", "et_date"),
+    }
+    if running:
+        by_date = Window.partitionBy("account_id").orderBy("et_date")
+        so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        totalled = days.withColumns({name: total.over(so_far) for name, total in totals.items()})
+    else:
+        totalled = days.groupBy("account_id").agg(*[totals[name].alias(name) for name in totals])
+
+    span = F.datediff("last_date", "first_date")
+    long_enough = (span >= settings.min_history_days) & (F.col("n_returns") >= 2)
+    annualize = math.sqrt(settings.periods_per_year)
+    sharpe, sortino = (
+        F.when(F.col(risk) > NEAR_ZERO, F.col("mean_return") / F.col(risk)).otherwise(0.0)
+        for risk in ("deviation", "downside")
     )
+    zero_without_days = ["avg_win", "avg_loss", "largest_win", "largest_loss", "expectancy"]
+    return totalled.withColumns(
+        {
+            "calendar_days": F.greatest(span, F.lit(1)).cast("bigint"),
+            "daily_sharpe": F.when(long_enough, sharpe),
+            "annual_sharpe": F.when(long_enough, sharpe * annualize),
+            "sortino": F.when(long_enough, sortino * annualize),
+            "win_rate_pct": 100 * F.col("n_wins") / F.greatest("n_days", F.lit(1)),
+            "profit_factor": _gain_to_loss(F.col("won"), F.col("lost")),
+            "win_loss_ratio": _gain_to_loss(F.col("avg_win"), F.col("avg_loss")),
+            **{name: F.coalesce(name, F.lit(0.0)) for name in zero_without_days},
+        }
+    ).drop("last_date", "mean_return", "deviation", "downside", "n_wins", "won", "lost")
 
 
-def account_figures(readings: DataFrame, accounts: DataFrame, settings: Settings) -> DataFrame:
-    """``history_figures`` plus those that need the current equity, for accounts that have one.
+def with_equity_figures(figures: DataFrame, settings: Settings) -> DataFrame:
+    """Add to ``history_figures`` those that need the current ``equity``.
 
     Current equity counts towards returns and the high-water mark, but not the worst drawdown.
     """
@@ -201,21 +221,24 @@ def account_figures(readings: DataFrame, accounts: DataFrame, settings: Settings
         (F.pow(growth, DAYS_PER_YEAR / days) - 1) * 100,
     )
     drawdown = F.col("max_drawdown_pct")
-    return (
-        history_figures(readings, settings)
-        .join(accounts.where(is_finite(equity)).select("account_id", "equity"), "account_id")
-        .withColumns(
-            {
-                "total_pnl": equity - settings.starting_capital,
-                "total_return_pct": (growth - 1) * 100,
-                "annual_return_pct": annual_return,
-                "high_water": F.greatest("high_water", equity),
-                "calmar": F.when(drawdown < -NEAR_ZERO, annual_return / F.abs(drawdown)),
-            }
-        )
+    return figures.withColumns(
+        {
+            "total_pnl": equity - settings.starting_capital,
+            "total_return_pct": (growth - 1) * 100,
+            "annual_return_pct": annual_return,
+            "high_water": F.greatest("high_water", equity),
+            "calmar": F.when(drawdown < -NEAR_ZERO, annual_return / F.abs(drawdown)),
+        }
     )
 
 
+def account_figures(readings: DataFrame, accounts: DataFrame, settings: Settings) -> DataFrame:
+    """All figures of the accounts that have a reading and a known current equity."""
+    current = accounts.where(is_finite("equity")).select("account_id", "equity")
+    figures = history_figures(readings, settings).join(current, "account_id")
+    return with_equity_figures(figures, settings)
+
+
 def daily_equity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the snapshot log to one equity reading per account and day. Gaps are not filled."""
     snapshots = spark.read.schema(SNAPSHOTS).parquet(f"{data_dir}/snapshots.parquet")

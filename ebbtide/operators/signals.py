@@ -8,28 +8,32 @@ After the bars are cleaned, everything here shares one partitioning by symbol, s
 aggregates add no further shuffle.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ebbtide.functions.columns import is_finite
 from ebbtide.functions.statistics import gate_verdict, trade_scores
 from ebbtide.settings import AS_OF, Settings
-from ebbtide.sources.bars import load_bars
-from ebbtide.sources.storage import ensure_checkpoint_dir
+from ebbtide.sources.bars import BAR_KEY, load_bars
+from ebbtide.sources.storage import ensure_checkpoint_dir, new_output_dir
 
+PRICE_COLUMNS = ("open", "high", "low", "close")
 
-def reversal_series(bars: DataFrame) -> DataFrame:
+
+def reversal_series(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Give each close its return, the signal traded that day and what the trade earned.
 
     "Previous" means the symbol's previous bar, whatever the gap. A flat or unknown previous move
     counts as down, so the second bar already trades, long. In long-only mode the days with a
-    short signal are spent in cash.
+    short signal are spent in cash. ``keys`` are the columns that tell one series from another.
     """
-    by_date = Window.partitionBy("symbol").orderBy("et_date")
+    by_date = Window.partitionBy(*keys).orderBy("et_date")
     previous, before_that = F.lag("close").over(by_date), F.lag("close", 2).over(by_date)
     returns = bars.select(
-        "symbol",
+        *keys,
         "et_date",
         "close",
         F.log(F.col("close") / previous).alias("log_return"),
@@ -80,19 +84,25 @@ def bucket_by_sample(series: DataFrame, in_sample_share: float) -> DataFrame:
     )
 
 
-def cumulative_curve(series: DataFrame, in_sample_share: float) -> DataFrame:
-    """Running sum of trade returns, with a marker where a chart would draw the sample split.
+def cumulative_curve(
+    series: DataFrame, in_sample_share: float, keys: Sequence[str] = ("symbol",)
+) -> DataFrame:
+    """Running sums of long-short and long-only returns, with a marker at the sample split.
 
-    The marker counts all bars, so it can lie a day away from the split used by the gate.
+    Both are null on a day without a return. The marker is where a chart would draw the split. It
+    counts all bars, so it can lie a day away from the split used by the gate.
     """
-    by_date = Window.partitionBy("symbol").orderBy("et_date")
+    by_date = Window.partitionBy(*keys).orderBy("et_date")
     so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     n_before_marker = F.floor(F.count("*").over(whole) * in_sample_share)
+    has_return = F.col("log_return").isNotNull()
     return series.select(
-        "symbol",
+        *keys,
         "et_date",
-        F.sum("trade_log_return").over(so_far).alias("cum_log_return"),
+        "signal",
+        F.when(has_return, F.sum("trade_log_return").over(so_far)).alias("long_short_curve"),
+        F.when(has_return, F.sum("long_only_return").over(so_far)).alias("long_only_curve"),
         (F.row_number().over(by_date) == n_before_marker + 1).alias("is_split"),
     )
 
@@ -181,4 +191,42 @@ def cumulative_returns(
 ) -> DataFrame:
     """Each symbol's cumulative strategy return by date, ready to be charted."""
     series = reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of))
-    return cumulative_curve(series, settings.in_sample_share)
+    return cumulative_curve(series, settings.in_sample_share).select(
+        "symbol", "et_date", F.col("long_short_curve").alias("cum_log_return"), "is_split"
+    )
+
+
+def backtest_curves(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
+    settings: Settings = Settings(),
+    price_columns: Sequence[str] = ("open", "close"),
+) -> DataFrame:
+    """Each symbol's long-short and long-only curves when the strategy runs on a chosen price.
+
+    An edge that shows on closes but not on opens may be an artefact of the closing auction. A bar
+    whose price is not finite and positive stays, but it and the next have no return. The curves
+    are stored in ``backtest_curves`` by ``as_of`` and price, and a rerun replaces only its own.
+    """
+    if not price_columns or not set(price_columns) <= set(PRICE_COLUMNS):
+        raise ValueError(f"price_columns must be some of {', '.join(PRICE_COLUMNS)}")
+    output_dir = output_dir or new_output_dir(spark, "backtest_curves")
+    curves_dir = f"{output_dir}/backtest_curves/as_of={as_of}"
+
+    keys, price = ["symbol", "price_column"], F.col("price")
+    prices = (
+        load_bars(spark, data_dir, settings.lookback_start(as_of), as_of)
+        .unpivot(BAR_KEY, sorted(set(price_columns)), "price_column", "price")
+        .withColumn("close", F.when(is_finite(price) & (price > 0), price))
+    )
+    curves = cumulative_curve(reversal_series(prices, keys), settings.in_sample_share, keys)
+    (
+        curves.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("price_column")
+        .parquet(curves_dir)
+    )
+    stored = spark.read.schema(curves.schema).parquet(curves_dir)
+    return stored.where(F.col("price_column").isin(*price_columns)).select(curves.columns)

@@ -72,3 +72,20 @@ SELECT symbol, et_date, sum(trade_log_return) OVER w AS cum_log_return,
     row_number() OVER w - 1 = floor(0.75 * count(*) OVER (PARTITION BY symbol)) AS is_split
 FROM ({SIGNAL_SERIES_SQL}) WINDOW w AS (PARTITION BY symbol ORDER BY et_date)
 """
+
+PRICE_CURVES_SQL = f"""
+WITH prices AS (
+    SELECT symbol, et_date, unnest(['open', 'close']) AS price_column,
+        unnest([if(isfinite(open) AND open > 0, open, NULL), close]) AS price
+    FROM ({LOOKBACK_BARS_SQL})
+), trades AS (
+    SELECT *, ln(price / lag(price) OVER w) AS move,
+        if(lag(price) OVER w > lag(price, 2) OVER w, -1, 1) AS signal
+    FROM prices WINDOW w AS (PARTITION BY symbol, price_column ORDER BY et_date)
+)
+SELECT symbol, price_column, et_date, signal,
+    if(move IS NULL, NULL, sum(signal * move) OVER w) AS long_short_curve,
+    if(move IS NULL, NULL, sum(greatest(signal, 0) * move) OVER w) AS long_only_curve, is_split
+FROM trades JOIN ({CUMULATIVE_RETURNS_SQL}) USING (symbol, et_date)
+WINDOW w AS (PARTITION BY symbol, price_column ORDER BY et_date)
+"""

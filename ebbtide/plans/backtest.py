@@ -43,7 +43,7 @@ def backtest_run(
 
     - ``rejected_accounts``: accounts with invalid settings, and the rules they break
     - ``symbols_without_bars``: listed symbols that could not be tested
-    - ``sample_buckets`` and ``symbol_curves``: the evidence and the curve of each listed symbol
+    - ``sample_buckets`` and ``symbol_curves``: each listed symbol's evidence and both its curves
     - ``portfolio_curves`` and ``portfolio_stats``: each account's weighted portfolio
     - ``symbol_scores``: the gate and the scores per account and symbol
 

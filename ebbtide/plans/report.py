@@ -1,28 +1,51 @@
-"""The daily report of every account: as stored figures, as display rows and as Markdown."""
+"""The report of every account: today's and past figures, display rows and Markdown documents."""
 
 from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.functions.columns import DASH, number_text, utc_text
+from ebbtide.functions.columns import DASH, is_finite, number_text, utc_text
 from ebbtide.operators.exposure import break_down_holdings, summarize_exposure
 from ebbtide.operators.performance import (
     account_figures,
     equity_readings,
     extend_equity,
+    history_figures,
+    reading_of_day,
     summarize_snapshot_log,
     with_drawdown,
+    with_equity_figures,
 )
 from ebbtide.operators.portfolio import account_holdings
 from ebbtide.settings import AS_OF, MARKET_ZONE, RUN_TIME, Settings
 from ebbtide.sources.broker import recent_orders, typed_positions
+from ebbtide.sources.landing import scan_snapshot_log
 from ebbtide.sources.schemas import ACCOUNTS, BROKER_POSITIONS, SNAPSHOTS, UNIVERSE, WEIGHTS
-from ebbtide.sources.storage import new_output_dir
+from ebbtide.sources.storage import ensure_checkpoint_dir, new_output_dir
 
 # The New York time of day up to which a report lists recent orders.
 REPORT_TIME = RUN_TIME.astimezone(MARKET_ZONE).time()
 
+# The figures that every kind of report returns.
+MAIN_FIGURES = [
+    "total_return_pct",
+    "trading_days",
+    "calendar_days",
+    "annual_return_pct",
+    "high_water",
+    "max_drawdown_pct",
+    "calmar",
+    "annual_sharpe",
+    "sortino",
+    "win_rate_pct",
+    "profit_factor",
+    "expectancy",
+    "max_win_streak",
+    "max_loss_streak",
+    "current_streak",
+]
+
 # The arguments of number_text for each figure that is not a plain count.
 MONEY = {"decimals": 2, "currency": "$", "grouped": True}
 PROFIT = {**MONEY, "signed": True}
@@ -166,27 +189,90 @@ def account_report(
     figures.write.mode("overwrite").parquet(figures_dir)
 
     stored = spark.read.schema(figures.schema).parquet(figures_dir)
-    return stored.select(
-        "account_id",
-        "equity",
-        "total_pnl",
-        "total_return_pct",
-        "trading_days",
-        "calendar_days",
-        "annual_return_pct",
-        "high_water",
-        "max_drawdown_pct",
-        "calmar",
-        "annual_sharpe",
-        "sortino",
-        "win_rate_pct",
-        "profit_factor",
-        "expectancy",
-        "max_win_streak",
-        "max_loss_streak",
-        "current_streak",
-        "position_text",
+    return stored.select("account_id", "equity", "total_pnl", *MAIN_FIGURES, "position_text")
+
+
+def full_history_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
+    settings: Settings = Settings(),
+    archive_dir: str | None = None,
+) -> DataFrame:
+    """Report on each account's whole history: its archived JSON logs, then the snapshots table.
+
+    The archives are the ``landing_files`` table, or the files in ``archive_dir`` under folders
+    named ``account_id=<id>``. Older files come first, and a day has one reading however many files
+    repeat it. Outputs go to ``full_history/report_date=<date>``: the ``figures``, the ``equity``
+    and drawdown series, and what ``scan_snapshot_log`` writes, such as the list of damaged files.
+    """
+    output_dir = output_dir or new_output_dir(spark, "full_history_report")
+    report_dir = f"{output_dir}/full_history/report_date={as_of}"
+    accounts = spark.read.schema(ACCOUNTS).parquet(f"{data_dir}/accounts.parquet")
+    snapshots = spark.read.schema(SNAPSHOTS).parquet(f"{data_dir}/snapshots.parquet")
+    scan_snapshot_log(spark, archive_dir or data_dir, report_dir)
+    archived = spark.read.parquet(f"{report_dir}/archived_snapshots")
+
+    is_archived = F.col("seq").isNull()
+    log_order = F.struct(~is_archived, "file_date", "path", "file_id", "entry_no", "seq")
+    ensure_checkpoint_dir(spark)
+    readings = (
+        archived.unionByName(snapshots, allowMissingColumns=True)
+        .dropna(subset=["account_id", "et_date"])
+        .where(is_finite("account.equity"))
+        .groupBy("account_id", "et_date")
+        .agg(
+            reading_of_day("account.equity", log_order).alias("equity"),
+            reading_of_day(is_archived, log_order).alias("is_archived"),
+        )
+        .checkpoint()
+    )
+
+    series = with_drawdown(extend_equity(readings, accounts, as_of), settings.starting_capital)
+    series.write.mode("overwrite").parquet(f"{report_dir}/equity")
+
+    origins = readings.groupBy("account_id").agg(F.count_if("is_archived").alias("n_archived"))
+    figures = account_figures(readings, accounts, settings).join(origins, "account_id")
+    figures.write.mode("overwrite").parquet(f"{report_dir}/figures")
+
+    stored = spark.read.schema(figures.schema).parquet(f"{report_dir}/figures")
+    return stored.select("account_id", "first_date", "n_archived", "equity", *MAIN_FIGURES)
+
+
+def report_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_date: date = date.min,
+    last_date: date = date.max,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Rebuild every account's figures as they stood on each day of a range, by default all days.
+
+    A day's reading stands for the current equity. Earlier readings count even from before the
+    range, and later ones never do. All days come from one pass of running totals. They are stored
+    by date in ``report_history``, where dates outside the range are left as they are.
+    """
+    output_dir = output_dir or new_output_dir(spark, "report_backfill")
+    snapshots = spark.read.schema(SNAPSHOTS).parquet(f"{data_dir}/snapshots.parquet")
+
+    in_range = F.col("et_date").between(str(first_date), str(last_date))
+    readings = equity_readings(snapshots.where(F.col("et_date") <= str(last_date)))
+    figures = (
+        with_equity_figures(history_figures(readings, settings, running=True), settings)
+        .where(in_range)
+        .select("account_id", "et_date", "equity", *MAIN_FIGURES)
+    )
+    (
+        figures.hint("rebalance", "et_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("et_date")
+        .parquet(f"{output_dir}/report_history")
     )
+    stored = spark.read.schema(figures.schema).parquet(f"{output_dir}/report_history")
+    return stored.where(in_range).select(figures.columns)
 
 
 def _figure_text(name: str, settings: Settings) -> Column:

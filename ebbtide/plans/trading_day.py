@@ -4,7 +4,7 @@ Nothing is sent to a broker. The run leaves orders to submit and to cancel in tw
 logs, for whichever system holds the connection.
 """
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +17,17 @@ from ebbtide.operators.rebalance import (
     decide_transitions,
     find_stale_orders,
     gate_orders,
+    intended_orders,
     nest_run_records,
     size_targets,
 )
 from ebbtide.plans.report import account_report
-from ebbtide.settings import MARKET_ZONE, RUN_TIME, Settings, trading_date
+from ebbtide.settings import AS_OF, MARKET_ZONE, RUN_TIME, Settings, trading_date
 from ebbtide.sources.bars import load_bars
 from ebbtide.sources.broker import (
     EXPORT_DIALECT,
     EXPORT_FILE,
+    FINAL_STATUSES,
     export_orders_csv,
     load_orders,
     merge_order_history,
@@ -192,6 +194,78 @@ def rebalance_run(
     return spark.read.schema(RUN_OUTCOMES).parquet(f"{output_dir}/run_outcomes/{attempt}")
 
 
+def submission_audit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = AS_OF,
+    settings: Settings = Settings(),
+    run_dir: str | None = None,
+) -> DataFrame:
+    """Tie each order key of the daily runs, planned for ``as_of`` or past, to the broker's answer.
+
+    The plan is what ``rebalance_run`` stored in ``run_dir``, or else is worked out afresh. Of the
+    orders with one key, the earliest that was not rejected stands for it. The ``verdict`` is
+    ``held_back``, ``not_sent``, ``rejected``, ``open``, ``unfilled``, ``partial`` or ``filled``.
+    The rows go to ``submission_audit`` and every refusal to ``rejected_orders``, under ``as_of``.
+    """
+    output_dir = output_dir or new_output_dir(spark, "submission_audit")
+    ensure_checkpoint_dir(spark)
+    if run_dir:
+        queued_paths = find_paths(spark, f"{run_dir}/orders_to_submit/et_run_date={as_of}")
+        queued = spark.read.schema(ORDERS_TO_SUBMIT).json(queued_paths, mode="FAILFAST")
+        plan = queued.withColumn("outcome", F.lit("submit"))
+    else:
+        plan = intended_orders(spark, data_dir, as_of, settings)
+
+    order_key, terms = ["account_id", "client_order_id"], ["symbol", "side", "qty"]
+    status = F.col("status")
+    orders = (
+        load_orders(spark, data_dir)
+        .where(F.col("client_order_id").startswith(f"{settings.order_key_prefix}-"))
+        .select(*order_key, "id", "created_at", *terms, "filled_qty", "status")
+        .checkpoint()
+    )
+    rejected = orders.where(status == "rejected")
+    rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected_orders/as_of={as_of}")
+
+    standing = F.struct("id", "status", *terms, "filled_qty")
+    answers = orders.groupBy(*order_key).agg(
+        F.count("*").alias("n_orders"),
+        F.count_if(status == "rejected").alias("n_rejected"),
+        F.min_by(standing, F.struct(status == "rejected", "created_at", "id")).alias("standing"),
+    )
+    planned = plan.select(*order_key, "outcome", F.struct(*terms).alias("planned"))
+    verdict = (
+        F.when(status.isNull() & (F.col("outcome") == "insufficient_qty"), "held_back")
+        .when(status.isNull(), "not_sent")
+        .when(status.isin("rejected", "filled"), status)
+        .when(~status.isin(FINAL_STATUSES), "open")
+        .when(F.col("filled_qty") > 0, "partial")
+        .otherwise("unfilled")
+    )
+    audit = (
+        planned.join(answers, order_key, "full")
+        .select("*", "standing.*")
+        .select(
+            *order_key,
+            F.col("outcome").alias("plan_outcome"),
+            F.col("planned.qty").alias("planned_qty"),
+            F.coalesce("n_orders", F.lit(0)).alias("n_orders"),
+            F.coalesce("n_rejected", F.lit(0)).alias("n_rejected"),
+            "id",
+            "status",
+            "qty",
+            "filled_qty",
+            verdict.alias("verdict"),
+            F.when(status.isNotNull(), F.col("planned") == F.struct(*terms)).alias("as_planned"),
+        )
+    )
+    audit_dir = f"{output_dir}/submission_audit/as_of={as_of}"
+    audit.write.mode("overwrite").parquet(audit_dir)
+    return spark.read.schema(audit.schema).parquet(audit_dir)
+
+
 def run_trading_day(
     spark: SparkSession,
     data_dir: str,

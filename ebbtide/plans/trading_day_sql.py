@@ -7,6 +7,7 @@ from ebbtide.operators.rebalance_sql import (
     REBALANCE_PLAN_SQL,
     STALE_ORDERS_SQL,
 )
+from ebbtide.sources.broker_sql import ORDER_HISTORY_SQL
 
 REBALANCE_RUN_SQL = f"""
 WITH launch AS (
@@ -42,3 +43,23 @@ SELECT screened.account_id,
 FROM screened LEFT JOIN facts ON facts.account_id = screened.account_id AND status = 'in_window'
 GROUP BY screened.account_id, status
 """
+
+SUBMISSION_AUDIT_SQL = f"""
+WITH sent AS (
+    SELECT *, count(*) OVER w AS n, count(*) FILTER (status = 'rejected') OVER w AS refused
+    FROM ({ORDER_HISTORY_SQL}) WHERE starts_with(client_order_id, 'rebal-')
+    WINDOW w AS (PARTITION BY account_id, client_order_id)
+    QUALIFY row_number() OVER (w ORDER BY status = 'rejected', created_at, id) = 1
+)
+SELECT account_id, client_order_id, outcome AS plan_outcome, planned.qty AS planned_qty,
+    coalesce(n, 0) AS n_orders, coalesce(refused, 0) AS n_rejected, id, status, sent.qty,
+    filled_qty,
+    CASE WHEN id IS NULL THEN if(outcome = 'insufficient_qty', 'held_back', 'not_sent')
+         WHEN status IN ('rejected', 'filled') THEN status
+         WHEN status NOT IN ('canceled', 'expired', 'replaced') THEN 'open'
+         WHEN filled_qty > 0 THEN 'partial' ELSE 'unfilled' END AS verdict,
+    CASE WHEN id IS NOT NULL AND outcome IS NOT NULL THEN (
+        sent.symbol = planned.symbol AND sent.side = planned.side AND sent.qty = planned.qty
+    ) IS TRUE END AS as_planned
+FROM ({INTENDED_ORDERS_SQL}) AS planned FULL JOIN sent USING (account_id, client_order_id)
+"""

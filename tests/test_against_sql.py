@@ -1,5 +1,6 @@
 """Each job against a plain SQL statement of its result, on realistic and on awkward tables."""
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -52,6 +53,7 @@ SQL_BY_JOB = {
     signals.edge_gate: signals_sql.EDGE_GATE_SQL,
     signals.backtest_summary: signals_sql.BACKTEST_SUMMARY_SQL,
     signals.cumulative_returns: signals_sql.CUMULATIVE_RETURNS_SQL,
+    signals.backtest_curves: signals_sql.PRICE_CURVES_SQL,
     robustness.strategy_mode_comparison: robustness_sql.STRATEGY_MODES_SQL,
     robustness.net_of_fees_backtest: robustness_sql.NET_OF_FEES_SQL,
     robustness.delayed_fill_backtest: robustness_sql.DELAYED_FILLS_SQL,
@@ -86,11 +88,13 @@ SQL_BY_JOB = {
     rebalance.order_signal_audit: rebalance_sql.ORDER_SIGNAL_AUDIT_SQL,
     fills.position_ledger: fills_sql.POSITION_LEDGER_SQL,
     fills.position_reconciliation: fills_sql.POSITION_RECONCILIATION_SQL,
+    fills.cash_reconciliation: fills_sql.CASH_RECONCILIATION_SQL,
     fills.mark_to_market_pnl: fills_sql.MARK_TO_MARKET_SQL,
     fills.execution_quality: fills_sql.EXECUTION_QUALITY_SQL,
     exposure.position_state: exposure_sql.POSITION_STATE_SQL,
     exposure.exposure_summary: exposure_sql.EXPOSURE_SUMMARY_SQL,
     exposure.holdings_breakdown: exposure_sql.HOLDINGS_BREAKDOWN_SQL,
+    exposure.holdings_risk: exposure_sql.HOLDINGS_RISK_SQL,
     exposure.snapshot_position_changes: exposure_sql.POSITION_CHANGES_SQL,
     exposure.symbol_exposure_history: exposure_sql.SYMBOL_EXPOSURE_SQL,
     performance.daily_equity: performance_sql.DAILY_EQUITY_SQL,
@@ -108,10 +112,16 @@ SQL_BY_JOB = {
     report.account_report: report_sql.ACCOUNT_REPORT_SQL,
     report.report_table: report_sql.REPORT_TABLE_SQL,
     trading_day.rebalance_run: trading_day_sql.REBALANCE_RUN_SQL,
+    trading_day.submission_audit: trading_day_sql.SUBMISSION_AUDIT_SQL,
 }
 
 # Amounts of money that are small differences of large sums.
-TOLERANCES = {portfolio.portfolio_attribution: 1e-6, fills.mark_to_market_pnl: 1e-6}
+TOLERANCES = {
+    portfolio.portfolio_attribution: 1e-6,
+    fills.mark_to_market_pnl: 1e-6,
+    fills.cash_reconciliation: 1e-4,
+    exposure.holdings_risk: 1e-6,
+}
 
 # Steps that would not survive large inputs: joins without a key, and row-by-row Python.
 UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
@@ -119,26 +129,39 @@ UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, sample_dir, awkward_dir):
-    """The selected comparisons, run a few at a time, since one small job leaves most cores idle."""
+    """The selected comparisons, run a few at a time, since one small job leaves most cores idle.
+
+    Each gives the job's physical plans: those it checkpointed or wrote, and that of its result.
+    """
     folders = {"sample": sample_dir, "awkward": awkward_dir}
+    running = threading.local()
+    frame = type(spark.range(0))
+    checkpoint, write = frame.checkpoint, frame.write.fget
+
+    def noted(rows):
+        running.plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return rows
 
     def compare(job, tables):
-        result = job(spark, folders[tables])
+        running.plans = []
+        result = noted(job(spark, folders[tables]))
         assert_matches_sql(result, SQL_BY_JOB[job], folders[tables], TOLERANCES.get(job, 1e-9))
-        return result
+        return "".join(running.plans)
 
     selected = [test for test in request.session.items if test.module is request.module]
     cases = [test.callspec.params for test in selected]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {(case["job"], case["tables"]): pool.submit(compare, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "checkpoint", lambda rows: checkpoint(noted(rows)))
+        patch.setattr(frame, "write", property(lambda rows: write(noted(rows))))
+        pool = ThreadPoolExecutor(max_workers=4)
+        yield {(case["job"], case["tables"]): pool.submit(compare, **case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("job", SQL_BY_JOB, ids=lambda job: job.__name__)
-def test_job_matches_sql(comparisons, capsys, job, tables):
-    comparisons[job, tables].result().explain()
+def test_job_matches_sql(comparisons, job, tables):
+    plans = comparisons[job, tables].result()
 
-    plan = capsys.readouterr().out
-    assert "Physical Plan" in plan
-    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+    assert "FileScan" in plans
+    assert [step for step in UNSCALABLE_STEPS if step in plans] == []

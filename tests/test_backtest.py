@@ -20,7 +20,8 @@ def test_backtest_stores_each_table_under_its_date(spark, awkward_dir, output_di
         "rejected_accounts": portfolio_sql.WEIGHT_VIOLATIONS_SQL,
         "symbols_without_bars": f"SELECT account_id, symbol, weight FROM {resolved} {without_bars}",
         "sample_buckets": f"FROM ({signals_sql.SAMPLE_BUCKETS_SQL}) {only_listed}",
-        "symbol_curves": f"FROM ({signals_sql.CUMULATIVE_RETURNS_SQL}) {only_listed}",
+        "symbol_curves": f"""SELECT * EXCLUDE (price_column)
+            FROM ({signals_sql.PRICE_CURVES_SQL}) {only_listed} WHERE price_column = 'close'""",
         "portfolio_curves": portfolio_sql.PORTFOLIO_EQUITY_SQL,
         "portfolio_stats": portfolio_sql.PORTFOLIO_STATS_SQL,
     }.items():

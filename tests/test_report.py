@@ -1,3 +1,4 @@
+import json
 import math
 import re
 from datetime import date, timedelta
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import number_text
 from ebbtide.operators import exposure_sql, performance, performance_sql
-from ebbtide.plans import report
+from ebbtide.plans import report, report_sql
 from ebbtide.settings import AS_OF
 from ebbtide.sources import broker_sql
 from tests.helpers import (
     account,
     assert_matches_sql,
     days_ago,
+    landing_file,
     listing,
     order,
     position,
@@ -147,3 +149,68 @@ def test_a_backdated_report_uses_nothing_dated_later(spark, tmp_path, output_dir
     assert rows_of(figures, "equity", "trading_days", "high_water") == [(51_000.0, 3, 51_000.0)]
     series = spark.read.parquet(f"{output_dir}/report_equity")
     assert rows_of(series, "et_date", "equity")[-1] == (date(2026, 1, 12), 51_000.0)
+
+
+def test_each_backfilled_day_equals_a_report_made_on_that_day(spark, awkward_dir, output_dir):
+    backfill = report.report_backfill(spark, awkward_dir, output_dir)
+    assert backfill.count() == performance.daily_equity(spark, awkward_dir).count()
+
+    days = [day for day, in rows_of(backfill.select("et_date").distinct())]
+    for day in (days[0], days[len(days) // 2], days[-1]):
+        as_it_stood = f"""
+            WITH snapshots AS (FROM main.snapshots WHERE et_date <= '{day}'),
+            accounts AS (FROM ({performance_sql.DAILY_EQUITY_SQL}) WHERE et_date = '{day}')
+            SELECT * EXCLUDE (total_pnl, position_text) FROM ({report_sql.ACCOUNT_REPORT_SQL})"""
+        that_day = backfill.where(F.col("et_date") == day).drop("et_date")
+        assert_matches_sql(that_day, as_it_stood, awkward_dir)
+
+
+def test_a_backfill_of_a_range_counts_earlier_days_and_keeps_others(spark, tmp_path, output_dir):
+    report.report_backfill(spark, write_tables(tmp_path / "a", snapshots=january(1)), output_dir)
+    day = date(2026, 1, 11)
+    corrected = write_tables(tmp_path / "b", snapshots=[*january(1), snapshot(1, day, 1.0)])
+
+    redone = report.report_backfill(spark, corrected, output_dir, day, day)
+
+    assert rows_of(redone, "trading_days", "current_streak") == [(3, -1)]
+    stored = rows_of(spark.read.parquet(f"{output_dir}/report_history"), "et_date", "equity")
+    assert [equity for _, equity in stored] == [*EQUITIES[:2], 1.0, *EQUITIES[3:]]
+
+
+def test_full_history_puts_older_files_first_and_the_table_last(spark, tmp_path, output_dir):
+    def log(*entries: tuple) -> str:
+        objects = [
+            {"et_date": day, "label": label, "account": {"equity": equity}}
+            for day, label, equity in entries
+        ]
+        return json.dumps(objects)
+
+    # The cut-off file is made up for the test.
+    contents = {
+        "2026-01-09": log(("2026-01-01", "post", 49_500), ("2026-01-06", "pre", 1), (None, "x", 1)),
+        "2026-01-08": log(("2026-01-01", "post", 2), ("2026-01-06", "pre", 50_500)),
+        "2026-01-12": log(("2026-01-11", "post", 3), ("2026-01-12", "post", None)),
+        "2026-01-13": log(("2025-01-01", "post", 4))[:-1],
+    }
+    files = []
+    for day, content in contents.items():
+        files.append(landing_file("snapshot_log", content, 1, date.fromisoformat(day)))
+        (tmp_path / "logs/account_id=1").mkdir(parents=True, exist_ok=True)
+        (tmp_path / f"logs/account_id=1/log_{day}.json").write_text(content)
+    data_dir = write_tables(
+        tmp_path,
+        accounts=[account(1), account(2), account(3)],
+        snapshots=january(1)[2:] + january(2),
+        landing_files=files,
+    )
+    daily = rows_of(report.account_report(spark, data_dir), "account_id", *report.MAIN_FIGURES)
+
+    for archive_dir in (None, str(tmp_path / "logs")):
+        whole = report.full_history_report(spark, data_dir, output_dir, archive_dir=archive_dir)
+
+        first, second = rows_of(whole)
+        assert (first[:3], second[:3]) == ((1, date(2026, 1, 1), 2), (2, date(2026, 1, 1), 0))
+        assert first[4:] == pytest.approx(daily[1][1:]) and second[4:] == pytest.approx(first[4:])
+        report_dir = f"{output_dir}/full_history/report_date={AS_OF}"
+        assert spark.read.parquet(f"{report_dir}/damaged_snapshot_logs").count() == 1
+        assert spark.read.parquet(f"{report_dir}/equity").count() == 8 + 8 + 1

@@ -145,3 +145,23 @@ def test_orders_of_a_stopped_run_stay_logged_as_submitted(
         (1, 2, ["duplicate"]),
     ]
     assert queued_orders(spark, output_dir) == [(1, "A", 475), (2, "A", 237)]
+
+
+def test_audit_ties_stored_orders_to_the_brokers_answers(spark, tmp_path, output_dir, tables):
+    trading_day.rebalance_run(spark, write_tables(tmp_path / "run", **tables), output_dir)
+    today, past = f"rebal-{AS_OF}-A-open", "rebal-2026-01-05-A-scale"
+    tables["broker_orders"] += [
+        order(1, "A", id="a", client_order_id=today, qty="475", status="rejected"),
+        order(1, "A", id="b", client_order_id=today, qty="475", status="new"),
+        order(1, "A", id="c", client_order_id=past, filled_qty="4", status="expired"),
+    ]
+    data_dir = write_tables(tmp_path / "audit", **tables)
+
+    audit = trading_day.submission_audit(spark, data_dir, output_dir, run_dir=output_dir)
+
+    assert rows_of(audit) == [
+        (1, past, None, None, 1, 0, "c", "expired", 10, 4, "partial", None),
+        (1, today, "submit", 475, 2, 1, "b", "new", 475, 0, "open", True),
+        (2, today, "submit", 237, 0, 0, None, None, None, None, "not_sent", None),
+    ]
+    assert rows_of(spark.read.parquet(f"{output_dir}/rejected_orders"), "id") == [("a",)]
