@@ -1,8 +1,9 @@
 """Judge documents by their perplexity under a language model of trusted text.
 
 The model is an interpolated modified Kneser-Ney model (Chen and Goodman, 1998) over the n-grams
-of UTF-8 bytes, one per language. Bytes suit every script and leave nothing out of vocabulary. A
-word that repeats the one before it is written as a ditto mark, so that a short context sees it.
+of UTF-8 bytes, one per language. Bytes suit every script and leave nothing out of vocabulary.
+All digits count as one. The space before a repeated word becomes a ditto mark, so that even a short
+context notices stuttering.
 
 The model is a table and is never broadcast. Each shard of documents lists the distinct n-grams it
 contains, a join fetches their entries, and the shard scores its texts with those. Even the most
@@ -22,6 +23,7 @@ from ebbtide.llm import arrays, shards
 # Bytes that UTF-8 never uses: the padding before a text, its end, and the ditto mark.
 START, END, DITTO = 0xFF, 0xFE, 0xFD
 N_SYMBOLS = 255
+DIGITS_AS_ZERO = bytes.maketrans(b"123456789", b"000000000")
 # Discounts for counts of one, two and more, where a sample is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 BLOCK_BYTES = 2**20
@@ -196,10 +198,9 @@ def _grams_by_block(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, .
         words = arrays.split_words(block)
         firsts = arrays.window_starts(words.offsets, 2)
         firsts = firsts[words.hashes[firsts] == words.hashes[firsts + 1]]
-        marks = words.ends[firsts + 1] - 1
-        marked = words.data.copy()
-        marked[marks] = DITTO
-        content = arrays.cut_spans(marked, words.byte_offsets, words.ends[firsts], marks)
+        symbols = np.frombuffer(bytearray(words.data).translate(DIGITS_AS_ZERO), np.uint8)
+        symbols[words.ends[firsts]] = DITTO
+        content = arrays.binary_column(symbols, words.byte_offsets)
 
         padding = bytes([START] * (order - 1))
         data, offsets = arrays.flat_bytes(

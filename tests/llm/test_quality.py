@@ -1,5 +1,6 @@
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -12,8 +13,8 @@ from tests.llm.corpora import documents, prose
 
 def grams_of(text: str, order: int) -> list[bytes]:
     words = text.encode().split(b" ")
-    marked = [b"\xfd" if word == last else b" " + word for last, word in zip(words, words[1:])]
-    data = b"\xff" * (order - 1) + words[0] + b"".join(marked) + b"\xfe"
+    marked = [(b"\xfd" if word == last else b" ") + word for last, word in zip(words, words[1:])]
+    data = b"\xff" * (order - 1) + re.sub(b"[0-9]", b"0", words[0] + b"".join(marked)) + b"\xfe"
     return [data[start : start + order] for start in range(len(data) - order + 1)]
 
 
