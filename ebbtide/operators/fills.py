@@ -174,7 +174,7 @@ def _chain_steps(steps: DataFrame, keys: list[str], order: list[str]) -> DataFra
     """Given steps ``x -> keep * x + add``, give each the one step that sums up those before it.
 
     The result is in ``keep_before`` and ``add_before``. No window function carries such a value
-    from row to row, so sorted partitions stream through a vectorized scan, one Arrow batch at a time.
+    from row to row, so sorted partitions stream through a vectorized scan, batch by batch.
     """
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -269,7 +269,8 @@ def live_vs_backtest(
     # Days before the first snapshot are compared with nothing, so they are not spread over the
     # accounts. A symbol's first bar stays, so that every account with a portfolio has a row.
     first_snapshot = snapshots.agg(F.min("et_date")).scalar()
-    series = reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of)).where(
+    bars = load_bars(spark, data_dir, settings.lookback_start(as_of), as_of)
+    series = reversal_series(bars).where(
         (F.col("et_date") > first_snapshot) | F.col("log_return").isNull()
     )
     holdings = account_holdings(accounts, universe, weights)

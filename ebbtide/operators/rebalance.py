@@ -301,7 +301,7 @@ def auction_participation(
     quantity is more than a small share of recent daily volume, the orders will move the close.
     """
     volumes = (
-        load_bars(spark, data_dir, as_of - timedelta(days=settings.max_bar_age_days), as_of)
+        load_bars(spark, data_dir, settings.signal_start(as_of), as_of)
         .where(is_finite("volume") & (F.col("volume") > 0))
         .groupBy("symbol")
         .agg(F.avg("volume").alias("avg_volume"))
