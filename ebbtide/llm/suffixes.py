@@ -5,7 +5,7 @@ The suffix array is built by a distributed merge sort that is aware of common pr
 1. Every window of ``min_bytes`` names one position in its first half as its *anchor*, by its
    content alone. Equal windows have their anchor at the same place, and neighbouring windows
    mostly share one. Only the suffixes that start at anchors need sorting, and of these only the
-   ones whose first bytes occur more than once in the corpus.
+   ones whose first bytes occur in more than one document.
 2. Each shard sorts its suffixes into runs and front-codes them: a suffix is stored as the length
    of the prefix it has in common with the one before it, and the bytes after that.
 3. Spark exchanges the runs by bucket, and a loser tree merges each bucket's runs without looking
@@ -24,6 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,7 +81,10 @@ def remove_repeated_bytes(
 
     def count_anchors(shard_docs: pa.Table) -> pa.Table:
         data, offsets = arrays.flat_bytes(shards.in_id_order(shard_docs)[0]["text"])
-        hashes = _anchored_windows(data, offsets, min_bytes)[-1]
+        anchors, _, _, hashes = _anchored_windows(data, offsets, min_bytes)
+        order = np.argsort(hashes, kind="stable")
+        hashes, rows = hashes[order], np.searchsorted(offsets, anchors, side="right")[order]
+        hashes = hashes[arrays.run_starts(hashes) | arrays.run_starts(rows)]
         return shards.commonness_requests(shard_docs["shard"][0].as_py(), n_shards, hashes)
 
     def sort_shard(shard_docs: pa.Table, replies: pa.Table) -> pa.Table:
@@ -203,19 +207,14 @@ def _front_coded(
     tail_offsets = arrays.offsets_of(strings.shape[1] - common)[run_offsets]
     # The settled spans only have to get back to the shard, so they are shared out evenly.
     settled_offsets = np.linspace(0, len(settled), len(run_offsets)).astype(np.int64)
-    return pa.table(
-        {
-            "shard": np.full(len(firsts), shard),
-            "bucket": buckets[firsts].astype(np.int64),
-            "common": arrays.binary_column(common, run_offsets),
-            "tails": arrays.binary_column(tails, tail_offsets),
-            **{
-                name: arrays.binary_column(column, run_offsets)
-                for name, column in suffixes._asdict().items()
-            },
-            "settled": arrays.binary_column(settled, settled_offsets),
-        }
-    )
+
+    runs = {"shard": np.full(len(firsts), shard), "bucket": buckets[firsts].astype(np.int64)}
+    # Short fragments of text need an entropy coder, which Spark's default shuffle codec lacks.
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for name, values in {"common": common, "tails": tails, **suffixes._asdict()}.items():
+        column = arrays.binary_column(values, tail_offsets if name == "tails" else run_offsets)
+        runs[name] = pa.array(map(compress, column.to_pylist()), pa.binary())
+    return pa.table({**runs, "settled": arrays.binary_column(settled, settled_offsets)})
 
 
 def merge_runs(runs: list[tuple[bytes, bytes]], width: int) -> tuple[list[int], list[int]]:
@@ -268,16 +267,21 @@ def merge_runs(runs: list[tuple[bytes, bytes]], width: int) -> tuple[list[int],
 
 def _repeats_in_bucket(runs: pa.Table, width: int) -> pa.Table:
     """Merge a bucket's runs, and give each shard the byte spans that it has to cut."""
-    coded = list(zip(runs["common"].to_pylist(), runs["tails"].to_pylist()))
+    decompress = zstandard.ZstdDecompressor().decompress
+    columns = {
+        name: list(map(decompress, runs[name].to_pylist()))
+        for name in ("common", "tails", *Suffixes._fields)
+    }
+    coded = list(zip(columns["common"], columns["tails"]))
     sources, common = (np.array(values) for values in merge_runs(coded, width))
     suffix_array = np.empty(len(sources), np.int64)
     suffix_array[np.argsort(sources, kind="stable")] = np.arange(len(sources))
     suffixes = Suffixes(
-        owners=arrays.flat_bytes(runs["owners"])[0].view(np.int64),
-        anchors=arrays.flat_bytes(runs["anchors"])[0].view(np.uint32),
-        nearest=arrays.flat_bytes(runs["nearest"])[0],
-        farthest=arrays.flat_bytes(runs["farthest"])[0],
-        lead_ins=arrays.flat_bytes(runs["lead_ins"])[0].reshape(-1, width // 2),
+        owners=np.frombuffer(b"".join(columns["owners"]), np.int64),
+        anchors=np.frombuffer(b"".join(columns["anchors"]), np.uint32),
+        nearest=np.frombuffer(b"".join(columns["nearest"]), np.uint8),
+        farthest=np.frombuffer(b"".join(columns["farthest"]), np.uint8),
+        lead_ins=np.frombuffer(b"".join(columns["lead_ins"]), np.uint8).reshape(-1, width // 2),
     )
     n_repeated, spans = _repeated_windows(suffixes.take(suffix_array), common, width)
 
