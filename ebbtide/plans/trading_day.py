@@ -113,8 +113,12 @@ def rebalance_run(
     )
     finished = succeeded.select("account_id").union(markers.select("account_id")).distinct()
     configured = holdings.select("account_id").distinct()
-    launches = accounts.select(
-        "account_id", F.lit(run_time).alias("requested_at"), F.lit(dry_run).alias("dry_run")
+    launches = (
+        accounts.select("account_id")
+        .withColumns({"requested_at": F.lit(run_time), "dry_run": F.lit(dry_run)})
+        .join(configured.withColumn("is_configured", F.lit(True)), "account_id", "left")
+        .join(finished.withColumn("is_finished", F.lit(True)), "account_id", "left")
+        .checkpoint()
     )
     status = F.col("status")
     skipped_for = (
@@ -123,12 +127,8 @@ def rebalance_run(
         .when(F.col("is_finished"), "already_ran")
         .when(status != "in_window", status)
     )
-    launches = (
-        label_launches(launches, sessions, settings)
-        .join(configured.withColumn("is_configured", F.lit(True)), "account_id", "left")
-        .join(finished.withColumn("is_finished", F.lit(True)), "account_id", "left")
-        .select("account_id", skipped_for.alias("skipped_for"))
-        .checkpoint()
+    launches = label_launches(launches, sessions, settings).select(
+        "account_id", skipped_for.alias("skipped_for")
     )
     running = launches.where(F.col("skipped_for").isNull())
     holdings = holdings.join(running, "account_id", "left_semi").withColumn("as_of", F.lit(as_of))
