@@ -67,8 +67,12 @@ def break_down_holdings(holdings: DataFrame, positions: DataFrame) -> DataFrame:
         .join(positions, HOLDING_KEY, "left")
         .fillna({"side": "flat", "qty": 0})
     )
-    has_list = holdings.select("account_id").distinct()
-    unlisted = positions.join(has_list, "account_id", "left_anti").withColumn("weight", F.lit(0.0))
+    lists = holdings.select("account_id", F.lit(True).alias("has_list")).distinct()
+    unlisted = (
+        salted_join(positions, lists, ["account_id"], "symbol", how="left")
+        .where(F.col("has_list").isNull())
+        .select(*positions.columns, F.lit(0.0).alias("weight"))
+    )
     return listed.unionByName(unlisted).select(
         *HOLDING_KEY, "weight", "side", "qty", "avg_entry_price", "market_value", "unrealized_pl"
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import is_finite, market_date
+from ebbtide.functions.skew import salted_join
 from ebbtide.settings import AS_OF
 from ebbtide.sources.bars import load_bars
 from ebbtide.sources.broker import load_orders, typed_positions
@@ -372,17 +373,16 @@ def execution_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         & F.col("side").isin("buy", "sell")
         & (qty > 0)
     )
-    used = ["symbol", "created_at", "side", "qty", "filled_qty", "filled_avg_price"]
-    auction_orders = auction_orders.select(used).checkpoint()
-    first_order_day = auction_orders.agg(market_date(F.min("created_at"))).first()[0]
+    used = ["id", "symbol", "side", "qty", "filled_qty", "filled_avg_price"]
+    dated = auction_orders.select(*used, market_date("created_at").alias("et_date")).checkpoint()
+    first_order_day = dated.agg(F.min("et_date")).first()[0]
     closes = load_bars(spark, data_dir, first_order_day).select("symbol", "et_date", "close")
 
     price = F.col("filled_avg_price")
     value = F.when((filled_qty > 0) & (price > 0), filled_qty * close)
     slippage = (price / close - 1) * F.when(F.col("side") == "buy", 10_000).otherwise(-10_000)
     return (
-        auction_orders.withColumn("et_date", market_date("created_at"))
-        .join(closes, ["symbol", "et_date"], "left")
+        salted_join(dated, closes, ["symbol", "et_date"], spread_by="id", how="left")
         .groupBy("symbol", F.trunc("et_date", "month").alias("month_start"))
         .agg(
             F.count("*").alias("n_orders"),
