@@ -1,9 +1,10 @@
 """Judge documents by their perplexity under a language model of trusted text.
 
 The model is an interpolated modified Kneser-Ney model (Chen and Goodman, 1998) over the n-grams
-of UTF-8 bytes, one per language. Bytes suit every script and leave nothing out of vocabulary.
-All digits count as one. The space before a repeated word becomes a ditto mark, so that even a short
-context notices stuttering.
+of UTF-8 bytes, which suit every script and leave nothing out of vocabulary. All digits count as
+one. The space before a repeated word becomes a ditto mark, so that even a short context notices
+stuttering. One model covers all languages, so a foreign quotation does not condemn a text, and
+each language has its own threshold.
 
 The model is a table and is never broadcast. Each shard of documents lists the distinct n-grams it
 contains, a join fetches their entries, and the shard scores its texts with those. Even the most
@@ -29,46 +30,29 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 BLOCK_BYTES = 2**20
 
 
-def train_language_model(trusted: DataFrame, order: int = 4) -> DataFrame:
-    """Estimate the model from the ``lang`` and ``text`` of all trusted rows.
+def estimate_model(longest: DataFrame, order: int) -> DataFrame:
+    """Estimate the model from each shard's ``count`` of each ``gram`` of full length.
 
-    Returns ``lang``, ``gram``, ``mass`` and ``backoff``. A gram is a 1 followed by its bytes, read
+    Returns ``gram``, ``mass`` and ``backoff``. A gram is a 1 followed by its bytes, read
     as a base-256 number. The probability of its last byte is its ``mass``, plus the ``backoff``
     of the bytes before it times the probability under a context that is one byte shorter.
     """
-    if not 2 <= order <= 7:
-        raise ValueError("order must lie between 2 and 7")
-
-    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang in batch["lang"].unique():
-                texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-                grams, counts = _gram_counts(texts, order)
-                columns = {"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts}
-                yield pa.record_batch(columns)
-
-    longest = shards.checkpoint_and_release(
-        trusted.where(F.col("text") != "")
-        .select(F.coalesce("lang", F.lit("")).alias("lang"), "text")
-        .mapInArrow(count_grams, "lang string, gram long, count long")
-        .groupBy("lang", "gram")
-        .agg(F.sum("count").alias("count"))
-    )
-
     # A shorter gram counts once for each different byte that was seen before it.
     endings = [
         F.struct(
             F.lit(length).alias("length"),
             _last_bytes(F.col("gram"), length).alias("gram"),
-            _last_bytes(F.col("gram"), length + 1).alias("extended"),
+            (F.shiftright("gram", 8 * length) % 256).alias("byte_before"),
         )
-        for length in range(1, order)
+        for length in range(1, order + 1)
     ]
+    n_continued = F.size(F.collect_set("byte_before"))
     counts = (
-        longest.select("lang", F.inline(F.array(*endings)))
-        .groupBy("lang", "length", "gram")
-        .agg(F.size(F.collect_set("extended")).cast("long").alias("count"))
-        .unionByName(longest.withColumn("length", F.lit(order)))
+        longest.groupBy("gram")
+        .agg(F.sum("count").alias("count"))
+        .select("count", F.inline(F.array(*endings)))
+        .groupBy("length", "gram")
+        .agg(F.when(F.col("length") == order, F.sum("count")).otherwise(n_continued).alias("count"))
     )
 
     seen = {times: F.count_if(F.col("count") == times) for times in (1, 2, 3, 4)}
@@ -77,14 +61,14 @@ def train_language_model(trusted: DataFrame, order: int = 4) -> DataFrame:
     for times, fallback in enumerate(FALLBACK_DISCOUNTS, start=1):
         estimate = times - (times + 1) * scale * F.try_divide(seen[times + 1], seen[times])
         estimates.append(F.when((estimate > 0) & (estimate < times), estimate).otherwise(fallback))
-    discounts = counts.groupBy("lang", "length").agg(F.array(*estimates).alias("discounts"))
+    discounts = counts.groupBy("length").agg(F.array(*estimates).alias("discounts"))
 
-    # A context has at most one row for each byte that can follow it.
-    same_context = Window.partitionBy("lang", "context")
+    # The discounts are one row per length. A context has at most one row per byte after it.
+    same_context = Window.partitionBy("context")
     discount = F.element_at("discounts", F.least("count", F.lit(3)).cast("int"))
     total = F.sum("count").over(same_context)
     weighted = (
-        counts.join(discounts, ["lang", "length"])
+        counts.join(F.broadcast(discounts), "length")
         .withColumn("context", F.shiftright("gram", 8))
         .withColumn("mass", (F.col("count") - discount) / total)
         .withColumn("backoff", F.sum(discount).over(same_context) / total)
@@ -94,31 +78,39 @@ def train_language_model(trusted: DataFrame, order: int = 4) -> DataFrame:
         F.struct(F.col("context").alias("gram"), F.lit(0.0).alias("mass"), "backoff"),
     )
     return (
-        weighted.select("lang", F.inline(entries))
-        .groupBy("lang", "gram")
+        weighted.select(F.inline(entries))
+        .groupBy("gram")
         .agg(F.max("mass").alias("mass"), F.min("backoff").alias("backoff"))
     )
 
 
 def score_perplexity(
-    docs: DataFrame, model: DataFrame, order: int = 4, shard_bytes: int = 32 * 2**20
+    docs: DataFrame, trusted: DataFrame, order: int = 4, shard_bytes: int = 24 * 2**20
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``lang`` and ``perplexity`` per byte, under a model of that order.
+    """Each row's ``doc_id``, ``lang`` and ``perplexity`` per byte.
 
-    A null language is the language "". A null or empty text has no perplexity. In a language that
-    the model does not know, all symbols are equally likely.
+    The model is trained on all rows whose ``doc_id`` is in ``trusted``. Training and scoring read
+    the same shuffle of the texts. A null language is the language "". A null or empty text has no
+    perplexity. Without any trusted text, all symbols are equally likely.
     """
+    if not 2 <= order <= 7:
+        raise ValueError("order must lie between 2 and 7")
     texts = docs.select(
         F.col("doc_id").cast("long"), F.coalesce("lang", F.lit("")).alias("lang"), "text"
     )
-    by_shard = shards.deal_into_shards(texts, shard_bytes)[0].groupBy("shard", "lang")
+    sharded, _ = shards.deal_into_shards(texts, shard_bytes)
+    by_shard = sharded.groupBy("shard")
+
+    def count_trusted(shard_docs: pa.Table, trusted_ids: pa.Table) -> pa.Table:
+        is_trusted = pc.is_in(shard_docs["doc_id"], trusted_ids["doc_id"])
+        grams, counts = _gram_counts(shard_docs["text"].filter(is_trusted), order)
+        return pa.table({"gram": grams, "count": counts})
 
     def list_grams(shard_docs: pa.Table) -> pa.Table:
         longest, _ = _gram_counts(shard_docs["text"], order)
         grams = np.concatenate([_last_bytes(longest, length) for length in range(1, order + 1)])
         grams = np.union1d(grams, grams >> 8)
-        key = {name: pa.repeat(shard_docs[name][0], len(grams)) for name in ("shard", "lang")}
-        return pa.table({**key, "gram": grams})
+        return pa.table({"shard": pa.repeat(shard_docs["shard"][0], len(grams)), "gram": grams})
 
     def score_shard(shard_docs: pa.Table, entries: pa.Table) -> pa.Table:
         entries = entries.sort_by("gram")
@@ -145,31 +137,41 @@ def score_perplexity(
         scored = shard_docs.select(["doc_id", "lang"])
         return scored.append_column("perplexity", pa.concat_arrays(perplexities))
 
-    wanted = by_shard.applyInArrow(list_grams, "shard long, lang string, gram long")
-    fetched = wanted.join(model, ["lang", "gram"]).groupBy("shard", "lang")
+    # The aliases let Spark tell the two sides of the cogroup apart.
+    training = (
+        sharded.where(F.col("text") != "")
+        .select(F.col("doc_id").alias("doc_id"), F.col("shard").alias("shard"))
+        .join(trusted, "doc_id", "left_semi")
+    )
+    counts = by_shard.cogroup(training.groupBy("shard")).applyInArrow(
+        count_trusted, "gram long, count long"
+    )
+    wanted = by_shard.applyInArrow(list_grams, "shard long, gram long")
+    fetched = wanted.join(estimate_model(counts, order), "gram").groupBy("shard")
     return by_shard.cogroup(fetched).applyInArrow(
         score_shard, "doc_id long, lang string, perplexity double"
     )
 
 
 def classify_quality(
-    docs: DataFrame, trusted: DataFrame, order: int = 4, spreads: float = 3.0, margin: float = 1.5
+    docs: DataFrame, trusted: DataFrame, order: int = 4, spreads: float = 3.0, margin: float = 2.0
 ) -> DataFrame:
     """Each row's ``doc_id``, ``lang``, ``perplexity``, its language's ``threshold``, and ``keep``.
 
-    The threshold comes from the quartiles of log perplexity over all documents of the language,
-    with copies counted once. It lies ``spreads`` interquartile ranges above the upper quartile,
-    and at least a factor of ``margin`` above it. Unlike a fixed share, this rejects nothing from a
-    clean corpus. It assumes that under a quarter of a language's different texts are junk.
+    ``trusted`` holds the ``doc_id`` of each row to learn from. The threshold comes from the
+    quartiles of log perplexity over all documents of the language, with copies counted once. It
+    lies ``spreads`` interquartile ranges above the upper quartile, and at least a factor of
+    ``margin`` above it. Unlike a fixed share, this need not reject anything from a clean corpus.
+    It assumes that under a quarter of a language's different texts are junk.
 
-    A null or empty text is rejected. A null language is the language "", and a language without
-    trusted text keeps all its texts. A perplexity equal to the threshold is kept. Repeated rows
+    A null or empty text is rejected. A null language is the language "". Without any trusted
+    text, all other texts are kept. A perplexity equal to the threshold is kept. Repeated rows
     and rows without an id each get a row. Other columns are ignored, and no rows give no rows.
     """
-    model = train_language_model(trusted, order)
-    scores = shards.checkpoint_and_release(score_perplexity(docs, model, order))
+    scores = shards.checkpoint_and_release(score_perplexity(docs, trusted, order))
 
-    # Rounding bounds the number of different values that the exact quantiles have to count.
+    # Rounding bounds the number of different values that the exact quantiles have to count. The
+    # checkpoint lets Spark see how small the thresholds are, or else split the join by language.
     quartiles = F.percentile(F.round("surprise", 3), [0.25, 0.75])
     headroom = F.greatest(spreads * (quartiles[1] - quartiles[0]), F.log(F.lit(margin)))
     thresholds = (
@@ -177,6 +179,7 @@ def classify_quality(
         .distinct()
         .groupBy("lang")
         .agg(F.exp(quartiles[1] + headroom).alias("threshold"))
+        .checkpoint()
     )
     keep = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))
     return scores.join(thresholds, "lang").select(
@@ -212,9 +215,9 @@ def _grams_by_block(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, .
 
 
 def _gram_counts(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct grams of full length in one or more texts, and how often each occurs."""
+    """The distinct grams of full length in the texts, and how often each occurs."""
     tallies = [(grams, np.bincount(slots)) for grams, slots, _ in _grams_by_block(texts, order)]
-    grams, counts = (np.concatenate(column) for column in zip(*tallies))
+    grams, counts = np.hstack([np.zeros((2, 0), np.int64), *tallies])
     grams, slots = np.unique(grams, return_inverse=True)
     is_predicted = grams % 256 != START
     return grams[is_predicted], np.bincount(slots, counts).astype(np.int64)[is_predicted]
@@ -224,5 +227,4 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every document, trusting all those that ``labels`` gives a quality of 1."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    trusted = docs.join(labels.where(F.col("quality") == 1), "doc_id", "left_semi")
-    return classify_quality(docs, trusted)
+    return classify_quality(docs, labels.where(F.col("quality") == 1))

@@ -52,20 +52,21 @@ def test_perplexity_matches_the_textbook_formula(spark, order):
         lang: [" ".join(prose(rng, 60, vocabulary)) for _ in range(5)]
         for lang, vocabulary in [("a", 9), ("b", 900)]
     }
-    trusted = [(0, text, lang) for lang, texts in training.items() for text in texts]
+    trusted = [(99, text, lang) for lang, texts in training.items() for text in texts]
     texts = [" ".join(prose(rng, 40, 50)), "x", "漢 漢 漢 \0", training["a"][0]]
     rows = [(n, texts[n % 4], "abc"[n // 4]) for n in range(12)]
 
-    model = quality.train_language_model(documents(spark, trusted, "lang string"), order)
-    scored = quality.score_perplexity(documents(spark, rows, "lang string"), model, order)
+    docs = documents(spark, rows + trusted, "lang string")
+    scored = quality.score_perplexity(docs, docs.where(F.col("doc_id") == 99), order)
 
-    expected = []
-    for _, text, lang in rows:
-        probability, grams = textbook_model(training.get(lang, []), order), grams_of(text, order)
+    expected, probability = [], textbook_model(training["a"] + training["b"], order)
+    for _, text, _ in rows:
+        grams = grams_of(text, order)
         expected.append(math.exp(-sum(math.log(probability(gram)) for gram in grams) / len(grams)))
         all_symbols = [grams[-1][:-1] + bytes([byte]) for byte in range(255)]
         assert sum(map(probability, all_symbols)) == pytest.approx(1)
-    assert [row[1] for row in rows_of(scored, "doc_id", "perplexity")] == pytest.approx(expected)
+    perplexities = [row[1] for row in rows_of(scored, "doc_id", "perplexity")]
+    assert perplexities[: len(rows)] == pytest.approx(expected)
 
 
 def test_held_out_labels_are_predicted(spark, sample_dir):
@@ -84,18 +85,20 @@ def test_odd_rows_and_a_large_group_of_junk_copies(spark):
     rng = random.Random(1)
     clean = [(n, " ".join(prose(rng, 300, 60)), "en") for n in range(30)]
     clean += [clean[0], (None, clean[1][1], "en"), (30, " ".join(prose(rng, 400_000, 60)), "en")]
-    unjudged = [(40, "no language", None), (41, "unseen ###", "xx"), (42, "language", "xx")]
+    other_languages = [(40, "no language", None), (41, "unseen ###", "xx"), (42, "language", "xx")]
     junk = [(50, None, "en"), (51, "", None), (52, None, "yy")]
     junk += [(100 + n, "$$$ ### !!!", "en") for n in range(40)]
-    docs = documents(spark, clean + unjudged + junk, "lang string")
+    docs = documents(spark, clean + other_languages + junk, "lang string")
 
     verdicts = quality.classify_quality(docs, docs.where(F.col("doc_id") < 15))
 
     assert Counter(rows_of(verdicts, "doc_id", "keep")) == Counter(
-        [(row[0], True) for row in clean + unjudged] + [(row[0], False) for row in junk]
+        [(row[0], True) for row in clean + other_languages] + [(row[0], False) for row in junk]
     )
 
 
-def test_empty_table(spark):
+def test_empty_tables(spark):
     nothing = documents(spark, [], "lang string")
+    untrained = quality.classify_quality(documents(spark, [(1, "#", "en")], "lang string"), nothing)
+    assert rows_of(untrained, "perplexity", "keep") == [(pytest.approx(255), True)]
     assert quality.classify_quality(nothing, nothing).collect() == []
