@@ -29,7 +29,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """
     docs = docs.select(DOCUMENT_COLUMNS)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    trusted = docs.join(labels.where(F.col("quality") == 1), "doc_id", "left_semi")
+    trusted = labels.where(F.col("quality") == 1)
     rejected = classify_quality(docs, trusted).where(~F.col("keep"))
     return docs.join(rejected, "doc_id", "left_anti")
 
@@ -111,5 +111,5 @@ if __name__ == "__main__":
     parser.add_argument("data_dir")
     parser.add_argument("output_dir")
     arguments = parser.parse_args()
-    session = SparkSession.builder.appName("corpus_pipeline").getOrCreate()
+    session = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
     run(session, arguments.data_dir, arguments.output_dir)
