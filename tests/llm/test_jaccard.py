@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ebbtide.llm import jaccard
 from tests.helpers import rows_of
@@ -50,15 +51,20 @@ def test_classes_and_link_counts_match_brute_force(spark, width, percent, sizes)
     assert rows_of(result) == compare_all_pairs(rows, width, percent)
 
 
-def test_pivots_cut_a_crowded_region_without_losing_a_link(spark, monkeypatch):
-    # All words are common, so rarity leaves these clusters in shared regions.
-    rng = random.Random(3)
-    vocabulary = [f"w{number}" for number in range(90)]
-    centres = [rng.sample(vocabulary, 20) for _ in range(150)]
-    rows = [
-        (doc_id, " ".join(rng.sample(rng.choice(centres), 19) + rng.sample(vocabulary, doc_id % 3)))
-        for doc_id in range(900)
-    ]
+def test_pivots_alone_cut_a_crowded_region_without_losing_a_link(spark, monkeypatch):
+    def one_region(sets):
+        return sets.select(
+            F.lit("all").alias("region"),
+            "doc_id",
+            "n_shingles",
+            F.array().cast("array<long>").alias("earlier_pivots"),
+            F.lit(0).cast("long").alias("guest_levels"),
+        )
+
+    monkeypatch.setattr(jaccard, "_first_regions", one_region)
+    # Excerpts of one text lie along a line, so that cells can be cut again and again.
+    starts = random.Random(3).sample(range(500), 300)
+    rows = [(start * 7 % 500, " ".join(map(str, range(start, start + 400)))) for start in starts]
     leaves = []
     find_leaves = jaccard._leaf_regions
 
@@ -68,9 +74,9 @@ def test_pivots_cut_a_crowded_region_without_losing_a_link(spark, monkeypatch):
 
     monkeypatch.setattr(jaccard, "_leaf_regions", recorded)
 
-    result = jaccard.similarity_classes(documents(spark, rows), 1, 88, leaf_size=8)
+    result = jaccard.similarity_classes(documents(spark, rows), 1, 99, leaf_size=8)
 
-    assert rows_of(result) == compare_all_pairs(rows, 1, 88)
+    assert rows_of(result) == compare_all_pairs(rows, 1, 99)
     placements = rows_of(leaves[0], "region", "guest_levels")
     assert max(region.count("/") for region, _ in placements) >= 2
     assert any(guest_levels for _, guest_levels in placements)
