@@ -32,8 +32,6 @@ from pyspark.sql import functions as F
 from ebbtide.llm import arrays, shards
 
 RUN_SUFFIXES = 200_000
-# The commonness, as ``shards.answer_commonness`` measures it, of about 235 occurrences.
-VERY_COMMON = 63
 
 RUN_SCHEMA = (
     "shard long, bucket long, common binary, tails binary, owners binary, anchors binary, "
@@ -62,13 +60,17 @@ class Suffixes(NamedTuple):
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 50, shard_bytes: int = shards.SHARD_BYTES
+    docs: DataFrame,
+    min_bytes: int = 50,
+    shard_bytes: int = shards.SHARD_BYTES,
+    hot_docs: int = 4_096,
 ) -> DataFrame:
     """Cut every byte inside a string of ``min_bytes`` that a document with a smaller id holds too.
 
     Returns one row per input row: ``doc_id``, the ``kept`` bytes, the input's ``n_bytes``, and
     the maximal ``removed_spans``, ends excluded. Texts are taken as UTF-8, and a cut may fall
-    inside a character, which is why ``kept`` is binary.
+    inside a character, which is why ``kept`` is binary. An anchor is very common from about
+    ``hot_docs`` documents on. That and ``shard_bytes`` change only the cost.
 
     A null text is empty. Rows with the same id are not earlier than each other, and rows without
     an id come after all others. Other columns are ignored, and no rows give no rows.
@@ -88,7 +90,7 @@ def remove_repeated_bytes(
         return shards.commonness_requests(shard_docs["shard"][0].as_py(), n_shards, hashes)
 
     def sort_shard(shard_docs: pa.Table, replies: pa.Table) -> pa.Table:
-        return pa.concat_tables(_sorted_runs(shard_docs, replies, min_bytes, 2 * n_shards))
+        return pa.concat_tables(_sorted_runs(shard_docs, replies, min_bytes, n_shards, hot_docs))
 
     def merge_bucket(runs: pa.Table) -> pa.Table:
         return _repeats_in_bucket(runs, min_bytes)
@@ -152,7 +154,7 @@ def _anchored_windows(data: np.ndarray, offsets: np.ndarray, width: int) -> tupl
 
 
 def _sorted_runs(
-    shard_docs: pa.Table, replies: pa.Table, width: int, n_buckets: int
+    shard_docs: pa.Table, replies: pa.Table, width: int, n_buckets: int, hot_docs: int
 ) -> Iterator[pa.Table]:
     """Sort a shard's candidate suffixes, a bounded number at a time, into one run per bucket."""
     shard = shard_docs["shard"][0].as_py()
@@ -160,7 +162,8 @@ def _sorted_runs(
     data, offsets = arrays.flat_bytes(shard_docs["text"])
     all_anchors, all_firsts, all_lasts, hashes = _anchored_windows(data, offsets, width)
     commonness = shards.read_answers(replies)[np.unique(hashes, return_inverse=True)[1]]
-    n_suffixes = np.where(commonness >= VERY_COMMON, all_lasts - all_firsts + 1, commonness > 0)
+    is_hot = commonness > 8 * np.log2(hot_docs)
+    n_suffixes = np.where(is_hot, all_lasts - all_firsts + 1, commonness > 0)
 
     reach = width // 2
     padded = np.pad(data, (reach, width))
@@ -169,7 +172,7 @@ def _sorted_runs(
     cuts = np.flatnonzero(np.diff(np.cumsum(n_suffixes) // RUN_SUFFIXES))
     for low, high in pairwise([0, *cuts, len(n_suffixes)]):
         rows = np.repeat(np.arange(low, high), n_suffixes[low:high])
-        stands_alone = commonness[rows] >= VERY_COMMON
+        stands_alone = is_hot[rows]
         firsts = arrays.ranges(all_firsts[low:high], n_suffixes[low:high])
         lasts = np.where(stands_alone, firsts, all_lasts[rows])
         anchors = np.where(stands_alone, firsts, all_anchors[rows])

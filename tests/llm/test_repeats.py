@@ -72,7 +72,7 @@ def test_repeated_bytes_match_brute_force(spark, width):
         (1_000 + n, f"{rng.randrange(30):06} {line} {rng.randrange(30):06}") for n in range(400)
     ]
 
-    result = suffixes.remove_repeated_bytes(documents(spark, rows), width, shard_bytes=20_000)
+    result = suffixes.remove_repeated_bytes(documents(spark, rows), width, 20_000, hot_docs=30)
 
     assert expected_cuts(as_bytes(rows), width) == Counter(
         (doc_id, n_bytes, tuple(kept), tuple(spans))
