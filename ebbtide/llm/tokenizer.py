@@ -26,7 +26,7 @@ DEFAULT_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Token ids lie below this, which also bounds the broadcast. It pads rows and means "no merge".
 NO_TOKEN = 2**20
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 2 * 2**20
 MATRIX_WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128, 256, 512)
 
 
@@ -86,11 +86,10 @@ def encode_texts(
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary, splitter = Vocabulary(*shared.value), regex.compile(split_pattern)
+        vocabulary = Vocabulary(*shared.value)
         for texts in batches:
             for block in arrays.text_blocks(texts, BLOCK_BYTES):
-                split = [splitter.findall(text or "") for text in block.to_pylist()]
-                split = pa.array(split, pa.list_(pa.string()))
+                split = _split_texts(block, split_pattern)
                 pieces = split.flatten().cast(pa.binary()).dictionary_encode()
                 encoded = _encode_pieces(pieces.dictionary, vocabulary).take(pieces.indices)
                 yield pa.ListArray.from_arrays(encoded.offsets.take(split.offsets), encoded.values)
@@ -121,6 +120,15 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", decode("token_ids"))
 
 
+def _split_texts(texts: pa.Array, split_pattern: str) -> pa.Array:
+    """Each text's pieces. As Python strings they are ten times larger, so few exist at a time."""
+    splitter, split = regex.compile(split_pattern), []
+    for some in arrays.text_blocks(texts, 2**16):
+        pieces = [splitter.findall(text or "") for text in some.to_pylist()]
+        split.append(pa.array(pieces, pa.list_(pa.string())))
+    return pa.concat_arrays(split)
+
+
 def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """The token ids of each piece. A piece that is a token itself is not merged up from bytes."""
     data, offsets = arrays.flat_bytes(pieces)
