@@ -142,7 +142,7 @@ def account_report(
 
     History comes from the JSON log in ``snapshot_log_dir``, or else from the snapshots table. Each
     table below is written to ``<output_dir>/<table>/report_date=<date>``, so a rerun replaces only
-    its own date.
+    its own date. See ``load_orders`` for ``history_dir``.
 
     - ``report_equity``: equity, high-water mark and drawdown by date
     - ``report_holdings``: weights next to positions

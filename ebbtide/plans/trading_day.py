@@ -80,7 +80,8 @@ def rebalance_run(
     - ``run_markers`` for completed accounts
 
     Markers are written last, so the next launch redoes whatever failed or was stopped midway. A
-    dry run only needs an open market, and writes the log and the outcomes but nothing else.
+    dry run only needs an open market, and writes the log and the outcomes but nothing else. See
+    ``load_orders`` for ``history_dir``.
     """
     output_dir = output_dir or new_output_dir(spark, "rebalance_run")
     ensure_checkpoint_dir(spark)

@@ -124,7 +124,7 @@ def snapshot_capture(
     """Log the state of every account in ``snapshot_log`` and return the new entries from there.
 
     The entries come after all earlier ones. Repeating a capture with the same label and time only
-    adds the accounts that it missed before.
+    adds the accounts that it missed before. See ``load_orders`` for ``history_dir``.
     """
     if label not in SNAPSHOT_LABELS:
         raise ValueError(f"label must be one of {', '.join(SNAPSHOT_LABELS)}, not {label!r}")
