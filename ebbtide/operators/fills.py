@@ -47,9 +47,11 @@ def with_running_sum(
 ) -> DataFrame:
     """Add ``name``: the sum of ``column`` over a key's rows up to and including each.
 
-    By default these are a position's fills. ``order`` has to begin with a timestamp.
+    By default these are a position's fills. ``order`` has to begin with a timestamp. The rows
+    are needed twice, for the subtotals and for themselves, so they are checkpointed first.
     """
-    rows = rows.withColumn("minute", F.floor(F.unix_seconds(order[0]) / 60))
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows = rows.withColumn("minute", F.floor(F.unix_seconds(order[0]) / 60)).checkpoint()
 
     earlier_minutes = (
         Window.partitionBy(*keys).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
@@ -158,7 +160,6 @@ def cash_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
             "trade_cash",
         )
         .withColumn("unexplained", F.col("cash_change") - F.col("trade_cash"))
-        .checkpoint()
     )
 
     verdict = (
@@ -254,17 +255,13 @@ def round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     trip and starts the next. A trip that is still open has no end and no profit yet. Fills without
     a price are left out.
     """
-    ensure_checkpoint_dir(spark)
     orders = load_orders(spark, data_dir)
 
     price, traded, position = F.col("price"), F.col("signed_qty"), F.col("position_qty")
     held = position - traded
     crosses_zero = F.signum(held) * F.signum(position) < 0
-    ledger = (
-        with_running_sum(recorded_fills(orders).where(price > 0), "signed_qty", "position_qty")
-        .withColumn("starts_trip", ((held == 0) | crosses_zero).cast("int"))
-        .checkpoint()
-    )
+    ledger = with_running_sum(recorded_fills(orders).where(price > 0), "signed_qty", "position_qty")
+    ledger = ledger.withColumn("starts_trip", ((held == 0) | crosses_zero).cast("int"))
     numbered = with_running_sum(ledger, "starts_trip", "trip_no")
 
     own_leg = F.struct(
