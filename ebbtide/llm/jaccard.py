@@ -10,8 +10,9 @@ the whole corpus into every window. The first level therefore picks its pivots b
 within the radius must share one of their rarest shingles. The first document with such a shingle
 is its pivot, and a document enters the regions of only those pivots.
 
-A region so tight that no pivots can cut it is compared in tiles of bounded size. That work grows
-with the square of the number of different sets in it, though pairs never become rows.
+A region so tight that no pivots can cut it is measured against its centre. The sets near the centre
+are certain to be linked, and form a core whose members are never compared with each other. The
+other sets are compared with the whole region in tiles of bounded size. Pairs never become rows.
 """
 
 from functools import reduce
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.graphs import connected_components
+from ebbtide.functions.skew import salted_join, with_group_totals
 from ebbtide.llm import arrays, shards
 
 N_PIVOTS = 8
@@ -36,12 +38,14 @@ MATRIX_CELLS = 2**22
 SET_SCHEMA = (
     "doc_id long, n_shingles long, set_key binary, shingles array<long>, rarest array<long>"
 )
+LINK_SCHEMA = "doc_id long, root long, n_links long"
 
 
 def similarity_classes(
     docs: DataFrame,
     shingle_words: int = 5,
     min_percent: int = 80,
+    count_links: bool = True,
     leaf_size: int = 32,
     part_size: int = 1_024,
     shard_bytes: int = shards.SHARD_BYTES,
@@ -52,9 +56,11 @@ def similarity_classes(
     links lead to, and ``n_links``, the number of documents linked to it directly. Words lie between
     ASCII white space, with A to Z folded; shingles are told apart by 64-bit hashes. Regions above
     ``leaf_size`` are cut by pivots, and a tile holds two parts of about ``part_size`` documents.
-    These two and ``shard_bytes`` change only the cost.
+    These two and ``shard_bytes`` change only the cost. Without ``count_links`` there is no
+    ``n_links``, and the same classes cost less where near copies form large groups.
 
     A text with too few words is one shingle. A null or blank text has none and links to nothing.
+    A very long text counts in full, and a similarity of exactly ``min_percent`` is a link.
     Rows without an id are left out, and of rows with the same id the first text in byte order
     counts. Other columns are ignored, and no rows give no rows.
     """
@@ -77,8 +83,13 @@ def similarity_classes(
         all_sets.where(may_link).drop("set_key").join(twins.select("doc_id", "n_twins"), "doc_id")
     )
 
-    members = _leaf_regions(_first_regions(sets), sets, 1 - min_percent / 100, leaf_size)
-    found = shards.checkpoint_and_release(_join_regions(members, sets, min_percent, part_size))
+    radius = 1 - min_percent / 100
+    members = _leaf_regions(_first_regions(sets), sets, radius, leaf_size).checkpoint()
+    cores = shards.checkpoint_and_release(
+        _cores(members, sets, min_percent, part_size, count_links)
+    )
+    tiles = _tiles(members, cores, part_size)
+    found = shards.checkpoint_and_release(_join_tiles(tiles, sets, min_percent)).unionByName(cores)
     links = found.where(F.col("root") < F.col("doc_id")).select("doc_id", "root")
     degrees = found.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
 
@@ -92,15 +103,13 @@ def similarity_classes(
         .where(F.col("n_links") > 0)
         .checkpoint()
     )
+    counted = [F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []
     return (
         all_sets.where(may_link)
         .join(classes, "set_key", "left")
         .unionByName(all_sets.where(~may_link), allowMissingColumns=True)
         .select(
-            "doc_id",
-            "n_shingles",
-            F.coalesce("root", "doc_id").alias("component_id"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"), *counted
         )
     )
 
@@ -279,51 +288,145 @@ def _voronoi_cells(members: DataFrame, sets: DataFrame, radius: float, level: in
     )
 
 
-def _join_regions(
-    members: DataFrame, sets: DataFrame, min_percent: int, part_size: int
+def _cores(
+    members: DataFrame, sets: DataFrame, min_percent: int, part_size: int, count_links: bool
 ) -> DataFrame:
-    """Compare the pairs that each region answers for, one pair of its parts at a time.
+    """The sets of large regions whose links follow from their distance to the region's centre.
+
+    The centre has the shingles that most of the sets have, so it is under twice their mean size.
+    Two sets share at least the centre less what each lacks of it, and their union is at most the
+    centre plus what each adds. They are therefore linked if their deviations together stay within
+    the centre's allowance. With ``count_links``, that holds for every two sets of a core. Without,
+    it need only hold for each set and the most central one, which makes the core much wider.
+
+    Returns ``doc_id``, the core's smallest id as ``root``, and its other documents as ``n_links``.
+    """
+    # A set may lie in several regions, but can join only the core of the largest.
+    homes = (
+        members.where(F.col("size") > part_size)
+        .groupBy("doc_id")
+        .agg(F.max(F.struct("size", "region")).region.alias("region"))
+    )
+    if homes.isEmpty():
+        return members.sparkSession.createDataFrame([], LINK_SCHEMA).limit(0)
+
+    homes = with_group_totals(homes, ["region"], "doc_id", {"n_sets": (F.sum, F.lit(1))})
+    residents = shards.checkpoint_and_release(sets.drop("rarest").join(homes, "doc_id"))
+    centres = (
+        residents.select("region", "n_sets", F.explode("shingles").alias("shingle"))
+        .groupBy("region", "n_sets", "shingle")
+        .count()
+        .where(2 * F.col("count") > F.col("n_sets"))
+        .groupBy("region")
+        .agg(F.collect_list("shingle").alias("centre"), F.count("*").alias("centre_size"))
+    )
+    lacks, adds = F.col("centre_size") - F.col("common"), F.col("n_shingles") - F.col("common")
+    measured = (
+        salted_join(residents, centres, ["region"], "doc_id", rows_per_slice=part_size)
+        .withColumn("common", F.size(F.array_intersect("shingles", "centre")))
+        .select(
+            "region",
+            "doc_id",
+            "n_twins",
+            (100 * lacks + min_percent * adds).alias("deviation"),
+            ((100 - min_percent) * F.col("centre_size")).alias("allowance"),
+        )
+        .checkpoint()
+    )
+
+    deviation = partner_deviation = F.col("deviation")
+    if not count_links:
+        measured = with_group_totals(measured, ["region"], "doc_id", {"least": (F.min, deviation)})
+        partner_deviation = F.col("least")
+    central = measured.where(deviation + partner_deviation <= F.col("allowance"))
+    totals = {"root": (F.min, F.col("doc_id")), "n_documents": (F.sum, F.col("n_twins"))}
+    return with_group_totals(central, ["region"], "doc_id", totals).select(
+        "doc_id", "root", (F.col("n_documents") - F.col("n_twins")).alias("n_links")
+    )
+
+
+def _tiles(members: DataFrame, cores: DataFrame, part_size: int) -> DataFrame:
+    """Cut each region into parts, and list its members once for every pair of parts to compare.
+
+    The region's largest core fills the last parts, and no tile is made of two of those. A set
+    outside all cores is a ``core`` by itself.
+    """
+    members = members.join(cores.select("doc_id", F.col("root").alias("core")), "doc_id", "left")
+    largest_cores = (
+        members.where(F.col("core").isNotNull())
+        .groupBy("region", "core")
+        .agg(F.count("*").alias("size"), F.sum("n_shingles").alias("volume"))
+        .groupBy("region")
+        .agg(F.max(F.struct("size", "volume", "core")).alias("largest"))
+        .checkpoint()
+    )
+
+    def n_parts(size: Column, volume: Column) -> Column:
+        return F.ceil(F.greatest(size / part_size, volume / PART_SHINGLES))
+
+    core_size = F.coalesce("largest.size", F.lit(0))
+    core_volume = F.coalesce("largest.volume", F.lit(0))
+    n_inner = n_parts(core_size, core_volume)
+    n_outer = n_parts(F.col("size") - core_size, F.col("volume") - core_volume)
+    is_inner, draw = F.col("core") == F.col("largest.core"), F.xxhash64("doc_id")
+    part = F.when(is_inner, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer))
+    n_other_parts = F.when(is_inner, n_outer).otherwise(n_outer + n_inner)
+    return (
+        members.join(largest_cores, "region", "left")
+        .where(n_outer > 0)
+        .withColumn("other_part", F.explode(F.sequence(F.lit(0), n_other_parts - 1)))
+        .select(
+            "region",
+            F.least(part, "other_part").alias("low_part"),
+            F.greatest(part, "other_part").alias("high_part"),
+            part.alias("part"),
+            "doc_id",
+            F.coalesce("core", "doc_id").alias("core"),
+            "earlier_pivots",
+            "guest_levels",
+        )
+    )
+
+
+def _join_tiles(tiles: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Compare each tile's two parts, leaving out the pairs that a core or other region answers for.
 
     Per tile and linked set, returns ``n_links`` and the ``root`` of its class within the tile.
     """
 
     def join_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc_id")
-        doc_ids, sizes, n_twins, guest_levels, parts = (
+        doc_ids, sizes, n_twins, guest_levels, cores, parts = (
             tile[name].to_numpy()
-            for name in ("doc_id", "n_shingles", "n_twins", "guest_levels", "part")
+            for name in ("doc_id", "n_shingles", "n_twins", "guest_levels", "core", "part")
         )
-        common = _overlaps(tile["shingles"])
-        linked = 100 * common >= min_percent * (sizes[:, None] + sizes - common)
-        linked &= _overlaps(tile["earlier_pivots"]) == 0
-        linked &= guest_levels[:, None] & guest_levels == 0
-        if tile["low_part"][0] != tile["high_part"][0]:
-            linked &= parts[:, None] != parts
-        np.fill_diagonal(linked, False)
-
-        has_links = linked.any(axis=1)
+        left = np.flatnonzero(parts == tile["low_part"][0].as_py())
+        right = np.flatnonzero(parts == tile["high_part"][0].as_py())
+        common = _overlaps(tile["shingles"], left, right)
+        linked = 100 * common >= min_percent * (sizes[left, None] + sizes[right] - common)
+        linked &= _overlaps(tile["earlier_pivots"], left, right) == 0
+        linked &= guest_levels[left, None] & guest_levels[right] == 0
+        linked &= cores[left, None] != cores[right]
+
+        n_links = np.zeros(len(tile), np.int64)
+        n_links[left], n_links[right] = linked @ n_twins[right], n_twins[left] @ linked
         roots = np.arange(len(tile))
-        for row in np.flatnonzero(has_links):
+        for row in np.flatnonzero(linked.any(axis=1)):
             joins = np.zeros(len(tile), bool)
-            joins[roots[linked[row]]] = joins[roots[row]] = True
+            joins[roots[right[linked[row]]]] = joins[roots[left[row]]] = True
             roots[joins[roots]] = joins.argmax()
-        found = {"doc_id": doc_ids, "root": doc_ids[roots], "n_links": linked @ n_twins}
-        return pa.table(found).filter(has_links)
+        found = {"doc_id": doc_ids, "root": doc_ids[roots], "n_links": n_links}
+        return pa.table(found).filter(n_links > 0)
 
-    n_parts = F.ceil(F.greatest(F.col("size") / part_size, F.col("volume") / PART_SHINGLES))
     return (
-        members.join(sets.select("doc_id", "n_twins", "shingles"), "doc_id")
-        .withColumn("part", F.pmod(F.xxhash64("doc_id"), n_parts))
-        .withColumn("other_part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-        .withColumn("low_part", F.least("part", "other_part"))
-        .withColumn("high_part", F.greatest("part", "other_part"))
+        tiles.join(sets.drop("rarest"), "doc_id")
         .groupBy("region", "low_part", "high_part")
-        .applyInArrow(join_tile, "doc_id long, root long, n_links long")
+        .applyInArrow(join_tile, LINK_SCHEMA)
     )
 
 
-def _overlaps(lists: pa.ChunkedArray) -> np.ndarray:
-    """How many values every two different lists share, by products of their incidence matrix."""
+def _overlaps(lists: pa.ChunkedArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many values each ``left`` list shares with each different ``right`` list."""
     values = pc.list_flatten(lists).to_numpy()
     order = np.argsort(values)
     rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())[order]
@@ -331,13 +434,13 @@ def _overlaps(lists: pa.ChunkedArray) -> np.ndarray:
     is_shared = ~(is_new & np.roll(is_new, -1))
     rows, columns = rows[is_shared], np.cumsum(is_new[is_shared]) - 1
 
-    overlaps = np.zeros((len(lists), len(lists)), np.int64)
+    overlaps = np.zeros((len(left), len(right)), np.int64)
     n_columns, step = columns.max(initial=-1) + 1, MATRIX_CELLS // len(lists)
     for first in range(0, n_columns, step):
         low, high = np.searchsorted(columns, [first, first + step])
         incidence = np.zeros((len(lists), min(step, n_columns - first)), np.float32)
         incidence[rows[low:high], columns[low:high] - first] = 1
-        overlaps += (incidence @ incidence.T).astype(np.int64)
+        overlaps += (incidence[left] @ incidence[right].T).astype(np.int64)
     return overlaps
 
 

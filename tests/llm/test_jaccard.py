@@ -82,6 +82,57 @@ def test_pivots_alone_cut_a_crowded_region_without_losing_a_link(spark, monkeypa
     assert any(guest_levels for _, guest_levels in placements)
 
 
+@pytest.fixture
+def tile_plans(monkeypatch) -> list:
+    """The tiles that each join of the test goes on to compare."""
+    plans, make_tiles = [], jaccard._tiles
+
+    def recorded(*arguments):
+        plans.append(make_tiles(*arguments))
+        return plans[-1]
+
+    monkeypatch.setattr(jaccard, "_tiles", recorded)
+    return plans
+
+
+def variants(edit_counts: list[int]) -> list[tuple]:
+    """Copies of one text of 100 different words, each with so many of them replaced."""
+    rng, texts = random.Random(5), []
+    for number, n_edits in enumerate(edit_counts):
+        places = rng.sample(range(100), n_edits)
+        texts.append(" ".join(f"new{number}.{n}" if n in places else f"w{n}" for n in range(100)))
+    texts += rng.sample(texts, 20)
+    return list(zip(rng.sample(range(-99, 999), len(texts)), texts))
+
+
+def test_a_tight_group_is_compared_only_with_its_outliers(spark, tile_plans):
+    # Two copies with five edits each always link. One with seven to twelve may or may not.
+    rows = variants([1, 2, 3, 4, 5] * 60 + [7, 8, 9, 10, 11, 12])
+
+    result = jaccard.similarity_classes(documents(spark, rows), 1, 80, part_size=10)
+
+    assert rows_of(result) == compare_all_pairs(rows, 1, 80)
+    # The outliers fit into one part, and every tile has that part on one side.
+    assert rows_of(tile_plans[0].select("low_part").distinct()) == [(0,)]
+
+
+def test_classes_alone_need_no_tiles_for_copies_that_link_to_their_original(spark, tile_plans):
+    # Eleven edits still link to the original, though hardly to another copy.
+    rows = variants([0] + [9, 10, 11] * 60)
+
+    docs = documents(spark, rows)
+    result = jaccard.similarity_classes(docs, 1, 80, count_links=False, part_size=10)
+
+    assert rows_of(result) == [row[:3] for row in compare_all_pairs(rows, 1, 80)]
+    assert tile_plans[0].isEmpty()
+
+
+def test_classes_alone_match_brute_force(spark):
+    rows = near_copies(seed=7)
+    result = jaccard.similarity_classes(documents(spark, rows), count_links=False, part_size=4)
+    assert rows_of(result) == [row[:3] for row in compare_all_pairs(rows, 5, 80)]
+
+
 def test_similarity_at_the_threshold_links_and_odd_ids_are_resolved(spark):
     words = [f"w{number}" for number in range(10)]
     rows = [(5, " ".join(words)), (3, " ".join(words[:9])), (4, " ".join(words[2:]))]
