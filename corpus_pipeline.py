@@ -40,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Of rows with the same id, the first by text stays. Rows without an id or without words stay.
     """
     docs = docs.select(DOCUMENT_COLUMNS)
-    classes = similarity_classes(docs, shingle_words=5, min_percent=80)
+    classes = similarity_classes(docs, shingle_words=5, min_percent=80, count_links=False)
     copies = classes.where(F.col("doc_id") != F.col("component_id"))
     same_id = Window.partitionBy("doc_id").orderBy(*map(F.asc_nulls_last, DOCUMENT_COLUMNS[1:]))
     return (
