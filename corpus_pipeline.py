@@ -4,7 +4,7 @@
 
 ``DATA_DIR`` holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Each stage is stored as
 Parquet and read back as the next one's input. All stages but the last return the columns of
-``documents`` and drop any others. No rows give no rows.
+``documents`` and drop any others. Texts are read whole, however long. No rows give no rows.
 """
 
 import argparse

@@ -81,7 +81,7 @@ def format_turns(
 
     A null text or role is empty. Turns are ordered by ``turn``, nulls last, then by role and text;
     a null or repeated number is a bad number. Rows without a ``conv_id`` form one conversation.
-    Other columns are ignored, and no rows give no rows.
+    A very long text is never truncated. Other columns are ignored, and no rows give no rows.
     """
     # A conversation is ordered in chunks of turn numbers. Only the chunks' summaries meet.
     chunk = F.struct("conv_id", F.floor(F.col("turn") / turns_per_chunk).alias("number"))

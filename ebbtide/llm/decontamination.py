@@ -52,7 +52,8 @@ def find_contamination(
 
     A null or wordless text is clean, and such an item matches nothing. An item without an id hits
     words but is not listed; a repeated id is listed once. Every row is judged by itself and keeps
-    its other columns, except any of the four names above. An empty benchmark leaves all clean.
+    its other columns, except any of the four names above. Very long texts and items count in full.
+    An empty benchmark leaves all clean, and no documents give no rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     folded = F.translate("text", ascii_uppercase, ascii_lowercase)

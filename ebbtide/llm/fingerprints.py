@@ -37,8 +37,8 @@ def fingerprint_texts(
     """Add the fingerprint of each whole text. Equal texts have equal fingerprints.
 
     Texts of any length have one, and a null text has that of the empty text, which is all zeros.
-    A count equal to a quartile falls below it. Every row keeps its other columns; an existing
-    ``output_column`` is replaced. No rows give no rows.
+    A count equal to a quartile falls below it. Every row, repeated or not, keeps its other
+    columns; an existing ``output_column`` is replaced. No rows give no rows.
     """
 
     @F.arrow_udf("string")

@@ -232,8 +232,9 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined in page order by an empty line. Paths that tie are all kept. Broken markup is read as
-    far as it goes. A null or empty page, or one with only furniture, gives an empty text. Every
-    row keeps its other columns; an existing ``text`` is replaced. No rows give no rows.
+    far as it goes, and a very long page to its end. A null or empty page, or one with only
+    furniture, gives an empty text. Every row, repeated or not, keeps its other columns; an
+    existing ``text`` is replaced. No rows give no rows.
     """
 
     @F.arrow_udf("string")

@@ -164,9 +164,10 @@ def classify_quality(
     ``margin`` above it. Unlike a fixed share, this need not reject anything from a clean corpus.
     It assumes that under a quarter of a language's different texts are junk.
 
-    A null or empty text is rejected. A null language is the language "". Without any trusted
-    text, all other texts are kept. A perplexity equal to the threshold is kept. Repeated rows
-    and rows without an id each get a row. Other columns are ignored, and no rows give no rows.
+    A null or empty text is rejected, and a very long one is scored on all its bytes. A null
+    language is the language "". Without any trusted text, all other texts are kept. A perplexity
+    equal to the threshold is kept. Repeated rows and rows without an id each get a row. Other
+    columns are ignored, and no rows give no rows.
     """
     scores = shards.checkpoint_and_release(score_perplexity(docs, trusted, order))
 

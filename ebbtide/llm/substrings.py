@@ -35,8 +35,9 @@ def remove_repeated_passages(
     ends excluded. A cut word takes the white space after it along. ``first_words`` is the length
     at the first level and, like ``shard_bytes``, changes only the cost.
 
-    A null text is empty. Rows with the same id are not earlier than each other, and rows without
-    an id come after all others. Other columns are ignored, and no rows give no rows.
+    A null text is empty, and an empty one stays so. A very long text is searched in full, within
+    one shard. Rows with the same id are not earlier than each other, and rows without an id come
+    after all others. Other columns are ignored, and no rows give no rows.
     """
     if window_words < 1 or first_words < 1:
         raise ValueError("Window lengths must be positive")

@@ -72,8 +72,9 @@ def remove_repeated_bytes(
     inside a character, which is why ``kept`` is binary. An anchor is very common from about
     ``hot_docs`` documents on. That and ``shard_bytes`` change only the cost.
 
-    A null text is empty. Rows with the same id are not earlier than each other, and rows without
-    an id come after all others. Other columns are ignored, and no rows give no rows.
+    A null text is empty, and an empty one stays so. A very long text is searched in full, within
+    one shard. Rows with the same id are not earlier than each other, and rows without an id come
+    after all others. Other columns are ignored, and no rows give no rows.
     """
     if not 2 <= min_bytes <= 255:
         raise ValueError("min_bytes must lie between 2 and 255")

@@ -78,7 +78,8 @@ def encode_texts(
 ) -> DataFrame:
     """Add ``token_ids``, the encoding of each whole ``text``. No string is a special token.
 
-    A null or empty text gives no ids. Every row is encoded by itself, repeated or not, and keeps
+    A null or empty text gives no ids, and a very long one is never truncated. Of pairs with the
+    same rank, the leftmost merges first. Every row is encoded by itself, repeated or not, and keeps
     its other columns; an existing ``token_ids`` is replaced. No rows give no rows. What counts as a
     letter or digit follows the Unicode version of the ``regex`` package.
     """
