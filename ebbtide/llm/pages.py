@@ -3,9 +3,10 @@
 Every block of text has a path of tags from the root, such as ``body/div.post/p``. The paragraphs
 of an article share one path, which gathers much text and punctuation under few parents. Menus and
 comments spread theirs over many. Per page, these measures are summed for each path and fused into
-a score. Scores are smoothed over neighbouring paths, so that headings and lists rise with the
-paragraphs beside them, and the paths near the best score are kept. The idea is that of Wu et al.,
-"Web News Extraction via Path Ratios" (2013). Pages are independent, so nothing is shuffled.
+a score, which counts for more near the headline. Scores are smoothed over neighbouring paths, so
+that headings and lists rise with the paragraphs beside them, and the paths near the best score are
+kept. The idea is that of Wu et al., "Web News Extraction via Path Ratios" (2013). Pages are
+independent, so nothing is shuffled.
 """
 
 import re
@@ -19,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # HTML elements by what they mean for the flow of text.
-TEXT_TAGS = set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote caption figcaption summary".split())
+HEADING_TAGS = set("h1 h2 h3 h4 h5 h6".split())
+TEXT_TAGS = HEADING_TAGS | set("p li dt dd pre blockquote caption figcaption summary".split())
 GROUPING_TAGS = set("ul ol dl table thead tbody tfoot tr td th figure details hgroup hr".split())
 FURNITURE_TAGS = set("nav menu header footer aside form fieldset dialog search address".split())
 LAYOUT_TAGS = set("html body main article section div center".split())
@@ -43,65 +45,92 @@ FURNITURE_WORDS = set(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead topbar footer "
     "contentinfo copyright sidebar side aside complementary widget related recommended teaser "
     "notice alert banner cookie cookies consent popup modal dialog ad ads advert adverts "
-    "advertisement advertising sponsor sponsored promo newsletter subscribe signup login "
-    "share social comment comments reply replies discussion".split()
+    "advertisement advertising adsbygoogle sponsor sponsored promo newsletter subscribe signup "
+    "login share social comment comments reply replies discussion".split()
 )
+STORY_NAME = re.compile("article|entry|post|story", re.I)
+# Classes such as "has-sidebar" or "tag-cookies" give a state or a topic, and not what a box is.
+STATE_NAME = re.compile(r"(has|with|without|no|tag|category)[-_].*|.*[-_](open|closed|enabled)")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+COMMENTS_HEADING = re.compile(
+    r"[\W\d]*(reader )?(comments?|replies|kommentare?|commentaires?|comentarios?)[\W\d]*", re.I
+)
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # A number too long to be a character, and possibly too long for Python to convert.
 ENDLESS_REFERENCE = re.compile("&#[0-9]{16,};?")
 PUNCTUATION = ".,;:!?。，、；：！？"
+# A block up to this length that holds a link, a time or a citation is a byline or a teaser's title.
+BYLINE_CHARS = 100
 
-# How much more a path counts inside an element that declares itself the content.
-DECLARED_WEIGHT = 8.0
+# How much a path counts inside an element that declares itself the content, inside the box of the
+# headline, and inside records: repeated boxes that each open with a byline.
+DECLARED_WEIGHT, HEADLINE_WEIGHT, RECORD_WEIGHT = 8.0, 4.0, 0.05
 # The share of a score that carries across the border of a layout box.
 BORDER_DECAY = 0.25
 
+BLOCK_TYPE = pa.struct({"text": pa.string(), "tag": pa.string(), "score": pa.float64()})
+
+
+class _Block(NamedTuple):
+    """A stretch of text that no block element interrupts."""
+
+    node: "_Node"
+    text: str
+    n_link_chars: int
+    is_byline: bool
+
+
+@dataclass(eq=False)
+class _Node:
+    """A block element. ``marks`` are its furniture words, and ``opening`` is its first text."""
+
+    parent: "_Node | None"
+    tag: str
+    name: str = ""
+    marks: frozenset[str] = frozenset()
+    child_tags: set[str] = field(default_factory=set)
+    opening: _Block | None = None
+
 
 @dataclass(eq=False)
 class _Path:
-    """One tag path of a page, with the measures of the blocks that end there."""
+    """One tag path of a page: its elements, and the measures of the blocks that end there."""
 
     parent: "_Path | None"
     tag: str
-    is_furniture: bool = False
-    in_article: bool = False
-    in_main: bool = False
-    n_elements: int = 0
-    containers: set[int] = field(default_factory=set)
+    is_box: bool
+    is_furniture: bool
+    nodes: list[_Node] = field(default_factory=list)
+    n_blocks: int = 0
     n_chars: int = 0
     n_link_chars: int = 0
     n_marks: int = 0
 
 
 class _Element(NamedTuple):
-    """An open element. An inline one has the path and the block number of the block around it."""
+    """An open element. An inline one has the node of the block element around it."""
 
     tag: str
-    path: _Path
-    block_number: int
+    node: _Node
     is_unread: bool
     is_link: bool
 
 
 class _BlockReader(HTMLParser):
-    """Cuts a page into ``blocks`` of text and measures their ``paths``, parents first."""
+    """Cuts a page into ``blocks`` of text, and lists their ``nodes``, parents first."""
 
     def __init__(self) -> None:
         super().__init__()
-        root = _Path(None, "")
-        self.paths = {(): root}
-        self.blocks: list[tuple[_Path, str]] = []
-        self._open = [_Element("", root, 0, False, False)]
-        self._n_open, self._n_blocks = Counter(), 0
-        self._pieces: list[str] = []
+        self.nodes, self.blocks, self.title = [_Node(None, "")], [], ""
+        self._open, self._n_open = [_Element("", self.nodes[0], False, False)], Counter()
+        self._pieces, self._n_link_chars, self._is_credited = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.handle_data(" ")
         if tag in BLOCK_TAGS:
             self.end_block()
-            while (inner := self._open[-1].path.tag) == "p" or inner in IMPLIED_ENDS.get(tag, ()):
+            while (inner := self._open[-1].node.tag) == "p" or inner in IMPLIED_ENDS.get(tag, ()):
                 if self._open[-1].tag in UNREAD_TAGS:
                     break
                 self.handle_endtag(inner)
@@ -109,140 +138,256 @@ class _BlockReader(HTMLParser):
             return
 
         values = {name: value or "" for name, value in attrs}
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-        marks = {word.lower() for word in NAME_WORD.findall(names)} & FURNITURE_WORDS
-        _, path, number, is_unread, is_link = self._open[-1]
+        names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+        roles = " ".join(name for name in names if not STATE_NAME.fullmatch(name))
+        marks = {word.lower() for word in NAME_WORD.findall(roles)} & FURNITURE_WORDS
+        _, node, is_unread, is_link = self._open[-1]
         is_unread |= tag in UNREAD_TAGS or "hidden" in values
         is_unread |= bool(HIDING_STYLE.search(values.get("style", "")))
-        if tag in BLOCK_TAGS:
-            path = self._child_path(path, tag, values, marks | {tag} & FURNITURE_TAGS)
-            path.n_elements += 1
-            path.containers.add(number)
-            number = self._n_blocks = self._n_blocks + 1
-        self._open.append(_Element(tag, path, number, is_unread, is_link or "href" in values))
+        # Headings often link to themselves.
+        is_anchor = node.tag in HEADING_TAGS and values.get("href", "").startswith("#")
+        is_link |= "href" in values and not is_anchor
+        # An inline advert or button that stands between paragraphs is a block of its own.
+        stands_alone = marks and node.tag not in TEXT_TAGS and not self._pieces
+        if tag in BLOCK_TAGS or stands_alone:
+            node = self._add_node(node, tag, values, marks | {tag} & FURNITURE_TAGS)
+        self._open.append(_Element(tag, node, is_unread, is_link))
         self._n_open[tag] += 1
 
-    def _child_path(self, parent: _Path, tag: str, values: dict, marks: set[str]) -> _Path:
-        # An article's own header holds its headline. An article within an article is a comment.
-        if parent.in_article:
-            marks = marks - {"header"} | {tag} & {"article"}
-        is_furniture = bool(marks) and tag not in ("html", "body", "main")
-        is_main = tag == "main" or values.get("role") == "main"
-        name = "" if tag in TEXT_TAGS else values.get("class") or values.get("id", "")
-        in_article, in_main = parent.in_article or tag == "article", parent.in_main or is_main
-        path = _Path(parent, tag, is_furniture, in_article, in_main)
-        return self.paths.setdefault((parent, tag, name, is_furniture, is_main), path)
+    def _add_node(self, parent: _Node, tag: str, values: dict, marks: set[str]) -> _Node:
+        name = values.get("class") or values.get("id", "")
+        if tag in LAYOUT_TAGS and values.get("role") in ("main", "article"):
+            tag = values["role"]
+        # A story's own header holds its headline. An article within an article is a comment.
+        around = "" if parent.tag == "body" else parent.name
+        in_story = self._n_open["article"] or parent.tag in ("main", "article")
+        if marks == {"header"} and (in_story or STORY_NAME.search(f"{name} {around}")):
+            tag, marks = tag if tag in TEXT_TAGS else "hgroup", set()
+        if tag == "article" and self._n_open["article"]:
+            marks = {"comment"}
+        if tag in ("html", "body", "main"):
+            marks = set()
+        parent.child_tags.add(tag)
+        self.nodes.append(_Node(parent, tag, name, frozenset(marks)))
+        return self.nodes[-1]
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
         closed = None
         while self._n_open[tag] and closed != tag:
-            if self._open[-1].tag in BLOCK_TAGS and tag not in BLOCK_TAGS:
+            if self._open[-1].node is not self._open[-2].node:
                 self.end_block()
             closed = self._open.pop().tag
             self._n_open[closed] -= 1
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
-        if not element.is_unread:
+        if element.tag == "title":
+            self.title = self.title or " ".join(data.split())
+        if not element.is_unread and (self._pieces or data.strip()):
             self._pieces.append(data)
+            self._is_credited |= bool(self._n_open["time"] or self._n_open["cite"])
             if element.is_link:
-                element.path.n_link_chars += len(" ".join(data.split()))
+                self._n_link_chars += len(" ".join(data.split()))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as a browser does; the base class raises on unknown keywords."""
         return self.parse_bogus_comment(i)
 
     def end_block(self) -> None:
-        text = " ".join("".join(self._pieces).split())
-        self._pieces = []
-        if text:
-            path = self._open[-1].path
-            path.n_chars += len(text)
-            path.n_marks += sum(map(text.count, PUNCTUATION))
-            self.blocks.append((path, text))
+        if text := " ".join("".join(self._pieces).split()):
+            node = self._open[-1].node
+            is_byline = len(text) <= BYLINE_CHARS and (self._is_credited or self._n_link_chars > 0)
+            self.blocks.append(_Block(node, text, self._n_link_chars, is_byline))
+            while node and not node.opening:
+                node.opening, node = self.blocks[-1], node.parent
+        self._pieces, self._n_link_chars, self._is_credited = [], 0, False
+
+
+def _tag_paths(nodes: list[_Node], blocks: list[_Block]) -> dict[_Node, _Path]:
+    """Give each element with text its path, and sum length and punctuation for each path."""
+    paths, path_of = {}, {}
+    for node in filter(lambda node: node.opening, nodes):
+        parent, first = path_of.get(node.parent), node.opening
+        is_layout_cell = node.tag == "td" and bool(node.child_tags - {"p"})
+        is_box = is_layout_cell or node.tag not in TEXT_TAGS and node.tag not in GROUPING_TAGS
+        is_subheaded = first.node.tag in HEADING_TAGS and first.node.tag != "h1"
+        is_furniture = bool(node.marks or is_subheaded and COMMENTS_HEADING.fullmatch(first.text))
+        # Boxes without a name are told apart by what they hold.
+        is_nameless = not node.name and node.tag != "section"
+        shape = frozenset(node.child_tags if is_nameless else node.child_tags & {"h1"})
+        step = (parent, node.tag, is_furniture, is_box and (node.name, shape))
+        path_of[node] = paths.setdefault(step, _Path(parent, node.tag, is_box, is_furniture))
+        path_of[node].nodes.append(node)
+    for block in blocks:
+        path = path_of[block.node]
+        path.n_blocks += 1
+        path.n_chars += len(block.text) - block.n_link_chars
+        path.n_link_chars += block.n_link_chars
+        path.n_marks += sum(map(block.text.count, PUNCTUATION))
+    return path_of
 
 
 def _content_paths(paths: list[_Path]) -> list[_Path]:
     """The paths outside page furniture. A box around the content is none, whatever its name."""
-    n_chars, has_content = Counter(), Counter()
+    n_chars, has_content = Counter(), set()
     for path in reversed(paths):
+        if path in has_content or path.tag in ("h1", "main"):
+            has_content.add(path.parent)
         n_chars[path] += path.n_chars
-        n_chars[path.parent] += n_chars[path]
-        has_content[path.parent] += has_content[path] or path.tag in ("h1", "main")
+        if path in has_content or not path.is_furniture:
+            n_chars[path.parent] += n_chars[path]
 
+    # A wrapper holds most of the page, or else more than a tagline and than half the other content.
+    n_rival_chars = min(sum(path.n_chars for path in paths), max(n_chars[None], 2 * BYLINE_CHARS))
     readable = {None: None}
     for path in paths:
-        wraps_content = has_content[path] and 2 * n_chars[path] > n_chars[None]
+        wraps_content = path in has_content and 2 * n_chars[path] > n_rival_chars
         if path.parent in readable and (wraps_content or not path.is_furniture):
             readable[path] = path
     return list(filter(None, readable))
 
 
-def _smoothed_scores(paths: list[_Path]) -> dict[_Path, float]:
-    """Fuse each path's measures, pass the scores up to their containers, and then down again."""
+def _within(paths: list[_Path], tops: set[_Path]) -> set[_Path]:
+    """The given paths and all that continue them."""
+    found = set(tops)
+    for path in paths:
+        if path.parent in found:
+            found.add(path)
+    return found
 
-    def carried(path: _Path) -> float:
-        is_box = path.tag not in TEXT_TAGS and path.tag not in GROUPING_TAGS
-        return BORDER_DECAY if is_box and not path.parent.in_article else 1.0
 
-    scores = {}
-    for path in paths:
-        length, marks = max(path.n_chars - path.n_link_chars, 0), path.n_marks
-        n_containers = max(len(path.containers), 1)
+def _path_scores(paths: list[_Path], headline: _Path | None) -> dict[_Path, float]:
+    """Fuse each path's measures, weigh them by place, and smooth them up the tree and down."""
+    scores, repeated, records = {}, set(), set()
+    n_blocks, link_surplus = Counter(), Counter()
+    for path in reversed(paths):
+        n_containers = len({node.parent for node in path.nodes})
+        length, marks = path.n_chars, path.n_marks
         fused = length * (length / n_containers) * (1 + marks) * (1 + marks / n_containers)
-        scores[path] = fused**0.25 * DECLARED_WEIGHT ** (path.in_article + path.in_main)
+        scores[path] = fused**0.25
+        n_blocks[path] += path.n_blocks
+        n_blocks[path.parent] += n_blocks[path]
+        link_surplus[path] += 2 * path.n_link_chars - length
+        link_surplus[path.parent] += link_surplus[path]
+        if len(path.nodes) > n_containers:
+            has_bylines = all(node.opening.is_byline for node in path.nodes)
+            has_bodies = n_blocks[path] >= 2 * len(path.nodes) and (path.is_box or path.tag == "li")
+            (records if has_bylines and has_bodies else repeated).add(path)
+
+    in_record, best_prose = _within(paths, records), Counter()
+    for path in reversed(paths):
+        scores[path] *= RECORD_WEIGHT ** (path in in_record)
+        best_prose[path] = max(best_prose[path], scores[path] * (path.tag not in HEADING_TAGS))
+        best_prose[path.parent] = max(best_prose[path.parent], best_prose[path])
+
+    # The story is the nearest box around the headline whose prose can win with the extra weight.
+    story = headline or paths[0]
+    while story.parent and story.tag != "article":
+        if story.is_box and HEADLINE_WEIGHT * best_prose[story] >= best_prose[None]:
+            break
+        story = story.parent
+    in_story, around_story = _within(paths, {story}), {story}
+    for path in reversed(paths):
+        if path in around_story:
+            around_story.add(path.parent)
+    articles = {path for path in paths if path.tag == "article"}
+    in_article = _within(paths, articles & (in_story - in_record | around_story))
+    in_main = _within(paths, {path for path in paths if path.tag == "main"})
+    for path in paths:
+        scores[path] *= HEADLINE_WEIGHT ** (path in in_story)
+        scores[path] *= DECLARED_WEIGHT ** ((path in in_article) + (path in in_main))
+
+    def carried(path: _Path) -> float:
+        if path in records:
+            return 0.0
+        is_chapter = path.tag == "section" and headline and path.parent is headline.parent
+        is_part = (is_chapter or path.parent in in_article) and link_surplus[path] <= 0
+        return BORDER_DECAY if path.is_box and not is_part else 1.0
 
     for path in reversed(paths[1:]):
-        # Boxes that repeat within one container are its paragraphs or sections.
-        repeats = path.n_elements > len(path.containers)
-        lent = scores[path] * (1.0 if repeats else carried(path))
+        # Other boxes that repeat within one container are its paragraphs or sections.
+        lent = scores[path] * (1.0 if path in repeated else carried(path))
         scores[path.parent] = max(scores[path.parent], lent)
     for path in paths[1:]:
         scores[path] = max(scores[path], scores[path.parent] * carried(path))
     return scores
 
 
-def _main_text(html: str, threshold: float) -> str:
+def _opening_blocks(blocks: list[_Block], title: str) -> list[_Block]:
+    """The headline and any paragraph right after it, which are often set apart from the body.
+
+    The headline is the heading that makes up most of the title, or else the first unlinked h1.
+    """
+    candidates = []
+    for place, (node, text, n_link_chars, _) in enumerate(blocks):
+        is_title = node.tag in HEADING_TAGS and 2 * len(text) > len(title) and text in title
+        if is_title or node.tag == "h1" and not n_link_chars:
+            candidates.append((not is_title, place))
+    if not candidates:
+        return []
+    _, place = min(candidates)
+    headline, *following = blocks[place : place + 2]
+    return [headline, *(lead for lead in following if lead.node.tag == "p" and not lead.is_byline)]
+
+
+def _scored_blocks(html: str) -> list[tuple[str, str, float]]:
     reader = _BlockReader()
     reader.feed(ENDLESS_REFERENCE.sub("\ufffd", html))
     # What is left unread is the last text, or a tag that was cut off and must not pass for text.
     if not reader.rawdata.startswith("<"):
         reader.close()
     reader.end_block()
-    scores = _smoothed_scores(_content_paths(list(reader.paths.values())))
-    least = threshold * max(scores.values())
-
-    kept, headline = [], None
-    for path, text in reader.blocks:
-        is_links = 2 * path.n_link_chars > path.n_chars and path.tag != "p"
-        if scores.get(path, 0) >= least > 0 and not is_links:
-            # The headline is often set apart from the body that follows it.
-            if headline and not kept and path.tag != "h1":
-                kept.append(headline)
-            kept.append(text)
-        elif path.tag == "h1" and path in scores:
-            headline = text
-    return "\n\n".join(kept)
+    path_of = _tag_paths(reader.nodes, reader.blocks)
+    paths = _content_paths(list(dict.fromkeys(path_of.values())))
+    readable = set(paths)
+    opening = _opening_blocks(
+        [block for block in reader.blocks if path_of[block.node] in readable], reader.title
+    )
+    scores = _path_scores(paths, path_of[opening[0].node] if opening else None) if paths else {}
+    best = max(scores.values(), default=0.0) or 1.0
+
+    scored = []
+    for block in reader.blocks:
+        path = path_of[block.node]
+        is_links = path.n_link_chars > path.n_chars and path.tag not in ("p", "h1")
+        score = 0.0 if is_links else scores.get(path, 0.0) / best
+        scored.append((block.text, path.tag, 1.0 if block in opening else score))
+    return scored
+
+
+def score_blocks(pages: DataFrame, output_column: str = "blocks") -> DataFrame:
+    """Add every visible block of ``html``, in page order, with its ``text``, ``tag`` and ``score``.
+
+    The score is that of the block's path, from 0 for furniture to 1 for the best path of the page.
+    A null or empty page has no blocks. Every row keeps its other columns.
+    """
+
+    @F.arrow_udf("array<struct<text: string, tag: string, score: double>>")
+    def blocks_of(documents: pa.Array) -> pa.Array:
+        blocks = (_scored_blocks(html.as_py() or "") for html in documents)
+        return pa.array(blocks, pa.list_(BLOCK_TYPE), size=len(documents))
+
+    return pages.withColumn(output_column, blocks_of("html"))
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Add ``text``: the blocks of ``html`` whose paths reach ``threshold`` times the best score.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined in page order by an empty line. Paths that tie are all kept. Broken markup is read as
-    far as it goes, and a very long page to its end. A null or empty page, or one with only
-    furniture, gives an empty text. Every row, repeated or not, keeps its other columns; an
-    existing ``text`` is replaced. No rows give no rows.
-    """
+    joined in page order by an empty line. Repeated boxes that each open with a short linked line
+    are taken for comments or teasers, even where an article is itself such a list.
 
-    @F.arrow_udf("string")
-    def main_text(documents: pa.Array) -> pa.Array:
-        texts = [_main_text(html.as_py() or "", threshold) for html in documents]
-        return pa.array(texts, pa.string())
-
-    return pages.withColumn("text", main_text("html"))
+    Paths that tie are all kept. Broken markup is read as far as it goes, and a very long page to
+    its end. A null or empty page, or one with only furniture, gives an empty text. Every row,
+    repeated or not, keeps its other columns; an existing ``text`` is replaced. No rows give no
+    rows.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
+    content = F.filter("text", lambda block: block.score >= threshold)
+    return score_blocks(pages, "text").withColumn("text", F.array_join(content.text, "\n\n"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

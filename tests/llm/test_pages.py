@@ -1,6 +1,7 @@
 import html
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from ebbtide.llm import pages
@@ -13,6 +14,9 @@ THIRD = "Officials expect the level to fall by Friday, unless, as some fear, mor
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
 LINKS = "".join(f'<li><a href="/{n}">Section number {n}</a>' for n in range(30))
 REMARKS = "<div class=q><b>Sam</b><p>We saw it too, from the bridge. Stay safe!</p></div>" * 4
+SIGNED = f"<a href=/sam>Sam</a> <time>2 May</time><p>{THIRD} {SECOND} {THIRD}</p>"
+TEASER = f"<article><h3><a href=/next>Drought ahead</a></h3><p>{THIRD} {THIRD}</p></article>"
+STORY = ["Flood", FIRST, SECOND, THIRD]
 
 CASES = {
     "semantic tags": (
@@ -34,6 +38,55 @@ CASES = {
         "<div class=sidebar><p>More, elsewhere.</p></div></div></form>",
         ["Flood", FIRST, SECOND, THIRD],
     ),
+    "boxes without names": (
+        f"<div><ul>{LINKS}</ul></div><div><h1>Flood</h1>{BODY}</div><div><p>{FIRST}</p></div>",
+        STORY,
+    ),
+    "layout table": (
+        f"<table><tr><td>The Daily<tr><td><ul>{LINKS}</ul>Visit us.<td><h1>Flood</h1>{BODY}"
+        "<tr><td>All rights reserved.</table>",
+        STORY,
+    ),
+    "comments inside the article": (
+        f"<article><h1>Flood</h1>{BODY}<div><h3>4 comments</h3>{REMARKS}</div>"
+        f"<ol>{f'<li>{SIGNED}' * 9}</ol></article>",
+        STORY,
+    ),
+    "only the comment is an article": (
+        f"<main><div><h1>Flood</h1>{BODY}</div><div><article>{SIGNED}</article></div></main>",
+        STORY,
+    ),
+    "teasers": (f"<main><article><h1>Flood</h1>{BODY}</article>{TEASER * 9}</main>", STORY),
+    "classes that give a state or topic": (
+        f"<div class=has-sidebar><article class='tag-cookies comments-open'><h2>Flood</h2>{BODY}"
+        f"</article><div class=comments>{REMARKS * 9}</div></div>",
+        STORY,
+    ),
+    "inline furniture": (
+        f"<article><span class=ad>Buy boots.</span><p>{FIRST}</p>"
+        "<pre>x = 1 <span class=comment># one</span></pre></article>",
+        [FIRST, "x = 1 # one"],
+    ),
+    "headline and lead in the story's header": (
+        "<header><h1>The Daily</h1></header><div class=post><div class=post-header><h1>Flood</h1>"
+        f"</div><div class=a><p>Wet feet.</p></div><div class=b>{BODY}</div></div>",
+        ["Flood", "Wet feet.", FIRST, SECOND, THIRD],
+    ),
+    "headline known by the title": (
+        "<title>Flood</title><div class=a><h1>The Daily</h1><p>News, daily.</p></div>"
+        f"<div class=b><h2>Flood</h2>{BODY}</div>",
+        STORY,
+    ),
+    "sections with linked headings": (
+        f"<main><h1>Flood</h1><section id=a>{BODY}</section>"
+        "<section id=b><h2><a href=#b>End</a></h2><p>Dry.</p></section></main>",
+        [*STORY, "End", "Dry."],
+    ),
+    "paragraphs in boxes of their own": (
+        f"<article><div class=a><h1>Flood</h1>{BODY}</div>"
+        f"{'<div class=b><p>Look at the <a href=/map>map</a>.</p></div>' * 2}</article>",
+        [*STORY, "Look at the map.", "Look at the map."],
+    ),
     "markup and references": (
         "<title>T</title><style>p{}</style><script>a='</p>'</script><article><!-- no -->"
         "<p><b>One\n  &amp;<br>t<i>w</i>o&nbsp;&#233;<p>1 &lt; 2<span hidden>x</span></i></div>"
@@ -64,6 +117,21 @@ def test_main_text_of_varied_layouts(spark):
     assert pages.extract_main_text(table.where(F.lit(False))).collect() == []
 
 
+def test_blocks_carry_the_scores_that_the_threshold_applies_to(spark):
+    markup = f"<nav>Home</nav><div class=a>{BODY}</div><div class=b>Aside.</div>"
+    table = spark.createDataFrame([(markup,), (None,)], "html string")
+
+    page, no_page = [row.blocks for row in pages.score_blocks(table).collect()]
+
+    assert no_page == []
+    assert [block.tag for block in page] == ["nav", "p", "p", "p", "div"]
+    assert [block.score for block in page[:4]] == [0, 1, 1, 1] and 0 < page[4].score < 0.5
+    lenient = pages.extract_main_text(table, threshold=page[4].score).first().text
+    assert lenient == "\n\n".join([FIRST, SECOND, THIRD, "Aside."])
+    with pytest.raises(ValueError):
+        pages.extract_main_text(table, threshold=0)
+
+
 def test_job_finds_exactly_the_articles_of_the_sample_pages(spark, sample_dir):
     expected = []
     for page_id, url, markup in rows_of(spark.read.parquet(f"{sample_dir}/pages.parquet")):
