@@ -53,7 +53,7 @@ STORY_NAME = re.compile("article|entry|post|story", re.I)
 STATE_NAME = re.compile(r"(has|with|without|no|tag|category)[-_].*|.*[-_](open|closed|enabled)")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 COMMENTS_HEADING = re.compile(
-    r"[\W\d]*(reader )?(comments?|replies|kommentare?|commentaires?|comentarios?)[\W\d]*", re.I
+    r"(?i)[\W\d]{,9}(reader )?(comments?|replies|kommentare?|commentaires?|comentarios?)[\W\d]{,9}"
 )
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # A number too long to be a character, and possibly too long for Python to convert.

@@ -96,6 +96,7 @@ CASES = {
     "short article, long advert": (f"<div class=ad>{BODY}</div><article><p>Hi", ["Hi"]),
     "plain text": ("just words", ["just words"]),
     "deep nesting": ("<div>" * 5_000 + BODY, [FIRST, SECOND, THIRD]),
+    "long heading, deeply nested": ("<div>" * 20_000 + "<h2>" + "1" * 50_000, ["1" * 50_000]),
     "very long": (BODY * 5_000, [FIRST, SECOND, THIRD] * 5_000),
     "only furniture": (f"<nav><ul>{LINKS}</ul></nav><footer>{FIRST}</footer>", []),
     "broken declarations": ("<![x]><!><?y><p>Fine.</p><a href='", ["Fine."]),
