@@ -88,7 +88,7 @@ class _Node:
     tag: str
     name: str = ""
     marks: frozenset[str] = frozenset()
-    child_tags: set[str] = field(default_factory=set)
+    child_tags: list[str] = field(default_factory=list)
     opening: _Block | None = None
 
 
@@ -167,7 +167,7 @@ class _BlockReader(HTMLParser):
             marks = {"comment"}
         if tag in ("html", "body", "main"):
             marks = set()
-        parent.child_tags.add(tag)
+        parent.child_tags.append(tag)
         self.nodes.append(_Node(parent, tag, name, frozenset(marks)))
         return self.nodes[-1]
 
@@ -210,13 +210,13 @@ def _tag_paths(nodes: list[_Node], blocks: list[_Block]) -> dict[_Node, _Path]:
     paths, path_of = {}, {}
     for node in filter(lambda node: node.opening, nodes):
         parent, first = path_of.get(node.parent), node.opening
-        is_layout_cell = node.tag == "td" and bool(node.child_tags - {"p"})
+        is_layout_cell = node.tag == "td" and node.child_tags not in ([], ["p"])
         is_box = is_layout_cell or node.tag not in TEXT_TAGS and node.tag not in GROUPING_TAGS
         is_subheaded = first.node.tag in HEADING_TAGS and first.node.tag != "h1"
         is_furniture = bool(node.marks or is_subheaded and COMMENTS_HEADING.fullmatch(first.text))
         # Boxes without a name are told apart by what they hold.
         is_nameless = not node.name and node.tag != "section"
-        shape = frozenset(node.child_tags if is_nameless else node.child_tags & {"h1"})
+        shape = frozenset(tag for tag in node.child_tags if is_nameless or tag == "h1")
         step = (parent, node.tag, is_furniture, is_box and (node.name, shape))
         path_of[node] = paths.setdefault(step, _Path(parent, node.tag, is_box, is_furniture))
         path_of[node].nodes.append(node)
@@ -318,16 +318,20 @@ def _path_scores(paths: list[_Path], headline: _Path | None) -> dict[_Path, floa
 def _opening_blocks(blocks: list[_Block], title: str) -> list[_Block]:
     """The headline and any paragraph right after it, which are often set apart from the body.
 
-    The headline is the heading that makes up most of the title, or else the first unlinked h1.
+    A headline is an unlinked h1, or a heading that makes up most of the title. A site's name can
+    look the same, so one is passed over if another has more than twice as much text under it.
     """
-    candidates = []
-    for place, (node, text, n_link_chars, _) in enumerate(blocks):
+    n_chars_under, n_chars = {}, 0
+    for place, (node, text, n_link_chars, _) in reversed(list(enumerate(blocks))):
         is_title = node.tag in HEADING_TAGS and 2 * len(text) > len(title) and text in title
         if is_title or node.tag == "h1" and not n_link_chars:
-            candidates.append((not is_title, place))
-    if not candidates:
+            n_chars_under[place], n_chars = n_chars, 0
+        else:
+            n_chars += len(text) - n_link_chars
+    if not n_chars_under:
         return []
-    _, place = min(candidates)
+    most_chars = max(n_chars_under.values())
+    place = min(place for place, n_chars in n_chars_under.items() if 2 * n_chars >= most_chars)
     headline, *following = blocks[place : place + 2]
     return [headline, *(lead for lead in following if lead.node.tag == "p" and not lead.is_byline)]
 

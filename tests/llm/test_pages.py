@@ -47,6 +47,10 @@ CASES = {
         "<tr><td>All rights reserved.</table>",
         STORY,
     ),
+    "layout table without a headline": (
+        f"<table><tr><td>Visit us.<td>{BODY}<td><p>Buy boots.</table>",
+        [FIRST, SECOND, THIRD],
+    ),
     "comments inside the article": (
         f"<article><h1>Flood</h1>{BODY}<div><h3>4 comments</h3>{REMARKS}</div>"
         f"<ol>{f'<li>{SIGNED}' * 9}</ol></article>",
@@ -77,6 +81,11 @@ CASES = {
         f"<div class=b><h2>Flood</h2>{BODY}</div>",
         STORY,
     ),
+    "site name as title and first h1": (
+        "<title>The Daily</title><div class=a><h1>The Daily</h1><p>News, daily.</p></div>"
+        f"<div class=b><h1>Flood</h1>{BODY}</div>",
+        STORY,
+    ),
     "sections with linked headings": (
         f"<main><h1>Flood</h1><section id=a>{BODY}</section>"
         "<section id=b><h2><a href=#b>End</a></h2><p>Dry.</p></section></main>",
