@@ -154,15 +154,16 @@ def score_perplexity(
 
 
 def classify_quality(
-    docs: DataFrame, trusted: DataFrame, order: int = 4, spreads: float = 3.0, margin: float = 2.0
+    docs: DataFrame, trusted: DataFrame, order: int = 4, margin: float = 2.0
 ) -> DataFrame:
     """Each row's ``doc_id``, ``lang``, ``perplexity``, its language's ``threshold``, and ``keep``.
 
-    ``trusted`` holds the ``doc_id`` of each row to learn from. The threshold comes from the
-    quartiles of log perplexity over all documents of the language, with copies counted once. It
-    lies ``spreads`` interquartile ranges above the upper quartile, and at least a factor of
-    ``margin`` above it. Unlike a fixed share, this need not reject anything from a clean corpus.
-    It assumes that under a quarter of a language's different texts are junk.
+    ``trusted`` holds the ``doc_id`` of each row to learn from. The threshold is ``margin`` times
+    the median perplexity over all documents of the language, with exact copies counted once.
+    Unlike a fixed share, this need not reject anything from a clean corpus. Unlike a quartile, the
+    median stays among the ordinary texts when one source or one group of near copies makes up a
+    third of them, however high or low it scores. It assumes that under half of a language's
+    different texts are junk, and that under half score far below its ordinary text.
 
     A null or empty text is rejected, and a very long one is scored on all its bytes. A null
     language is the language "". Without any trusted text, all other texts are kept. A perplexity
@@ -171,15 +172,13 @@ def classify_quality(
     """
     scores = shards.checkpoint_and_release(score_perplexity(docs, trusted, order))
 
-    # Rounding bounds the number of different values that the exact quantiles have to count. The
+    # Rounding bounds the number of different values that the exact median has to count. The
     # checkpoint lets Spark see how small the thresholds are, or else split the join by language.
-    quartiles = F.percentile(F.round("surprise", 3), [0.25, 0.75])
-    headroom = F.greatest(spreads * (quartiles[1] - quartiles[0]), F.log(F.lit(margin)))
     thresholds = (
         scores.select("lang", F.round(F.log("perplexity"), 12).alias("surprise"))
         .distinct()
         .groupBy("lang")
-        .agg(F.exp(quartiles[1] + headroom).alias("threshold"))
+        .agg((margin * F.exp(F.median(F.round("surprise", 3)))).alias("threshold"))
         .checkpoint()
     )
     keep = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ebbtide.llm import quality
 from tests.helpers import rows_of
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, edited, prose
 
 
 def grams_of(text: str, order: int) -> list[bytes]:
@@ -97,6 +97,25 @@ def test_odd_rows_and_a_large_group_of_junk_copies(spark):
     )
 
 
+@pytest.mark.parametrize("copied", ["junk", "trusted"])
+def test_junk_is_rejected_when_a_third_of_the_rows_are_near_copies(spark, copied):
+    rng = random.Random(1)
+    # The texts are made up for the test: a repetitive notice, and prose corrupted into junk.
+    notice = "all rights reserved by the publisher".split() * 50
+    clean = [notice] + [prose(rng, 300, 60) for _ in range(53)]
+    junk = [prose(rng, 300, 60) for _ in range(6)]
+    for words in junk:
+        words[::4] = rng.choices("#$%&", k=75)
+    original, kind = (junk[0], junk) if copied == "junk" else (notice, clean)
+    kind.extend(edited(rng, original, 5) for _ in range(30))
+    rows = [(n, " ".join(words), "en") for n, words in enumerate(clean + junk)]
+    docs = documents(spark, rows, "lang string")
+
+    verdicts = quality.classify_quality(docs, docs.where(F.col("doc_id") < 20))
+
+    assert rows_of(verdicts, "doc_id", "keep") == [(n, n < len(clean)) for n in range(90)]
+
+
 def test_empty_tables(spark):
     nothing = documents(spark, [], "lang string")
     untrained = quality.classify_quality(documents(spark, [(1, "#", "en")], "lang string"), nothing)
