@@ -6,12 +6,15 @@ from pyspark.sql import SparkSession
 
 from ebbtide.llm import (
     chat,
+    compression,
     credentials,
     decontamination,
     fingerprints,
     jaccard,
     pages,
     quality,
+    resampling,
+    search,
     substrings,
     suffixes,
     tokenizer,
@@ -32,15 +35,19 @@ TWO_TABLES = {
     "classify_quality": quality.classify_quality,
     "drop_contaminated": decontamination.drop_contaminated,
     "cut_benchmark_spans": decontamination.cut_benchmark_spans,
+    "draw_documents": resampling.draw_documents,
+    "top_matches": search.top_matches,
 }
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m ebbtide.llm", description=__doc__)
-    parser.add_argument("operator", choices=[*ONE_TABLE, *TWO_TABLES])
+    parser.add_argument("operator", choices=[*ONE_TABLE, *TWO_TABLES, "compress_vectors"])
     parser.add_argument("table")
     parser.add_argument("output_dir")
-    parser.add_argument("--against", help="the table of benchmark items, or of trusted doc_ids")
+    parser.add_argument(
+        "--against", help="the table of trusted doc_ids, benchmark items, targets or candidates"
+    )
     options = parser.parse_args(argv)
     if bool(options.against) != (options.operator in TWO_TABLES):
         parser.error(f"--against goes with {', '.join(TWO_TABLES)}, and only with those")
@@ -52,8 +59,10 @@ def main(argv: list[str] | None = None) -> None:
         .getOrCreate()
     )
     tables = [spark.read.parquet(path) for path in (options.table, options.against) if path]
-    operator = (ONE_TABLE | TWO_TABLES)[options.operator]
-    operator(*tables).write.parquet(options.output_dir)
+    if options.operator == "compress_vectors":
+        compression.compress_vectors(*tables, options.output_dir)
+    else:
+        (ONE_TABLE | TWO_TABLES)[options.operator](*tables).write.parquet(options.output_dir)
 
 
 if __name__ == "__main__":
