@@ -15,7 +15,8 @@ from ebbtide.functions.skew import salted_join, with_group_totals
 from ebbtide.operators.portfolio import HOLDING_KEY, account_holdings
 from ebbtide.settings import AS_OF, MARKET_ZONE, RUN_TIME, Settings, trading_date
 from ebbtide.sources.bars import load_bars
-from ebbtide.sources.broker import FINAL_STATUSES, load_orders, typed_positions
+from ebbtide.sources.broker import load_orders, typed_positions
+from ebbtide.sources.order_store import FINAL_STATUSES
 from ebbtide.sources.schemas import (
     ACCOUNTS,
     ASSETS,
@@ -374,7 +375,7 @@ def stale_orders(
     assets = spark.read.schema(ASSETS).parquet(f"{data_dir}/assets.parquet")
 
     holdings = account_holdings(accounts, universe, weights)
-    orders = load_orders(spark, data_dir)
+    orders = load_orders(spark, data_dir, open_only=True)
     stale = find_stale_orders(orders, holdings, assets, settings.day_prefix(as_of)).checkpoint()
     counted = with_group_totals(stale, HOLDING_KEY, "id", {"n_stale": (F.sum, F.lit(1))})
     return counted.select(*stale.columns, "n_stale")

@@ -62,9 +62,8 @@ def backtest_run(
 
     # Each symbol is worked out once, however many accounts list it. Caching keeps the series
     # partitioned by symbol for the four outputs that are made from it.
-    bars = load_bars(spark, data_dir, settings.lookback_start(as_of), as_of)
-    listed = holdings.select("symbol").distinct()
-    series = reversal_series(bars.join(listed, "symbol", "left_semi")).persist()
+    bars = load_bars(spark, data_dir, settings.lookback_start(as_of), as_of, symbols=holdings)
+    series = reversal_series(bars).persist()
     try:
         buckets = bucket_by_sample(series, settings.in_sample_share)
         buckets.write.mode("overwrite").parquet(f"{output_dir}/sample_buckets/as_of={as_of}")

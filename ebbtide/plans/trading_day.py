@@ -22,22 +22,22 @@ from ebbtide.operators.rebalance import (
     size_targets,
 )
 from ebbtide.plans.report import account_report
-from ebbtide.settings import AS_OF, MARKET_ZONE, RUN_TIME, Settings, trading_date
+from ebbtide.settings import AS_OF, LAUNCH_FORMAT, MARKET_ZONE, RUN_TIME, Settings, trading_date
 from ebbtide.sources.bars import load_bars
 from ebbtide.sources.broker import (
     EXPORT_DIALECT,
     EXPORT_FILE,
-    FINAL_STATUSES,
     export_orders_csv,
+    load_order_keys,
     load_orders,
     merge_order_history,
     typed_positions,
 )
 from ebbtide.sources.logs import RUN_MARKERS, snapshot_capture
+from ebbtide.sources.order_store import FINAL_STATUSES
 from ebbtide.sources.schemas import (
     ACCOUNTS,
     ASSETS,
-    BROKER_ORDERS,
     BROKER_POSITIONS,
     MARKET_SESSIONS,
     RUN_RECORDS,
@@ -55,9 +55,6 @@ RUN_OUTCOMES = """
     n_submit bigint, n_blocked bigint, n_duplicate bigint
 """
 
-# How the UTC time of a launch appears in folder names.
-LAUNCH_FORMAT = "%Y%m%dT%H%M%SZ"
-
 
 def rebalance_run(
     spark: SparkSession,
@@ -98,7 +95,6 @@ def rebalance_run(
     assets = spark.read.schema(ASSETS).parquet(f"{data_dir}/assets.parquet")
     bars = load_bars(spark, data_dir, settings.signal_start(as_of), as_of)
     positions = spark.read.schema(BROKER_POSITIONS).parquet(f"{data_dir}/broker_positions.parquet")
-    records = spark.read.schema(BROKER_ORDERS).parquet(f"{data_dir}/broker_orders.parquet")
     sessions = spark.read.schema(MARKET_SESSIONS).parquet(f"{data_dir}/market_sessions.parquet")
     run_records = spark.read.schema(RUN_RECORDS).parquet(f"{data_dir}/run_records.parquet")
     # Before the day's first launch these folders do not exist, and no paths read as no rows.
@@ -136,14 +132,13 @@ def rebalance_run(
 
     # Plan. The checkpoints fix the plan, so that all outputs describe the same orders.
     prefix = settings.day_prefix(as_of)
-    sent_today = records.where(F.col("client_order_id").startswith(prefix))
-    sent_today = sent_today.select("account_id", "client_order_id").union(
+    sent_today = load_order_keys(spark, data_dir, prefix, history_dir).union(
         queued.select("account_id", "client_order_id")
     )
     targets = size_targets(holdings, assets, bars, [as_of], settings)
     decisions = decide_transitions(targets, typed_positions(positions), settings)
     decisions = gate_orders(decisions, sent_today).checkpoint()
-    orders = load_orders(spark, data_dir, history_dir)
+    orders = load_orders(spark, data_dir, history_dir, open_only=True)
     stale = find_stale_orders(orders, holdings, assets, prefix).checkpoint()
 
     # Log before handing anything over, so that no order can go out without a record of it.
@@ -278,8 +273,11 @@ def run_trading_day(
     """Run the day's unfinished stages in order, up to ``stop_after``, and return their names.
 
     A finished stage is noted in ``workflow_progress``, so a restart with the same ``run_time``
-    goes on where it stopped. A stage that stopped midway is safe to run again. The fetched orders
-    are merged into ``order_history`` once, and every later stage reads them from there.
+    goes on where it stopped. A stage that stopped midway is safe to run again.
+
+    The first stage merges the feed's new files into ``order_history``. Later stages read from there
+    only the open orders, the past week and the month's order keys, so their cost does not grow with
+    the history. The export alone reads all of it, because that is what it writes.
     """
     as_of = trading_date(run_time)
     history_dir = f"{output_dir}/order_history"

@@ -3,23 +3,29 @@
 The feed holds every refetch of every bar, so a popular symbol can own much of it. Each job first
 reduces the feed by symbol and date, which Spark starts on the map side. After that a symbol has
 at most one row per calendar day, and windows by symbol are small whatever the size of the feed.
+
+The stored table is trusted only for the dates that it is known to cover; see ``coverage``.
 """
 
 from datetime import date, datetime, time
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import is_finite, market_date
 from ebbtide.settings import AS_OF, MARKET_ZONE, Settings
+from ebbtide.sources import coverage
+from ebbtide.sources.coverage import FIRST_DATE, LAST_DATE, ONE_DAY
 from ebbtide.sources.schemas import MARKET_SESSIONS, RAW_BARS, UNIVERSE
 from ebbtide.sources.storage import (
     ensure_checkpoint_dir,
     find_paths,
-    holds_whole_table,
     new_output_dir,
     publish_staged_partitions,
     replace_partitions,
+    write_partitions,
 )
 
 BAR_KEY = ["symbol", "et_date"]
@@ -33,6 +39,15 @@ BAR_TABLE = """
 """
 
 
+class MissingBarsError(LookupError):
+    """The stored table does not cover the dates that a job needs, and there is no feed."""
+
+
+def _stamped_from(day: date) -> Column:
+    """Bounds are put on the stamp, not on the derived date, so that they reach the scan."""
+    return F.col("ts") >= datetime.combine(day, time(), MARKET_ZONE)
+
+
 def clean_bars(
     raw_bars: DataFrame,
     start: date | None = None,
@@ -46,11 +61,10 @@ def clean_bars(
     ``first_close`` is the day's first valid close to arrive, before any revision. With
     ``latest_only``, all of a symbol's dates compete as if they were one.
     """
-    # The bounds are put on the stamp, not on the derived date, so that they reach the scan.
     if start is not None:
-        raw_bars = raw_bars.where(F.col("ts") >= datetime.combine(start, time(), MARKET_ZONE))
+        raw_bars = raw_bars.where(_stamped_from(start))
     if end is not None:
-        raw_bars = raw_bars.where(F.col("ts") < datetime.combine(end, time(), MARKET_ZONE))
+        raw_bars = raw_bars.where(~_stamped_from(end))
 
     # One aggregate per value lets Spark skip those a job does not use. Since seq is unique, they
     # all pick the same bar.
@@ -77,33 +91,86 @@ def load_bars(
     *,
     latest_only: bool = False,
     table_dir: str | None = None,
+    symbols: DataFrame | None = None,
 ) -> DataFrame:
-    """The clean bars from ``start`` up to but excluding ``end``, from the cheaper of two sources.
+    """The clean bars from ``start`` up to but excluding ``end``, of all or of some ``symbols``.
 
-    If ``table_dir``, by default ``bars`` in the data folder, holds the table that ``bar_ingest``
-    and ``refresh_bars`` keep, only the months in range are read. Otherwise the feed is cleaned.
+    Dates that the stored table covers are read from it, opening only the months in range. It is
+    ``table_dir``, by default ``bars`` in the data folder. All other dates are cleaned from the
+    feed, so a table that is new, stale or has holes gives the same bars as none. Without a feed
+    they raise ``MissingBarsError``, except that an open ``end`` then means where the table ends.
     ``latest_only`` keeps each symbol's last bar in the range, and shuffles no others.
     """
-    table_dir = table_dir or f"{data_dir}/bars"
-    if holds_whole_table(spark, table_dir):
-        bars = spark.read.schema(BAR_TABLE).parquet(table_dir)
-        if start is not None:
-            bars = bars.where((F.col("month") >= start.replace(day=1)) & (bars.et_date >= start))
-        if end is not None:
-            bars = bars.where((F.col("month") < end) & (bars.et_date < end))
+    table_dir, feed_dir = table_dir or f"{data_dir}/bars", f"{data_dir}/raw_bars.parquet"
+    if coverage.is_known(spark, table_dir):
+        last = end - ONE_DAY if end else LAST_DATE
+        bars = _completed_bars(spark, table_dir, feed_dir, start or FIRST_DATE, last, symbols)
         if latest_only:
             latest = [F.max_by(name, "et_date").alias(name) for name in ("et_date", *BAR_VALUES)]
             bars = bars.groupBy("symbol").agg(*latest)
+    elif find_paths(spark, table_dir) and not find_paths(spark, feed_dir):
+        raise MissingBarsError(f"{table_dir} is not known to be whole, and {feed_dir} is missing")
     else:
-        raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
-        bars = clean_bars(raw_bars, start, end, latest_only)
+        bars = clean_bars(spark.read.schema(RAW_BARS).parquet(feed_dir), start, end, latest_only)
+    if symbols is not None:
+        bars = bars.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
     return bars.select(*BAR_KEY, *BAR_VALUES)
 
 
-def bar_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def _stored_bars(spark: SparkSession, table_dir: str, first: date, last: date) -> DataFrame:
+    """The stored bars from ``first`` to ``last``, whether or not those dates are covered."""
+    table = spark.read.schema(BAR_TABLE).parquet(*find_paths(spark, table_dir))
+    in_months = F.col("month").between(first.replace(day=1), last)
+    return table.where(in_months & F.col("et_date").between(first, last)).drop("month")
+
+
+def _completed_bars(
+    spark: SparkSession,
+    table_dir: str,
+    feed_dir: str,
+    first: date,
+    last: date,
+    symbols: DataFrame | None,
+) -> DataFrame:
+    """The stored bars of covered dates, and the feed's bars of the others."""
+    covered = coverage.covered_ranges(spark, table_dir)
+    stored = _stored_bars(spark, table_dir, first, last)
+    gaps, lacking = coverage.market_gaps(covered, first, last), "the whole market"
+    if gaps and symbols is not None:
+        stretches = coverage.stretches(covered, symbols, first, last)
+        uncovered = stretches.where(F.col("origin").isNull()).orderBy("from_date", "symbol").first()
+        if uncovered is None:
+            return stored
+        lacking = f"all symbols; {uncovered.symbol} is uncovered from {uncovered.from_date}"
+    if not gaps:
+        return stored
+
+    if not find_paths(spark, feed_dir):
+        gap_start, gap_end = gaps[0]
+        if first < gap_start and gap_end == LAST_DATE:
+            return stored
+        raise MissingBarsError(
+            f"{table_dir} does not cover {gap_start} to {gap_end} for {lacking}, "
+            f"and {feed_dir} is missing. Run bar_backfill or bar_ingest on a feed of those dates."
+        )
+
+    in_gaps = reduce(or_, [F.col("et_date").between(*gap) for gap in gaps])
+    stamps = reduce(or_, [_stamped_from(a) & ~_stamped_from(b + ONE_DAY) for a, b in gaps])
+    fetched = clean_bars(spark.read.schema(RAW_BARS).parquet(feed_dir).where(stamps))
+    return (
+        stored.where(~in_gaps)
+        .unionByName(coverage.join_ranges(stored.where(in_gaps), covered, "left_semi"))
+        .unionByName(coverage.join_ranges(fetched.select(stored.columns), covered, "left_anti"))
+    )
+
+
+def bar_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Rebuild the stored bar table from the feed and return what it holds.
 
-    Writes ``bars`` and, for the rows without a usable close, ``rejected_bars`` with a reason.
+    Writes ``bars`` and, for the rows without a usable close, ``rejected_bars`` with a reason. The
+    table covers all dates before ``as_of`` and before the feed's last, which may be unfinished.
     """
     output_dir = output_dir or new_output_dir(spark, "bar_ingest")
     raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
@@ -126,6 +193,10 @@ def bar_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None
         .partitionBy("month")
         .parquet(f"{output_dir}/bars")
     )
+    last_month = find_paths(spark, f"{output_dir}/bars/month=*")[-1:]
+    last_date = spark.read.schema("et_date date").parquet(*last_month).agg(F.max("et_date")).first()
+    finished = min(last_date[0] or FIRST_DATE, as_of) - ONE_DAY
+    coverage.mark_covered(coverage.market_range(spark, FIRST_DATE, finished), f"{output_dir}/bars")
     return spark.read.schema(BAR_TABLE).parquet(f"{output_dir}/bars").drop("month")
 
 
@@ -133,21 +204,15 @@ def upsert_bars(bars: DataFrame, table_dir: str) -> None:
     """Merge clean bars into the stored table, creating it if needed.
 
     A bar replaces the stored one of its symbol and date, or is added. Only months in which
-    something differs are rewritten, so merging the same bars again touches nothing.
+    something differs are rewritten, so merging the same bars again touches nothing. No dates are
+    marked as covered; ``store_ranges`` does both.
     """
     spark = bars.sparkSession
     bars = bars.select(*BAR_KEY, *BAR_VALUES, F.trunc("et_date", "month").alias("month"))
 
-    publish_staged_partitions(spark, table_dir, "month", BAR_KEY)
+    publish_staged_partitions(spark, table_dir, ["month"], BAR_KEY)
     if not find_paths(spark, f"{table_dir}/month=*"):
-        (
-            bars.hint("rebalance", "month")
-            .sortWithinPartitions("month", *BAR_KEY)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
-            .parquet(table_dir)
-        )
+        write_partitions(bars.hint("rebalance", "month"), table_dir, ["month"], BAR_KEY)
         return
 
     ensure_checkpoint_dir(spark)
@@ -162,7 +227,55 @@ def upsert_bars(bars: DataFrame, table_dir: str) -> None:
 
     merged = table.join(bars, BAR_KEY, "left_anti").unionByName(bars)
     merged = merged.where(F.col("month").isin(changed_months))
-    replace_partitions(merged, table_dir, "month", BAR_KEY)
+    replace_partitions(merged, table_dir, ["month"], BAR_KEY)
+
+
+def store_ranges(raw_bars: DataFrame, ranges: DataFrame, table_dir: str) -> None:
+    """Store the feed's bars within the given ranges of single symbols, and then mark them covered.
+
+    The ranges have the columns of ``coverage.RANGES``, and may repeat or overlap.
+    """
+    ensure_checkpoint_dir(ranges.sparkSession)
+    ranges = coverage.merged(ranges).checkpoint()
+    first, last = ranges.agg(F.min("from_date"), F.max("to_date")).first()
+    if first is not None:
+        fetched = clean_bars(raw_bars, first, last + ONE_DAY)
+        upsert_bars(coverage.join_ranges(fetched, ranges, "left_semi"), table_dir)
+        coverage.mark_covered(ranges, table_dir)
+
+
+def bar_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    as_of: date = AS_OF,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Complete the ``bars`` table in ``output_dir`` for a backtest of the listed symbols.
+
+    Only dates of the lookback that the table does not cover are taken from the feed, so stored
+    bars stay as they are and a second run does not read the feed at all. Returns each symbol's
+    lookback in stretches that were ``refreshed`` or ``backfilled``, with their bars and last close.
+    """
+    table_dir = f"{output_dir}/bars"
+    first, last = settings.lookback_start(as_of), as_of - ONE_DAY
+    universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
+
+    def lookback() -> DataFrame:
+        return coverage.stretches(coverage.covered_ranges(spark, table_dir), universe, first, last)
+
+    ensure_checkpoint_dir(spark)
+    publish_staged_partitions(spark, table_dir, ["month"], BAR_KEY)
+    missing = lookback().where(F.col("origin").isNull()).checkpoint()
+    if not missing.isEmpty():
+        raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
+        store_ranges(raw_bars, missing.withColumn("origin", F.lit(coverage.BACKFILLED)), table_dir)
+
+    return (
+        coverage.join_ranges(_stored_bars(spark, table_dir, first, last), lookback(), "right")
+        .groupBy(F.col("range_symbol").alias("symbol"), *coverage.RANGE_COLUMNS[1:])
+        .agg(F.count("et_date").alias("n_bars"), F.max_by("close", "et_date").alias("last_close"))
+    )
 
 
 def refresh_bars(
@@ -175,14 +288,15 @@ def refresh_bars(
     """Merge the daily refetch of the last two weeks into the ``bars`` table in ``output_dir``.
 
     Returns every stored bar with the close it had before, and whether the merge ``inserted`` it,
-    ``updated`` its close or ``kept`` it. Revisions of older bars are not applied.
+    ``updated`` its close or ``kept`` it. Revisions of older bars are not applied. The table then
+    covers these two weeks for the whole market, but not the dates of any pause before them.
     """
     ensure_checkpoint_dir(spark)
     table_dir = f"{output_dir}/bars"
     start = settings.signal_start(as_of)
     raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
 
-    publish_staged_partitions(spark, table_dir, "month", BAR_KEY)
+    publish_staged_partitions(spark, table_dir, ["month"], BAR_KEY)
     within_reach = F.col("month") >= start.replace(day=1)
     old_closes = (
         spark.read.schema(BAR_TABLE)
@@ -193,6 +307,7 @@ def refresh_bars(
     )
 
     upsert_bars(clean_bars(raw_bars, start, as_of), table_dir)
+    coverage.mark_covered(coverage.market_range(spark, start, as_of - ONE_DAY), table_dir)
 
     table = spark.read.schema(BAR_TABLE).parquet(table_dir)
     recent = table.where(within_reach).join(old_closes, BAR_KEY, "left")
@@ -214,14 +329,12 @@ def scan_bars(
 ) -> DataFrame:
     """The bars a backtest loads: the lookback before ``as_of``, for symbols that are listed.
 
-    They come from a stored table if there is one, or else from the feed. See ``load_bars``.
+    They come from a stored table as far as it covers them, or else from the feed.
+    See ``load_bars``.
     """
     start = settings.lookback_start(as_of)
     universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
-    bars = load_bars(spark, data_dir, start, as_of, table_dir=table_dir)
-
-    listed = universe.select("symbol").distinct()
-    return bars.join(listed, "symbol", "left_semi").select(*BAR_KEY, *BAR_VALUES)
+    return load_bars(spark, data_dir, start, as_of, table_dir=table_dir, symbols=universe)
 
 
 def bar_coverage(
@@ -232,7 +345,7 @@ def bar_coverage(
 
     listed = universe.groupBy("symbol").agg(F.count_distinct("account_id").alias("n_accounts"))
     history = (
-        load_bars(spark, data_dir, settings.lookback_start(as_of), as_of)
+        load_bars(spark, data_dir, settings.lookback_start(as_of), as_of, symbols=universe)
         .groupBy("symbol")
         .agg(
             F.count("*").alias("n_bars"),

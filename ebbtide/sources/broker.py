@@ -9,20 +9,12 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ebbtide.functions.columns import PLAIN_DECIMAL, market_date, plain_decimal, utc_text
+from ebbtide.functions.columns import PLAIN_DECIMAL, plain_decimal, utc_text
 from ebbtide.settings import AS_OF, RUN_TIME
+from ebbtide.sources import order_store
+from ebbtide.sources.order_store import FINAL_STATUSES
 from ebbtide.sources.schemas import BROKER_ORDERS, BROKER_POSITIONS, UNIVERSE
-from ebbtide.sources.storage import (
-    ensure_checkpoint_dir,
-    find_paths,
-    holds_whole_table,
-    new_output_dir,
-    publish_staged_partitions,
-    replace_partitions,
-)
-
-# An order in any other status is still open.
-FINAL_STATUSES = ["filled", "canceled", "expired", "rejected", "replaced"]
+from ebbtide.sources.storage import find_paths, holds_whole_table, new_output_dir
 
 # How many orders a snapshot and a report show per account, and how far back the report looks.
 OPEN_ORDERS_SHOWN = 50
@@ -53,20 +45,6 @@ EXPORT_FILE = f"{EXPORT_RECORD}, account_id bigint"
 # rewriting the line breaks inside quoted fields.
 EXPORT_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
 
-# Stored orders are partitioned by the month of their creation, as fetches touch mostly new ones.
-ORDER_TABLE = """
-    id string, account_id bigint, created_at timestamp, submitted_at timestamp, filled_at timestamp,
-    symbol string, side string, qty bigint, filled_qty bigint,
-    time_in_force string, order_type string, status string,
-    limit_price double, filled_avg_price double, client_order_id string,
-    fetched_at timestamp,
-    as_sent struct<
-        created_at: timestamp, qty: string, filled_qty: string,
-        limit_price: string, filled_avg_price: string
-    >,
-    month date
-"""
-
 # The values that an export needs just as the broker sent them.
 AS_SENT = ["created_at", "qty", "filled_qty", "limit_price", "filled_avg_price"]
 
@@ -134,28 +112,69 @@ def latest_records(records: DataFrame) -> DataFrame:
     return records.groupBy("id").agg(*[F.max_by(name, "fetched_at").alias(name) for name in others])
 
 
+def read_feed_files(files: DataFrame, feed_dir: str) -> DataFrame:
+    """The raw records in some files of a feed, which is a folder or a single file."""
+    spark = files.sparkSession
+    paths = sorted(row.path for row in files.select("path").collect())
+    reader = spark.read.schema(BROKER_ORDERS)
+    if paths and paths != find_paths(spark, feed_dir):
+        reader = reader.option("basePath", feed_dir)
+    return reader.parquet(*paths)
+
+
 def load_orders(
     spark: SparkSession,
     data_dir: str,
     history_dir: str | None = None,
-    created_after: datetime | None = None,
+    *,
+    created: tuple[datetime, datetime] | None = None,
+    open_only: bool = False,
 ) -> DataFrame:
-    """Each order's latest state as a typed row, from the cheaper of two sources.
+    """Each order's latest state as a typed row, from the cheapest source that is complete.
+
+    A ``history_dir`` that ``merge_order_history`` keeps is taken as it stands. By default it is
+    ``order_history`` in the data folder, and feed files that it has not merged yet count as well.
+    Without such a table, all fetched records are reduced.
 
-    If ``history_dir``, by default ``order_history`` in the data folder, holds the table that
-    ``merge_order_history`` keeps, nothing is shuffled. Otherwise the fetched records are reduced.
-    With ``created_after``, older orders are left out before that.
+    ``created`` keeps the orders created after its first time and not after its second, and
+    ``open_only`` those still open. Of a stored history, only those partitions are then read.
     """
-    is_wanted = F.col("created_at") > created_after if created_after else F.lit(True)
-    history_dir = history_dir or f"{data_dir}/order_history"
-    if holds_whole_table(spark, history_dir):
-        return spark.read.schema(ORDER_TABLE).parquet(history_dir).where(is_wanted).drop("month")
+    is_wanted = order_store.created_between(*created) if created else F.lit(True)
+    is_wanted &= F.col("is_open") if open_only else F.lit(True)
+    table_dir = history_dir or f"{data_dir}/order_history"
+    feed_dir = f"{data_dir}/broker_orders.parquet"
+
+    if holds_whole_table(spark, table_dir):
+        orders = order_store.read_history(spark, table_dir)
+        if history_dir is None and find_paths(spark, feed_dir):
+            files = order_store.new_feed_files(spark, feed_dir, table_dir)
+            if not files.isEmpty():
+                offered = typed_orders(latest_records(read_feed_files(files, feed_dir)))
+                fresh = order_store.compare_with_history(offered, table_dir).select(orders.columns)
+                orders = orders.join(fresh, "id", "left_anti").unionByName(fresh)
+    else:
+        records = spark.read.schema(BROKER_ORDERS).parquet(feed_dir)
+        if created:
+            # A later fetch may correct the creation time, so all records of these orders take part.
+            candidates = records.where(F.col("created_at") > created[0]).select("id").distinct()
+            records = records.join(candidates, "id", "left_semi")
+        orders = order_store.with_partition(typed_orders(latest_records(records)))
+    return orders.where(is_wanted).drop(*order_store.PARTITIONS)
 
-    records = spark.read.schema(BROKER_ORDERS).parquet(f"{data_dir}/broker_orders.parquet")
-    if created_after:
-        # A later fetch may correct the creation time, so all records of these orders take part.
-        records = records.join(records.where(is_wanted).select("id").distinct(), "id", "left_semi")
-    return typed_orders(latest_records(records)).where(is_wanted)
+
+def load_order_keys(
+    spark: SparkSession, data_dir: str, day_prefix: str, history_dir: str | None = None
+) -> DataFrame:
+    """The keys beginning with ``day_prefix`` that any record has shown, with their accounts.
+
+    They come from the stored history if ``history_dir`` names one, or else from the feed.
+    """
+    if history_dir and holds_whole_table(spark, history_dir):
+        keys = order_store.read_order_keys(spark, history_dir, day_prefix)
+    else:
+        keys = spark.read.schema(BROKER_ORDERS).parquet(f"{data_dir}/broker_orders.parquet")
+    is_of_the_day = F.col("client_order_id").startswith(day_prefix)
+    return keys.where(is_of_the_day).select("account_id", "client_order_id")
 
 
 def _newest_listed(orders: DataFrame, universe: DataFrame, n_shown: int) -> DataFrame:
@@ -201,8 +220,7 @@ def recent_orders(
     """Each account's ten newest orders of the past week in its listed symbols, oldest first."""
     universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
     since = run_time.astimezone(timezone.utc) - RECENT_PERIOD
-    orders = load_orders(spark, data_dir, history_dir, created_after=since)
-    past_week = orders.where(F.col("created_at") <= run_time)
+    past_week = load_orders(spark, data_dir, history_dir, created=(since, run_time))
     return _newest_listed(past_week, universe, RECENT_ORDERS_SHOWN).select(
         "account_id",
         "place",
@@ -229,62 +247,46 @@ def normalize_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_orders(records).drop("as_sent").distinct()
 
 
-def open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_orders(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
     """Each account's 50 newest open orders in its listed symbols, oldest first."""
     universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
-    return list_open_orders(load_orders(spark, data_dir), universe)
+    return list_open_orders(load_orders(spark, data_dir, history_dir, open_only=True), universe)
 
 
 def upsert_orders(records: DataFrame, table_dir: str) -> DataFrame:
     """Merge a batch of raw order records into the stored history and return what it then holds.
 
-    The table has one typed row per order. A record replaces the stored one only if it was fetched
-    later, so batches can come in any order and a replayed batch rewrites nothing.
+    A record replaces the stored one only if it was fetched later, so batches can come in any order
+    and a replayed batch rewrites no order. See ``order_store`` for the table.
     """
     spark = records.sparkSession
-    offered = typed_orders(latest_records(records)).withColumn(
-        "month", F.trunc(market_date("created_at"), "month")
-    )
+    order_store.finish_stopped_merge(spark, table_dir)
+    compared = order_store.compare_with_history(typed_orders(latest_records(records)), table_dir)
+    order_store.note_order_keys(records, table_dir)
+    order_store.apply_changes(compared, table_dir)
+    return _order_states(spark, table_dir)
 
-    publish_staged_partitions(spark, table_dir, "month", ["id"])
-    if find_paths(spark, f"{table_dir}/month=*"):
-        ensure_checkpoint_dir(spark)
-        table = spark.read.schema(ORDER_TABLE).parquet(table_dir)
-        stored = table.join(offered, "id", "left_semi").select(
-            "id", F.col("fetched_at").alias("stored_fetch"), F.col("month").alias("stored_month")
-        )
-        # An order stays in the month it was first stored in, even if its creation time changes.
-        newer = (
-            offered.join(stored, "id", "left")
-            .where(F.col("stored_fetch").isNull() | (F.col("fetched_at") > F.col("stored_fetch")))
-            .withColumn("month", F.coalesce("stored_month", "month"))
-            .checkpoint()
-        )
-        months = [row.month for row in newer.select("month").distinct().collect()]
-        if months:
-            kept = table.where(F.col("month").isin(months)).join(newer, "id", "left_anti")
-            merged = kept.unionByName(newer.select(*table.columns))
-            replace_partitions(merged, table_dir, "month", ["id"])
-    else:
-        (
-            offered.hint("rebalance", "month")
-            .sortWithinPartitions("month", "id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
-            .parquet(table_dir)
-        )
 
-    return spark.read.schema(ORDER_TABLE).parquet(table_dir).drop("fetched_at", "as_sent", "month")
+def _order_states(spark: SparkSession, table_dir: str) -> DataFrame:
+    history = order_store.read_history(spark, table_dir)
+    return history.drop("fetched_at", "as_sent", *order_store.PARTITIONS)
 
 
 def merge_order_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the fetched order records into ``order_history`` and return each order's last state."""
-    output_dir = output_dir or new_output_dir(spark, "merge_order_history")
-    records = spark.read.schema(BROKER_ORDERS).parquet(f"{data_dir}/broker_orders.parquet")
-    return upsert_orders(records, f"{output_dir}/order_history")
+    """Merge the feed's new files into ``order_history`` and return each order's last state.
+
+    Files that an earlier run merged are not read again, and may be archived or removed.
+    """
+    table_dir = f"{output_dir or new_output_dir(spark, 'merge_order_history')}/order_history"
+    feed_dir = f"{data_dir}/broker_orders.parquet"
+    order_store.finish_stopped_merge(spark, table_dir)
+    files = order_store.new_feed_files(spark, feed_dir, table_dir)
+    if not files.isEmpty():
+        upsert_orders(read_feed_files(files, feed_dir), table_dir)
+        order_store.note_feed_files(files, table_dir)
+    return _order_states(spark, table_dir)
 
 
 def export_orders_csv(

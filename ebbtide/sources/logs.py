@@ -143,7 +143,8 @@ def snapshot_capture(
     last_seq, last_import = sequence.agg(F.max("last_seq"), F.max("last_import")).first()
     logged_today = spark.read.schema(SNAPSHOT_LOG).json(find_paths(spark, day_dir))
 
-    open_orders = list_open_orders(load_orders(spark, data_dir, history_dir), universe)
+    still_open = load_orders(spark, data_dir, history_dir, open_only=True)
+    open_orders = list_open_orders(still_open, universe)
     entries = (
         build_snapshots(accounts, typed_positions(positions), open_orders)
         .join(logged_today.where(F.col("capture_id") == capture_id), "account_id", "left_anti")

@@ -6,6 +6,7 @@ Every stored table is expected to have one writer at a time.
 import secrets
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,53 +76,96 @@ def append_once(rows: DataFrame, log_dir: str, date_column: str, keys: list[str]
     )
 
 
-def replace_partitions(rows: DataFrame, table_dir: str, partition: str, sort_by: list[str]) -> None:
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, whose presence says that some step has been completed."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path)
+    marker.getFileSystem(spark._jsc.hadoopConfiguration()).createNewFile(marker)
+
+
+def latest_version(spark: SparkSession, folder: str) -> list[str]:
+    """The path of the last version that ``write_version`` completed, as a list of one or none."""
+    completed = find_paths(spark, f"{folder}/version-*/_SUCCESS")
+    return [path.removesuffix("/_SUCCESS") for path in completed[-1:]]
+
+
+def write_version(rows: DataFrame, folder: str) -> None:
+    """Replace a small table in one step, by writing a new version beside the earlier ones."""
+    begun = find_paths(rows.sparkSession, f"{folder}/version-*")
+    number = int(begun[-1].rpartition("-")[2]) + 1 if begun else 1
+    rows.write.parquet(f"{folder}/version-{number:08d}")
+
+
+def write_partitions(
+    rows: DataFrame, table_dir: str, partitions: list[str], sort_by: list[str]
+) -> None:
+    """Overwrite the partitions that occur in ``rows``, and leave all others alone."""
+    (
+        rows.sortWithinPartitions(*partitions, *sort_by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partitions)
+        .parquet(table_dir)
+    )
+
+
+def replace_partitions(
+    rows: DataFrame,
+    table_dir: str,
+    partitions: list[str],
+    sort_by: list[str],
+    folders: Iterable[str] = (),
+) -> None:
     """Replace the partitions that occur in ``rows``, which may be derived from the table itself.
 
+    Those named in ``folders``, such as ``month=2026-03-01``, are emptied if they do not occur.
+
     Spark's dynamic overwrite drops a partition before it moves the new files in, so a crash in
     between would lose stored rows. The rows are therefore staged in full first, and the staged
     copy is kept until it has been published. See ``publish_staged_partitions``.
     """
     spark = rows.sparkSession
     staged_dir = f"{table_dir}/_staged/{uuid.uuid4().hex}"
-    rows.hint("rebalance", partition).sortWithinPartitions(partition).write.parquet(staged_dir)
-    publish_staged_partitions(spark, table_dir, partition, sort_by)
-
-    # Without its success marker, a half-removed copy can never pass for a whole one.
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
     file_system = hadoop_path(staged_dir).getFileSystem(spark._jsc.hadoopConfiguration())
+    for folder in folders:
+        file_system.mkdirs(hadoop_path(f"{staged_dir}/{folder}"))
+    staged = rows.hint("rebalance", *partitions).write.mode("append").partitionBy(*partitions)
+    staged.parquet(staged_dir)
+    publish_staged_partitions(spark, table_dir, partitions, sort_by)
+
+    # Without its success marker, a half-removed copy can never pass for a whole one.
     file_system.delete(hadoop_path(f"{staged_dir}/_SUCCESS"), False)
     file_system.delete(hadoop_path(staged_dir), True)
 
 
 def publish_staged_partitions(
-    spark: SparkSession, table_dir: str, partition: str, sort_by: list[str]
+    spark: SparkSession, table_dir: str, partitions: list[str], sort_by: list[str]
 ) -> None:
     """Publish rows that were fully staged but not yet written to the table.
 
     A merge calls this before it reads the table, to finish what a stopped merge left behind.
     """
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    for success in find_paths(spark, f"{table_dir}/_staged/*/_SUCCESS"):
-        staged_dir = success.removesuffix("/_SUCCESS")
-        published = hadoop_path(f"{staged_dir}/_PUBLISHED")
-        file_system = published.getFileSystem(spark._jsc.hadoopConfiguration())
-        if file_system.exists(published):
-            continue
-        (
-            spark.read.parquet(staged_dir)
-            .sortWithinPartitions(partition, *sort_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition)
-            .parquet(table_dir)
-        )
-        file_system.createNewFile(published)
+    for staged_dir in _unpublished(spark, table_dir):
+        staged = spark.read.parquet(staged_dir)
+        write_partitions(staged, table_dir, partitions, sort_by)
+        for folder in find_paths(spark, staged_dir + "/*=*" * len(partitions)):
+            if not find_paths(spark, f"{folder}/*.parquet"):
+                nothing = staged.drop(*partitions).limit(0)
+                nothing.write.mode("overwrite").parquet(table_dir + folder.removeprefix(staged_dir))
+        create_marker(spark, f"{staged_dir}/_PUBLISHED")
+
+
+def is_settled(spark: SparkSession, table_dir: str) -> bool:
+    """Whether no merge has stopped while it was replacing the table's partitions."""
+    return not _unpublished(spark, table_dir)
 
 
 def holds_whole_table(spark: SparkSession, table_dir: str) -> bool:
-    """Whether a partitioned table exists, and no merge stopped while replacing its partitions."""
-    staged = find_paths(spark, f"{table_dir}/_staged/*/_SUCCESS")
-    published = find_paths(spark, f"{table_dir}/_staged/*/_PUBLISHED")
-    is_settled = all(f"{path.removesuffix('_SUCCESS')}_PUBLISHED" in published for path in staged)
-    return is_settled and bool(find_paths(spark, f"{table_dir}/*=*"))
+    """Whether a partitioned table exists and is settled."""
+    return bool(find_paths(spark, f"{table_dir}/*=*")) and is_settled(spark, table_dir)
+
+
+def _unpublished(spark: SparkSession, table_dir: str) -> list[str]:
+    completed = find_paths(spark, f"{table_dir}/_staged/*/_SUCCESS")
+    staged_dirs = [path.removesuffix("/_SUCCESS") for path in completed]
+    return [folder for folder in staged_dirs if not find_paths(spark, f"{folder}/_PUBLISHED")]

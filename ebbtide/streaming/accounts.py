@@ -10,7 +10,8 @@ from ebbtide.operators.fills import POSITION
 from ebbtide.operators.launches import ACCOUNT_DAY
 from ebbtide.operators.performance import equity_readings
 from ebbtide.settings import Settings
-from ebbtide.sources.broker import FINAL_STATUSES, typed_orders
+from ebbtide.sources.broker import typed_orders
+from ebbtide.sources.order_store import FINAL_STATUSES
 from ebbtide.sources.schemas import BROKER_ORDERS, SNAPSHOTS
 from ebbtide.sources.storage import ensure_checkpoint_dir
 from ebbtide.streaming.tables import (

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ebbtide.operators import performance
 from ebbtide.settings import AS_OF, RUN_TIME
 from ebbtide.sources.bars import clean_bars
-from ebbtide.sources.broker import FINAL_STATUSES
+from ebbtide.sources.order_store import FINAL_STATUSES
 from ebbtide.sources.broker_sql import ORDER_HISTORY_SQL
 from ebbtide.sources.logs import write_run_log
 from ebbtide.streaming import accounts, prices, tables, trading
