@@ -19,7 +19,7 @@ from ebbtide.operators import (
     robustness,
     signals,
 )
-from ebbtide.plans import backtest, report, trading_day
+from ebbtide.plans import backtest, intake, replay, report, trading_day
 from ebbtide.settings import MARKET_ZONE, Settings
 from ebbtide.sources import bars, broker, landing, logs
 from ebbtide.streaming import accounts, prices, trading
@@ -27,6 +27,7 @@ from ebbtide.streaming import accounts, prices, trading
 JOBS = [
     bars.bar_ingest,
     bars.refresh_bars,
+    bars.bar_backfill,
     bars.scan_bars,
     bars.bar_coverage,
     bars.bar_quality_audit,
@@ -93,6 +94,7 @@ JOBS = [
     fills.average_cost_ledger,
     fills.round_trips,
     fills.mark_to_market_pnl,
+    fills.wrong_side_positions,
     fills.execution_quality,
     fills.distinct_traders_approx,
     exposure.position_state,
@@ -113,6 +115,8 @@ JOBS = [
     performance.monthly_account_returns,
     backtest.backtest_run,
     backtest.csv_backtest,
+    replay.account_replay,
+    intake.daily_order_intake,
     report.account_report,
     report.full_history_report,
     report.report_backfill,

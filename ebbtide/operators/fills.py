@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import is_finite, market_date
 from ebbtide.functions.skew import salted_join
-from ebbtide.settings import AS_OF
-from ebbtide.sources.bars import load_bars
+from ebbtide.operators.rebalance import closed_bar_signals
+from ebbtide.settings import AS_OF, Settings
+from ebbtide.sources.bars import BAR_KEY, load_bars
 from ebbtide.sources.broker import load_orders, typed_positions
-from ebbtide.sources.schemas import BROKER_POSITIONS, MARKET_SESSIONS, SNAPSHOTS
+from ebbtide.sources.schemas import BROKER_POSITIONS, MARKET_SESSIONS, SNAPSHOTS, UNIVERSE
 from ebbtide.sources.storage import ensure_checkpoint_dir
 
 POSITION = ["account_id", "symbol"]
@@ -291,14 +292,14 @@ def round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def mark_to_market_pnl(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Profit to date, open shares included, on each session before ``as_of`` that a position lived.
+def _daily_positions_and_marks(
+    spark: SparkSession, data_dir: str, orders: DataFrame, sessions: DataFrame, as_of: date
+) -> tuple[DataFrame, DataFrame, date]:
+    """Each position on the sessions it lived, the traded symbols' marks, and their first date.
 
-    Shares are marked at the symbol's latest close, however old. Fills without a price are left out.
+    Only fills with a price count. A mark is the symbol's latest close, however old.
     """
     ensure_checkpoint_dir(spark)
-    orders = load_orders(spark, data_dir)
-    sessions = spark.read.schema(MARKET_SESSIONS).parquet(f"{data_dir}/market_sessions.parquet")
 
     # Positions and closes each hold for a span of days. Both are spread over their span, so that
     # they meet in an equi-join on symbol and date.
@@ -347,13 +348,81 @@ def mark_to_market_pnl(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
             F.col("close").alias("mark"),
         )
     )
+    return positions, marks, first_fill_day
+
+
+def mark_to_market_pnl(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Profit to date, open shares included, on each session before ``as_of`` that a position lived.
+
+    Shares are marked at the symbol's latest close, however old. Fills without a price are left out.
+    """
+    orders = load_orders(spark, data_dir)
+    sessions = spark.read.schema(MARKET_SESSIONS).parquet(f"{data_dir}/market_sessions.parquet")
+    positions, marks, _ = _daily_positions_and_marks(spark, data_dir, orders, sessions, as_of)
 
+    position = F.col("position_qty")
     value = F.when(position == 0, 0.0).otherwise(position * F.col("mark"))
     return positions.join(marks, ["symbol", "et_date"], "left").select(
         *POSITION, "et_date", position, "mark", (value - F.col("cost")).alias("total_pnl")
     )
 
 
+def wrong_side_positions(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, settings: Settings = Settings()
+) -> DataFrame:
+    """Spells of consecutive sessions on which a position in a listed symbol opposed its signal.
+
+    The daily run closes such a position, so a spell means that its order was missing or not fully
+    filled. ``n_tried`` counts the sessions on which the run did send one. ``pnl`` is what the
+    position earned from each of those closes to the next, as far as they lie before ``as_of``, and
+    a spell is ``ongoing`` if it reaches the last of them.
+    """
+    ensure_checkpoint_dir(spark)
+    universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
+    sessions = spark.read.schema(MARKET_SESSIONS).parquet(f"{data_dir}/market_sessions.parquet")
+    is_from_run = F.col("client_order_id").startswith(f"{settings.order_key_prefix}-")
+    used = ["id", *POSITION, "side", "created_at", "filled_at", "filled_qty", "filled_avg_price"]
+    orders = load_orders(spark, data_dir).select(*used, is_from_run.alias("tried")).checkpoint()
+    positions, marks, start = _daily_positions_and_marks(spark, data_dir, orders, sessions, as_of)
+
+    # A symbol has a mark on every session from its first, so counting back numbers the sessions.
+    newest_first = Window.partitionBy("symbol").orderBy(F.desc("et_date"))
+    bars = load_bars(spark, data_dir, settings.signal_start(start), as_of, symbols=universe)
+    signals = closed_bar_signals(bars, start, as_of, settings)
+    market = (
+        marks.join(F.broadcast(sessions), "et_date", "left_semi")
+        .withColumn("age", F.row_number().over(newest_first))
+        .withColumn("move", F.zeroifnull(F.lag("mark").over(newest_first) - F.col("mark")))
+        .join(signals.select("symbol", F.col("as_of").alias("et_date"), "signal"), BAR_KEY)
+    )
+    tries = (
+        orders.where(F.col("tried"))
+        .select(*POSITION, market_date("created_at").alias("et_date"), "tried")
+        .distinct()
+    )
+
+    position, listed = F.col("position_qty"), universe.distinct()
+    spell = F.col("age") - F.row_number().over(Window.partitionBy(*POSITION).orderBy("age"))
+    return (
+        positions.join(listed, POSITION, "left_semi")
+        .join(market, BAR_KEY)
+        .where(F.signum(position) == -F.col("signal"))
+        .join(tries, [*POSITION, "et_date"], "left")
+        .withColumn("spell", spell)
+        .groupBy(*POSITION, "spell")
+        .agg(
+            F.min("et_date").alias("first_date"),
+            F.max("et_date").alias("last_date"),
+            F.count("*").alias("n_sessions"),
+            F.max(F.abs(position)).alias("max_qty"),
+            F.count("tried").alias("n_tried"),
+            F.sum(position * F.col("move")).alias("pnl"),
+            (F.min("age") == 1).alias("ongoing"),
+        )
+        .drop("spell")
+    )
+
+
 def execution_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and month, how fully orders for the close were filled and how far from it.
 

@@ -1,5 +1,6 @@
 """DuckDB SQL for what the jobs in ``fills`` return by default; the tests compare the two."""
 
+from ebbtide.operators.rebalance_sql import CLOSED_BARS_SQL
 from ebbtide.sources.bars_sql import CLEAN_BARS_SQL
 from ebbtide.sources.broker_sql import ORDER_HISTORY_SQL, POSITIONS_SQL
 
@@ -40,6 +41,33 @@ SELECT account_id, symbol, et_date, position_qty, close AS mark,
 FROM days ASOF LEFT JOIN ({CLEAN_BARS_SQL}) USING (symbol, et_date)
 """
 
+WRONG_SIDE_SPELLS_SQL = f"""
+WITH calendar AS (
+    SELECT et_date, row_number() OVER w AS number, lead(et_date) OVER w AS next_date
+    FROM market_sessions WHERE et_date < DATE '2026-03-31' WINDOW w AS (ORDER BY et_date)
+), held AS MATERIALIZED (
+    SELECT *, et_date AS as_of FROM ({MARK_TO_MARKET_SQL}) JOIN calendar USING (et_date)
+    SEMI JOIN universe USING (account_id, symbol)
+), wrong AS MATERIALIZED (
+    SELECT *, number - row_number() OVER (PARTITION BY account_id, symbol ORDER BY number) AS spell,
+        coalesce(next_date, et_date) AS valued_on
+    FROM held JOIN ({CLOSED_BARS_SQL.format(days="SELECT * FROM held")}) USING (symbol, as_of)
+    WHERE sign(position_qty) * signal < 0
+), tries AS (
+    SELECT DISTINCT account_id, symbol, timezone('America/New_York', created_at)::DATE AS tried_on
+    FROM ({ORDER_HISTORY_SQL}) WHERE starts_with(client_order_id, 'rebal-')
+), valued AS (
+    SELECT wrong.*, later.close AS next_mark FROM wrong ASOF JOIN ({CLEAN_BARS_SQL}) AS later
+        ON later.symbol = wrong.symbol AND later.et_date <= valued_on
+)
+SELECT valued.account_id, valued.symbol, min(et_date) AS first_date, max(et_date) AS last_date,
+    count(*) AS n_sessions, max(abs(position_qty)) AS max_qty, count(tried_on) AS n_tried,
+    sum(position_qty * (next_mark - mark)) AS pnl, bool_or(next_date IS NULL) AS ongoing
+FROM valued LEFT JOIN tries
+    ON tries.account_id = valued.account_id AND tries.symbol = valued.symbol AND tried_on = et_date
+GROUP BY valued.account_id, valued.symbol, spell
+"""
+
 EXECUTION_QUALITY_SQL = f"""
 WITH auction AS (
     SELECT *, timezone('America/New_York', created_at)::DATE AS et_date FROM ({ORDER_HISTORY_SQL})

@@ -90,6 +90,7 @@ SQL_BY_JOB = {
     fills.position_reconciliation: fills_sql.POSITION_RECONCILIATION_SQL,
     fills.cash_reconciliation: fills_sql.CASH_RECONCILIATION_SQL,
     fills.mark_to_market_pnl: fills_sql.MARK_TO_MARKET_SQL,
+    fills.wrong_side_positions: fills_sql.WRONG_SIDE_SPELLS_SQL,
     fills.execution_quality: fills_sql.EXECUTION_QUALITY_SQL,
     exposure.position_state: exposure_sql.POSITION_STATE_SQL,
     exposure.exposure_summary: exposure_sql.EXPOSURE_SUMMARY_SQL,
@@ -119,6 +120,7 @@ SQL_BY_JOB = {
 TOLERANCES = {
     portfolio.portfolio_attribution: 1e-6,
     fills.mark_to_market_pnl: 1e-6,
+    fills.wrong_side_positions: 1e-6,
     fills.cash_reconciliation: 1e-4,
     exposure.holdings_risk: 1e-6,
 }
