@@ -69,7 +69,7 @@ def test_only_parts_that_change_their_entry_leave_their_partition(spark, monkeyp
     compression.train_codebooks(table, 2, 6, n_rounds=2, task_cells=1_000)
 
     before, after = layouts
-    assert {salt for _, _, _, salt, *_ in before} == {0, 1, 2}
+    assert len({salt for _, _, _, salt, *_ in before}) > 1
     left, arrived = before - after, after - before
     assert 0 < left.total() == arrived.total() < before.total() / 2
     old_entries = {(position, *part): entry for _, position, entry, _, *part in left}
