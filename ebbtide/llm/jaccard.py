@@ -7,14 +7,18 @@ are still large are cut again. Each pair is then compared in exactly one region.
 
 Unrelated texts all lie at a distance of nearly 1 from each other, so that random pivots would put
 the whole corpus into every window. The first level therefore picks its pivots by rarity. Two sets
-within the radius must share one of their rarest shingles. The first document with such a shingle
-is its pivot, and a document enters the regions of only those pivots.
+within the radius must share one of their rarest shingles, and be of much the same size. The first
+document with such a shingle in a band of sizes is a pivot, and a document enters the regions of
+only those pivots. There it is measured against the pivot. Partners differ by at most the radius in
+that distance, so a region falls apart at every wider gap, and only pairs inside this window are
+ever compared.
 
 A region so tight that no pivots can cut it is measured against its centre. The sets near the centre
 are certain to be linked, and form a core whose members are never compared with each other. The
 other sets are compared with the whole region in tiles of bounded size. Pairs never become rows.
 """
 
+import math
 from functools import reduce
 
 import numpy as np
@@ -32,6 +36,11 @@ N_PIVOTS = 8
 MAX_LEVELS = 63
 # A cut is made only if it leaves at most this share of a region's pairs to compare.
 WORTHWHILE_SHARE = 0.75
+# The largest set of a size band is at least this many times the smallest.
+BAND_RATIO = 1.25
+# Covers rounding, which must never close a window on a true partner.
+SLACK = 1e-9
+SLICE_MEMBERS = 1_024
 PART_SHINGLES = 1_000_000
 MATRIX_CELLS = 2**22
 
@@ -84,7 +93,8 @@ def similarity_classes(
     )
 
     radius = 1 - min_percent / 100
-    members = _leaf_regions(_first_regions(sets), sets, radius, leaf_size).checkpoint()
+    members = _cut_at_gaps(_first_regions(sets, min_percent), radius)
+    members = _leaf_regions(members, sets, radius, leaf_size).checkpoint()
     cores = shards.checkpoint_and_release(
         _cores(members, sets, min_percent, part_size, count_links)
     )
@@ -182,35 +192,91 @@ def _shingle_sets(
     return by_shard.cogroup(replies.groupBy("shard")).applyInArrow(describe_sets, SET_SCHEMA)
 
 
-def _first_regions(sets: DataFrame) -> DataFrame:
-    """Put each set into the region of every pivot with which it shares one of its rarest shingles.
+def _distance_to(pivot: Column) -> Column:
+    """One minus intersection over union, arranged so that the intersection is taken once.
 
-    Two sets may meet in several regions. They are compared where they have no ``earlier_pivots``
-    in common.
+    The shingles that are not listed occur nowhere else, so they count only towards the union.
     """
-    postings = sets.select("doc_id", "n_shingles", F.explode("rarest").alias("shingle"))
+    both_sizes = F.col("n_shingles") + pivot.n_shingles
+    return 2 - both_sizes / (both_sizes - F.size(F.array_intersect("shingles", pivot.shingles)))
+
+
+def _first_regions(sets: DataFrame, min_percent: int) -> DataFrame:
+    """Put each set into the regions of its pivots, each time with its ``distance`` to the pivot.
+
+    A set posts its rarest shingles in its own size band, and in the band below if a partner could
+    be that small. A shingle and band has a pivot if a set of that band shares it with another, so
+    a long text that quotes many short ones never meets them. Two sets may meet in several regions.
+    They are compared where they have no ``earlier_pivots`` in common.
+    """
+    band_width = max(math.log(BAND_RATIO), 2 * math.log(100 / min_percent))
+
+    def band_of(size: Column) -> Column:
+        return F.floor(F.log(size) / band_width)
+
+    size = F.col("n_shingles")
+    bands = F.sequence(band_of(F.ceil(size * min_percent / 100)), band_of(size))
+    postings = sets.select("doc_id", size, "rarest", F.explode(bands).alias("band")).select(
+        "doc_id", size, "band", F.explode("rarest").alias("shingle")
+    )
+    first_at_home = F.min(F.when(F.col("band") == band_of(size), F.col("doc_id")))
     # Checkpointed, this side comes straight from a shuffle, so Spark can split a skewed join.
     pivots = (
-        postings.groupBy("shingle")
-        .agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n_sets"))
-        .where(F.col("n_sets") > 1)
+        postings.groupBy("shingle", "band")
+        .agg(first_at_home.alias("pivot"), F.count("*").alias("n_sets"))
+        .where(F.col("pivot").isNotNull() & (F.col("n_sets") > 1))
         .checkpoint()
     )
-    return shards.checkpoint_and_release(
-        postings.join(pivots, "shingle")
-        .groupBy("doc_id", "n_shingles")
+    memberships = shards.checkpoint_and_release(
+        postings.join(pivots, ["shingle", "band"])
+        .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set("pivot")).alias("pivots"))
         .select("*", F.posexplode("pivots").alias("place", "pivot"))
-        .select(
+        .select("doc_id", "pivot", F.slice("pivots", 1, F.col("place")).alias("earlier_pivots"))
+    )
+
+    pivot_sets = sets.select(
+        F.col("doc_id").alias("pivot"), F.struct(size, "shingles").alias("pivot_set")
+    ).join(memberships.select("pivot").distinct(), "pivot", "left_semi")
+    with_pivots = salted_join(memberships, pivot_sets, ["pivot"], "doc_id", "inner", SLICE_MEMBERS)
+    is_pivot = F.col("doc_id") == F.col("pivot")
+    distance = F.when(is_pivot, 0.0).otherwise(_distance_to(F.col("pivot_set")))
+    return shards.checkpoint_and_release(
+        with_pivots.join(sets.select("doc_id", size, "shingles"), "doc_id").select(
             F.col("pivot").cast("string").alias("region"),
             "doc_id",
-            "n_shingles",
-            F.slice("pivots", 1, F.col("place")).alias("earlier_pivots"),
+            size,
+            distance.alias("distance"),
+            "earlier_pivots",
             F.lit(0).cast("long").alias("guest_levels"),
         )
     )
 
 
+def _cut_at_gaps(members: DataFrame, radius: float) -> DataFrame:
+    """Cut each region wherever its members' distances to the pivot leave a gap above the radius.
+
+    No link can cross such a gap, and a member left alone has no partner there. The gaps are found
+    between the extremes of thin rings around the pivot, so a region's window has few rows.
+    """
+    members = members.withColumn("ring", F.floor(F.col("distance") / max(radius, 0.01)))
+    outwards = Window.partitionBy("region").orderBy("ring")
+    gap = F.col("nearest") - F.lag("farthest", default=0.0).over(outwards)
+    pieces = (
+        members.groupBy("region", "ring")
+        .agg(F.min("distance").alias("nearest"), F.max("distance").alias("farthest"))
+        .withColumn("follows_gap", gap > radius + SLACK)
+        .select("region", "ring", F.count_if("follows_gap").over(outwards).alias("piece"))
+        .checkpoint()
+    )
+    return (
+        members.join(pieces, ["region", "ring"])
+        .withColumn("region", F.concat_ws(":", "region", "piece"))
+        .drop("ring", "piece")
+        .checkpoint()
+    )
+
+
 def _leaf_regions(members: DataFrame, sets: DataFrame, radius: float, leaf_size: int) -> DataFrame:
     """Cut large regions into Voronoi cells, level by level, for as long as that saves work.
 
@@ -260,19 +326,14 @@ def _voronoi_cells(members: DataFrame, sets: DataFrame, radius: float, level: in
         .checkpoint()
     )
 
-    def distance_to(pivot: Column) -> Column:
-        # One minus intersection over union, arranged so that the intersection is taken once.
-        both_sizes = F.col("n_shingles") + pivot.n_shingles
-        return 2 - both_sizes / (both_sizes - F.size(F.array_intersect("shingles", pivot.shingles)))
-
     cell, home = F.col("cell"), F.col("home")
-    # The slack covers rounding, which must never close the window on a true partner.
-    in_window = F.col("distance") <= F.array_min("distances") + 2 * radius + 1e-9
+    in_window = F.col("distance") <= F.array_min("distances") + 2 * radius + SLACK
     guest_bit = F.when(cell < home, F.lit(1 << level).cast("long")).otherwise(0)
     return (
         members.join(shingles, "doc_id")
         .join(pivots, "region")
-        .withColumn("distances", F.transform("pivots", distance_to))
+        .drop("distance")
+        .withColumn("distances", F.transform("pivots", _distance_to))
         .withColumn("home", F.array_position("distances", F.array_min("distances")) - 1)
         .select("*", F.posexplode_outer("distances").alias("cell", "distance"))
         .where((cell <= home) & in_window)
@@ -282,6 +343,7 @@ def _voronoi_cells(members: DataFrame, sets: DataFrame, radius: float, level: in
             F.concat_ws("/", "region", "cell").alias("region"),
             "doc_id",
             "n_shingles",
+            "distance",
             "earlier_pivots",
             F.col("guest_levels").bitwiseOR(guest_bit).alias("guest_levels"),
         )
@@ -382,6 +444,7 @@ def _tiles(members: DataFrame, cores: DataFrame, part_size: int) -> DataFrame:
             part.alias("part"),
             "doc_id",
             F.coalesce("core", "doc_id").alias("core"),
+            "distance",
             "earlier_pivots",
             "guest_levels",
         )
@@ -389,24 +452,22 @@ def _tiles(members: DataFrame, cores: DataFrame, part_size: int) -> DataFrame:
 
 
 def _join_tiles(tiles: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Compare each tile's two parts, leaving out the pairs that a core or other region answers for.
+    """Compare the pairs of each tile that its window admits, and no core or other region has.
 
     Per tile and linked set, returns ``n_links`` and the ``root`` of its class within the tile.
     """
 
     def join_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc_id")
-        doc_ids, sizes, n_twins, guest_levels, cores, parts = (
-            tile[name].to_numpy()
-            for name in ("doc_id", "n_shingles", "n_twins", "guest_levels", "core", "part")
+        doc_ids, sizes, n_twins = (
+            tile[name].to_numpy() for name in ("doc_id", "n_shingles", "n_twins")
         )
-        left = np.flatnonzero(parts == tile["low_part"][0].as_py())
-        right = np.flatnonzero(parts == tile["high_part"][0].as_py())
+        left, right, linked = _pairs_to_compare(tile, min_percent)
+        # Most sets of a tile may have nobody left to be compared with.
+        rows, columns = linked.any(axis=1), linked.any(axis=0)
+        left, right, linked = left[rows], right[columns], linked[rows][:, columns]
         common = _overlaps(tile["shingles"], left, right)
-        linked = 100 * common >= min_percent * (sizes[left, None] + sizes[right] - common)
-        linked &= _overlaps(tile["earlier_pivots"], left, right) == 0
-        linked &= guest_levels[left, None] & guest_levels[right] == 0
-        linked &= cores[left, None] != cores[right]
+        linked &= 100 * common >= min_percent * (sizes[left, None] + sizes[right] - common)
 
         n_links = np.zeros(len(tile), np.int64)
         n_links[left], n_links[right] = linked @ n_twins[right], n_twins[left] @ linked
@@ -425,8 +486,29 @@ def _join_tiles(tiles: DataFrame, sets: DataFrame, min_percent: int) -> DataFram
     )
 
 
+def _pairs_to_compare(tile: pa.Table, min_percent: int) -> tuple[np.ndarray, ...]:
+    """The rows of a tile's two parts, and for each pair whether it may link and is due here."""
+    distances, sizes, guest_levels, cores, parts = (
+        tile[name].to_numpy() for name in ("distance", "n_shingles", "guest_levels", "core", "part")
+    )
+    left = np.flatnonzero(parts == tile["low_part"][0].as_py())
+    right = np.flatnonzero(parts == tile["high_part"][0].as_py())
+    is_due = np.abs(distances[left, None] - distances[right]) <= 1 - min_percent / 100 + SLACK
+    is_due &= 100 * sizes[left, None] >= min_percent * sizes[right]
+    is_due &= 100 * sizes[right] >= min_percent * sizes[left, None]
+    is_due &= guest_levels[left, None] & guest_levels[right] == 0
+    is_due &= cores[left, None] != cores[right]
+    if is_due.any():
+        is_due &= _overlaps(tile["earlier_pivots"], left, right) == 0
+    return left, right, is_due
+
+
 def _overlaps(lists: pa.ChunkedArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many values each ``left`` list shares with each different ``right`` list."""
+    if not len(left):
+        return np.zeros((0, len(right)), np.int64)
+    used = np.union1d(left, right)
+    lists, left, right = lists.take(used), np.searchsorted(used, left), np.searchsorted(used, right)
     values = pc.list_flatten(lists).to_numpy()
     order = np.argsort(values)
     rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())[order]

@@ -52,11 +52,12 @@ def test_classes_and_link_counts_match_brute_force(spark, width, percent, sizes)
 
 
 def test_pivots_alone_cut_a_crowded_region_without_losing_a_link(spark, monkeypatch):
-    def one_region(sets):
+    def one_region(sets, min_percent):
         return sets.select(
             F.lit("all").alias("region"),
             "doc_id",
             "n_shingles",
+            F.lit(0.0).alias("distance"),
             F.array().cast("array<long>").alias("earlier_pivots"),
             F.lit(0).cast("long").alias("guest_levels"),
         )
@@ -127,6 +128,43 @@ def test_classes_alone_need_no_tiles_for_copies_that_link_to_their_original(spar
     assert tile_plans[0].isEmpty()
 
 
+def test_a_long_text_that_quotes_all_others_is_not_copied_into_their_regions(spark, tile_plans):
+    rng = random.Random(4)
+    texts = [prose(rng, 40, vocabulary=10**6) for _ in range(300)]
+    texts += [[*words, "more"] for words in texts[:10]]
+    archive = [word for words in texts for word in words]
+    rows = list(enumerate(map(" ".join, [archive, *texts, archive[:2_000] + archive[2_040:]])))
+
+    result = rows_of(jaccard.similarity_classes(documents(spark, rows), 3, 90))
+
+    assert result == compare_all_pairs(rows, 3, 90)
+    # Each set that has a partner is sent to one tile, and no other set to any.
+    assert rows_of(tile_plans[0], "doc_id") == [(row[0],) for row in result if row[3]]
+
+
+def test_links_cross_the_borders_of_size_bands(spark):
+    # Each text is the start of the next, which is just short enough or just too long to link.
+    sizes = [*range(1, 60), 66, 73, 81, 90, 100, 112, 124, 137]
+    rows = [(size * 37 % 139, " ".join(map(str, range(size)))) for size in sizes]
+    result = jaccard.similarity_classes(documents(spark, rows), 1, 90)
+    assert rows_of(result) == compare_all_pairs(rows, 1, 90)
+
+
+def test_distances_to_the_pivot_part_sets_that_share_only_a_passage(spark, tile_plans):
+    def text(own: str, n_shared: int) -> str:
+        return " ".join(f"shared{n}" if n < n_shared else f"{own}{n}" for n in range(100))
+
+    # The longer texts make the other words common, so that the shared ones are the rarest.
+    rows = [(1, text("a", 60)), (2, text("b", 60)), (3, text("c", 30)), (4, text("c", 29))]
+    filler = " ".join(text(own, 0) for own in "abc")
+    rows += [(doc_id, filler) for doc_id in range(10, 20)]
+
+    result = jaccard.similarity_classes(documents(spark, rows), 1, 90)
+
+    assert rows_of(result) == compare_all_pairs(rows, 1, 90)
+    assert {doc_id for doc_id, in rows_of(tile_plans[0], "doc_id")} == {3, 4}
+
+
 def test_classes_alone_match_brute_force(spark):
     rows = near_copies(seed=7)
     result = jaccard.similarity_classes(documents(spark, rows), count_links=False, part_size=4)
