@@ -5,10 +5,14 @@ of an article share one path, which gathers much text and punctuation under few
 comments spread theirs over many. Per page, these measures are summed for each path and fused into
 a score, which counts for more near the headline. Scores are smoothed over neighbouring paths, so
 that headings and lists rise with the paragraphs beside them, and the paths near the best score are
-kept. The idea is that of Wu et al., "Web News Extraction via Path Ratios" (2013). Pages are
-independent, so nothing is shuffled.
+kept. The idea is that of Wu et al., "Web News Extraction via Path Ratios" (2013).
+
+Tags and names such as ``nav`` or ``sidebar`` are one more factor in the score. They lower it by how
+much the word says, and the text and punctuation under them raise it again. Pages are independent,
+so nothing is shuffled.
 """
 
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass, field
@@ -40,14 +44,25 @@ IMPLIED_ENDS = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
-# Words in a class, id or role that mark what surrounds an article.
-FURNITURE_WORDS = set(
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead topbar footer "
-    "contentinfo copyright sidebar side aside complementary widget related recommended teaser "
-    "notice alert banner cookie cookies consent popup modal dialog ad ads advert adverts "
-    "advertisement advertising adsbygoogle sponsor sponsored promo newsletter subscribe signup "
-    "login share social comment comments reply replies discussion".split()
+# Words in a tag, class, id or role that hint at what surrounds an article, and what each leaves of
+# a score. The first say what a box holds. The second say where it stands, and wrappers of whole
+# pages bear them too. The third are also ordinary topics and parts of articles.
+KIND_WEIGHT, PLACE_WEIGHT, VAGUE_WEIGHT = 1e-4, 1 / 40, 1 / 8
+KIND_WORDS = (
+    "nav navbar navigation menu breadcrumb breadcrumbs pagination footer contentinfo copyright "
+    "address aside complementary teaser notice cookie cookies consent popup modal dialog ad ads "
+    "advert adverts advertisement advertising adsbygoogle sponsor sponsored promo newsletter "
+    "subscribe signup login comment comments"
+)
+PLACE_WORDS = "header masthead topbar banner sidebar form fieldset search"
+VAGUE_WORDS = "side widget related recommended alert share social reply replies discussion"
+WORD_WEIGHTS = (
+    dict.fromkeys(KIND_WORDS.split(), KIND_WEIGHT)
+    | dict.fromkeys(PLACE_WORDS.split(), PLACE_WEIGHT)
+    | dict.fromkeys(VAGUE_WORDS.split(), VAGUE_WEIGHT)
 )
+# These count only as tags; in a name they are too common.
+TAG_ONLY_WORDS = {"address", "form", "fieldset", "search"}
 STORY_NAME = re.compile("article|entry|post|story", re.I)
 # Classes such as "has-sidebar" or "tag-cookies" give a state or a topic, and not what a box is.
 STATE_NAME = re.compile(r"(has|with|without|no|tag|category)[-_].*|.*[-_](open|closed|enabled)")
@@ -59,8 +74,14 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # A number too long to be a character, and possibly too long for Python to convert.
 ENDLESS_REFERENCE = re.compile("&#[0-9]{16,};?")
 PUNCTUATION = ".,;:!?。，、；：！？"
-# A block up to this length that holds a link, a time or a citation is a byline or a teaser's title.
-BYLINE_CHARS = 100
+SENTENCE_ENDS = tuple(".!?。！？")
+
+# The most by which a name is outweighed: by prose, by holding most of the page's text, and by being
+# a section under its own heading. An id that spells out that heading is hardly more than an anchor.
+PROSE_RELIEF, BULK_RELIEF, CHAPTER_RELIEF, ANCHOR_POWER = 8.0, 4.0, 2.0, 0.25
+# The product of length and punctuation from which text begins to count as prose.
+LEAST_PROSE = 25
+TAGLINE_CHARS = 100
 
 # How much a path counts inside an element that declares itself the content, inside the box of the
 # headline, and inside records: repeated boxes that each open with a byline.
@@ -82,12 +103,16 @@ class _Block(NamedTuple):
 
 @dataclass(eq=False)
 class _Node:
-    """A block element. ``marks`` are its furniture words, and ``opening`` is its first text."""
+    """A block element. ``marks`` are its furniture words, and ``opening`` is its first text.
+
+    ``anchor`` holds the words of a section's id, unless its class has marks too.
+    """
 
     parent: "_Node | None"
     tag: str
     name: str = ""
     marks: frozenset[str] = frozenset()
+    anchor: frozenset[str] = frozenset()
     child_tags: list[str] = field(default_factory=list)
     opening: _Block | None = None
 
@@ -99,7 +124,7 @@ class _Path:
     parent: "_Path | None"
     tag: str
     is_box: bool
-    is_furniture: bool
+    marks: frozenset[str]
     nodes: list[_Node] = field(default_factory=list)
     n_blocks: int = 0
     n_chars: int = 0
@@ -116,6 +141,10 @@ class _Element(NamedTuple):
     is_link: bool
 
 
+def _words(name: str) -> frozenset[str]:
+    return frozenset(word.lower() for word in NAME_WORD.findall(name))
+
+
 class _BlockReader(HTMLParser):
     """Cuts a page into ``blocks`` of text, and lists their ``nodes``, parents first."""
 
@@ -123,7 +152,7 @@ class _BlockReader(HTMLParser):
         super().__init__()
         self.nodes, self.blocks, self.title = [_Node(None, "")], [], ""
         self._open, self._n_open = [_Element("", self.nodes[0], False, False)], Counter()
-        self._pieces, self._n_link_chars, self._is_credited = [], 0, False
+        self._pieces, self._n_link_chars, self._n_credit_chars = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -138,9 +167,11 @@ class _BlockReader(HTMLParser):
             return
 
         values = {name: value or "" for name, value in attrs}
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+        # A heading's id is there to be linked to.
+        naming = ("class", "role") if tag in HEADING_TAGS else ("class", "id", "role")
+        names = " ".join(values.get(name, "") for name in naming).split()
         roles = " ".join(name for name in names if not STATE_NAME.fullmatch(name))
-        marks = {word.lower() for word in NAME_WORD.findall(roles)} & FURNITURE_WORDS
+        marks = (_words(roles) & WORD_WEIGHTS.keys()) - TAG_ONLY_WORDS
         _, node, is_unread, is_link = self._open[-1]
         is_unread |= tag in UNREAD_TAGS or "hidden" in values
         is_unread |= bool(HIDING_STYLE.search(values.get("style", "")))
@@ -168,7 +199,9 @@ class _BlockReader(HTMLParser):
         if tag in ("html", "body", "main"):
             marks = set()
         parent.child_tags.append(tag)
-        self.nodes.append(_Node(parent, tag, name, frozenset(marks)))
+        is_anchored = tag == "section" and not marks & _words(values.get("class", ""))
+        anchor = _words(values.get("id", "")) if is_anchored else frozenset()
+        self.nodes.append(_Node(parent, tag, name, frozenset(marks), anchor))
         return self.nodes[-1]
 
     def handle_endtag(self, tag: str) -> None:
@@ -187,9 +220,10 @@ class _BlockReader(HTMLParser):
             self.title = self.title or " ".join(data.split())
         if not element.is_unread and (self._pieces or data.strip()):
             self._pieces.append(data)
-            self._is_credited |= bool(self._n_open["time"] or self._n_open["cite"])
-            if element.is_link:
-                self._n_link_chars += len(" ".join(data.split()))
+            if element.is_link or self._n_open["time"] or self._n_open["cite"]:
+                n_chars = len(" ".join(data.split()))
+                self._n_credit_chars += n_chars
+                self._n_link_chars += n_chars * element.is_link
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...>`` as a browser does; the base class raises on unknown keywords."""
@@ -198,27 +232,44 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             node = self._open[-1].node
-            is_byline = len(text) <= BYLINE_CHARS and (self._is_credited or self._n_link_chars > 0)
+            # A byline holds a link, a time or a citation, and is no sentence around it.
+            is_sentence = text.endswith(SENTENCE_ENDS) and 2 * self._n_credit_chars < len(text)
+            is_byline = self._n_credit_chars > 0 and not is_sentence
             self.blocks.append(_Block(node, text, self._n_link_chars, is_byline))
             while node and not node.opening:
                 node.opening, node = self.blocks[-1], node.parent
-        self._pieces, self._n_link_chars, self._is_credited = [], 0, False
+        self._pieces, self._n_link_chars, self._n_credit_chars = [], 0, 0
+
+
+def _mark_comments(nodes: list[_Node], blocks: list[_Block]) -> None:
+    """Mark what a heading announces as comments: its box, or what follows up to its next peer."""
+    n_blocks = Counter(block.node for block in blocks)
+    for node in reversed(nodes):
+        n_blocks[node.parent] += n_blocks[node]
+    announcing = {}
+    for node in filter(lambda node: node.opening, nodes):
+        tag, text = node.opening.node.tag, node.opening.text
+        is_announced = tag in HEADING_TAGS - {"h1"} and COMMENTS_HEADING.fullmatch(text)
+        if tag in HEADING_TAGS and tag <= announcing.get(node.parent, ""):
+            del announcing[node.parent]
+        if is_announced and n_blocks[node] == 1:
+            announcing[node.parent] = tag
+        if is_announced or node.parent in announcing:
+            node.marks, node.anchor = node.marks | {"comments"}, frozenset()
 
 
 def _tag_paths(nodes: list[_Node], blocks: list[_Block]) -> dict[_Node, _Path]:
     """Give each element with text its path, and sum length and punctuation for each path."""
     paths, path_of = {}, {}
     for node in filter(lambda node: node.opening, nodes):
-        parent, first = path_of.get(node.parent), node.opening
+        parent = path_of.get(node.parent)
         is_layout_cell = node.tag == "td" and node.child_tags not in ([], ["p"])
         is_box = is_layout_cell or node.tag not in TEXT_TAGS and node.tag not in GROUPING_TAGS
-        is_subheaded = first.node.tag in HEADING_TAGS and first.node.tag != "h1"
-        is_furniture = bool(node.marks or is_subheaded and COMMENTS_HEADING.fullmatch(first.text))
         # Boxes without a name are told apart by what they hold.
         is_nameless = not node.name and node.tag != "section"
         shape = frozenset(tag for tag in node.child_tags if is_nameless or tag == "h1")
-        step = (parent, node.tag, is_furniture, is_box and (node.name, shape))
-        path_of[node] = paths.setdefault(step, _Path(parent, node.tag, is_box, is_furniture))
+        step = (parent, node.tag, node.marks, is_box and (node.name, shape))
+        path_of[node] = paths.setdefault(step, _Path(parent, node.tag, is_box, node.marks))
         path_of[node].nodes.append(node)
     for block in blocks:
         path = path_of[block.node]
@@ -229,24 +280,52 @@ def _tag_paths(nodes: list[_Node], blocks: list[_Block]) -> dict[_Node, _Path]:
     return path_of
 
 
-def _content_paths(paths: list[_Path]) -> list[_Path]:
-    """The paths outside page furniture. A box around the content is none, whatever its name."""
-    n_chars, has_content = Counter(), set()
+def _name_weights(paths: list[_Path]) -> dict[_Path, float]:
+    """What each path's own name leaves of a score, once the text under it has been weighed in.
+
+    Siblings with the same words are weighed together, as the boxes of one template. A box that
+    holds the headline and most of the content keeps all, whatever its name.
+    """
+    n_chars, n_link_chars, n_marks, has_content = Counter(), Counter(), Counter(), set()
     for path in reversed(paths):
         if path in has_content or path.tag in ("h1", "main"):
             has_content.add(path.parent)
-        n_chars[path] += path.n_chars
-        if path in has_content or not path.is_furniture:
-            n_chars[path.parent] += n_chars[path]
+        is_apart = path not in has_content and KIND_WEIGHT in map(WORD_WEIGHTS.get, path.marks)
+        measures = (path.n_chars, path.n_link_chars, path.n_marks)
+        for totals, own in zip((n_chars, n_link_chars, n_marks), measures):
+            totals[path] += own
+            totals[path.parent, path.marks] += totals[path]
+            totals[path.parent] += 0 if is_apart else totals[path]
 
     # A wrapper holds most of the page, or else more than a tagline and than half the other content.
-    n_rival_chars = min(sum(path.n_chars for path in paths), max(n_chars[None], 2 * BYLINE_CHARS))
-    readable = {None: None}
+    n_rival_chars = min(sum(path.n_chars for path in paths), max(n_chars[None], 2 * TAGLINE_CHARS))
+    weights = dict.fromkeys(paths, 1.0)
+    for path in filter(lambda path: path.marks, paths):
+        if path in has_content and 2 * n_chars[path] > n_rival_chars:
+            continue
+        # A vague word says nothing new inside a box that bears it too.
+        repeated = {word for word in path.parent.marks if WORD_WEIGHTS[word] == VAGUE_WEIGHT}
+        weight = min((WORD_WEIGHTS[word] for word in path.marks - repeated), default=1.0)
+        node, template = path.nodes[0], (path.parent, path.marks)
+        if path.tag == "section" and node.opening.node.tag in HEADING_TAGS:
+            is_anchor = node.anchor and node.anchor <= _words(node.opening.text)
+            weight = CHAPTER_RELIEF * weight ** (ANCHOR_POWER if is_anchor else 1)
+
+        length = n_chars[template]
+        unlinked = length / max(length + n_link_chars[template], 1)
+        prose = unlinked * math.sqrt(length * n_marks[template] / LEAST_PROSE)
+        bulk = min(2 * length / max(n_chars[None], 1) - 1, 1)
+        relief = min(max(prose, 1), PROSE_RELIEF) * BULK_RELIEF ** max(bulk, 0)
+        weights[path] = min(weight * relief, 1.0)
+    return weights
+
+
+def _along_paths(paths: list[_Path], weights: dict[_Path, float]) -> dict[_Path, float]:
+    """The product of the weights from the root to each path."""
+    products = {None: 1.0}
     for path in paths:
-        wraps_content = path in has_content and 2 * n_chars[path] > n_rival_chars
-        if path.parent in readable and (wraps_content or not path.is_furniture):
-            readable[path] = path
-    return list(filter(None, readable))
+        products[path] = products[path.parent] * weights[path]
+    return products
 
 
 def _within(paths: list[_Path], tops: set[_Path]) -> set[_Path]:
@@ -258,32 +337,50 @@ def _within(paths: list[_Path], tops: set[_Path]) -> set[_Path]:
     return found
 
 
-def _path_scores(paths: list[_Path], headline: _Path | None) -> dict[_Path, float]:
-    """Fuse each path's measures, weigh them by place, and smooth them up the tree and down."""
-    scores, repeated, records = {}, set(), set()
-    n_blocks, link_surplus = Counter(), Counter()
+def _fused_ratios(path: _Path) -> float:
+    """The geometric mean of a path's length and punctuation, in all and per container."""
+    n_containers = len({node.parent for node in path.nodes})
+    length, marks = path.n_chars, path.n_marks
+    return (length * (length / n_containers) * (1 + marks) * (1 + marks / n_containers)) ** 0.25
+
+
+def _best_prose(paths: list[_Path], scores: dict[_Path, float]) -> Counter:
+    """The highest score at or under each path, headings aside."""
+    best = Counter()
+    for path in reversed(paths):
+        best[path] = max(best[path], scores[path] * (path.tag not in HEADING_TAGS))
+        best[path.parent] = max(best[path.parent], best[path])
+    return best
+
+
+def _repeated_paths(paths: list[_Path]) -> tuple[set[_Path], set[_Path]]:
+    """The paths that repeat within one container, and those of them that are records."""
+    repeated, records, n_blocks = set(), set(), Counter()
     for path in reversed(paths):
-        n_containers = len({node.parent for node in path.nodes})
-        length, marks = path.n_chars, path.n_marks
-        fused = length * (length / n_containers) * (1 + marks) * (1 + marks / n_containers)
-        scores[path] = fused**0.25
         n_blocks[path] += path.n_blocks
         n_blocks[path.parent] += n_blocks[path]
-        link_surplus[path] += 2 * path.n_link_chars - length
-        link_surplus[path.parent] += link_surplus[path]
-        if len(path.nodes) > n_containers:
-            has_bylines = all(node.opening.is_byline for node in path.nodes)
+        if len(path.nodes) > len({node.parent for node in path.nodes}):
+            repeated.add(path)
             has_bodies = n_blocks[path] >= 2 * len(path.nodes) and (path.is_box or path.tag == "li")
-            (records if has_bylines and has_bodies else repeated).add(path)
+            if has_bodies and all(node.opening.is_byline for node in path.nodes):
+                records.add(path)
+    return repeated, records
 
-    in_record, best_prose = _within(paths, records), Counter()
-    for path in reversed(paths):
-        scores[path] *= RECORD_WEIGHT ** (path in in_record)
-        best_prose[path] = max(best_prose[path], scores[path] * (path.tag not in HEADING_TAGS))
-        best_prose[path.parent] = max(best_prose[path.parent], best_prose[path])
+
+def _path_scores(
+    paths: list[_Path], names: dict[_Path, float], headline: _Path | None
+) -> dict[_Path, float]:
+    """Fuse each path's measures, weigh them by name and place, and smooth them up and down."""
+    named = _along_paths(paths, names)
+    fused = {path: _fused_ratios(path) * named[path] for path in paths}
+    repeated, records = _repeated_paths(paths)
+
+    def without_records() -> dict[_Path, float]:
+        in_record = _within(paths, records)
+        return {path: fused[path] * RECORD_WEIGHT ** (path in in_record) for path in paths}
 
     # The story is the nearest box around the headline whose prose can win with the extra weight.
-    story = headline or paths[0]
+    story, best_prose = headline or paths[0], _best_prose(paths, without_records())
     while story.parent and story.tag != "article":
         if story.is_box and HEADLINE_WEIGHT * best_prose[story] >= best_prose[None]:
             break
@@ -292,26 +389,48 @@ def _path_scores(paths: list[_Path], headline: _Path | None) -> dict[_Path, floa
     for path in reversed(paths):
         if path in around_story:
             around_story.add(path.parent)
+
+    # Under the headline, records that open with a heading are the story's own list of items.
+    for path in records & in_story if headline else set():
+        is_titled = all(node.opening.node.tag in HEADING_TAGS for node in path.nodes)
+        if is_titled and path.tag != "article" and not path.marks | path.parent.marks:
+            records.remove(path)
+
+    scores = without_records()
     articles = {path for path in paths if path.tag == "article"}
-    in_article = _within(paths, articles & (in_story - in_record | around_story))
+    in_article = _within(paths, articles & (in_story - _within(paths, records) | around_story))
     in_main = _within(paths, {path for path in paths if path.tag == "main"})
     for path in paths:
         scores[path] *= HEADLINE_WEIGHT ** (path in in_story)
         scores[path] *= DECLARED_WEIGHT ** ((path in in_article) + (path in in_main))
 
+    best_prose = _best_prose(paths, scores)
+    link_surplus, paragraphs, has_rows = Counter(), {}, set()
+    for path in reversed(paths):
+        link_surplus[path] += 2 * path.n_link_chars - path.n_chars
+        link_surplus[path.parent] += link_surplus[path]
+        if path.tag == "p" and not path.marks and path.parent.tag not in ("", "html", "body"):
+            paragraphs[path.parent] = scores[path]
+        if path in has_rows or path.is_box and path in repeated:
+            has_rows.add(path.parent)
+
     def carried(path: _Path) -> float:
+        """The share of a score that crosses a path's border: all, unless it is a box set apart."""
         if path in records:
             return 0.0
         is_chapter = path.tag == "section" and headline and path.parent is headline.parent
-        is_part = (is_chapter or path.parent in in_article) and link_surplus[path] <= 0
+        is_inset = path not in has_rows and (
+            paragraphs.get(path.parent, 0.0) > BORDER_DECAY * best_prose[path]
+        )
+        is_part = (is_chapter or is_inset or path.parent in in_article) and link_surplus[path] <= 0
         return BORDER_DECAY if path.is_box and not is_part else 1.0
 
     for path in reversed(paths[1:]):
         # Other boxes that repeat within one container are its paragraphs or sections.
-        lent = scores[path] * (1.0 if path in repeated else carried(path))
+        lent = scores[path] * (1.0 if path in repeated and path not in records else carried(path))
         scores[path.parent] = max(scores[path.parent], lent)
     for path in paths[1:]:
-        scores[path] = max(scores[path], scores[path.parent] * carried(path))
+        scores[path] = max(scores[path], scores[path.parent] * carried(path) * names[path])
     return scores
 
 
@@ -343,28 +462,35 @@ def _scored_blocks(html: str) -> list[tuple[str, str, float]]:
     if not reader.rawdata.startswith("<"):
         reader.close()
     reader.end_block()
+    if not reader.blocks:
+        return []
+    _mark_comments(reader.nodes, reader.blocks)
     path_of = _tag_paths(reader.nodes, reader.blocks)
-    paths = _content_paths(list(dict.fromkeys(path_of.values())))
-    readable = set(paths)
-    opening = _opening_blocks(
-        [block for block in reader.blocks if path_of[block.node] in readable], reader.title
-    )
-    scores = _path_scores(paths, path_of[opening[0].node] if opening else None) if paths else {}
-    best = max(scores.values(), default=0.0) or 1.0
-
-    scored = []
-    for block in reader.blocks:
+    paths = list(dict.fromkeys(path_of.values()))
+    names = _name_weights(paths)
+    named = _along_paths(paths, names)
+    plausible = [block for block in reader.blocks if named[path_of[block.node]] >= BORDER_DECAY]
+    opening = _opening_blocks(plausible, reader.title)
+    scores = _path_scores(paths, names, path_of[opening[0].node] if opening else None)
+    # Any text without a telling name reaches this much, so a page of furniture has no winner.
+    best = max(HEADLINE_WEIGHT, *scores.values())
+
+    scored, score_below = [], 0.0
+    for block in reversed(reader.blocks):
         path = path_of[block.node]
-        is_links = path.n_link_chars > path.n_chars and path.tag not in ("p", "h1")
-        score = 0.0 if is_links else scores.get(path, 0.0) / best
+        score = scores[path] / best
+        if path.n_link_chars > path.n_chars and path.tag not in ("p", "h1"):
+            # Links are left out, but a linked heading goes with the text under it.
+            score = min(score, score_below) if path.tag in HEADING_TAGS else 0.0
         scored.append((block.text, path.tag, 1.0 if block in opening else score))
-    return scored
+        score_below = 0.0 if path.tag in HEADING_TAGS else score
+    return scored[::-1]
 
 
 def score_blocks(pages: DataFrame, output_column: str = "blocks") -> DataFrame:
     """Add every visible block of ``html``, in page order, with its ``text``, ``tag`` and ``score``.
 
-    The score is that of the block's path, from 0 for furniture to 1 for the best path of the page.
+    The score is that of the block's path, from near 0 for furniture to 1 for the page's best path.
     A null or empty page has no blocks. Every row keeps its other columns.
     """
 
@@ -380,8 +506,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Add ``text``: the blocks of ``html`` whose paths reach ``threshold`` times the best score.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined in page order by an empty line. Repeated boxes that each open with a short linked line
-    are taken for comments or teasers, even where an article is itself such a list.
+    joined in page order by an empty line. Repeated boxes that each open with a linked line are
+    taken for comments or teasers, unless that line is a heading and they lie under the headline.
 
     Paths that tie are all kept. Broken markup is read as far as it goes, and a very long page to
     its end. A null or empty page, or one with only furniture, gives an empty text. Every row,

@@ -1,4 +1,5 @@
 import html
+import random
 import re
 
 import pytest
@@ -96,6 +97,66 @@ CASES = {
         f"{'<div class=b><p>Look at the <a href=/map>map</a>.</p></div>' * 2}</article>",
         [*STORY, "Look at the map.", "Look at the map."],
     ),
+    "sections named like furniture": (
+        f"<article><h1>Flood</h1>{BODY}"
+        f"<section id=related-work><h2>Related work</h2><p>{FIRST}</p></section>"
+        "<section id=side-effects><h2>Side effects</h2><p>None.</p></section>"
+        f"<section id=discussion><h2>What it means</h2><p>{SECOND}</p></section>"
+        f"<section id=navigation><h2>Navigation</h2><p>{THIRD}</p></section></article>",
+        [*STORY, "Related work", FIRST, "Side effects", "None."]
+        + ["What it means", SECOND, "Navigation", THIRD],
+    ),
+    "furniture with the same names": (
+        f"<article><h1>Flood</h1>{BODY}<div class=share><p>Share this, please.</p></div>"
+        f"<section id=related><h2>Related</h2><ul>{LINKS}</ul></section>"
+        f"<div class=related-posts>{TEASER.replace('article', 'div') * 3}</div>"
+        f"<section class=newsletter><h2>Newsletter</h2>{BODY}</section>"
+        f"<form>{BODY}</form></article><div class=sidebar>{BODY * 2}</div>",
+        STORY,
+    ),
+    "headings named like furniture": (
+        f"<article><h1>Flood</h1>{BODY}<h2 id=social-impact>Impact</h2><p>{FIRST}</p>"
+        f"<h2 id=market-share>Market share</h2><p>{SECOND}</p></article>",
+        [*STORY, "Impact", FIRST, "Market share", SECOND],
+    ),
+    "no h1, inside a form": (
+        f"<form><nav><ul>{LINKS}</ul></nav><article><h2>Flood</h2>{BODY}</article></form>",
+        STORY,
+    ),
+    "no h1, inside a wrapper named after the sidebar": (
+        f"<div class=content-sidebar-wrap><div class=a><h2>Flood</h2>{BODY}</div>"
+        f"<div class=sidebar><p>{THIRD}</p></div></div><div class=z>All rights reserved.</div>",
+        STORY,
+    ),
+    "page builder": (
+        "<div class=page><h1>Flood</h1>"
+        + "".join(
+            f"<div class=builder-widget><div class=builder-widget-box>{block}</div></div>"
+            for block in (f"<p>{FIRST}</p>", "<h2>Later</h2>", f"<p>{SECOND}</p><p>{THIRD}</p>")
+        )
+        + "</div>",
+        ["Flood", FIRST, "Later", SECOND, THIRD],
+    ),
+    "list of items with linked headings": (
+        f"<article><h1>Flood</h1><p>{FIRST}</p><ol>{TEASER.replace('article', 'li') * 2}</ol>"
+        f"<h2><a href=/map>Map</a></h2><p>{SECOND}</p></article>",
+        ["Flood", FIRST, *["Drought ahead", f"{THIRD} {THIRD}"] * 2, "Map", SECOND],
+    ),
+    "list items that open with a linked sentence": (
+        f"<article><h1>Flood</h1>{BODY}"
+        f"<ol>{'<li><p>Open the <a href=/map>map</a> first.<p>Then zoom in.' * 2}</ol></article>",
+        [*STORY, *["Open the map first.", "Then zoom in."] * 2],
+    ),
+    "callout and code between paragraphs": (
+        f"<main><h1>Flood</h1>{BODY}<div class=callout><p>Stay dry.</p></div>"
+        f"<div class=highlight><pre>level = 3</pre></div><div class=e>{REMARKS}</div></main>",
+        [*STORY, "Stay dry.", "level = 3"],
+    ),
+    "comments as plain paragraphs": (
+        f"<article><h1>Flood</h1>{BODY}<h3>Comments</h3>{BODY * 3}<h4>Sam</h4><p>Agreed.</p>"
+        "<h2>Update</h2><p>Dry again.</p></article>",
+        [*STORY, "Update", "Dry again."],
+    ),
     "markup and references": (
         "<title>T</title><style>p{}</style><script>a='</p>'</script><article><!-- no -->"
         "<p><b>One\n  &amp;<br>t<i>w</i>o&nbsp;&#233;<p>1 &lt; 2<span hidden>x</span></i></div>"
@@ -135,13 +196,40 @@ def test_blocks_carry_the_scores_that_the_threshold_applies_to(spark):
 
     assert no_page == []
     assert [block.tag for block in page] == ["nav", "p", "p", "p", "div"]
-    assert [block.score for block in page[:4]] == [0, 1, 1, 1] and 0 < page[4].score < 0.5
+    assert [block.score for block in page[1:4]] == [1, 1, 1]
+    assert page[0].score < 1e-4 < page[4].score < 0.5
     lenient = pages.extract_main_text(table, threshold=page[4].score).first().text
     assert lenient == "\n\n".join([FIRST, SECOND, THIRD, "Aside."])
     with pytest.raises(ValueError):
         pages.extract_main_text(table, threshold=0)
 
 
+def test_ratios_alone_decide_between_boxes_without_telling_names(spark):
+    rng, table, expected = random.Random(1), [], []
+    for page_id in range(200):
+        markup, blocks = "", []
+        for box in range(rng.randint(1, 5)):
+            n_containers, marks = rng.randint(1, 3), rng.choice(["", "", ".", ",;."])
+            texts = [f"{'word ' * rng.randint(1, 30)}end{marks}" for _ in range(3 * n_containers)]
+            items = [f"<li><p>{'<p>'.join(texts[n : n + 3])}" for n in range(0, len(texts), 3)]
+            markup += f"<div class=box{box}><ul>{''.join(items)}</ul></div>"
+            length, n_marks = sum(map(len, texts)), len(marks) * len(texts)
+            ratios = length**2 / n_containers * (1 + n_marks) * (1 + n_marks / n_containers)
+            blocks += [(text, ratios**0.25) for text in texts]
+        best = max(score for _, score in blocks)
+        table.append((page_id, markup))
+        # The best score reaches every other box across two borders.
+        expected.append([(text, max(score / best, 1 / 16)) for text, score in blocks])
+
+    scored = pages.score_blocks(spark.createDataFrame(table, "page_id long, html string"))
+    extracted = rows_of(pages.extract_main_text(scored), "page_id", "blocks", "text")
+
+    for (_, blocks, text), plain in zip(extracted, expected, strict=True):
+        assert [block.score for block in blocks] == pytest.approx([score for _, score in plain])
+        assert text == "\n\n".join(text for text, score in plain if score >= 0.5)
+    assert sum(any(score < 0.5 for _, score in plain) for plain in expected) > 100
+
+
 def test_job_finds_exactly_the_articles_of_the_sample_pages(spark, sample_dir):
     expected = []
     for page_id, url, markup in rows_of(spark.read.parquet(f"{sample_dir}/pages.parquet")):
