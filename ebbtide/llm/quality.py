@@ -154,7 +154,11 @@ def score_perplexity(
 
 
 def classify_quality(
-    docs: DataFrame, trusted: DataFrame, order: int = 4, margin: float = 2.0
+    docs: DataFrame,
+    trusted: DataFrame,
+    order: int = 4,
+    margin: float = 2.0,
+    pool_untrusted: bool = True,
 ) -> DataFrame:
     """Each row's ``doc_id``, ``lang``, ``perplexity``, its language's ``threshold``, and ``keep``.
 
@@ -165,6 +169,10 @@ def classify_quality(
     third of them, however high or low it scores. It assumes that under half of a language's
     different texts are junk, and that under half score far below its ordinary text.
 
+    A language without any trusted text may be all junk, as the unidentified texts of a crawl are.
+    It gets the threshold of the other languages pooled, unless ``pool_untrusted`` is off, which
+    suits a corpus with real languages that the model has never seen.
+
     A null or empty text is rejected, and a very long one is scored on all its bytes. A null
     language is the language "". Without any trusted text, all other texts are kept. A perplexity
     equal to the threshold is kept. Repeated rows and rows without an id each get a row. Other
@@ -174,13 +182,18 @@ def classify_quality(
 
     # Rounding bounds the number of different values that the exact median has to count. The
     # checkpoint lets Spark see how small the thresholds are, or else split the join by language.
-    thresholds = (
-        scores.select("lang", F.round(F.log("perplexity"), 12).alias("surprise"))
-        .distinct()
-        .groupBy("lang")
-        .agg((margin * F.exp(F.median(F.round("surprise", 3)))).alias("threshold"))
-        .checkpoint()
-    )
+    surprises = scores.select("lang", F.round(F.log("perplexity"), 12).alias("surprise")).distinct()
+    threshold = (margin * F.exp(F.median(F.round("surprise", 3)))).alias("threshold")
+    thresholds = surprises.groupBy("lang").agg(threshold)
+    if pool_untrusted:
+        learned = scores.where(F.col("perplexity").isNotNull()).join(trusted, "doc_id", "left_semi")
+        known = learned.select("lang", F.lit(True).alias("is_known")).distinct().checkpoint()
+        pooled = surprises.join(known, "lang", "left_semi").agg(threshold).first().threshold
+        for_unknown = F.when(F.col("is_known").isNull(), F.lit(pooled).cast("double"))
+        thresholds = thresholds.join(known, "lang", "left").select(
+            "lang", F.coalesce(for_unknown, "threshold").alias("threshold")
+        )
+    thresholds = thresholds.checkpoint()
     keep = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))
     return scores.join(thresholds, "lang").select(
         "doc_id", "lang", "perplexity", "threshold", keep.alias("keep")

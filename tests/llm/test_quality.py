@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import statistics
 from collections import Counter, defaultdict
 
 import pytest
@@ -81,7 +82,8 @@ def test_held_out_labels_are_predicted(spark, sample_dir):
     assert kept_share[1] >= 0.98 and kept_share[0] <= 0.1
 
 
-def test_odd_rows_and_a_large_group_of_junk_copies(spark):
+@pytest.mark.parametrize("pooled", [False, True])
+def test_odd_rows_and_a_large_group_of_junk_copies(spark, pooled):
     rng = random.Random(1)
     clean = [(n, " ".join(prose(rng, 300, 60)), "en") for n in range(30)]
     clean += [clean[0], (None, clean[1][1], "en"), (30, " ".join(prose(rng, 400_000, 60)), "en")]
@@ -90,13 +92,46 @@ def test_odd_rows_and_a_large_group_of_junk_copies(spark):
     junk += [(100 + n, "$$$ ### !!!", "en") for n in range(40)]
     docs = documents(spark, clean + other_languages + junk, "lang string")
 
-    verdicts = quality.classify_quality(docs, docs.where(F.col("doc_id") < 15))
+    verdicts = quality.classify_quality(docs, docs.where(F.col("doc_id") < 15), 4, 2.0, pooled)
 
     assert Counter(rows_of(verdicts, "doc_id", "keep")) == Counter(
-        [(row[0], True) for row in clean + other_languages] + [(row[0], False) for row in junk]
+        [(row[0], True) for row in clean]
+        + [(row[0], not pooled) for row in other_languages]
+        + [(row[0], False) for row in junk]
     )
 
 
+def test_job_matches_the_textbook_model_and_plain_medians(spark, tmp_path):
+    rng = random.Random(2)
+    sizes = {"en": 20, "de": 90}
+    langs = [*sizes] * 15
+    rows = [(n, " ".join(prose(rng, 80, sizes[lang])), lang) for n, lang in enumerate(langs)]
+    # The junk is made up for the test. Most texts without a language are of that kind.
+    junk = ["".join(rng.choices("#$%&qxz ", k=200)) for _ in range(9)]
+    rows += [(30 + n, text, None if n else "en") for n, text in enumerate(junk)]
+    rows += [(40, rows[0][1], None), *[(41 + n, rows[2][1], "en") for n in range(9)]]
+    documents(spark, rows, "lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(n, int(n < 12)) for n in (*range(12), 30)]
+    labels = spark.createDataFrame(labels, "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+
+    probability = textbook_model([text for _, text, _ in rows[:12]], 4)
+    surprise = {
+        text: -statistics.fmean(math.log(probability(gram)) for gram in grams_of(text, 4))
+        for _, text, _ in rows
+    }
+
+    def threshold(*langs: str) -> float:
+        texts = {row[1:] for row in rows if row[2] in langs}
+        return 2 * math.exp(statistics.median(round(surprise[text], 3) for text, _ in texts))
+
+    thresholds = {"en": threshold("en"), "de": threshold("de"), None: threshold("en", "de")}
+    result = rows_of(quality.quality_scores(spark, str(tmp_path)))
+    for (_, text, lang), (_, _, *figures, keep) in zip(rows, result, strict=True):
+        assert figures == pytest.approx([math.exp(surprise[text]), thresholds[lang]])
+        assert keep == (text not in junk)
+
+
 @pytest.mark.parametrize("copied", ["junk", "trusted"])
 def test_junk_is_rejected_when_a_third_of_the_rows_are_near_copies(spark, copied):
     rng = random.Random(1)
