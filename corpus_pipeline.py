@@ -5,9 +5,13 @@
 ``DATA_DIR`` holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Each stage is stored as
 Parquet and read back as the next one's input. All stages but the last return the columns of
 ``documents`` and drop any others. Texts are read whole, however long. No rows give no rows.
+
+A run that was stopped resumes at its first unfinished stage when it is started again with the same
+folders. If any input file has changed in between, all stages run again.
 """
 
 import argparse
+import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,10 +20,12 @@ from ebbtide.llm.credentials import find_secrets, redact_secrets
 from ebbtide.llm.decontamination import drop_contaminated
 from ebbtide.llm.jaccard import similarity_classes
 from ebbtide.llm.quality import classify_quality
+from ebbtide.llm.stages import files_digest, run_stages
 from ebbtide.llm.tokenizer import decode_tokens, encode_texts, load_vocabulary
 from ebbtide.sources.storage import new_output_dir
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+INPUT_TABLES = ["documents", "labels", "benchmark"]
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -97,13 +103,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run all stages, store each in a new folder named after it, and return the last one's rows."""
+    """Run the unfinished stages, store each in a folder of its name, and return the last's rows."""
     output_dir = output_dir or new_output_dir(spark, "corpus")
+    tables = files_digest(spark, [f"{sf_dir}/{table}.parquet" for table in INPUT_TABLES])
+    origin = f"{tables} {os.environ.get('TOKENIZER_DIR')}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
-    return docs
+    return run_stages(spark, STAGES, docs, sf_dir, output_dir, origin)
 
 
 if __name__ == "__main__":
@@ -111,5 +116,9 @@ if __name__ == "__main__":
     parser.add_argument("data_dir")
     parser.add_argument("output_dir")
     arguments = parser.parse_args()
-    session = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    session = (
+        SparkSession.builder.config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
     run(session, arguments.data_dir, arguments.output_dir)
