@@ -1,6 +1,10 @@
 import random
+from collections import Counter
 from hashlib import sha256
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.helpers import rows_of
 from tests.llm.corpora import documents, edited, prose
@@ -51,3 +55,60 @@ def test_every_stage_takes_effect_and_spares_clean_rows(spark, tmp_path, output_
 
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
+
+
+def test_a_run_stopped_in_its_third_stage_resumes_there(spark, tmp_path, output_dir, monkeypatch):
+    data_dir = write_corpus(spark, tmp_path, [(1, "text", "en", "web", 4)], [])
+    calls, broken = [], {"c"}
+
+    def stage(name: str):
+        def append_name(spark, docs, sf_dir):
+            calls.append(name)
+            if name in broken:
+                docs.write.mode("overwrite").parquet(f"{output_dir}/{name}")
+                raise InterruptedError
+            return docs.withColumn("text", F.concat("text", F.lit(name)))
+
+        return name, append_name
+
+    def run() -> tuple[list, str]:
+        calls.clear()
+        return rows_of(corpus_pipeline.run(spark, data_dir, output_dir), "text"), "".join(calls)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(name) for name in "abcde"])
+    with pytest.raises(InterruptedError):
+        run()
+    broken.clear()
+
+    assert run() == ([("textabcde",)], "cde")
+    assert run() == ([("textabcde",)], "")
+    more = spark.createDataFrame([(2, 1)], "doc_id long, quality int")
+    more.write.mode("append").parquet(f"{data_dir}/labels.parquet")
+    assert run() == ([("textabcde",)], "abcde")
+
+
+# For each stage, the ids of the rows that it returns of those in the test below.
+KEPT_IDS = {
+    "quality": [None, 1, 1, 2, 3],
+    "near_duplicates": [None, 1, 2, 3, 4, 5],
+    "decontamination": [None, 1, 1, 2, 3, 4, 5],
+    "secrets": [None, 1, 1, 2, 3, 4, 5],
+    "tokens": [None, 1, 1, 2, 3, 4, 5],
+}
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=list(KEPT_IDS))
+def test_each_stage_alone_on_null_empty_long_and_repeated_rows(spark, tmp_path, name, stage):
+    rng = random.Random(2)
+    short, other, long = (" ".join(prose(rng, n_words, 80)) for n_words in (300, 300, 60_000))
+    rows = [(1, short, "en", "web", 1)] * 2 + [(2, long, "en", None, None), (3, other, None, "", 0)]
+    rows += [(4, None, None, None, None), (5, "", "en", "web", 0), (None, other, "en", "web", 2)]
+    data_dir = write_corpus(spark, tmp_path, rows, [(1, "a question"), (2, None), (3, "")])
+
+    result = stage(spark, spark.read.parquet(f"{data_dir}/documents.parquet"), data_dir)
+
+    kept = rows_of(result, *corpus_pipeline.DOCUMENT_COLUMNS)
+    assert [row[0] for row in kept] == KEPT_IDS[name] and Counter(kept) <= Counter(rows)
+    if name == "tokens":
+        for text, n_tokens, round_trips in rows_of(result, "text", "n_tokens", "round_trips"):
+            assert round_trips and (n_tokens > 0) == bool(text)
