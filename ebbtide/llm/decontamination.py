@@ -96,7 +96,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) ->
 def cut_benchmark_spans(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
     """All rows, with each run of words that ``find_contamination`` hits cut out of ``text``.
 
-    A text without hits stays as it is, null included, and so do all other columns.
+    A text without hits stays as it is, null included, and so do all other columns. A very long text
+    is searched to its end, repeated rows are cut alike, and no rows give no rows.
     """
 
     @F.arrow_udf("string")

@@ -102,7 +102,8 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes that each row's ``token_ids`` stand for.
 
     They are binary because a slice of an encoding may end inside a character. A null list gives
-    null, and so does a list with a null or unknown id. An existing ``decoded`` is replaced.
+    null, and so does a list with a null or unknown id. An existing ``decoded`` is replaced. An
+    empty list gives no bytes, a very long one is decoded to its end, and no rows give no rows.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens)
 
