@@ -7,18 +7,28 @@ before it are no longer read.
 
 A table that grows with history is also divided by month. A batch then reads only the months that
 it asks for, and each month gets its full copies on its own, when it has changed often enough.
+An index of its live folders is written as often, so that no batch has to list all earlier ones.
 """
 
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbtide.sources.storage import find_paths
+from ebbtide.sources.storage import find_paths, latest_version, write_version
 
 BATCHES_PER_FULL_COPY = 50
+# The folders, within their table, that were live before some batch.
+LIVE_INDEX = "before_batch bigint, folders array<string>"
+
+
+def _finished_batches(spark: SparkSession, table_dir: str, batch_ids: Iterable) -> dict[int, str]:
+    """The folders of those batches that have finished. The id ``*`` stands for all."""
+    patterns = [f"{table_dir}/batch_id={batch_id}/_SUCCESS" for batch_id in batch_ids]
+    folders = [path.rpartition("/")[0] for one in patterns for path in find_paths(spark, one)]
+    return {int(folder.rpartition("=")[2]): folder for folder in folders}
 
 
 def row_versions(
@@ -28,11 +38,10 @@ def row_versions(
 
     ``before_batch`` gives the table as that batch first found it. A missing table has no rows.
     """
-    finished = [path.rpartition("/")[0] for path in find_paths(spark, f"{table_dir}/*/_SUCCESS")]
-    folders = {int(folder.rpartition("=")[2]): folder for folder in finished}
-    last = max(folders, default=-1) if before_batch is None else before_batch - 1
-    full_copy = last - last % BATCHES_PER_FULL_COPY
-    needed = [folder for batch_id, folder in folders.items() if full_copy <= batch_id <= last]
+    if before_batch is None:
+        before_batch = max(_finished_batches(spark, table_dir, ["*"]), default=-1) + 1
+    full_copy = max(before_batch - 1, 0) // BATCHES_PER_FULL_COPY * BATCHES_PER_FULL_COPY
+    needed = list(_finished_batches(spark, table_dir, range(full_copy, before_batch)).values())
 
     reader = spark.read.schema(f"{schema}, batch_id bigint")
     return reader.option("basePath", table_dir).parquet(*needed) if needed else reader.parquet()
@@ -56,20 +65,27 @@ def upsert_batch(changed: DataFrame, batch_id: int, table_dir: str, keys: list[s
 
 def _month_folders(
     spark: SparkSession, table_dir: str, before_batch: int | None
-) -> dict[date, list[str]]:
-    """For each month, the folders of finished batches from its last full copy on."""
-    finished = {path.split("/")[-2] for path in find_paths(spark, f"{table_dir}/*/_SUCCESS")}
-    versions = []
-    for folder in find_paths(spark, f"{table_dir}/batch_id=*/month=*/holds=*"):
-        batch_id, month, holds = (name.partition("=")[2] for name in folder.split("/")[-3:])
-        is_earlier = before_batch is None or int(batch_id) < before_batch
-        if is_earlier and f"batch_id={batch_id}" in finished:
-            versions.append((int(batch_id), date.fromisoformat(month), holds, folder))
+) -> tuple[dict[date, list[str]], int]:
+    """For each month, the folders of finished batches from its last full copy on.
+
+    Also returns how many batches had to be looked at, because the index did not cover them.
+    """
+    if before_batch is None:
+        before_batch = max(_finished_batches(spark, table_dir, ["*"]), default=-1) + 1
+    indexed, names = 0, []
+    if paths := latest_version(spark, f"{table_dir}/_live"):
+        index = spark.read.schema(LIVE_INDEX).parquet(*paths).first()
+        indexed, names = index if index.before_batch <= before_batch else (0, [])
+    for folder in _finished_batches(spark, table_dir, range(indexed, before_batch)).values():
+        written = find_paths(spark, f"{folder}/month=*/holds=*")
+        names += ["/".join(path.split("/")[-3:]) for path in written]
 
     folders = defaultdict(list)
-    for _, month, holds, folder in sorted(versions):
-        folders[month] = [folder] if holds == "all" else [*folders[month], folder]
-    return folders
+    for name in names:
+        _, month, holds = (part.partition("=")[2] for part in name.split("/"))
+        month = date.fromisoformat(month)
+        folders[month] = [name] if holds == "all" else [*folders[month], name]
+    return folders, before_batch - indexed
 
 
 def monthly_versions(
@@ -80,8 +96,9 @@ def monthly_versions(
     before_batch: int | None = None,
 ) -> DataFrame:
     """``row_versions`` of a table that is divided by month, opening only the given ``months``."""
-    folders = _month_folders(spark, table_dir, before_batch)
-    needed = [path for month in (folders if months is None else months) for path in folders[month]]
+    folders, _ = _month_folders(spark, table_dir, before_batch)
+    months = folders if months is None else months
+    needed = [f"{table_dir}/{name}" for month in months for name in folders[month]]
     reader = spark.read.schema(f"{schema}, batch_id bigint, month date")
     versions = reader.option("basePath", table_dir).parquet(*needed) if needed else reader.parquet()
     return versions.drop("holds")
@@ -90,7 +107,11 @@ def monthly_versions(
 def upsert_monthly(changed: DataFrame, batch_id: int, table_dir: str, keys: list[str]) -> None:
     """Store a batch's changed rows, one per key and ``month``. Other months are not touched."""
     spark = changed.sparkSession
-    folders = _month_folders(spark, table_dir, batch_id)
+    folders, n_unindexed = _month_folders(spark, table_dir, batch_id)
+    if n_unindexed >= BATCHES_PER_FULL_COPY:
+        live = [name for names in folders.values() for name in names]
+        index = spark.createDataFrame([(batch_id, live)], LIVE_INDEX)
+        write_version(index.coalesce(1), f"{table_dir}/_live")
     due = [month for month, paths in folders.items() if len(paths) >= BATCHES_PER_FULL_COPY]
     if due:
         schema = changed.drop("month").schema.toNullable().toDDL()

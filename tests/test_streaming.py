@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from ebbtide.operators import performance
 from ebbtide.settings import AS_OF, RUN_TIME
 from ebbtide.sources.bars import clean_bars
-from ebbtide.sources.order_store import FINAL_STATUSES
 from ebbtide.sources.broker_sql import ORDER_HISTORY_SQL
 from ebbtide.sources.logs import write_run_log
+from ebbtide.sources.order_store import FINAL_STATUSES
 from ebbtide.streaming import accounts, prices, tables, trading
 from tests.helpers import (
     account,
@@ -300,3 +300,18 @@ def test_a_launch_opens_only_the_markers_of_its_day(spark, tmp_path, deliver, ou
         plans = trading.stream_rebalance(spark, feed, data_dir, output_dir)
 
     assert rows_of(plans, "et_date", "signal") == [(days_ago(1), -1), (AS_OF, 1)]
+
+
+def test_a_batch_lists_only_the_folders_since_the_last_index(spark, output_dir, monkeypatch):
+    old_month, new_month = days_ago(400).replace(day=1), AS_OF.replace(day=1)
+    for batch_id in range(5):
+        row = ("key", batch_id, new_month if batch_id else old_month)
+        changed = spark.createDataFrame([row], "key string, value bigint, month date")
+        tables.upsert_monthly(changed, batch_id, output_dir, ["key"])
+    patterns, find_paths = [], tables.find_paths
+    monkeypatch.setattr(tables, "find_paths", lambda *a: patterns.append(a[1]) or find_paths(*a))
+
+    versions = tables.monthly_versions(spark, output_dir, "key string, value bigint", None, 5)
+
+    assert rows_of(tables.current_rows(versions, ["key", "month"]), "value") == [(0,), (4,)]
+    assert all("/batch_id=4/" in pattern for pattern in patterns)
