@@ -117,6 +117,7 @@ JOBS = [
     backtest.csv_backtest,
     replay.account_replay,
     intake.daily_order_intake,
+    intake.export_order_changes,
     report.account_report,
     report.full_history_report,
     report.report_backfill,

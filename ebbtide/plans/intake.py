@@ -14,7 +14,9 @@ from ebbtide.sources.broker import (
     read_feed_files,
     typed_orders,
     upsert_orders,
+    write_export,
 )
+from ebbtide.sources.schemas import UNIVERSE
 from ebbtide.sources.storage import create_marker, find_paths
 
 DAY_ORDERS = """
@@ -23,6 +25,12 @@ DAY_ORDERS = """
 """
 
 
+def launch_folder(run_time: datetime) -> str:
+    """Where, within an output table, the rows of the run at this time are kept."""
+    launch = f"{run_time.astimezone(timezone.utc):{LAUNCH_FORMAT}}"
+    return f"run_date={trading_date(run_time)}/launch={launch}"
+
+
 def daily_order_intake(
     spark: SparkSession, feed_dir: str, output_dir: str, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -39,7 +47,7 @@ def daily_order_intake(
     """
     history_dir = f"{output_dir}/order_history"
     run_date, run_time = trading_date(run_time), run_time.astimezone(timezone.utc)
-    launch_dir = f"{output_dir}/order_intake/run_date={run_date}/launch={run_time:{LAUNCH_FORMAT}}"
+    launch_dir = f"{output_dir}/order_intake/{launch_folder(run_time)}"
 
     _finish_stopped_intakes(spark, feed_dir, output_dir)
     if not find_paths(spark, f"{launch_dir}/_delivery/_MERGED"):
@@ -69,6 +77,27 @@ def daily_order_intake(
     return stored.select(F.lit(run_date).alias("run_date"), "*")
 
 
+def export_order_changes(
+    spark: SparkSession, data_dir: str, output_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Export to ``order_changes`` the orders that the intake at ``run_time`` added or updated.
+
+    The lines are those of ``export_orders_csv``. Taking each order's last line over all launches
+    gives the full export, while a day reads only the partitions that its delivery touched.
+    """
+    launch = launch_folder(run_time)
+    universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
+    taken_in = spark.read.schema(DAY_ORDERS).parquet(f"{output_dir}/order_intake/{launch}")
+    changed = order_store.with_partition(taken_in.where(F.col("change").isin("new", "updated")))
+    places = changed.select(*order_store.PARTITIONS).distinct().collect()
+    orders = (
+        order_store.read_history(spark, f"{output_dir}/order_history")
+        .where(order_store.in_partitions(places))
+        .join(changed.select("id"), "id", "left_semi")
+    )
+    return write_export(orders, universe, f"{output_dir}/order_changes/{launch}")
+
+
 def _finish_stopped_intakes(spark: SparkSession, feed_dir: str, output_dir: str) -> None:
     """Merge the deliveries whose rows are stored, but which may not have reached the history."""
     history_dir = f"{output_dir}/order_history"

@@ -21,16 +21,15 @@ from ebbtide.operators.rebalance import (
     nest_run_records,
     size_targets,
 )
+from ebbtide.plans.intake import daily_order_intake, export_order_changes, launch_folder
 from ebbtide.plans.report import account_report
 from ebbtide.settings import AS_OF, LAUNCH_FORMAT, MARKET_ZONE, RUN_TIME, Settings, trading_date
 from ebbtide.sources.bars import load_bars
 from ebbtide.sources.broker import (
-    EXPORT_DIALECT,
-    EXPORT_FILE,
     export_orders_csv,
     load_order_keys,
     load_orders,
-    merge_order_history,
+    read_export,
     typed_positions,
 )
 from ebbtide.sources.logs import RUN_MARKERS, snapshot_capture
@@ -269,21 +268,27 @@ def run_trading_day(
     run_time: datetime = RUN_TIME,
     settings: Settings = Settings(),
     stop_after: str | None = None,
+    changes_only: bool = False,
 ) -> list[str]:
     """Run the day's unfinished stages in order, up to ``stop_after``, and return their names.
 
     A finished stage is noted in ``workflow_progress``, so a restart with the same ``run_time``
     goes on where it stopped. A stage that stopped midway is safe to run again.
 
-    The first stage merges the feed's new files into ``order_history``. Later stages read from there
-    only the open orders, the past week and the month's order keys, so their cost does not grow with
-    the history. The export alone reads all of it, because that is what it writes.
+    The first stage is ``daily_order_intake``. Later stages read from its ``order_history`` only the
+    open orders, the past week and the month's order keys, so their cost does not grow with the
+    history. The export writes all of it, or with ``changes_only`` just what the intake changed.
     """
     as_of = trading_date(run_time)
     history_dir = f"{output_dir}/order_history"
     capture = partial(snapshot_capture, run_time=run_time, history_dir=history_dir)
+    export_all = partial(export_orders_csv, as_of=as_of, history_dir=history_dir)
+
+    def take_in_orders(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+        return daily_order_intake(spark, f"{data_dir}/broker_orders.parquet", output_dir, run_time)
+
     stages = {
-        "orders": merge_order_history,
+        "orders": take_in_orders,
         "pre_snapshot": partial(capture, label="pre"),
         "rebalance": partial(
             rebalance_run, run_time=run_time, settings=settings, history_dir=history_dir
@@ -297,7 +302,7 @@ def run_trading_day(
             snapshot_log_dir=f"{output_dir}/snapshot_log",
             history_dir=history_dir,
         ),
-        "export": partial(export_orders_csv, as_of=as_of, history_dir=history_dir),
+        "export": partial(export_order_changes, run_time=run_time) if changes_only else export_all,
     }
     if stop_after is not None and stop_after not in stages:
         raise ValueError(f"stop_after must be one of {', '.join(stages)}, not {stop_after!r}")
@@ -322,14 +327,16 @@ def daily_workflow(
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
     settings: Settings = Settings(),
+    changes_only: bool = False,
 ) -> DataFrame:
     """Snapshot, rebalance, snapshot, report and export, then summarize what was stored per account.
 
     The report covers ``snapshot_log`` in ``output_dir``; ``append_snapshot_log`` brings earlier
     history into it. An account whose run fails or is skipped still goes through the other stages.
+    See ``run_trading_day`` for restarts and for ``changes_only``.
     """
     output_dir = output_dir or new_output_dir(spark, "daily_workflow")
-    run_trading_day(spark, data_dir, output_dir, run_time, settings)
+    run_trading_day(spark, data_dir, output_dir, run_time, settings, changes_only=changes_only)
 
     as_of = trading_date(run_time)
     launch = f"launch={run_time.astimezone(timezone.utc):{LAUNCH_FORMAT}}"
@@ -341,9 +348,9 @@ def daily_workflow(
     figures = spark.read.schema("account_id bigint, trading_days bigint").parquet(
         f"{output_dir}/report_figures/report_date={as_of}"
     )
-    exported = spark.read.schema(EXPORT_FILE).csv(
-        f"{output_dir}/order_exports/report_date={as_of}", multiLine=True, **EXPORT_DIALECT
-    )
+    changes = f"order_changes/{launch_folder(run_time)}"
+    export = f"order_exports/report_date={as_of}"
+    exported = read_export(spark, f"{output_dir}/{changes if changes_only else export}")
 
     queued_today = queued.where(F.col("et_run_date") == as_of)
     n_logged = logged_days.groupBy("account_id").agg(F.sum("n_entries").alias("n_log_entries"))

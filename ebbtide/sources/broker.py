@@ -303,12 +303,15 @@ def export_orders_csv(
     sized, and read in name order they give each account's orders oldest first.
     """
     output_dir = output_dir or new_output_dir(spark, "export_orders_csv")
-    export_dir = f"{output_dir}/order_exports/report_date={as_of}"
     universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
+    orders = load_orders(spark, data_dir, history_dir)
+    return write_export(orders, universe, f"{output_dir}/order_exports/report_date={as_of}")
 
+
+def write_export(orders: DataFrame, universe: DataFrame, export_dir: str) -> DataFrame:
+    """Write those of the typed orders that are in listed symbols as CSV, and read them back."""
     lines = (
-        load_orders(spark, data_dir, history_dir)
-        .withColumns({name: F.col("as_sent")[name] for name in AS_SENT})
+        orders.withColumns({name: F.col("as_sent")[name] for name in AS_SENT})
         .join(universe, ["account_id", "symbol"], "left_semi")
         .orderBy("account_id", "created_at", "id")
         .withColumnRenamed("order_type", "type")
@@ -322,5 +325,10 @@ def export_orders_csv(
         ignoreTrailingWhiteSpace=False,
         **EXPORT_DIALECT,
     )
+    return read_export(orders.sparkSession, export_dir)
+
+
+def read_export(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The lines of an export, with every field as text."""
     exported = spark.read.schema(EXPORT_FILE).csv(export_dir, multiLine=True, **EXPORT_DIALECT)
     return exported.select("account_id", *EXPORT_FIELDS)

@@ -15,9 +15,9 @@ written after it. A merge can therefore be stopped anywhere and run again.
 """
 
 import re
-from datetime import date, datetime
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import market_date
@@ -69,6 +69,14 @@ def created_between(after: datetime, until: datetime) -> Column:
     return F.col("month").between(*months) & (created_at > after) & (created_at <= until)
 
 
+def in_partitions(places: list[Row]) -> Column:
+    """Whether an order lies in one of the partitions given by ``is_open`` and ``month``."""
+    open_months = [place.month for place in places if place.is_open]
+    final_months = [place.month for place in places if not place.is_open]
+    is_open, month = F.col("is_open"), F.col("month")
+    return is_open & month.isin(open_months) | ~is_open & month.isin(final_months)
+
+
 def read_history(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every stored order; none if there is no table yet. Filter by partition to read less."""
     if find_paths(spark, f"{table_dir}/month=*"):
@@ -144,14 +152,7 @@ def apply_changes(compared: DataFrame, table_dir: str) -> None:
         write_partitions(newer.hint("rebalance", *PARTITIONS), table_dir, PARTITIONS, SORT_ORDER)
         return
 
-    def touched_months(is_open: bool) -> list[date]:
-        return [place.month for place in touched if place.is_open == is_open]
-
-    is_open, month = F.col("is_open"), F.col("month")
-    affected = history.where(
-        is_open & month.isin(touched_months(True)) | ~is_open & month.isin(touched_months(False))
-    )
-    merged = affected.join(newer, "id", "left_anti").unionByName(newer)
+    merged = history.where(in_partitions(touched)).join(newer, "id", "left_anti").unionByName(newer)
     folders = [f"is_open={str(place.is_open).lower()}/month={place.month}" for place in touched]
     replace_partitions(merged, table_dir, PARTITIONS, SORT_ORDER, folders)
 

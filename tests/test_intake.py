@@ -158,8 +158,12 @@ def test_a_trading_day_needs_neither_old_files_nor_old_months(spark, data_dir, o
     used_key = seen("settled", "new", 2, 46, client_order_id=f"rebal-{AS_OF}-A-open")
     deliver(data_dir, "second", [*SECOND_DAY, used_key])
 
-    trading_day.run_trading_day(spark, data_dir, output_dir, stop_after="report")
+    summary = trading_day.daily_workflow(spark, data_dir, output_dir, changes_only=True)
 
+    assert rows_of(summary, "n_submit", "n_exported") == [(0, 4)]
+    launch = intake.launch_folder(RUN_TIME)
+    changes = broker.read_export(spark, f"{output_dir}/order_changes/{launch}")
+    assert rows_of(changes, "id") == [("closing",), ("corrected late",), ("fresh",), ("misdated",)]
     outcomes = spark.read.parquet(f"{output_dir}/run_outcomes")
     assert rows_of(outcomes, "outcome", "n_stale", "n_duplicate") == [("completed", 2, 1)]
     assert spark.read.parquet(f"{output_dir}/report_orders").count() == 4
