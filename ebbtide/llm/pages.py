@@ -52,10 +52,10 @@ KIND_WORDS = (
     "nav navbar navigation menu breadcrumb breadcrumbs pagination footer contentinfo copyright "
     "address aside complementary teaser notice cookie cookies consent popup modal dialog ad ads "
     "advert adverts advertisement advertising adsbygoogle sponsor sponsored promo newsletter "
-    "subscribe signup login comment comments"
+    "subscribe signup login comment comments reply replies"
 )
 PLACE_WORDS = "header masthead topbar banner sidebar form fieldset search"
-VAGUE_WORDS = "side widget related recommended alert share social reply replies discussion"
+VAGUE_WORDS = "side widget related recommended alert share social discussion"
 WORD_WEIGHTS = (
     dict.fromkeys(KIND_WORDS.split(), KIND_WEIGHT)
     | dict.fromkeys(PLACE_WORDS.split(), PLACE_WEIGHT)
@@ -68,8 +68,11 @@ STORY_NAME = re.compile("article|entry|post|story", re.I)
 STATE_NAME = re.compile(r"(has|with|without|no|tag|category)[-_].*|.*[-_](open|closed|enabled)")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 COMMENTS_HEADING = re.compile(
-    r"(?i)[\W\d]{,9}(reader )?(comments?|replies|kommentare?|commentaires?|comentarios?)[\W\d]{,9}"
+    r"(?i)[\W\d]{,9}((reader |leave a |add a )?(comments?|reply|replies)|\d responses?"
+    r"|kommentare?|commentaires?|comentarios?)[\W\d]{,9}"
 )
+# A class such as "post-1234" or "element-4f2a1b" names one box, and not its kind.
+SERIAL_NUMBER = re.compile(r"(?<=[-_])(?=[a-f]*\d)[0-9a-f]{3,}\b")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # A number too long to be a character, and possibly too long for Python to convert.
 ENDLESS_REFERENCE = re.compile("&#[0-9]{16,};?")
@@ -77,10 +80,11 @@ PUNCTUATION = ".,;:!?。，、；：！？"
 SENTENCE_ENDS = tuple(".!?。！？")
 
 # The most by which a name is outweighed: by prose, by holding most of the page's text, and by being
-# a section under its own heading. An id that spells out that heading is hardly more than an anchor.
+# a section. An id that spells out its section's heading is hardly more than an anchor.
 PROSE_RELIEF, BULK_RELIEF, CHAPTER_RELIEF, ANCHOR_POWER = 8.0, 4.0, 2.0, 0.25
-# The product of length and punctuation from which text begins to count as prose.
-LEAST_PROSE = 25
+# Text begins to count as prose at this product of length and punctuation, and ceases to at this
+# share of links.
+LEAST_PROSE, LINK_SHARE = 25, 1 / 3
 TAGLINE_CHARS = 100
 
 # How much a path counts inside an element that declares itself the content, inside the box of the
@@ -113,6 +117,7 @@ class _Node:
     name: str = ""
     marks: frozenset[str] = frozenset()
     anchor: frozenset[str] = frozenset()
+    place: int = 0
     child_tags: list[str] = field(default_factory=list)
     opening: _Block | None = None
 
@@ -186,12 +191,12 @@ class _BlockReader(HTMLParser):
         self._n_open[tag] += 1
 
     def _add_node(self, parent: _Node, tag: str, values: dict, marks: set[str]) -> _Node:
-        name = values.get("class") or values.get("id", "")
+        name = SERIAL_NUMBER.sub("", values.get("class") or values.get("id", ""))
         if tag in LAYOUT_TAGS and values.get("role") in ("main", "article"):
             tag = values["role"]
         # A story's own header holds its headline. An article within an article is a comment.
         around = "" if parent.tag == "body" else parent.name
-        in_story = self._n_open["article"] or parent.tag in ("main", "article")
+        in_story = any(self._n_open[outer] or parent.tag == outer for outer in ("main", "article"))
         if marks == {"header"} and (in_story or STORY_NAME.search(f"{name} {around}")):
             tag, marks = tag if tag in TEXT_TAGS else "hgroup", set()
         if tag == "article" and self._n_open["article"]:
@@ -201,7 +206,7 @@ class _BlockReader(HTMLParser):
         parent.child_tags.append(tag)
         is_anchored = tag == "section" and not marks & _words(values.get("class", ""))
         anchor = _words(values.get("id", "")) if is_anchored else frozenset()
-        self.nodes.append(_Node(parent, tag, name, frozenset(marks), anchor))
+        self.nodes.append(_Node(parent, tag, name, frozenset(marks), anchor, len(self.nodes)))
         return self.nodes[-1]
 
     def handle_endtag(self, tag: str) -> None:
@@ -299,6 +304,7 @@ def _name_weights(paths: list[_Path]) -> dict[_Path, float]:
 
     # A wrapper holds most of the page, or else more than a tagline and than half the other content.
     n_rival_chars = min(sum(path.n_chars for path in paths), max(n_chars[None], 2 * TAGLINE_CHARS))
+    n_heading_chars = sum(path.n_chars for path in paths if path.tag == "h1")
     weights = dict.fromkeys(paths, 1.0)
     for path in filter(lambda path: path.marks, paths):
         if path in has_content and 2 * n_chars[path] > n_rival_chars:
@@ -307,16 +313,19 @@ def _name_weights(paths: list[_Path]) -> dict[_Path, float]:
         repeated = {word for word in path.parent.marks if WORD_WEIGHTS[word] == VAGUE_WEIGHT}
         weight = min((WORD_WEIGHTS[word] for word in path.marks - repeated), default=1.0)
         node, template = path.nodes[0], (path.parent, path.marks)
-        if path.tag == "section" and node.opening.node.tag in HEADING_TAGS:
-            is_anchor = node.anchor and node.anchor <= _words(node.opening.text)
+        if path.tag == "section":
+            is_titled = node.opening.node.tag in HEADING_TAGS
+            is_anchor = is_titled and node.anchor and node.anchor <= _words(node.opening.text)
             weight = CHAPTER_RELIEF * weight ** (ANCHOR_POWER if is_anchor else 1)
 
         length = n_chars[template]
-        unlinked = length / max(length + n_link_chars[template], 1)
-        prose = unlinked * math.sqrt(length * n_marks[template] / LEAST_PROSE)
-        bulk = min(2 * length / max(n_chars[None], 1) - 1, 1)
-        relief = min(max(prose, 1), PROSE_RELIEF) * BULK_RELIEF ** max(bulk, 0)
-        weights[path] = min(weight * relief, 1.0)
+        prose = min(math.sqrt(length * n_marks[template] / LEAST_PROSE), PROSE_RELIEF)
+        prose *= 1 - n_link_chars[template] / max(length + n_link_chars[template], 1) / LINK_SHARE
+        # Text outside the box counts for more if the page has its headline there.
+        rivals = max(n_chars[None] - n_heading_chars - length, 0)
+        rivals *= HEADLINE_WEIGHT if None in has_content and path not in has_content else 1
+        bulk = (length - rivals) / max(length + rivals, 1)
+        weights[path] = min(weight * max(prose, 1) * BULK_RELIEF ** max(bulk, 0), 1.0)
     return weights
 
 
@@ -390,14 +399,19 @@ def _path_scores(
         if path in around_story:
             around_story.add(path.parent)
 
-    # Under the headline, records that open with a heading are the story's own list of items.
-    for path in records & in_story if headline else set():
+    # Records that open with a heading are the story's own list of items if they lie in its article,
+    # or under its headline without a heading for them all.
+    articles = {path for path in paths if path.tag == "article"}
+    declared = _within(paths, articles)
+    for path in records & in_story - articles:
         is_titled = all(node.opening.node.tag in HEADING_TAGS for node in path.nodes)
-        if is_titled and path.tag != "article" and not path.marks | path.parent.marks:
+        lead = path.parent.nodes[0].opening
+        is_announced = lead.node.tag in HEADING_TAGS and not lead.is_byline
+        is_own = path in declared or headline and (path.parent in around_story or not is_announced)
+        if is_titled and is_own and not path.marks | path.parent.marks:
             records.remove(path)
 
     scores = without_records()
-    articles = {path for path in paths if path.tag == "article"}
     in_article = _within(paths, articles & (in_story - _within(paths, records) | around_story))
     in_main = _within(paths, {path for path in paths if path.tag == "main"})
     for path in paths:
@@ -405,25 +419,33 @@ def _path_scores(
         scores[path] *= DECLARED_WEIGHT ** ((path in in_article) + (path in in_main))
 
     best_prose = _best_prose(paths, scores)
-    link_surplus, paragraphs, has_rows = Counter(), {}, set()
+    link_surplus, n_children, paragraphs, has_rows = Counter(), Counter(), {}, set()
     for path in reversed(paths):
         link_surplus[path] += 2 * path.n_link_chars - path.n_chars
         link_surplus[path.parent] += link_surplus[path]
-        if path.tag == "p" and not path.marks and path.parent.tag not in ("", "html", "body"):
-            paragraphs[path.parent] = scores[path]
+        n_children[path.parent] += 1
+        if path.tag == "p" and not path.marks:
+            paragraphs[path.parent] = path
         if path in has_rows or path.is_box and path in repeated:
             has_rows.add(path.parent)
 
+    def is_inset(path: _Path) -> bool:
+        """Whether a box stands between paragraphs that hold their own, or plainly beside them."""
+        flow = paragraphs.get(path.parent)
+        if flow is None or best_prose[flow] <= BORDER_DECAY * best_prose[path]:
+            return False
+        first, last = path.nodes[0].place, path.nodes[-1].place
+        is_between = flow.nodes[0].place < first and last < flow.nodes[-1].place
+        return is_between or path not in has_rows and path.parent.tag not in ("", "html", "body")
+
     def carried(path: _Path) -> float:
         """The share of a score that crosses a path's border: all, unless it is a box set apart."""
         if path in records:
             return 0.0
         is_chapter = path.tag == "section" and headline and path.parent is headline.parent
-        is_inset = path not in has_rows and (
-            paragraphs.get(path.parent, 0.0) > BORDER_DECAY * best_prose[path]
-        )
-        is_part = (is_chapter or is_inset or path.parent in in_article) and link_surplus[path] <= 0
-        return BORDER_DECAY if path.is_box and not is_part else 1.0
+        is_lining = n_children[path.parent] == 1 and not path.parent.n_blocks
+        is_part = is_chapter or is_lining or path.parent in in_article or is_inset(path)
+        return 1.0 if not path.is_box or is_part and link_surplus[path] <= 0 else BORDER_DECAY
 
     for path in reversed(paths[1:]):
         # Other boxes that repeat within one container are its paragraphs or sections.
@@ -479,9 +501,11 @@ def _scored_blocks(html: str) -> list[tuple[str, str, float]]:
     for block in reversed(reader.blocks):
         path = path_of[block.node]
         score = scores[path] / best
+        # Links are left out, and headings go with the text under them.
         if path.n_link_chars > path.n_chars and path.tag not in ("p", "h1"):
-            # Links are left out, but a linked heading goes with the text under it.
             score = min(score, score_below) if path.tag in HEADING_TAGS else 0.0
+        elif path.tag in HEADING_TAGS and named[path] >= BORDER_DECAY:
+            score = max(score, score_below)
         scored.append((block.text, path.tag, 1.0 if block in opening else score))
         score_below = 0.0 if path.tag in HEADING_TAGS else score
     return scored[::-1]

@@ -157,6 +157,30 @@ CASES = {
         "<h2>Update</h2><p>Dry again.</p></article>",
         [*STORY, "Update", "Dry again."],
     ),
+    "comments under other headings and names": (
+        f"<article><h1>Flood</h1>{BODY}<div class=replies>{BODY}</div>"
+        f"<h3>12 Responses</h3>{BODY}<h3>Leave a Reply</h3></article>",
+        STORY,
+    ),
+    "code in nested boxes, straight in the body": (
+        f"<div class=a>The Daily</div><h1>Flood</h1><p>{FIRST}</p><div class=b><div class=c>"
+        f"<pre>level = 3</pre></div></div><p>{SECOND}</p><div class=d>Buy boots.</div>",
+        ["Flood", FIRST, "level = 3", SECOND],
+    ),
+    "boxes that differ only by a serial number": (
+        f"<div><h1>Flood</h1><div class=part-4f2a1b>{BODY * 3}</div>"
+        "<div class=part-9c1d07><p>Dry.</p></div></div>",
+        [*STORY, *STORY[1:] * 2, "Dry."],
+    ),
+    "title in a box of its own": (
+        f"<div class=post><div class=a><h3>Flood</h3></div><div class=b>{BODY}</div></div>",
+        STORY,
+    ),
+    "teasers under a heading of their own": (
+        f"<main><h1>Flood</h1>{BODY}<div class=a><h2>More</h2>"
+        f"{TEASER.replace('article', 'div') * 9}</div></main>",
+        STORY,
+    ),
     "markup and references": (
         "<title>T</title><style>p{}</style><script>a='</p>'</script><article><!-- no -->"
         "<p><b>One\n  &amp;<br>t<i>w</i>o&nbsp;&#233;<p>1 &lt; 2<span hidden>x</span></i></div>"
