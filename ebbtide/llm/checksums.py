@@ -5,8 +5,6 @@ byte, which depends only on the byte and its distance from the span's end, and o
 depends only on the span's length. All spans of a batch take one table lookup and one ``reduceat``.
 """
 
-from functools import cache
-
 import numpy as np
 
 from ebbtide.llm import arrays
@@ -18,7 +16,6 @@ ALL_ONES = 0xFFFFFFFF
 BLOCK_BYTES = 64
 
 
-@cache
 def _tables() -> tuple[np.ndarray, np.ndarray]:
     """Each byte's contribution by distance from the end, and that of the first value by length."""
     last_byte = np.arange(256, dtype=np.uint32)
@@ -38,12 +35,14 @@ def _tables() -> tuple[np.ndarray, np.ndarray]:
     )
 
 
+BY_DISTANCE, BY_LENGTH = _tables()
+
+
 def span_crc32(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """``zlib.crc32(data[start:end])`` for each non-empty span. Spans may overlap."""
-    _, by_length = _tables()
     # Blocks are counted from the end, so only the head of a long span is short.
     head_ends = starts + (ends - starts - 1) % BLOCK_BYTES + 1
-    registers = _contributions(data, starts, head_ends) ^ by_length[head_ends - starts]
+    registers = _contributions(data, starts, head_ends) ^ BY_LENGTH[head_ends - starts]
 
     long = np.flatnonzero(head_ends < ends)
     if len(long):
@@ -59,7 +58,6 @@ def span_crc32(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 def _contributions(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The XOR of what the bytes of each span add to its checksum. No span exceeds one block."""
-    by_distance = _tables()[0].ravel()
     combined = np.empty(len(starts), np.uint32)
     # Steps of this size bound the intermediate arrays, however long a text is.
     for first in range(0, len(starts), 8_192):
@@ -67,7 +65,7 @@ def _contributions(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
         lengths = ends[step] - starts[step]
         positions = arrays.ranges(starts[step], lengths)
         distances = np.repeat(ends[step] - 1, lengths) - positions
-        added = by_distance[distances << 8 | data[positions]]
+        added = BY_DISTANCE.ravel()[distances << 8 | data[positions]]
         combined[step] = np.bitwise_xor.reduceat(added, arrays.offsets_of(lengths)[:-1])
     return combined
 
@@ -82,7 +80,7 @@ def _carried(registers: np.ndarray, n_blocks: np.ndarray) -> np.ndarray:
     def carry(table: np.ndarray, values: np.ndarray) -> np.ndarray:
         return np.bitwise_xor.reduce([table[n][values >> 8 * n & 0xFF] for n in range(4)])
 
-    table = _tables()[0][::-1][:4]
+    table = BY_DISTANCE[::-1][:4]
     for bit in range(int(n_blocks.max()).bit_length()):
         registers = np.where(n_blocks >> bit & 1, carry(table, registers), registers)
         table = carry(table, table)
