@@ -24,6 +24,7 @@ from ebbtide.sources.storage import (
     find_paths,
     new_output_dir,
     publish_staged_partitions,
+    read_table,
     replace_partitions,
     write_partitions,
 )
@@ -119,7 +120,7 @@ def load_bars(
 
 def _stored_bars(spark: SparkSession, table_dir: str, first: date, last: date) -> DataFrame:
     """The stored bars from ``first`` to ``last``, whether or not those dates are covered."""
-    table = spark.read.schema(BAR_TABLE).parquet(*find_paths(spark, table_dir))
+    table = read_table(spark, table_dir, BAR_TABLE, ["month"])
     in_months = F.col("month").between(first.replace(day=1), last)
     return table.where(in_months & F.col("et_date").between(first, last)).drop("month")
 
@@ -265,7 +266,6 @@ def bar_backfill(
         return coverage.stretches(coverage.covered_ranges(spark, table_dir), universe, first, last)
 
     ensure_checkpoint_dir(spark)
-    publish_staged_partitions(spark, table_dir, ["month"], BAR_KEY)
     missing = lookback().where(F.col("origin").isNull()).checkpoint()
     if not missing.isEmpty():
         raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")

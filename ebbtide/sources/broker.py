@@ -14,7 +14,7 @@ from ebbtide.settings import AS_OF, RUN_TIME
 from ebbtide.sources import order_store
 from ebbtide.sources.order_store import FINAL_STATUSES
 from ebbtide.sources.schemas import BROKER_ORDERS, BROKER_POSITIONS, UNIVERSE
-from ebbtide.sources.storage import find_paths, holds_whole_table, new_output_dir
+from ebbtide.sources.storage import find_paths, new_output_dir
 
 # How many orders a snapshot and a report show per account, and how far back the report looks.
 OPEN_ORDERS_SHOWN = 50
@@ -144,7 +144,7 @@ def load_orders(
     table_dir = history_dir or f"{data_dir}/order_history"
     feed_dir = f"{data_dir}/broker_orders.parquet"
 
-    if holds_whole_table(spark, table_dir):
+    if order_store.has_history(spark, table_dir):
         orders = order_store.read_history(spark, table_dir)
         if history_dir is None and find_paths(spark, feed_dir):
             files = order_store.new_feed_files(spark, feed_dir, table_dir)
@@ -169,7 +169,7 @@ def load_order_keys(
 
     They come from the stored history if ``history_dir`` names one, or else from the feed.
     """
-    if history_dir and holds_whole_table(spark, history_dir):
+    if history_dir and order_store.has_history(spark, history_dir):
         keys = order_store.read_order_keys(spark, history_dir, day_prefix)
     else:
         keys = spark.read.schema(BROKER_ORDERS).parquet(f"{data_dir}/broker_orders.parquet")

@@ -14,7 +14,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ebbtide.sources.storage import is_settled, latest_version, write_version
+from ebbtide.sources.storage import latest_version, write_version
 
 RANGES = "symbol string, from_date date, to_date date, origin string"
 RANGE_COLUMNS = ["symbol", "from_date", "to_date", "origin"]
@@ -28,8 +28,8 @@ ONE_DAY = timedelta(days=1)
 
 
 def is_known(spark: SparkSession, table_dir: str) -> bool:
-    """Whether the table has a list of ranges, and no stopped merge that could have broken it."""
-    return bool(latest_version(spark, f"{table_dir}/_coverage")) and is_settled(spark, table_dir)
+    """Whether the table has a list of ranges."""
+    return bool(latest_version(spark, f"{table_dir}/_coverage"))
 
 
 def covered_ranges(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from ebbtide.functions.columns import market_date
 from ebbtide.settings import trading_date
 from ebbtide.sources.storage import (
+    create_marker,
     ensure_checkpoint_dir,
     find_paths,
     publish_staged_partitions,
+    read_table,
     replace_partitions,
     write_partitions,
 )
@@ -77,15 +79,20 @@ def in_partitions(places: list[Row]) -> Column:
     return is_open & month.isin(open_months) | ~is_open & month.isin(final_months)
 
 
+def has_history(spark: SparkSession, table_dir: str) -> bool:
+    """Whether a first merge has been completed. Later ones never leave the table unreadable."""
+    return bool(find_paths(spark, f"{table_dir}/_index/_CREATED"))
+
+
 def read_history(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every stored order; none if there is no table yet. Filter by partition to read less."""
     if find_paths(spark, f"{table_dir}/month=*"):
         raise ValueError(f"{table_dir} has an older layout; merge the feed into a new folder")
-    return spark.read.schema(ORDER_TABLE).parquet(*find_paths(spark, table_dir))
+    return read_table(spark, table_dir, ORDER_TABLE, PARTITIONS)
 
 
 def finish_stopped_merge(spark: SparkSession, table_dir: str) -> None:
-    """Make the table whole again. Every writer does this before it reads."""
+    """Publish what a stopped merge has staged. Every writer does this before it reads."""
     publish_staged_partitions(spark, table_dir, PARTITIONS, SORT_ORDER)
 
 
@@ -100,7 +107,7 @@ def compare_with_history(offered: DataFrame, table_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     history = read_history(spark, table_dir)
     offered = with_partition(offered).checkpoint()
-    if not find_paths(spark, f"{table_dir}/is_open=*"):
+    if not has_history(spark, table_dir) and not find_paths(spark, f"{table_dir}/is_open=*"):
         nowhere = F.lit(None).cast(history.select(*PARTITIONS).schema)
         return offered.withColumns({"change": F.lit("new"), "stored_in": nowhere})
 
@@ -134,9 +141,13 @@ def compare_with_history(offered: DataFrame, table_dir: str) -> DataFrame:
 
 def apply_changes(compared: DataFrame, table_dir: str) -> None:
     """Store the new and updated orders of ``compare_with_history``; other partitions stay."""
-    spark = compared.sparkSession
+    _store(compared.where(F.col("change") != "outdated"), table_dir)
+    create_marker(compared.sparkSession, f"{table_dir}/_index/_CREATED")
+
+
+def _store(newer: DataFrame, table_dir: str) -> None:
+    spark = newer.sparkSession
     history = read_history(spark, table_dir)
-    newer = compared.where(F.col("change") != "outdated")
     due_in = F.struct(*PARTITIONS)
     places = newer.select(F.inline(F.array_compact(F.array(due_in, "stored_in"))))
     touched = places.distinct().collect()
@@ -148,13 +159,12 @@ def apply_changes(compared: DataFrame, table_dir: str) -> None:
     index.hint("rebalance").write.mode("append").parquet(f"{table_dir}/_index/ids")
 
     newer = newer.select(*history.columns)
-    if not find_paths(spark, f"{table_dir}/is_open=*"):
+    if find_paths(spark, f"{table_dir}/is_open=*"):
+        kept = history.where(in_partitions(touched)).join(newer, "id", "left_anti")
+        folders = [f"is_open={str(place.is_open).lower()}/month={place.month}" for place in touched]
+        replace_partitions(kept.unionByName(newer), table_dir, PARTITIONS, SORT_ORDER, folders)
+    else:
         write_partitions(newer.hint("rebalance", *PARTITIONS), table_dir, PARTITIONS, SORT_ORDER)
-        return
-
-    merged = history.where(in_partitions(touched)).join(newer, "id", "left_anti").unionByName(newer)
-    folders = [f"is_open={str(place.is_open).lower()}/month={place.month}" for place in touched]
-    replace_partitions(merged, table_dir, PARTITIONS, SORT_ORDER, folders)
 
 
 def note_order_keys(records: DataFrame, table_dir: str) -> None:

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Spark's default JSON format would cut timestamps to milliseconds.
 JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -155,14 +156,20 @@ def publish_staged_partitions(
         create_marker(spark, f"{staged_dir}/_PUBLISHED")
 
 
-def is_settled(spark: SparkSession, table_dir: str) -> bool:
-    """Whether no merge has stopped while it was replacing the table's partitions."""
-    return not _unpublished(spark, table_dir)
+def read_table(
+    spark: SparkSession, table_dir: str, schema: str, partitions: list[str]
+) -> DataFrame:
+    """A partitioned table as it will be once a stopped merge is finished; no rows if it is missing.
 
-
-def holds_whole_table(spark: SparkSession, table_dir: str) -> bool:
-    """Whether a partitioned table exists and is settled."""
-    return bool(find_paths(spark, f"{table_dir}/*=*")) and is_settled(spark, table_dir)
+    Partitions that the merge may have dropped or half written are read from its staged copy.
+    """
+    table = spark.read.schema(schema).parquet(*find_paths(spark, table_dir))
+    for staged_dir in _unpublished(spark, table_dir):
+        folders = find_paths(spark, staged_dir + "/*=*" * len(partitions))
+        names = [F.concat(F.lit(f"/{name}="), F.col(name).cast("string")) for name in partitions]
+        is_staged = F.concat(*names).isin([folder.removeprefix(staged_dir) for folder in folders])
+        table = table.where(~is_staged).unionByName(spark.read.schema(schema).parquet(staged_dir))
+    return table
 
 
 def _unpublished(spark: SparkSession, table_dir: str) -> list[str]:

@@ -94,6 +94,8 @@ def test_merge_that_stops_while_publishing_loses_no_bar(spark, tmp_path, output_
         patch.setattr(storage, "publish_staged_partitions", empty_the_month_and_stop)
         bars.refresh_bars(spark, data_dir, output_dir)
 
+    # Until the merge is finished, readers take the emptied month from its staged copy.
+    assert bars.load_bars(spark, output_dir, days_ago(26), days_ago(2)).count() == 24
     recovered = bars.refresh_bars(spark, data_dir, output_dir)
     assert rows_of(recovered, "close") == [(10.0,)] * 25 + [(12.0,)]
 

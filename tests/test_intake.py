@@ -137,6 +137,37 @@ def test_a_stopped_intake_gives_the_same_rows_and_history(
     assert order_store.new_feed_files(spark, feed_dir, f"{output_dir}/order_history").isEmpty()
 
 
+def test_a_merge_stopped_while_publishing_can_be_read_without_the_feed(
+    spark, data_dir, output_dir, monkeypatch
+):
+    broker.merge_order_history(spark, data_dir, output_dir)
+    deliver(data_dir, "second", SECOND_DAY)
+    history_dir = f"{output_dir}/order_history"
+    expected = rows_of(broker.load_orders(spark, data_dir))
+
+    def damage_a_month_and_stop(*_):
+        damage(history_dir, "is_open=false/month=2026-03-01/*.parquet")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(storage, "write_partitions", damage_a_month_and_stop)
+        broker.merge_order_history(spark, data_dir, output_dir)
+
+    assert rows_of(broker.load_orders(spark, "no such folder", history_dir)) == expected
+
+
+def test_days_without_deliveries(spark, tmp_path, data_dir, output_dir):
+    (tmp_path / "empty").mkdir()
+    long_ago = RUN_TIME - timedelta(days=300)
+    assert intake.daily_order_intake(spark, str(tmp_path / "empty"), output_dir, long_ago).isEmpty()
+
+    broker.merge_order_history(spark, data_dir, output_dir)
+    quiet = intake.daily_order_intake(spark, f"{data_dir}/broker_orders.parquet", output_dir)
+
+    kept = ["closing", "corrected late", "resting", "settled"]
+    assert rows_of(quiet, "id", "change") == [(name, "kept") for name in kept]
+
+
 def test_a_history_in_the_data_folder_does_not_hide_newer_files(spark, data_dir):
     broker.merge_order_history(spark, data_dir, data_dir)
     deliver(data_dir, "second", SECOND_DAY)
