@@ -29,6 +29,8 @@ TEXT_TAGS = HEADING_TAGS | set("p li dt dd pre blockquote caption figcaption sum
 GROUPING_TAGS = set("ul ol dl table thead tbody tfoot tr td th figure details hgroup hr".split())
 FURNITURE_TAGS = set("nav menu header footer aside form fieldset dialog search address".split())
 LAYOUT_TAGS = set("html body main article section div center".split())
+# These are never furniture. The root has no tag.
+PAGE_TAGS = {"", "html", "body", "main"}
 BLOCK_TAGS = TEXT_TAGS | GROUPING_TAGS | FURNITURE_TAGS | LAYOUT_TAGS
 UNREAD_TAGS = set(
     "title script style noscript template iframe object svg canvas audio video "
@@ -201,7 +203,7 @@ class _BlockReader(HTMLParser):
             tag, marks = tag if tag in TEXT_TAGS else "hgroup", set()
         if tag == "article" and self._n_open["article"]:
             marks = {"comment"}
-        if tag in ("html", "body", "main"):
+        if tag in PAGE_TAGS:
             marks = set()
         parent.child_tags.append(tag)
         is_anchored = tag == "section" and not marks & _words(values.get("class", ""))
@@ -252,7 +254,7 @@ def _mark_comments(nodes: list[_Node], blocks: list[_Block]) -> None:
     for node in reversed(nodes):
         n_blocks[node.parent] += n_blocks[node]
     announcing = {}
-    for node in filter(lambda node: node.opening, nodes):
+    for node in filter(lambda node: node.opening and node.tag not in PAGE_TAGS, nodes):
         tag, text = node.opening.node.tag, node.opening.text
         is_announced = tag in HEADING_TAGS - {"h1"} and COMMENTS_HEADING.fullmatch(text)
         if tag in HEADING_TAGS and tag <= announcing.get(node.parent, ""):
@@ -314,7 +316,8 @@ def _name_weights(paths: list[_Path]) -> dict[_Path, float]:
         weight = min((WORD_WEIGHTS[word] for word in path.marks - repeated), default=1.0)
         node, template = path.nodes[0], (path.parent, path.marks)
         if path.tag == "section":
-            is_titled = node.opening.node.tag in HEADING_TAGS
+            first = node.opening.node
+            is_titled = first.tag in HEADING_TAGS and node in (first.parent, first.parent.parent)
             is_anchor = is_titled and node.anchor and node.anchor <= _words(node.opening.text)
             weight = CHAPTER_RELIEF * weight ** (ANCHOR_POWER if is_anchor else 1)
 

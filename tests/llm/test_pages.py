@@ -191,8 +191,13 @@ CASES = {
     "plain text": ("just words", ["just words"]),
     "deep nesting": ("<div>" * 5_000 + BODY, [FIRST, SECOND, THIRD]),
     "long heading, deeply nested": ("<div>" * 20_000 + "<h2>" + "1" * 50_000, ["1" * 50_000]),
+    "long heading in deeply nested sections": (
+        "<section id=related>" * 20_000 + "<h2>" + "related " * 10_000,
+        [" ".join(["related"] * 10_000)],
+    ),
     "very long": (BODY * 5_000, [FIRST, SECOND, THIRD] * 5_000),
     "only furniture": (f"<nav><ul>{LINKS}</ul></nav><footer>{FIRST}</footer>", []),
+    "only comments": (f"<body><h2>Comments</h2>{BODY}", []),
     "broken declarations": ("<![x]><!><?y><p>Fine.</p><a href='", ["Fine."]),
     "endless number": (f"<p>a&#{'9' * 5_000};", ["a\ufffd"]),
     "empty": ("", []),
@@ -228,6 +233,19 @@ def test_blocks_carry_the_scores_that_the_threshold_applies_to(spark):
         pages.extract_main_text(table, threshold=0)
 
 
+def test_any_tag_soup_gets_scores_between_0_and_1():
+    rng = random.Random(1)
+    tags = sorted(pages.BLOCK_TAGS) + ["a href=/x", "time", "span", "b", "title", "script"]
+    names = [f" {kind}={word}" for word in pages.WORD_WEIGHTS for kind in ("id", "class")]
+    texts = [FIRST, "Comments", "Related", "x", " "]
+    for _ in range(1_000):
+        pieces = [
+            rng.choice([f"<{tag}{rng.choice(names)}>", f"<{tag}>", f"</{tag}>", rng.choice(texts)])
+            for tag in rng.choices(rng.sample(tags, 8), k=rng.randrange(60))
+        ]
+        assert all(0 <= score <= 1 for _, _, score in pages._scored_blocks("".join(pieces) * 2))
+
+
 def test_ratios_alone_decide_between_boxes_without_telling_names(spark):
     rng, table, expected = random.Random(1), [], []
     for page_id in range(200):
