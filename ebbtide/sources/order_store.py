@@ -15,7 +15,7 @@ written after it. A merge can therefore be stopped anywhere and run again.
 """
 
 import re
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +49,7 @@ ORDER_TABLE = """
 """
 PARTITIONS = ["is_open", "month"]
 SORT_ORDER = ["created_at", "id"]
+UNDATED_MONTH = date(1970, 1, 1)
 
 ID_INDEX = "id_hash bigint, month date"
 ORDER_KEYS = "account_id bigint, client_order_id string, key_month string"
@@ -58,9 +59,9 @@ KEY_MONTH = r"([0-9]{4}-[0-9]{2})-[0-9]{2}"
 
 
 def with_partition(orders: DataFrame) -> DataFrame:
-    """Add ``is_open`` and ``month``, which say where a typed order is stored."""
-    is_open = ~F.col("status").isin(FINAL_STATUSES)
-    month = F.trunc(market_date("created_at"), "month")
+    """Add ``is_open`` and ``month``, which say where a typed order is stored and are never null."""
+    is_open = F.coalesce(~F.col("status").isin(FINAL_STATUSES), F.lit(True))
+    month = F.coalesce(F.trunc(market_date("created_at"), "month"), F.lit(UNDATED_MONTH))
     return orders.withColumns({"is_open": is_open, "month": month})
 
 

@@ -174,6 +174,13 @@ def test_a_history_in_the_data_folder_does_not_hide_newer_files(spark, data_dir)
     assert rows_of(broker.open_orders(spark, data_dir), "id") == [("fresh",), ("resting",)]
 
 
+def test_orders_without_a_status_or_a_date_survive_later_merges(spark, data_dir, output_dir):
+    for name in ("x", "y"):
+        deliver(data_dir, name, [order(1, "A", id=name, status=None, created_at=None)])
+        history = broker.merge_order_history(spark, data_dir, output_dir)
+    assert rows_of(history.where(history.status.isNull()), "id") == [("x",), ("y",)]
+
+
 def test_a_feed_file_that_is_replaced_is_merged_again(spark, tmp_path, output_dir):
     for records in (FIRST_DAY, FIRST_DAY + SECOND_DAY):
         data_dir = write_tables(tmp_path / "data", broker_orders=records)
