@@ -156,15 +156,21 @@ def _completed_bars(
         )
 
     in_gaps = reduce(or_, [F.col("et_date").between(*gap) for gap in gaps])
-    stamps = reduce(or_, [_stamped_from(a) & ~_stamped_from(b + ONE_DAY) for a, b in gaps])
-    fetched = clean_bars(spark.read.schema(RAW_BARS).parquet(feed_dir).where(stamps))
     return (
         stored.where(~in_gaps)
         .unionByName(coverage.join_ranges(stored.where(in_gaps), covered, "left_semi"))
-        .unionByName(coverage.join_ranges(fetched.select(stored.columns), covered, "left_anti"))
+        .unionByName(_uncovered_bars(feed_dir, gaps, covered))
     )
 
 
+def _uncovered_bars(feed_dir: str, gaps: list[tuple[date, date]], covered: DataFrame) -> DataFrame:
+    """The feed's bars in the market's gaps, except where a symbol's own range covers them."""
+    stamps = reduce(or_, [_stamped_from(a) & ~_stamped_from(b + ONE_DAY) for a, b in gaps])
+    raw_bars = covered.sparkSession.read.schema(RAW_BARS).parquet(feed_dir)
+    fetched = clean_bars(raw_bars.where(stamps)).select(*BAR_KEY, *BAR_VALUES)
+    return coverage.join_ranges(fetched, covered, "left_anti")
+
+
 def bar_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
@@ -197,7 +203,8 @@ def bar_ingest(
     last_month = find_paths(spark, f"{output_dir}/bars/month=*")[-1:]
     last_date = spark.read.schema("et_date date").parquet(*last_month).agg(F.max("et_date")).first()
     finished = min(last_date[0] or FIRST_DATE, as_of) - ONE_DAY
-    coverage.mark_covered(coverage.market_range(spark, FIRST_DATE, finished), f"{output_dir}/bars")
+    ingested = coverage.market_ranges(spark, [(FIRST_DATE, finished)])
+    coverage.mark_covered(ingested, f"{output_dir}/bars")
     return spark.read.schema(BAR_TABLE).parquet(f"{output_dir}/bars").drop("month")
 
 
@@ -251,24 +258,31 @@ def bar_backfill(
     output_dir: str,
     as_of: date = AS_OF,
     settings: Settings = Settings(),
+    whole_market: bool = False,
 ) -> DataFrame:
     """Complete the ``bars`` table in ``output_dir`` for a backtest of the listed symbols.
 
     Only dates of the lookback that the table does not cover are taken from the feed, so stored
     bars stay as they are and a second run does not read the feed at all. Returns each symbol's
     lookback in stretches that were ``refreshed`` or ``backfilled``, with their bars and last close.
+    ``whole_market`` also completes the symbols that nobody lists, which market-wide research reads.
     """
-    table_dir = f"{output_dir}/bars"
+    table_dir, feed_dir = f"{output_dir}/bars", f"{data_dir}/raw_bars.parquet"
     first, last = settings.lookback_start(as_of), as_of - ONE_DAY
     universe = spark.read.schema(UNIVERSE).parquet(f"{data_dir}/universe.parquet")
 
     def lookback() -> DataFrame:
         return coverage.stretches(coverage.covered_ranges(spark, table_dir), universe, first, last)
 
+    covered = coverage.covered_ranges(spark, table_dir)
+    if whole_market and (gaps := coverage.market_gaps(covered, first, last)):
+        upsert_bars(_uncovered_bars(feed_dir, gaps, covered), table_dir)
+        coverage.mark_covered(coverage.market_ranges(spark, gaps, coverage.BACKFILLED), table_dir)
+
     ensure_checkpoint_dir(spark)
     missing = lookback().where(F.col("origin").isNull()).checkpoint()
     if not missing.isEmpty():
-        raw_bars = spark.read.schema(RAW_BARS).parquet(f"{data_dir}/raw_bars.parquet")
+        raw_bars = spark.read.schema(RAW_BARS).parquet(feed_dir)
         store_ranges(raw_bars, missing.withColumn("origin", F.lit(coverage.BACKFILLED)), table_dir)
 
     return (
@@ -307,7 +321,7 @@ def refresh_bars(
     )
 
     upsert_bars(clean_bars(raw_bars, start, as_of), table_dir)
-    coverage.mark_covered(coverage.market_range(spark, start, as_of - ONE_DAY), table_dir)
+    coverage.mark_covered(coverage.market_ranges(spark, [(start, as_of - ONE_DAY)]), table_dir)
 
     table = spark.read.schema(BAR_TABLE).parquet(table_dir)
     recent = table.where(within_reach).join(old_closes, BAR_KEY, "left")

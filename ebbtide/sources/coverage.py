@@ -11,7 +11,7 @@ which leaves a symbol one range per pause in its refreshes, however often it is
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbtide.sources.storage import latest_version, write_version
@@ -37,10 +37,13 @@ def covered_ranges(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.schema(RANGES).parquet(*latest_version(spark, f"{table_dir}/_coverage"))
 
 
-def market_range(spark: SparkSession, from_date: date, to_date: date) -> DataFrame:
-    """One refreshed range for all symbols."""
-    values = [F.lit(None).cast("string"), F.lit(from_date), F.lit(to_date), F.lit(REFRESHED)]
-    return spark.range(1, numPartitions=1).select(*values).toDF(*RANGE_COLUMNS)
+def market_ranges(
+    spark: SparkSession, ends: list[tuple[date, date]], origin: str = REFRESHED
+) -> DataFrame:
+    """A range for all symbols from each first to each last date."""
+    ranges = F.array(*[_literal_range(first, last, origin) for first, last in ends])
+    nobody = F.lit(None).cast("string").alias("symbol")
+    return spark.range(1, numPartitions=1).select(nobody, F.inline(ranges))
 
 
 def mark_covered(ranges: DataFrame, table_dir: str) -> None:
@@ -60,13 +63,10 @@ def stretches(covered: DataFrame, symbols: DataFrame, first: date, last: date) -
     The origin is null where neither the symbol's own ranges nor the market's cover the dates.
     """
     symbols = symbols.select("symbol").distinct()
-    everyones = [
-        F.struct(*[F.lit(value).alias(name) for name, value in zip(RANGE_COLUMNS[1:], row)])
-        for row in [(first, last, "uncovered"), *_market_ranges(covered, first, last)]
-    ]
-    ranges = symbols.select("symbol", F.inline(F.array(*everyones))).unionByName(
-        covered.join(symbols, "symbol", "left_semi")
-    )
+    everyones = [(first, last, "uncovered"), *_market_coverage(covered, first, last)]
+    everyones = F.inline(F.array(*[_literal_range(*row) for row in everyones]))
+    own = covered.join(symbols, "symbol", "left_semi")
+    ranges = symbols.select("symbol", everyones).unionByName(own)
     clipped = {
         "from_date": F.greatest("from_date", F.lit(first)),
         "to_date": F.least("to_date", F.lit(last)),
@@ -77,7 +77,7 @@ def stretches(covered: DataFrame, symbols: DataFrame, first: date, last: date) -
 def market_gaps(covered: DataFrame, first: date, last: date) -> list[tuple[date, date]]:
     """The ranges from ``first`` to ``last`` that are not covered for the whole market."""
     gaps, due = [], first
-    for from_date, to_date, _ in _market_ranges(covered, first, last):
+    for from_date, to_date, _ in _market_coverage(covered, first, last):
         gaps.append((due, from_date - ONE_DAY))
         due = to_date + ONE_DAY
     return [(start, end) for start, end in [*gaps, (due, last)] if start <= end]
@@ -90,7 +90,11 @@ def join_ranges(bars: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
     return bars.join(ranges, (F.col("symbol") == F.col("range_symbol")) & in_range, how)
 
 
-def _market_ranges(covered: DataFrame, first: date, last: date) -> list[tuple[date, date, str]]:
+def _literal_range(*values: date | str) -> Column:
+    return F.struct(*[F.lit(value).alias(name) for name, value in zip(RANGE_COLUMNS[1:], values)])
+
+
+def _market_coverage(covered: DataFrame, first: date, last: date) -> list[tuple[date, date, str]]:
     """The market's ranges that reach into the given dates, in order. The calendar bounds them."""
     overlaps = (F.col("to_date") >= first) & (F.col("from_date") <= last)
     rows = covered.where(F.col("symbol").isNull() & overlaps).drop("symbol").collect()

@@ -120,6 +120,21 @@ def test_backfill_adds_only_uncovered_bars_and_only_once(spark, tmp_path, feed):
         loaded(spark, store, symbols=spark.createDataFrame(listing(1, "A", "B")))
 
 
+def test_a_backfill_of_the_whole_market_needs_no_feed_afterwards(spark, tmp_path, feed):
+    store = str(tmp_path / "store")
+    data_dir = write_tables(tmp_path / "data", raw_bars=feed, universe=listing(1, "A"))
+    store_own_ranges(spark, data_dir, f"{store}/bars", ("A", 30, 21))
+
+    stretches = bars.bar_backfill(spark, data_dir, store, settings=ONE_YEAR, whole_market=True)
+
+    assert [row[3:5] for row in rows_of(stretches)] == [
+        (BACKFILLED, 59),
+        (REFRESHED, 10),
+        (BACKFILLED, 20),
+    ]
+    assert loaded(spark, store) == loaded(spark, data_dir)
+
+
 def test_a_stopped_backfill_marks_nothing(spark, tmp_path, feed, monkeypatch):
     store = str(tmp_path / "store")
     data_dir = write_tables(tmp_path / "data", raw_bars=feed, universe=listing(1, "A"))
