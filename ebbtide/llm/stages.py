@@ -37,7 +37,7 @@ def run_stages(
 
     A stage is stored in the folder of its name in ``output_dir``. ``origin`` stands for everything
     that the stages read; while it stays the same, finished stages are skipped. Once one stage runs,
-    so do all after it.
+    so do all after it. A folder that no run of the stages began is never replaced.
     """
     is_resuming = True
     for name, stage in stages:
@@ -46,7 +46,17 @@ def run_stages(
         marker = f"{stage_dir}/_FINISHED_{origin[:32]}"
         is_resuming = is_resuming and bool(find_paths(spark, marker))
         if not is_resuming:
+            _claim(spark, output_dir, name)
             stage(spark, docs, data_dir).write.mode("overwrite").parquet(stage_dir)
             create_marker(spark, marker)
         docs = spark.read.parquet(stage_dir)
     return docs
+
+
+def _claim(spark: SparkSession, output_dir: str, name: str) -> None:
+    """Note that a stage's folder is ours to replace, unless something else is already there."""
+    claim = f"{output_dir}/_begun/{name}"
+    if not find_paths(spark, claim):
+        if find_paths(spark, f"{output_dir}/{name}"):
+            raise FileExistsError(f"{output_dir}/{name} exists, and is not the output of a stage")
+        create_marker(spark, claim)

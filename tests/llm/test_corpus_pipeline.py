@@ -87,6 +87,13 @@ def test_a_run_stopped_in_its_third_stage_resumes_there(spark, tmp_path, output_
     assert run() == ([("textabcde",)], "abcde")
 
 
+def test_a_folder_of_other_data_is_not_replaced(spark, tmp_path):
+    data_dir = write_corpus(spark, tmp_path, [], [])
+    (tmp_path / "quality").mkdir()
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, data_dir, data_dir)
+
+
 # For each stage, the ids of the rows that it returns of those in the test below.
 KEPT_IDS = {
     "quality": [None, 1, 1, 2, 3],
