@@ -64,6 +64,9 @@ def test_a_table_fed_only_by_refreshes_is_not_taken_for_all_history(spark, tmp_p
     bars.refresh_bars(spark, data_dir, store)
 
     assert loaded(spark, data_dir, f"{store}/bars") == loaded(spark, data_dir)
+    for options in ({}, {"end": days_ago(20), "latest_only": True}):
+        completed = bars.load_bars(spark, data_dir, table_dir=f"{store}/bars", **options)
+        assert rows_of(completed) == rows_of(bars.load_bars(spark, data_dir, **options))
     assert bars.load_bars(spark, store, days_ago(14), AS_OF).count() == 28
     for start, end in ((YEAR_START, AS_OF), (None, None), (days_ago(14), days_ago(-1))):
         with pytest.raises(bars.MissingBarsError, match="does not cover"):
