@@ -90,10 +90,7 @@ def encode_texts(
         vocabulary = Vocabulary(*shared.value)
         for texts in batches:
             for block in arrays.text_blocks(texts, BLOCK_BYTES):
-                split = _split_texts(block, split_pattern)
-                pieces = split.flatten().cast(pa.binary()).dictionary_encode()
-                encoded = _encode_pieces(pieces.dictionary, vocabulary).take(pieces.indices)
-                yield pa.ListArray.from_arrays(encoded.offsets.take(split.offsets), encoded.values)
+                yield _encode_block(block, vocabulary, split_pattern)
 
     return docs.withColumn("token_ids", encode("text"))
 
@@ -109,19 +106,53 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = shared.value
         for id_lists in batches:
             for first in range(0, len(id_lists), 256):
-                block = id_lists[first : first + 256]
-                ids = pc.fill_null(block.flatten(), -1).to_numpy()
-                parts = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
-                offsets = arrays.offsets_of(pc.fill_null(block.value_lengths(), 0).to_numpy())
-                part_lists = pa.ListArray.from_arrays(offsets, parts, mask=block.is_null())
-                yield pc.binary_join(part_lists, b"")
+                yield _decode_block(id_lists[first : first + 256], shared.value)
 
     return encoded.withColumn("decoded", decode("token_ids"))
 
 
+def encode_and_verify(
+    docs: DataFrame, vocabulary: Vocabulary, split_pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """``encode_texts``, and ``round_trips``: whether the ids decode to the text again.
+
+    Both steps run in one Python worker, where ``decode_tokens`` would need a second per task and
+    another copy of the ids. A null text round-trips as the empty one.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
+
+    @F.arrow_udf("token_ids array<int>, round_trips boolean")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = Vocabulary(*shared.value)
+        for texts in batches:
+            for block in arrays.text_blocks(texts, BLOCK_BYTES):
+                id_lists = _encode_block(block, vocabulary, split_pattern)
+                original = pc.fill_null(block, "").cast(pa.binary())
+                is_same = pc.equal(_decode_block(id_lists, vocabulary.tokens), original)
+                yield pa.StructArray.from_arrays([id_lists, is_same], ["token_ids", "round_trips"])
+
+    return docs.withColumn("token_ids", encode("text")).withColumns(
+        {name: F.col("token_ids")[name] for name in ("token_ids", "round_trips")}
+    )
+
+
+def _encode_block(texts: pa.Array, vocabulary: Vocabulary, split_pattern: str) -> pa.Array:
+    """Each text's ids. A piece is encoded once, however often it occurs in the block."""
+    split = _split_texts(texts, split_pattern)
+    pieces = split.flatten().cast(pa.binary()).dictionary_encode()
+    encoded = _encode_pieces(pieces.dictionary, vocabulary).take(pieces.indices)
+    return pa.ListArray.from_arrays(encoded.offsets.take(split.offsets), encoded.values)
+
+
+def _decode_block(id_lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    ids = pc.fill_null(id_lists.flatten(), -1).to_numpy()
+    parts = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
+    offsets = arrays.offsets_of(pc.fill_null(id_lists.value_lengths(), 0).to_numpy())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, parts, mask=id_lists.is_null()), b"")
+
+
 def _split_texts(texts: pa.Array, split_pattern: str) -> pa.Array:
     """Each text's pieces. As Python strings they are ten times larger, so few exist at a time."""
     splitter, split = regex.compile(split_pattern), []

@@ -84,3 +84,17 @@ def test_job_on_the_sample_corpus(spark, small_corpus_dir, vocabulary):
         digests = [sha256(value.encode()).hexdigest() for value in (",".join(map(str, ids)), text)]
         expected.append((doc_id, len(ids), *digests))
     assert rows_of(tokenizer.bpe_round_trip(spark, small_corpus_dir)) == expected
+
+
+def test_verified_encoding_gives_the_same_ids_in_one_python_step(spark):
+    docs, vocabulary = documents(spark, list(enumerate(ODD_TEXTS))), tokenizer.load_vocabulary()
+
+    verified = tokenizer.encode_and_verify(docs, vocabulary)
+
+    plain = rows_of(tokenizer.encode_texts(docs, vocabulary), "doc_id", "token_ids")
+    assert rows_of(verified, "doc_id", "token_ids", "round_trips") == [(*r, True) for r in plain]
+    assert verified._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+    # This pattern loses the spaces, and only those.
+    lossy = tokenizer.encode_and_verify(docs, vocabulary, "[^ ]+")
+    for text, round_trips in rows_of(lossy, "text", "round_trips"):
+        assert round_trips == (" " not in (text or ""))
