@@ -21,7 +21,7 @@ from ebbtide.llm.decontamination import drop_contaminated
 from ebbtide.llm.jaccard import similarity_classes
 from ebbtide.llm.quality import classify_quality
 from ebbtide.llm.stages import files_digest, run_stages
-from ebbtide.llm.tokenizer import decode_tokens, encode_texts, load_vocabulary
+from ebbtide.llm.tokenizer import encode_and_verify, load_vocabulary
 from ebbtide.sources.storage import new_output_dir
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -83,14 +83,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row stays. A null or empty text has no tokens.
     """
-    vocabulary = load_vocabulary()
-    encoded = encode_texts(docs.select(DOCUMENT_COLUMNS), vocabulary)
-    return decode_tokens(encoded, vocabulary).select(
-        *DOCUMENT_COLUMNS,
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trips"),
-    )
+    encoded = encode_and_verify(docs.select(DOCUMENT_COLUMNS), load_vocabulary())
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select(*DOCUMENT_COLUMNS, "token_ids", n_tokens, "round_trips")
 
 
 STAGES = [
