@@ -76,6 +76,17 @@ def test_replay_matches_a_loop_over_accounts_days_and_symbols(spark, data_dir):
     assert_same_rows(account_replay(spark, data_dir), expected, tolerance=1e-3)
 
 
+def test_periods_may_span_arrow_batches(spark, awkward_dir):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, "3")
+    try:
+        replayed = account_replay(spark, awkward_dir, settings=Settings(lookback_years=1))
+    finally:
+        spark.conf.unset(setting)
+    expected = replay_order_by_order(awkward_dir, days_ago(365))
+    assert_same_rows(replayed, expected, tolerance=1e-3)
+
+
 def test_a_week_worked_out_by_hand(spark, tmp_path, output_dir):
     # Four days ago has no bar, and three days ago has a bar but no session.
     closes = {9: 101.0, 8: 100.0, 7: 110.0, 6: 105.0, 5: 100.0, 3: 90.0, 1: 80.0}
