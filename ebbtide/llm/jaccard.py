@@ -133,7 +133,7 @@ def _shingle_sets(
     the rarest. Those that occur nowhere else use up places in that list but are not listed.
     ``set_key`` is a digest of the set's size and its listed shingles.
     """
-    sharded, n_shards = shards.deal_into_shards(texts, shard_bytes)
+    sharded, routing = shards.deal_into_shards(texts, shard_bytes)
     by_shard = sharded.groupBy("shard")
 
     def distinct_shingles(shard_docs: pa.Table) -> tuple[np.ndarray, ...]:
@@ -154,7 +154,7 @@ def _shingle_sets(
 
     def count_shingles(shard_docs: pa.Table) -> pa.Table:
         _, hashes, _, slots = distinct_shingles(shard_docs)
-        return shards.commonness_requests(shard_docs["shard"][0].as_py(), n_shards, hashes[slots])
+        return shards.commonness_requests(shard_docs["shard"][0].as_py(), routing, hashes[slots])
 
     def describe_sets(shard_docs: pa.Table, replies: pa.Table) -> pa.Table:
         doc_ids, hashes, rows, slots = distinct_shingles(shard_docs)
@@ -188,7 +188,7 @@ def _shingle_sets(
         )
 
     requests = by_shard.applyInArrow(count_shingles, shards.REQUEST_SCHEMA)
-    replies = shards.answer_commonness(requests)
+    replies = shards.answer_commonness(requests, routing)
     return by_shard.cogroup(replies.groupBy("shard")).applyInArrow(describe_sets, SET_SCHEMA)
 
 

@@ -7,32 +7,65 @@ texts and replies together again. Spark shuffles the texts once, however many st
 
 A key is sent once per shard, so a passage that a third of all documents share is no heavier than
 it would be after a partial aggregation.
+
+There are as many buckets as shards, so direct requests would number the square of that and hold
+ever fewer keys. A large corpus therefore routes them through *relays*; see ``Routing``.
 """
 
 from collections.abc import Callable
+from math import isqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from ebbtide.llm.arrays import binary_column, flat_bytes, run_starts
+from ebbtide.llm.arrays import binary_column, flat_bytes, offsets_of, run_starts
 from ebbtide.sources.storage import ensure_checkpoint_dir
 
 SHARD_BYTES = 6 * 2**20
 # What a row counts for besides its text, so that a shard of empty texts is bounded too.
 ROW_BYTES = 64
+# From about this many shards, the rows of direct requests weigh as much as a second hop.
+DIRECT_SHARDS = 2**14
 
-REQUEST_SCHEMA = "shard long, bucket long, keys binary, values binary, memo binary"
+REQUEST_SCHEMA = "shard long, bucket long, keys binary, values binary, memo binary, lanes binary"
 REPLY_SCHEMA = "shard long, bucket long, answers binary, memo binary"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def deal_into_shards(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+class Routing(NamedTuple):
+    """How shards reach the buckets: directly if ``group_size`` is 1, and else through relays.
+
+    Shards and buckets both form groups, and each pair of groups has one relay. A shard sends one
+    row per group of buckets, in which a key's *lane* names its bucket. The relay combines what its
+    shards have in common and sends one row per bucket. With groups of the square root, a relay
+    holds as much as one shard, and no task sends or receives more rows than a group has members.
+    """
+
+    n_shards: int
+    group_size: int
+
+    @property
+    def is_relayed(self) -> bool:
+        return self.group_size > 1
+
+    def relay(self, shard_group: Column | np.ndarray, bucket_group: Column | int):
+        """The number of the relay between a group of shards and a group of buckets."""
+        return shard_group * -(-self.n_shards // self.group_size) + bucket_group
+
+    def by_relay(self, sent: DataFrame) -> GroupedData:
+        """Group by ``relay`` the rows that a ``shard`` sends to the group named in ``bucket``."""
+        relay = self.relay(F.floor(F.col("shard") / self.group_size), F.col("bucket"))
+        return sent.withColumn("relay", relay).groupBy("relay")
+
+
+def deal_into_shards(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, Routing]:
     """Add a ``shard`` column that gives each shard about ``shard_bytes`` of whole texts.
 
-    Also returns the number of shards. A row's shard follows from its id, or from its text if it
+    Also returns the shards' routing. A row's shard follows from its id, or from its text if it
     has no id, so copies and sources are spread evenly and a retried task gets the same rows.
     """
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES
@@ -40,7 +73,8 @@ def deal_into_shards(docs: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]
     n_cores = docs.sparkSession.sparkContext.defaultParallelism
     n_shards = max(total_bytes // shard_bytes + 1, n_cores)
     row_hash = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
-    return docs.withColumn("shard", F.pmod(row_hash, F.lit(n_shards))), n_shards
+    routing = Routing(n_shards, isqrt(n_shards - 1) + 1 if n_shards > DIRECT_SHARDS else 1)
+    return docs.withColumn("shard", F.pmod(row_hash, F.lit(n_shards))), routing
 
 
 def in_id_order(docs: pa.Table) -> tuple[pa.Table, np.ndarray]:
@@ -51,51 +85,118 @@ def in_id_order(docs: pa.Table) -> tuple[pa.Table, np.ndarray]:
 
 def pack_requests(
     shard: int,
-    n_buckets: int,
+    routing: Routing,
     hashes: np.ndarray,
     keys: np.ndarray,
     values: np.ndarray,
     memo: bytes | None = None,
 ) -> pa.Table:
-    """One request per bucket. The sorted, distinct ``hashes`` route the keys and their values.
+    """One request per bucket or relay. The sorted, distinct ``hashes`` route the keys and values.
 
     ``memo`` is a note from the shard to itself, which comes back in one of the replies.
     """
-    buckets = ((hashes >> 32) * n_buckets >> 32).astype(np.int64)
-    firsts = np.flatnonzero(run_starts(buckets))
-    offsets = np.append(firsts, len(hashes))
-    memos = [memo if row == shard % len(firsts) else None for row in range(len(firsts))]
+    buckets = ((hashes >> 32) * routing.n_shards >> 32).astype(np.int64)
+    if not routing.is_relayed:
+        return _requests(shard, buckets, keys, values, memo)
+    groups, lanes = np.divmod(buckets, routing.group_size)
+    return _requests(shard, groups, keys, values, memo, lanes.astype(np.uint16))
+
+
+def _requests(
+    sender: int,
+    targets: np.ndarray,
+    keys: np.ndarray,
+    values: np.ndarray,
+    memo: bytes | None = None,
+    lanes: np.ndarray | None = None,
+) -> pa.Table:
+    """One row for each run of equal ``targets``."""
+    firsts = np.flatnonzero(run_starts(targets))
+    offsets = np.append(firsts, len(targets))
+    memos = [memo if row == sender % len(firsts) else None for row in range(len(firsts))]
+    no_lanes = pa.nulls(len(firsts), pa.binary())
     return pa.table(
         {
-            "shard": np.full(len(firsts), shard),
-            "bucket": buckets[firsts],
+            "shard": np.full(len(firsts), sender),
+            "bucket": targets[firsts],
             "keys": binary_column(keys, offsets),
             "values": binary_column(values, offsets),
             "memo": pa.array(memos, pa.binary()),
+            "lanes": no_lanes if lanes is None else binary_column(lanes, offsets),
         }
     )
 
 
 def answer_requests(
     requests: DataFrame,
+    routing: Routing,
     key_type: type,
     value_type: type,
+    combine: np.ufunc,
     answer: Callable[[np.ndarray, np.ndarray], np.ndarray],
 ) -> DataFrame:
-    """Group the requests by bucket and reply to each.
+    """Reply to every request, with one byte per key.
 
-    ``answer`` gets a number per entry that is the same for equal keys, and the entries' values.
+    ``combine`` reduces the values that the whole corpus sends for a key to their total, in any
+    order. ``answer`` gets each entry's total and its own value.
     """
-
-    def answer_bucket(bucket: pa.Table) -> pa.Table:
-        keys, offsets = flat_bytes(bucket["keys"])
-        _, slots = np.unique(keys.view(key_type), return_inverse=True)
-        values = flat_bytes(bucket["values"])[0].view(value_type)
-        answers = answer(slots, values).astype(np.uint8)
-        packed = binary_column(answers, offsets // np.dtype(key_type).itemsize)
-        return bucket.select(["shard", "bucket", "memo"]).add_column(2, "answers", packed)
-
-    return requests.groupBy("bucket").applyInArrow(answer_bucket, REPLY_SCHEMA)
+    sent_type = np.int64 if routing.is_relayed else value_type
+
+    def column(received: pa.Table, name: str, kind: type) -> np.ndarray:
+        return flat_bytes(received[name])[0].view(kind)
+
+    def replies_to(received: pa.Table, answers: np.ndarray) -> pa.Table:
+        n_keys = pc.binary_length(received["keys"]).to_numpy() // np.dtype(key_type).itemsize
+        packed = binary_column(answers, offsets_of(n_keys))
+        return received.select(["shard", "bucket", "memo"]).add_column(2, "answers", packed)
+
+    def answer_bucket(received: pa.Table) -> pa.Table:
+        values = column(received, "values", sent_type)
+        _, slots, totals = _totals(column(received, "keys", key_type), None, values, combine)
+        if routing.is_relayed:
+            return replies_to(received, totals[slots])
+        return replies_to(received, answer(totals[slots], values).astype(np.uint8))
+
+    if not routing.is_relayed:
+        return requests.groupBy("bucket").applyInArrow(answer_bucket, REPLY_SCHEMA)
+
+    def entries(received: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        kinds = {"keys": key_type, "lanes": np.uint16, "values": value_type}
+        return tuple(column(received, name, kind) for name, kind in kinds.items())
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        keys, lanes, values = entries(received)
+        examples, _, totals = _totals(keys, lanes, values, combine)
+        first_bucket = received["bucket"][0].as_py() * routing.group_size
+        buckets = first_bucket + lanes[examples].astype(np.int64)
+        return _requests(received["relay"][0].as_py(), buckets, keys[examples], totals)
+
+    def pass_back(received: pa.Table, replies: pa.Table) -> pa.Table:
+        keys, lanes, values = entries(received)
+        _, slots, _ = _totals(keys, lanes, values, combine)
+        totals = read_answers(replies).view(np.int64)
+        return replies_to(received, answer(totals[slots], values).astype(np.uint8))
+
+    by_relay = routing.by_relay(requests)
+    passed_on = by_relay.applyInArrow(pass_on, REQUEST_SCHEMA)
+    replies = passed_on.groupBy("bucket").applyInArrow(answer_bucket, REPLY_SCHEMA)
+    return by_relay.cogroup(replies.groupBy("shard")).applyInArrow(pass_back, REPLY_SCHEMA)
+
+
+def _totals(
+    keys: np.ndarray, lanes: np.ndarray | None, values: np.ndarray, combine: np.ufunc
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number the distinct keys by lane and key: an entry of each, each entry's, and the totals."""
+    order = np.argsort(keys)
+    if lanes is None:
+        opens = run_starts(keys[order])
+    else:
+        order = order[np.argsort(lanes[order], kind="stable")]
+        opens = run_starts(keys[order]) | run_starts(lanes[order])
+    slots = np.empty(len(keys), np.int64)
+    slots[order] = np.cumsum(opens) - 1
+    totals = combine.reduceat(values[order], np.flatnonzero(opens), dtype=np.int64)
+    return order[opens], slots, totals
 
 
 def read_answers(replies: pa.Table) -> np.ndarray:
@@ -104,25 +205,25 @@ def read_answers(replies: pa.Table) -> np.ndarray:
 
 
 def commonness_requests(
-    shard: int, n_buckets: int, hashes: np.ndarray, memo: bytes | None = None
+    shard: int, routing: Routing, hashes: np.ndarray, memo: bytes | None = None
 ) -> pa.Table:
     """Ask how often each of a shard's hashes occurs in the corpus. See ``answer_commonness``."""
     distinct, counts = np.unique(hashes, return_counts=True)
     counts = np.minimum(counts, 255).astype(np.uint8)
-    return pack_requests(shard, n_buckets, distinct, distinct.astype(np.uint32), counts, memo)
+    return pack_requests(shard, routing, distinct, distinct.astype(np.uint32), counts, memo)
 
 
-def answer_commonness(requests: DataFrame) -> DataFrame:
+def answer_commonness(requests: DataFrame, routing: Routing) -> DataFrame:
     """Reply with each key's commonness: eight times the binary logarithm of its count.
 
     Zero proves that a key occurs only once. Other answers are estimates, the same for every
     shard: a key has 32 bits besides its bucket, and a shard counts it only up to 255.
     """
 
-    def commonness(slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return np.minimum(8 * np.log2(np.bincount(slots, counts)), 255)[slots]
+    def commonness(totals: np.ndarray, _: np.ndarray) -> np.ndarray:
+        return np.minimum(8 * np.log2(totals), 255)
 
-    return answer_requests(requests, np.uint32, np.uint8, commonness)
+    return answer_requests(requests, routing, np.uint32, np.uint8, np.add, commonness)
 
 
 def checkpoint_and_release(rows: DataFrame) -> DataFrame:

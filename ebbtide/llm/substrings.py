@@ -42,14 +42,14 @@ def remove_repeated_passages(
     if window_words < 1 or first_words < 1:
         raise ValueError("Window lengths must be positive")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sharded, n_shards = shards.deal_into_shards(texts, shard_bytes)
+    sharded, routing = shards.deal_into_shards(texts, shard_bytes)
     by_shard = sharded.groupBy("shard")
 
     length = min(first_words, window_words)
-    replies = _run_level(by_shard, None, 0, length, window_words, n_shards)
+    replies = _run_level(by_shard, None, 0, length, window_words, routing)
     while length < window_words:
         shorter, length = length, min(2 * length, window_words)
-        replies = _run_level(by_shard, replies, shorter, length, window_words, n_shards)
+        replies = _run_level(by_shard, replies, shorter, length, window_words, routing)
 
     def cut_repeats(shard_docs: pa.Table, shard_replies: pa.Table) -> pa.Table:
         shard_docs, doc_ids = shards.in_id_order(shard_docs)
@@ -80,7 +80,7 @@ def _run_level(
     shorter: int,
     length: int,
     window_words: int,
-    n_buckets: int,
+    routing: shards.Routing,
 ) -> DataFrame:
     """Extend the windows of ``shorter`` words that ``replies`` confirm, and ask about those."""
 
@@ -100,14 +100,14 @@ def _run_level(
         memo = np.packbits(is_candidate).tobytes()
         hashes = arrays.window_hashes(words.hashes, starts, starts + length)
         if length < window_words:
-            return shards.commonness_requests(shard, n_buckets, hashes, memo)
+            return shards.commonness_requests(shard, routing, hashes, memo)
 
         # The rows are in id order, so a window's first occurrence is its earliest in this shard.
         distinct, first_seen = np.unique(hashes, return_index=True)
         starts = starts[first_seen]
         keys = arrays.window_hashes(words.hashes, starts, starts + length, arrays.MIX_SECOND)
         owners = np.repeat(doc_ids, np.diff(words.offsets))[starts]
-        return shards.pack_requests(shard, n_buckets, distinct, keys, owners, memo)
+        return shards.pack_requests(shard, routing, distinct, keys, owners, memo)
 
     if replies is None:
         requests = by_shard.applyInArrow(lambda docs: ask(docs, None), shards.REQUEST_SCHEMA)
@@ -115,8 +115,8 @@ def _run_level(
         with_replies = by_shard.cogroup(replies.groupBy("shard"))
         requests = with_replies.applyInArrow(ask, shards.REQUEST_SCHEMA)
     if length < window_words:
-        return shards.answer_commonness(requests)
-    return shards.answer_requests(requests, np.uint64, np.int64, _has_earlier_owner)
+        return shards.answer_commonness(requests, routing)
+    return shards.answer_requests(requests, routing, np.uint64, np.int64, np.minimum, np.less)
 
 
 def _answered_windows(

@@ -16,6 +16,10 @@ The suffix array is built by a distributed merge sort that is aware of common pr
 The windows around a very common anchor would all meet in one bucket. Each of them becomes a
 suffix of its own instead, routed by all its bytes. A run also settles the repeats within itself,
 and passes on only the earliest document's copy.
+
+In a large corpus the merge has two levels; see ``shards.Routing``. A shard then makes one run per
+group of buckets. A relay merges those of its shards with the same loser tree, settles the repeats
+among them, and divides the rest into one run per bucket. Spans return by way of the relays too.
 """
 
 from collections.abc import Iterator
@@ -35,8 +39,9 @@ RUN_SUFFIXES = 200_000
 
 RUN_SCHEMA = (
     "shard long, bucket long, common binary, tails binary, owners binary, anchors binary, "
-    "nearest binary, farthest binary, lead_ins binary, settled binary"
+    "nearest binary, farthest binary, lead_ins binary, routes binary, settled binary"
 )
+SPAN_SCHEMA = "shard long, spans binary"
 RESULT_SCHEMA = (
     "doc_id long, kept binary, n_bytes long, removed_spans array<struct<start: long, end: long>>"
 )
@@ -79,7 +84,7 @@ def remove_repeated_bytes(
     if not 2 <= min_bytes <= 255:
         raise ValueError("min_bytes must lie between 2 and 255")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sharded, n_shards = shards.deal_into_shards(texts, shard_bytes)
+    sharded, routing = shards.deal_into_shards(texts, shard_bytes)
     by_shard = sharded.groupBy("shard")
 
     def count_anchors(shard_docs: pa.Table) -> pa.Table:
@@ -88,13 +93,20 @@ def remove_repeated_bytes(
         order = np.argsort(hashes, kind="stable")
         hashes, rows = hashes[order], np.searchsorted(offsets, anchors, side="right")[order]
         hashes = hashes[arrays.run_starts(hashes) | arrays.run_starts(rows)]
-        return shards.commonness_requests(shard_docs["shard"][0].as_py(), n_shards, hashes)
+        return shards.commonness_requests(shard_docs["shard"][0].as_py(), routing, hashes)
 
     def sort_shard(shard_docs: pa.Table, replies: pa.Table) -> pa.Table:
-        return pa.concat_tables(_sorted_runs(shard_docs, replies, min_bytes, n_shards, hot_docs))
+        return pa.concat_tables(_sorted_runs(shard_docs, replies, min_bytes, routing, hot_docs))
+
+    def merge_relay(runs: pa.Table) -> pa.Table:
+        return _relayed_runs(runs, min_bytes)
 
     def merge_bucket(runs: pa.Table) -> pa.Table:
-        return _repeats_in_bucket(runs, min_bytes)
+        return _repeats_in_bucket(runs, min_bytes, routing)
+
+    def pass_back(found: pa.Table) -> pa.Table:
+        spans = _unpacked_spans(found["spans"])
+        return _packed_spans(spans[:, 0], spans[:, 1:])
 
     def cut_repeats(shard_docs: pa.Table, found: pa.Table) -> pa.Table:
         shard_docs, _ = shards.in_id_order(shard_docs)
@@ -111,9 +123,13 @@ def remove_repeated_bytes(
         )
 
     requests = by_shard.applyInArrow(count_anchors, shards.REQUEST_SCHEMA)
-    replies = shards.answer_commonness(requests)
+    replies = shards.answer_commonness(requests, routing)
     runs = by_shard.cogroup(replies.groupBy("shard")).applyInArrow(sort_shard, RUN_SCHEMA)
-    repeats = runs.groupBy("bucket").applyInArrow(merge_bucket, "shard long, spans binary")
+    if routing.is_relayed:
+        runs = routing.by_relay(runs).applyInArrow(merge_relay, RUN_SCHEMA)
+    repeats = runs.groupBy("bucket").applyInArrow(merge_bucket, SPAN_SCHEMA)
+    if routing.is_relayed:
+        repeats = repeats.groupBy("shard").applyInArrow(pass_back, SPAN_SCHEMA)
     return by_shard.cogroup(repeats.groupBy("shard")).applyInArrow(cut_repeats, RESULT_SCHEMA)
 
 
@@ -155,9 +171,9 @@ def _anchored_windows(data: np.ndarray, offsets: np.ndarray, width: int) -> tupl
 
 
 def _sorted_runs(
-    shard_docs: pa.Table, replies: pa.Table, width: int, n_buckets: int, hot_docs: int
+    shard_docs: pa.Table, replies: pa.Table, width: int, routing: shards.Routing, hot_docs: int
 ) -> Iterator[pa.Table]:
-    """Sort a shard's candidate suffixes, a bounded number at a time, into one run per bucket."""
+    """Sort a shard's candidate suffixes, a bounded number at a time, into one run per target."""
     shard = shard_docs["shard"][0].as_py()
     shard_docs, doc_ids = shards.in_id_order(shard_docs)
     data, offsets = arrays.flat_bytes(shard_docs["text"])
@@ -178,7 +194,8 @@ def _sorted_runs(
         lasts = np.where(stands_alone, firsts, all_lasts[rows])
         anchors = np.where(stands_alone, firsts, all_anchors[rows])
         routed_bytes = np.where(stands_alone, width, width - reach)
-        buckets = arrays.span_hashes(data, anchors, anchors + routed_bytes) % n_buckets
+        buckets = arrays.span_hashes(data, anchors, anchors + routed_bytes) % routing.n_shards
+        targets = buckets // routing.group_size
 
         # Bytes that belong to none of a suffix's windows are zeroed, and so cost little to send.
         strings = after[anchors] * (np.arange(width) < (lasts + width - anchors)[:, None])
@@ -190,35 +207,56 @@ def _sorted_runs(
             lead_ins=before[anchors] * (np.arange(reach) < (anchors - firsts)[:, None]),
         )
         order = _string_order(strings)
-        order = order[np.argsort(buckets[order], kind="stable")]
-        yield _front_coded(shard, buckets[order], strings[order], suffixes.take(order), offsets)
+        order = order[np.argsort(targets[order], kind="stable")]
+        is_open, spans = _settle(suffixes.take(order), _common_prefixes(strings[order]), width)
+        starts, ends = arrays.merge_spans(*spans[~is_open].T, offsets)
+        settled = np.column_stack([np.full(len(starts), shard), starts, ends])
+        order = order[is_open]
+        routes = buckets[order] if routing.is_relayed else None
+        yield _front_coded(
+            shard, targets[order], strings[order], suffixes.take(order), routes, settled
+        )
+
+
+def _settle(suffixes: Suffixes, common: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which sorted suffixes have a window that no earlier one of them holds, and each's span."""
+    n_repeated, spans = _repeated_windows(suffixes, common, width)
+    return n_repeated <= suffixes.farthest - suffixes.nearest, spans
 
 
 def _front_coded(
-    shard: int, buckets: np.ndarray, strings: np.ndarray, suffixes: Suffixes, offsets: np.ndarray
+    sender: int,
+    targets: np.ndarray,
+    strings: np.ndarray,
+    suffixes: Suffixes,
+    routes: np.ndarray | None,
+    settled: np.ndarray,
 ) -> pa.Table:
-    """Settle the repeats among sorted suffixes, and pack the others as one run per bucket."""
-    n_repeated, spans = _repeated_windows(suffixes, _common_prefixes(strings), strings.shape[1])
-    is_open = n_repeated <= suffixes.farthest - suffixes.nearest
-    settled = np.column_stack(arrays.merge_spans(*spans[~is_open].T, offsets))
-    buckets, strings, suffixes = buckets[is_open], strings[is_open], suffixes.take(is_open)
-
-    firsts = np.flatnonzero(arrays.run_starts(buckets))
-    run_offsets = np.append(firsts, len(buckets))
+    """Pack sorted suffixes as one run per target, along with rows of a shard, a start and an end.
+
+    ``routes`` names each suffix's bucket on the way to a relay, and its shard on the way from one.
+    """
+    firsts = np.flatnonzero(arrays.run_starts(targets))
+    run_offsets = np.append(firsts, len(targets))
     common = _common_prefixes(strings)
     common[firsts] = 0
     tails = strings[np.arange(strings.shape[1]) >= common[:, None]]
     tail_offsets = arrays.offsets_of(strings.shape[1] - common)[run_offsets]
-    # The settled spans only have to get back to the shard, so they are shared out evenly.
+    # The settled spans only have to get back to their shard, so they are shared out evenly.
     settled_offsets = np.linspace(0, len(settled), len(run_offsets)).astype(np.int64)
 
-    runs = {"shard": np.full(len(firsts), shard), "bucket": buckets[firsts].astype(np.int64)}
+    runs = {"shard": np.full(len(firsts), sender), "bucket": targets[firsts].astype(np.int64)}
     # Short fragments of text need an entropy coder, which Spark's default shuffle codec lacks.
     compress = zstandard.ZstdCompressor(level=1).compress
     for name, values in {"common": common, "tails": tails, **suffixes._asdict()}.items():
         column = arrays.binary_column(values, tail_offsets if name == "tails" else run_offsets)
         runs[name] = pa.array(map(compress, column.to_pylist()), pa.binary())
-    return pa.table({**runs, "settled": arrays.binary_column(settled, settled_offsets)})
+    if routes is None:
+        runs["routes"] = pa.nulls(len(firsts), pa.binary())
+    else:
+        runs["routes"] = arrays.binary_column(routes.astype(np.uint32), run_offsets)
+    runs["settled"] = arrays.binary_column(settled.astype(np.uint32), settled_offsets)
+    return pa.table(runs)
 
 
 def merge_runs(runs: list[tuple[bytes, bytes]], width: int) -> tuple[list[int], list[int]]:
@@ -269,8 +307,18 @@ def merge_runs(runs: list[tuple[bytes, bytes]], width: int) -> tuple[list[int],
             lengths.append(common)
 
 
-def _repeats_in_bucket(runs: pa.Table, width: int) -> pa.Table:
-    """Merge a bucket's runs, and give each shard the byte spans that it has to cut."""
+class Merged(NamedTuple):
+    """Runs in merged order. ``places`` says where each suffix stood in the runs laid end to end."""
+
+    suffixes: Suffixes
+    common: np.ndarray
+    senders: np.ndarray
+    places: np.ndarray
+    coded: list[tuple[bytes, bytes]]
+
+
+def _merged(runs: pa.Table, width: int) -> Merged:
+    """Unpack the runs that one task has received, and merge them into a suffix array."""
     decompress = zstandard.ZstdDecompressor().decompress
     columns = {
         name: list(map(decompress, runs[name].to_pylist()))
@@ -278,8 +326,8 @@ def _repeats_in_bucket(runs: pa.Table, width: int) -> pa.Table:
     }
     coded = list(zip(columns["common"], columns["tails"]))
     sources, common = (np.array(values) for values in merge_runs(coded, width))
-    suffix_array = np.empty(len(sources), np.int64)
-    suffix_array[np.argsort(sources, kind="stable")] = np.arange(len(sources))
+    places = np.empty(len(sources), np.int64)
+    places[np.argsort(sources, kind="stable")] = np.arange(len(sources))
     suffixes = Suffixes(
         owners=np.frombuffer(b"".join(columns["owners"]), np.int64),
         anchors=np.frombuffer(b"".join(columns["anchors"]), np.uint32),
@@ -287,14 +335,63 @@ def _repeats_in_bucket(runs: pa.Table, width: int) -> pa.Table:
         farthest=np.frombuffer(b"".join(columns["farthest"]), np.uint8),
         lead_ins=np.frombuffer(b"".join(columns["lead_ins"]), np.uint8).reshape(-1, width // 2),
     )
-    n_repeated, spans = _repeated_windows(suffixes.take(suffix_array), common, width)
-
-    homes = runs["shard"].to_numpy()[sources[n_repeated > 0]]
-    shard_ids, counts = np.unique(homes, return_counts=True)
-    spans = spans[n_repeated > 0][np.argsort(homes)]
-    found = {"shard": shard_ids, "spans": arrays.binary_column(spans, arrays.offsets_of(counts))}
-    settled = {"shard": runs["shard"], "spans": runs["settled"]}
-    return pa.concat_tables([pa.table(found), pa.table(settled)])
+    return Merged(suffixes.take(places), common, runs["shard"].to_numpy()[sources], places, coded)
+
+
+def _decoded(coded: list[tuple[bytes, bytes]], width: int) -> np.ndarray:
+    """The strings of front-coded runs laid end to end, as the rows of a byte matrix."""
+    common, tails = (np.frombuffer(b"".join(parts), np.uint8) for parts in zip(*coded))
+    strings = np.zeros((len(common), width), np.uint8)
+    strings[np.arange(width) >= common[:, None]] = tails
+    for column in range(width):
+        stored = np.flatnonzero(common <= column)
+        strings[:, column] = np.repeat(strings[stored, column], np.diff(stored, append=len(common)))
+    return strings
+
+
+def _relayed_runs(runs: pa.Table, width: int) -> pa.Table:
+    """Merge a relay's runs, settle the repeats among them, and make one run per bucket."""
+    merged = _merged(runs, width)
+    is_open, spans = _settle(merged.suffixes, merged.common, width)
+    settled = np.column_stack([merged.senders, spans])[~is_open]
+    buckets = arrays.flat_bytes(runs["routes"])[0].view(np.uint32)[merged.places]
+    order = np.flatnonzero(is_open)
+    order = order[np.argsort(buckets[order], kind="stable")]
+    return _front_coded(
+        runs["relay"][0].as_py(),
+        buckets[order],
+        _decoded(merged.coded, width)[merged.places[order]],
+        merged.suffixes.take(order),
+        merged.senders[order],
+        np.concatenate([_unpacked_spans(runs["settled"]), settled]),
+    )
+
+
+def _repeats_in_bucket(runs: pa.Table, width: int, routing: shards.Routing) -> pa.Table:
+    """Merge a bucket's runs, and send each shard, or its relay, the byte spans it has to cut."""
+    merged = _merged(runs, width)
+    n_repeated, spans = _repeated_windows(merged.suffixes, merged.common, width)
+    homes = merged.senders
+    if routing.is_relayed:
+        homes = arrays.flat_bytes(runs["routes"])[0].view(np.uint32)[merged.places]
+    found = np.column_stack([homes, spans])[n_repeated > 0].astype(np.uint32)
+    spans = np.concatenate([found, _unpacked_spans(runs["settled"])])
+    if not routing.is_relayed:
+        return _packed_spans(spans[:, 0], spans[:, 1:])
+    bucket_group = runs["bucket"][0].as_py() // routing.group_size
+    return _packed_spans(routing.relay(spans[:, 0] // routing.group_size, bucket_group), spans)
+
+
+def _packed_spans(targets: np.ndarray, spans: np.ndarray) -> pa.Table:
+    """One row for each target, with the rows of ``spans`` that are bound for it."""
+    distinct, counts = np.unique(targets, return_counts=True)
+    packed = arrays.binary_column(spans[np.argsort(targets)], arrays.offsets_of(counts))
+    return pa.table({"shard": distinct.astype(np.int64), "spans": packed})
+
+
+def _unpacked_spans(packed: pa.ChunkedArray) -> np.ndarray:
+    """The spans that are still on their way, as rows of a shard, a start and an end."""
+    return arrays.flat_bytes(packed)[0].view(np.uint32).reshape(-1, 3)
 
 
 def _repeated_windows(
