@@ -3,16 +3,18 @@
 No qualifying pair may be missed, and each pair is measured over its own common dates, which rules
 out hashing and other approximate searches. Instead the correlation matrix is cut into tiles of
 bounded size. A task works out one tile with matrix products and emits only the pairs that
-qualify; the others never become rows.
+qualify; the others never become rows. It holds one side of its tile, while the other side and the
+pairs stream through in small pieces.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.functions.graphs import connected_components
@@ -26,13 +28,36 @@ from ebbtide.sources.storage import ensure_checkpoint_dir
 MIN_BLOCK_SIZE = 1_000
 MAX_BLOCK_SIZE = 8_000
 
-# Rows of a tile that are multiplied at once, which bounds a task's memory.
-STRIP_ROWS = 128
+# Symbols that are multiplied at once, and pairs that are measured at once. Together with the
+# block size, they bound a task's memory however many pairs qualify.
+PANEL_ROWS = 768
+PAIRS_AT_ONCE = 512
 
 # A symbol may lack this many of the usual trading days and still take the faster comparison.
 MAX_MISSING_DAYS = 5
 
 
+class _Calendar(NamedTuple):
+    """The days on which any symbol has a return, ascending, and those on which most have one."""
+
+    days: np.ndarray
+    is_usual: np.ndarray
+
+
+class _Panel(NamedTuple):
+    """A few symbols of one side of a tile, with a column per day. Missing days are zeros.
+
+    Either all of them have bounding ``vectors`` or none has.
+    """
+
+    is_left: bool
+    is_right: bool
+    symbols: pa.Array
+    values: np.ndarray
+    present: np.ndarray
+    vectors: np.ndarray | None
+
+
 def _past_year_returns(
     spark: SparkSession, data_dir: str, as_of: date, settings: Settings
 ) -> DataFrame:
@@ -53,10 +78,14 @@ def _past_year_returns(
     )
 
 
-def _tiles(returns: DataFrame, min_days: int) -> GroupedData:
-    """Deal the symbols into blocks, and group the rows of every two blocks into one tile."""
+def _tiles(returns: DataFrame, min_days: int) -> tuple[DataFrame, _Calendar]:
+    """Deal the symbols into blocks. Every two blocks make a partition, with the left one first."""
     returns = returns.where(F.size("days") >= min_days)
     n_symbols = returns.count()
+    # One row per day of the year at most.
+    counts = sorted(returns.select(F.explode("days").alias("day")).groupBy("day").count().collect())
+    days, n_present = np.array(counts, "int64").reshape(-1, 2).T
+
     blocks_for_all_cores = math.isqrt(4 * returns.sparkSession.sparkContext.defaultParallelism)
     n_blocks = max(
         1,
@@ -64,7 +93,7 @@ def _tiles(returns: DataFrame, min_days: int) -> GroupedData:
         min(n_symbols // MIN_BLOCK_SIZE, blocks_for_all_cores),
     )
     row_block, column_block = F.col("row_block"), F.col("column_block")
-    return (
+    tiles = (
         returns.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(n_blocks)))
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
         .withColumn("row_block", F.least("block", "other_block"))
@@ -72,12 +101,20 @@ def _tiles(returns: DataFrame, min_days: int) -> GroupedData:
         .withColumn("tile", (column_block * (column_block + 1) / 2 + row_block).cast("int"))
         # Tiles are few and costly, so each gets a task of its own instead of a hashed partition.
         .repartitionById(n_blocks * (n_blocks + 1) // 2, "tile")
-        .groupBy("tile")
+        .sortWithinPartitions("block")
+        .select(
+            "symbol",
+            "days",
+            "returns",
+            (F.col("block") == row_block).alias("is_left"),
+            (F.col("block") == column_block).alias("is_right"),
+        )
     )
+    return tiles, _Calendar(days, n_present > n_symbols / 2)
 
 
 def _bounding_vectors(
-    values: np.ndarray, present: np.ndarray, min_days: int
+    values: np.ndarray, present: np.ndarray, is_usual: np.ndarray, min_days: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Vectors whose products are never below a positive correlation, and who has such a vector.
 
@@ -87,82 +124,126 @@ def _bounding_vectors(
     """
     centred = values - present * (values.sum(axis=1) / present.sum(axis=1))[:, None]
     centred /= np.maximum(np.linalg.norm(centred, axis=1), NEAR_ZERO / 2)[:, None]
-    is_usual = present.mean(axis=0) > 0.5
     extremes = np.sort(centred[:, is_usual] ** 2)[:, -MAX_MISSING_DAYS:]
     lost = extremes.sum(axis=1) + (centred[:, ~is_usual] ** 2).sum(axis=1)
     shift = lost * (MAX_MISSING_DAYS + present[:, ~is_usual].sum(axis=1)) / max(min_days, 1)
     variance_left = 1 - lost - shift
 
-    n_missing = (1 - present[:, is_usual]).sum(axis=1)
+    n_missing = (~present[:, is_usual]).sum(axis=1)
     is_bounded = (n_missing <= MAX_MISSING_DAYS) & (variance_left >= 0.5)
     scale = np.sqrt(np.maximum(variance_left, 0.5))
     return np.float32(np.column_stack([centred, np.sqrt(shift)]) / scale[:, None]), is_bounded
 
 
-def _nominees(
-    tile: pd.DataFrame, values: np.ndarray, present: np.ndarray, min_days: int, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield rows, columns, and which of their pairs may qualify. None that does is passed over.
+def _panels(
+    tile: Iterable[pa.RecordBatch], calendar: _Calendar, min_days: int, threshold: float
+) -> Iterator[_Panel]:
+    """Unpack a tile a few rows at a time, the left side before the right."""
+    for batch in tile:
+        for start in range(0, len(batch), PANEL_ROWS):
+            rows = batch.slice(start, PANEL_ROWS)
+            row = np.repeat(np.arange(len(rows)), rows["days"].value_lengths())
+            column = np.searchsorted(calendar.days, rows["days"].flatten())
+            values = np.zeros((len(rows), len(calendar.days)))
+            present = np.zeros(values.shape, bool)
+            values[row, column], present[row, column] = rows["returns"].flatten(), True
+            vectors, is_bounded = _bounding_vectors(values, present, calendar.is_usual, min_days)
+            is_bounded &= threshold > 0
+
+            is_left, is_right = np.asarray(rows["is_left"]), np.asarray(rows["is_right"])
+            for side in (is_left, ~is_left):
+                for chosen in map(np.flatnonzero, (side & is_bounded, side & ~is_bounded)):
+                    if len(chosen):
+                        yield _Panel(
+                            is_left[chosen[0]],
+                            is_right[chosen[0]],
+                            rows["symbol"].take(chosen),
+                            values[chosen],
+                            present[chosen],
+                            vectors[chosen] if is_bounded[chosen[0]] else None,
+                        )
+
+
+def _nominees(left: _Panel, right: _Panel, min_days: int, threshold: float) -> np.ndarray:
+    """Which pairs of two panels may qualify. None that does is passed over.
 
     These figures have single precision. Each slack exceeds their worst rounding error over a year.
     """
-    is_left = (tile["block"] == tile["row_block"]).to_numpy()
-    is_right = (tile["block"] == tile["column_block"]).to_numpy()
-    vectors, is_bounded = _bounding_vectors(values, present, min_days)
-    is_bounded &= threshold > 0
-
-    left, right = np.flatnonzero(is_left & is_bounded), np.flatnonzero(is_right & is_bounded)
-    right_vectors = vectors[right].T
-    for start in range(0, len(left), STRIP_ROWS):
-        strip = left[start : start + STRIP_ROWS]
-        yield strip, right, vectors[strip] @ right_vectors + 0.001 > threshold
+    if left.vectors is not None and right.vectors is not None:
+        return left.vectors @ right.vectors.T > threshold - 0.001
 
     # Pairs with a patchy calendar take six products instead of one.
-    for rows, columns in ((~is_bounded, is_right), (is_bounded, is_right & ~is_bounded)):
-        left, right = np.flatnonzero(is_left & rows), np.flatnonzero(columns)
-        y, has_y = np.float32(values[right].T), np.float32(present[right].T)
-        y_squared = y**2
-        for start in range(0, len(left), STRIP_ROWS):
-            strip = left[start : start + STRIP_ROWS]
-            x, has_x = np.float32(values[strip]), np.float32(present[strip])
-
-            # Missing days are zeros, so these products are sums over each pair's common days.
-            n, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
-            squares_x, squares_y = n * (x**2 @ has_y), n * (has_x @ y_squared)
-            covariance = n * (x @ y) - sum_x * sum_y
-            spread = np.sqrt(np.abs((squares_x - sum_x**2) * (squares_y - sum_y**2)))
-            slack = 0.01 * np.sqrt(squares_x * squares_y)
-            yield strip, right, (n >= min_days) & (covariance + slack > threshold * spread)
-
-
-def _close_partners(
-    tile: pd.DataFrame, min_days: int, threshold: float
-) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield a row of the tile, the rows it correlates with, their common days and correlations."""
-    days, column = np.unique(np.concatenate(tile["days"].to_numpy()), return_inverse=True)
-    row = np.repeat(np.arange(len(tile)), tile["days"].map(len))
-    values, present = np.zeros((2, len(tile), len(days)))
-    values[row, column] = np.concatenate(tile["returns"].to_numpy())
-    present[row, column] = 1.0
-
-    on_diagonal = tile["row_block"].iat[0] == tile["column_block"].iat[0]
-    for strip, right, nominated in _nominees(tile, values, present, min_days, threshold):
-        if on_diagonal:
-            nominated &= strip[:, None] < right
-
-        # Nominees are measured in double precision, about the means of their common days.
-        for i in np.flatnonzero(nominated.any(axis=1)):
-            partners = right[nominated[i]]
-            common = present[partners] * present[strip[i]]
-            n_days = np.maximum(common.sum(axis=1), 1)
-            own, other = common * values[strip[i]], common * values[partners]
-            own -= common * (own.sum(axis=1) / n_days)[:, None]
-            other -= common * (other.sum(axis=1) / n_days)[:, None]
-            own_norm, other_norm = np.linalg.norm(own, axis=1), np.linalg.norm(other, axis=1)
-            varies = np.minimum(own_norm, other_norm) > NEAR_ZERO * np.sqrt(n_days - 1)
-            correlation = (own * other).sum(axis=1) / np.where(varies, own_norm * other_norm, 1.0)
-            close = varies & (n_days >= min_days) & (correlation >= threshold)
-            yield strip[i], partners[close], n_days[close], np.minimum(correlation[close], 1.0)
+    x, has_x = np.float32(left.values), np.float32(left.present)
+    y, has_y = np.float32(right.values).T, np.float32(right.present).T
+
+    # Missing days are zeros, so these products are sums over each pair's common days.
+    n, sum_x, sum_y = has_x @ has_y, x @ has_y, has_x @ y
+    squares_x, squares_y = n * (x**2 @ has_y), n * (has_x @ y**2)
+    covariance = n * (x @ y) - sum_x * sum_y
+    spread = np.sqrt(np.abs((squares_x - sum_x**2) * (squares_y - sum_y**2)))
+    slack = 0.01 * np.sqrt(squares_x * squares_y)
+    return (n >= min_days) & (covariance + slack > threshold * spread)
+
+
+def _measured_pairs(
+    left: _Panel, right: _Panel, min_days: int, threshold: float
+) -> Iterator[pa.RecordBatch]:
+    """Measure the nominees in double precision, about the means of their common days."""
+    nominated = _nominees(left, right, min_days, threshold)
+    nominees = np.flatnonzero(np.triu(nominated, 1) if left is right else nominated)
+    for start in range(0, len(nominees), PAIRS_AT_ONCE):
+        rows, partners = np.divmod(nominees[start : start + PAIRS_AT_ONCE], len(right.symbols))
+        common = left.present[rows] & right.present[partners]
+        n_days = np.maximum(common.sum(axis=1), 1)
+        own, other = common * left.values[rows], common * right.values[partners]
+        own -= common * (own.sum(axis=1) / n_days)[:, None]
+        other -= common * (other.sum(axis=1) / n_days)[:, None]
+        own_norm, other_norm = np.linalg.norm(own, axis=1), np.linalg.norm(other, axis=1)
+        varies = np.minimum(own_norm, other_norm) > NEAR_ZERO * np.sqrt(n_days - 1)
+        correlation = (own * other).sum(axis=1) / np.where(varies, own_norm * other_norm, 1.0)
+        close = varies & (n_days >= min_days) & (correlation >= threshold)
+        if close.any():
+            yield pa.record_batch(
+                {
+                    "symbol": left.symbols.take(rows[close]),
+                    "partner": right.symbols.take(partners[close]),
+                    "n_days": n_days[close],
+                    "correlation": np.minimum(correlation[close], 1.0),
+                }
+            )
+
+
+def _close_pairs(
+    tile: Iterable[pa.RecordBatch], calendar: _Calendar, min_days: int, threshold: float
+) -> Iterator[pa.RecordBatch]:
+    """Yield each qualifying pair of a tile once. On the diagonal, a symbol is on both sides."""
+    held = []
+    for panel in _panels(tile, calendar, min_days, threshold):
+        if panel.is_left:
+            held.append(panel)
+        if panel.is_right:
+            for left in held:
+                yield from _measured_pairs(left, panel, min_days, threshold)
+
+
+def _merged_links(pairs: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
+    """Link each symbol to the first one that it reaches through any number of pairs."""
+    parents = {}
+
+    def root_of(symbol: str) -> str:
+        while symbol in parents:
+            parents[symbol] = parents.get(parents[symbol], parents[symbol])
+            symbol = parents[symbol]
+        return symbol
+
+    for batch in pairs:
+        for symbol, partner in zip(np.asarray(batch["symbol"]), np.asarray(batch["partner"])):
+            roots = root_of(symbol), root_of(partner)
+            if roots[0] != roots[1]:
+                first, second = sorted(roots, key=lambda root: (root is None, root))
+                parents[second] = first
+    links = {"symbol": list(parents), "root": [root_of(symbol) for symbol in parents]}
+    return pa.record_batch(links, pa.schema({"symbol": pa.string(), "root": pa.string()}))
 
 
 def correlated_pairs(
@@ -179,33 +260,18 @@ def correlated_pairs(
     """
     ensure_checkpoint_dir(spark)
     returns = _past_year_returns(spark, data_dir, as_of, settings).checkpoint()
-
-    def pairs_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
-        found = list(_close_partners(tile, min_days, threshold))
-        if not found:
-            return pd.DataFrame()
-        rows, partners, n_days, correlations = zip(*found)
-        symbols = tile["symbol"].to_numpy()
-        return pd.DataFrame(
-            {
-                "symbol": symbols[np.repeat(rows, [len(some) for some in partners])],
-                "partner": symbols[np.concatenate(partners)],
-                "n_days": np.concatenate(n_days).astype("int64"),
-                "correlation": np.concatenate(correlations),
-            }
-        )
-
-    return (
-        _tiles(returns, min_days)
-        .applyInPandas(
-            pairs_in_tile, "symbol string, partner string, n_days bigint, correlation double"
-        )
-        .select(
-            F.least("symbol", "partner").alias("symbol_a"),
-            F.greatest("symbol", "partner").alias("symbol_b"),
-            "n_days",
-            "correlation",
-        )
+    tiles, calendar = _tiles(returns, min_days)
+
+    def pairs_in_tile(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _close_pairs(tile, calendar, min_days, threshold)
+
+    return tiles.mapInArrow(
+        pairs_in_tile, "symbol string, partner string, n_days bigint, correlation double"
+    ).select(
+        F.least("symbol", "partner").alias("symbol_a"),
+        F.greatest("symbol", "partner").alias("symbol_b"),
+        "n_days",
+        "correlation",
     )
 
 
@@ -223,18 +289,13 @@ def correlation_clusters(
     """
     ensure_checkpoint_dir(spark)
     returns = _past_year_returns(spark, data_dir, as_of, settings).checkpoint()
+    tiles, calendar = _tiles(returns, min_days)
 
-    def links_in_tile(tile: pd.DataFrame) -> pd.DataFrame:
+    def links_in_tile(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Merging inside the tile leaves at most one link per symbol, however dense a cluster is.
-        tile = tile.sort_values("symbol", ignore_index=True)
-        roots = np.arange(len(tile))
-        for row, partners, _, _ in _close_partners(tile, min_days, threshold):
-            joined = np.append(roots[partners], roots[row])
-            roots[np.isin(roots, joined)] = joined.min()
-        links = pd.DataFrame({"symbol": tile["symbol"], "root": tile["symbol"].to_numpy()[roots]})
-        return links[links["symbol"] != links["root"]]
-
-    links = _tiles(returns, min_days).applyInPandas(links_in_tile, "symbol string, root string")
+        yield _merged_links(_close_pairs(tile, calendar, min_days, threshold))
+
+    links = tiles.mapInArrow(links_in_tile, "symbol string, root string")
     members = returns.join(connected_components(links, "symbol"), "symbol", "left").select(
         "symbol", F.coalesce("root", "symbol").alias("cluster_symbol")
     )

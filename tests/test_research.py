@@ -1,7 +1,9 @@
 import math
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
@@ -161,6 +163,35 @@ def test_pairs_and_clusters_do_not_depend_on_the_tiling(spark, sample_dir, monke
     assert not pairs.isEmpty()
 
 
+def tile_batch(prefix: str, returns: np.ndarray, is_left: bool, is_right: bool) -> pa.RecordBatch:
+    n_symbols, n_days = returns.shape
+    return pa.record_batch(
+        {
+            "symbol": [f"{prefix}{n:05d}" for n in range(n_symbols)],
+            "days": [np.arange(n_days)] * n_symbols,
+            "returns": list(returns),
+            "is_left": [is_left] * n_symbols,
+            "is_right": [is_right] * n_symbols,
+        }
+    )
+
+
+def test_clustering_a_tile_does_not_hold_its_right_side():
+    rng = np.random.default_rng(7)
+    left, right = rng.normal(0, 0.01, (100, 250)), rng.normal(0, 0.01, (20_000, 250))
+    right[5], right[-1] = left[3], left[3] + left[4] / 2
+    tile = [tile_batch("L", left, True, False), tile_batch("R", right, False, True)]
+    calendar = correlation._Calendar(np.arange(250), np.ones(250, bool))
+
+    tracemalloc.start()
+    links = correlation._merged_links(correlation._close_pairs(tile, calendar, 60, 0.7))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert links.to_pydict() == {"symbol": ["R00005", "R19999"], "root": ["L00003", "L00003"]}
+    assert peak < right.nbytes / 2
+
+
 def test_a_long_chain_of_links_is_one_component(spark):
     chain = [f"c{n:03d}" for n in np.random.default_rng(1).permutation(200)]
     pairs = [*zip(chain, chain[1:]), ("x", "z"), ("y", "z"), ("y", "z")]
