@@ -8,6 +8,7 @@ After the bars are cleaned, everything here shares one partitioning by symbol, s
 aggregates add no further shuffle.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -22,6 +23,9 @@ from ebbtide.sources.storage import ensure_checkpoint_dir, new_output_dir
 
 PRICE_COLUMNS = ("open", "high", "low", "close")
 
+# The rows that a task would sort for the stored curves if its symbols had a bar on every day.
+CURVE_ROWS_PER_TASK = 3_000_000
+
 
 def reversal_series(bars: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
     """Give each close its return, the signal traded that day and what the trade earned.
@@ -215,13 +219,25 @@ def backtest_curves(
     output_dir = output_dir or new_output_dir(spark, "backtest_curves")
     curves_dir = f"{output_dir}/backtest_curves/as_of={as_of}"
 
-    keys, price = ["symbol", "price_column"], F.col("price")
+    start, names = settings.lookback_start(as_of), sorted(set(price_columns))
+    bars = load_bars(spark, data_dir, start, as_of)
+
+    # Tasks are sized by rows. Spark would size them by shuffled bytes, which bars have few of.
+    most_rows = bars.select("symbol").distinct().count() * (as_of - start).days * len(names)
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(most_rows / CURVE_ROWS_PER_TASK))
+
+    # With the price column first, the sort for the windows also serves the partitioned write.
+    keys, price = ["price_column", "symbol"], F.col("price")
+    named_prices = [
+        F.struct(F.lit(name).alias("price_column"), F.col(name).alias("price")) for name in names
+    ]
     prices = (
-        load_bars(spark, data_dir, settings.lookback_start(as_of), as_of)
-        .unpivot(BAR_KEY, sorted(set(price_columns)), "price_column", "price")
+        bars.repartition(n_tasks, "symbol")
+        .select(*BAR_KEY, F.inline(F.array(*named_prices)))
         .withColumn("close", F.when(is_finite(price) & (price > 0), price))
     )
     curves = cumulative_curve(reversal_series(prices, keys), settings.in_sample_share, keys)
+    curves = curves.select("symbol", *curves.drop("symbol").columns)
     (
         curves.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -340,3 +341,15 @@ def test_curves_carry_on_after_a_missing_price_and_are_kept_by_price(spark, tmp_
         (days_ago(1), 1, 0.06, 0.05, False),
     )
     assert spark.read.parquet(f"{output_dir}/backtest_curves").count() == 14
+
+
+def test_more_curve_rows_get_more_tasks(spark, tmp_path, output_dir, monkeypatch):
+    n_cores = spark.sparkContext.defaultParallelism
+    raw_bars = [row for n in range(20 * n_cores) for row in daily_bars(f"S{n}", [1.0, 2.0])]
+    data_dir = write_tables(tmp_path, raw_bars=raw_bars)
+    monkeypatch.setattr(signals, "CURVE_ROWS_PER_TASK", 10_000)
+
+    curves = signals.backtest_curves(spark, data_dir, output_dir, price_columns=["close"])
+
+    assert curves.count() == len(raw_bars)
+    assert len(list(Path(output_dir).rglob("*.parquet"))) > 2 * n_cores
