@@ -192,6 +192,24 @@ def test_clustering_a_tile_does_not_hold_its_right_side():
     assert peak < right.nbytes / 2
 
 
+def test_the_pairs_of_a_dense_tile_come_once_and_in_small_batches():
+    rng = np.random.default_rng(8)
+    returns = rng.normal(0, 0.01, 70) + rng.normal(0, 0.005, (900, 70))
+    tile = tile_batch("S", returns, True, True).to_struct_array()
+    batches = [pa.RecordBatch.from_struct_array(part) for part in (tile[:50], tile[50:])]
+    calendar = correlation._Calendar(np.arange(70), np.ones(70, bool))
+
+    found = list(correlation._close_pairs(batches, calendar, 60, 0.7))
+
+    assert max(map(len, found)) <= correlation.PAIRS_AT_ONCE
+    pairs = pa.Table.from_batches(found).to_pandas()
+    rows, partners = (pairs[name].str[1:].astype(int) for name in ("symbol", "partner"))
+    exact, times_found = np.corrcoef(returns), np.zeros((900, 900), int)
+    np.add.at(times_found, (np.minimum(rows, partners), np.maximum(rows, partners)), 1)
+    assert np.array_equal(times_found, np.triu(exact >= 0.7, 1))
+    assert np.allclose(pairs.correlation, exact[rows, partners], rtol=0, atol=1e-12)
+
+
 def test_a_long_chain_of_links_is_one_component(spark):
     chain = [f"c{n:03d}" for n in np.random.default_rng(1).permutation(200)]
     pairs = [*zip(chain, chain[1:]), ("x", "z"), ("y", "z"), ("y", "z")]
