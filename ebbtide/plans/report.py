@@ -1,5 +1,6 @@
 """The report of every account: today's and past figures, display rows and Markdown documents."""
 
+import math
 from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,12 @@ from ebbtide.sources.storage import ensure_checkpoint_dir, new_output_dir
 # The New York time of day up to which a report lists recent orders.
 REPORT_TIME = RUN_TIME.astimezone(MARKET_ZONE).time()
 
+# Creating a file costs far more than filling it, so tasks are sized by their number of documents.
+DOCUMENTS_PER_TASK = 2_000
+
+# What stands for null in the name of a partition's folder.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 # The figures that every kind of report returns.
 MAIN_FIGURES = [
     "total_return_pct",
@@ -318,6 +325,61 @@ def _table_row(*cells: Column) -> Column:
     return F.format_string("| %s |", F.array_join(F.array(*cells), " | ", DASH))
 
 
+def _write_documents(parts: DataFrame, documents_dir: str) -> DataFrame:
+    """Write each account's ``text`` to one file in order, and return its ``path`` and ``n_lines``.
+
+    Listing and reading all the files again would take longer than writing them. So lines are
+    counted in the parts, and since a task gives its file the same name in every account's folder,
+    only one folder per task is looked up.
+    """
+    spark = parts.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = parts.checkpoint()
+    n_lines = F.sum(F.regexp_count("text", F.lit("\n")) + 1).alias("n_lines")
+    documents = parts.groupBy("account_id").agg(n_lines).checkpoint()
+
+    n_cores = spark.sparkContext.defaultParallelism
+    n_tasks = n_cores * max(1, math.ceil(documents.count() / DOCUMENTS_PER_TASK / n_cores))
+    task = F.pmod(F.xxhash64("account_id"), F.lit(n_tasks)).cast("int").alias("task")
+    (
+        parts.repartitionById(n_tasks, task)
+        .sortWithinPartitions("account_id", "part", "symbol")
+        .select("account_id", "text")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("maxRecordsPerFile", 0)
+        # On a local or mounted disk, Hadoop would create a checksum file beside each document.
+        .option("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+        .option("fs.file.impl.disable.cache", "true")
+        .partitionBy("account_id")
+        .text(documents_dir)
+    )
+
+    folder = F.concat(
+        F.lit("account_id="), F.coalesce(F.col("account_id").cast("string"), F.lit(NULL_PARTITION))
+    )
+    samples = documents.groupBy(task).agg(F.min(folder).alias("folder")).collect()
+    if not samples:
+        return documents.select("account_id", F.lit("").alias("path"), "n_lines")
+    files = (
+        spark.read.schema("value string, account_id bigint")
+        .option("basePath", documents_dir)
+        .text([f"{documents_dir}/{sample.folder}" for sample in samples])
+        .select(
+            task,
+            F.regexp_replace("_metadata.file_path", "/[^/]*/[^/]*$", "").alias("parent"),
+            F.col("_metadata.file_name").alias("name"),
+        )
+        .distinct()
+    )
+    path = F.concat_ws("/", "parent", folder, "name").alias("path")
+    return (
+        documents.select("*", task)
+        .join(F.broadcast(files), "task")
+        .select("account_id", path, "n_lines")
+    )
+
+
 def report_documents(
     spark: SparkSession,
     data_dir: str,
@@ -393,26 +455,11 @@ def report_documents(
     above = F.concat_ws("\n\n", title, F.coalesce("figures", no_figures), F.lit(HOLDINGS_HEADER))
     below = F.concat(F.lit("\n"), F.coalesce("orders", no_orders))
     surrounding_parts = F.create_map(F.lit(0), above, F.lit(2), below)
-    documents_dir = f"{output_dir}/report_documents/report_date={as_of}"
-    (
+    parts = (
         accounts.join(figures, "account_id", "left")
         .join(orders, "account_id", "left")
         .select("account_id", F.explode(surrounding_parts).alias("part", "text"))
         .unionByName(holding_lines.join(accounts, "account_id", "semi"), allowMissingColumns=True)
-        .repartition("account_id")
-        .sortWithinPartitions("account_id", "part", "symbol")
-        .select("account_id", "text")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("maxRecordsPerFile", 0)
-        .partitionBy("account_id")
-        .text(documents_dir)
-    )
-
-    return (
-        spark.read.schema("value string, account_id bigint")
-        .text(documents_dir)
-        .groupBy("account_id", F.col("_metadata.file_path").alias("path"))
-        .agg(F.count("*").alias("n_lines"))
-        .select("account_id", F.lit(as_of).alias("report_date"), "path", "n_lines")
     )
+    documents = _write_documents(parts, f"{output_dir}/report_documents/report_date={as_of}")
+    return documents.select("account_id", F.lit(as_of).alias("report_date"), "path", "n_lines")

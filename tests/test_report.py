@@ -3,7 +3,7 @@ import math
 import re
 from datetime import date, timedelta
 from pathlib import Path
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -141,6 +141,28 @@ def test_documents_show_figures_holdings_and_orders(spark, tmp_path, output_dir)
     assert texts[3].index("## Holdings") < texts[3].index("S0000") < texts[3].index("## Recent")
 
 
+def test_documents_are_described_without_reading_them_all(spark, tmp_path, monkeypatch):
+    ids = range(-5, 10 * spark.sparkContext.defaultParallelism)
+    universe = [row for n in ids for row in listing(n, *"ABC"[: n % 4])]
+    data_dir = write_tables(
+        tmp_path, accounts=[account(n) for n in ids], snapshots=january(1), universe=universe
+    )
+    monkeypatch.setattr(report, "DOCUMENTS_PER_TASK", 6)
+
+    documents = report.report_documents(spark, data_dir, str(tmp_path / "two words"))
+
+    assert sum(name.endswith(".txt") for name in documents.inputFiles()) < len(ids) / 2
+    described = rows_of(documents, "account_id", "path", "n_lines")
+    assert [account_id for account_id, _, _ in described] == list(ids)
+    for account_id, path, n_lines in described:
+        lines = Path(unquote(urlparse(path).path)).read_text("utf-8").splitlines()
+        assert (lines[0], len(lines)) == (f"# Account {account_id} on {AS_OF}", n_lines)
+
+
+def test_no_accounts_get_no_documents(spark, tmp_path, output_dir):
+    assert report.report_documents(spark, write_tables(tmp_path), output_dir).collect() == []
+
+
 def test_a_backdated_report_uses_nothing_dated_later(spark, tmp_path, output_dir):
     data_dir = write_tables(tmp_path, accounts=[account(1, 90_000.0)], snapshots=january(1))
 
