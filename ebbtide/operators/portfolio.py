portfolio_attribution: shuffle the daily rows once

Symptom: portfolio_attribution wrote 519 MB of shuffle and read 557 MB for 38 MB of input.
Evidence: The rows per holding and date were unpacked twice, and summing, compounding and joining them back took four shuffles of about 390 MB in all.
Fix: daily_portfolio_returns can leave the return on each holding's row, so one shuffle and one sort serve the whole attribution. Wide accounts are cut into stretches of dates to keep tasks bounded.
Effect: at 1 GB of input CPU 1023 -> 665 s, shuffle 6.02 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 840 -> 504 MB; at 6 GB of input CPU 4630 -> 2436 s, shuffle 39.59 -> 15.06 GB, spill 8.99 -> 0.02 GB, read 1.12 -> 1.12 GB, longest task 27 -> 17 s, peak JVM execution memory of a task 1369 -> 403 MB; with hot keys, at 1 GB of input CPU 674 -> 522 s, shuffle 3.28 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 437 -> 403 MB.

@@ -8,7 +8,7 @@ from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ebbtide.functions.columns import is_finite
@@ -29,6 +29,9 @@ MAX_TOTAL_WEIGHT = 1 + 1e-9
 # Each holder of a symbol turns into a row per day, so slices of holders are kept small.
 HOLDERS_PER_SLICE = 200
 
+# To attribute an account's profit, its lookback is cut into one stretch per so many holdings.
+HOLDINGS_PER_STRETCH = 200
+
 
 def _checked_settings(universe: DataFrame, weights: DataFrame) -> DataFrame:
     """One row per symbol that an account lists or weights, with the account-wide checks on it.
@@ -133,13 +136,24 @@ def _holding_days(holdings: DataFrame, histories: DataFrame) -> DataFrame:
     )
 
 
-def daily_portfolio_returns(holdings: DataFrame, histories: DataFrame) -> DataFrame:
-    """Each account's log return on every date on which one of its weighted symbols has a bar."""
-    return (
-        _holding_days(holdings.where(F.col("weight") > 0), histories)
-        .groupBy("account_id", "et_date")
-        .agg(F.log1p(F.sum(F.col("weight") * F.col("gain"))).alias("portfolio_return"))
-    )
+def daily_portfolio_returns(
+    holdings: DataFrame, histories: DataFrame, stretch: Column | None = None
+) -> DataFrame:
+    """Each account's log return on every date on which one of its weighted symbols has a bar.
+
+    Given a ``stretch``, which numbers runs of an account's dates, each holding keeps its own row
+    of the date, with its ``weighted_gain``. Those rows come partitioned by account and stretch.
+    """
+    days = _holding_days(holdings.where(F.col("weight") > 0), histories)
+    days = days.withColumn("weighted_gain", F.col("weight") * F.col("gain"))
+    gain = F.sum("weighted_gain")
+    if stretch is None:
+        return days.groupBy("account_id", "et_date").agg(F.log1p(gain).alias("portfolio_return"))
+
+    by_date = Window.partitionBy("account_id", "stretch").orderBy("et_date")
+    same_date = by_date.rangeBetween(Window.currentRow, Window.currentRow)
+    days = days.select(*HOLDING_KEY, stretch.alias("stretch"), "weighted_gain", "et_date")
+    return days.withColumn("portfolio_return", F.log1p(gain.over(same_date)))
 
 
 def compound_equity(returns: DataFrame, starting_capital: float) -> DataFrame:
@@ -153,6 +167,11 @@ def compound_equity(returns: DataFrame, starting_capital: float) -> DataFrame:
     return returns.withColumn("equity", starting_capital * growth)
 
 
+def _growth(frame: WindowSpec) -> Column:
+    """The factor by which the portfolio returns in a window frame grow equity; 1 if it has none."""
+    return F.exp(F.coalesce(F.sum("portfolio_return").over(frame), F.lit(0.0)))
+
+
 def score_portfolios(returns: DataFrame, periods_per_year: int) -> DataFrame:
     """Score each account's daily returns. A day on which gains and losses cancel is no win."""
     return (
@@ -218,6 +237,9 @@ def portfolio_attribution(
 
     Each day a symbol earns its weighted gain on the equity with which the account began the day,
     so the shares add up to the account's whole profit.
+
+    The daily rows are shuffled once, by account and stretch of dates. Most accounts have a single
+    stretch. A wide one has more, so that it never has to fit into one task.
     """
     ensure_checkpoint_dir(spark)
     accounts = spark.read.schema(ACCOUNTS).parquet(f"{data_dir}/accounts.parquet")
@@ -226,25 +248,41 @@ def portfolio_attribution(
 
     series = reversal_series(load_bars(spark, data_dir, settings.lookback_start(as_of), as_of))
     histories = symbol_histories(series)
-    holdings = account_holdings(accounts, universe, weights).where(F.col("weight") > 0).checkpoint()
-
-    earlier = (
-        Window.partitionBy("account_id")
-        .orderBy("et_date")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    holdings = account_holdings(accounts, universe, weights).where(F.col("weight") > 0)
+
+    account, start = Window.partitionBy("account_id"), settings.lookback_start(as_of)
+    n_stretches = F.ceil(F.count("*").over(account) / HOLDINGS_PER_STRETCH)
+    holdings = holdings.withColumn("n_stretches", n_stretches).checkpoint()
+    elapsed = F.datediff("et_date", F.lit(start)) / (as_of - start).days
+    days = daily_portfolio_returns(holdings, histories, F.floor(elapsed * F.col("n_stretches")))
+
+    # A date's return counts on its last row only, so earlier rows add up to earlier dates.
+    by_date = Window.partitionBy("account_id", "stretch").orderBy("et_date")
+    ends_date = ~F.lead("et_date").over(by_date).eqNullSafe(F.col("et_date"))
+    growth = _growth(by_date.rowsBetween(Window.unboundedPreceding, -1))
+    parts = (
+        days.withColumn("portfolio_return", F.when(ends_date, F.col("portfolio_return")))
+        .withColumn("opening_equity", settings.starting_capital * growth)
+        .groupBy(*HOLDING_KEY, "stretch")
+        .agg(
+            F.count("*").alias("n_days"),
+            F.sum(F.col("weighted_gain") * F.col("opening_equity")).alias("pnl"),
+            F.sum("portfolio_return").alias("portfolio_return"),
+        )
+        .checkpoint()
     )
-    growth = F.exp(F.coalesce(F.sum("portfolio_return").over(earlier), F.lit(0.0)))
-    opening_equity = daily_portfolio_returns(holdings, histories).select(
-        "account_id", "et_date", (settings.starting_capital * growth).alias("opening_equity")
+
+    # Every stretch began with the starting capital, and is scaled by the growth before it.
+    head_start = _growth(account.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1))
+    scales = (
+        parts.groupBy("account_id", "stretch")
+        .agg(F.sum("portfolio_return").alias("portfolio_return"))
+        .select("account_id", "stretch", head_start.alias("scale"))
     )
     earnings = (
-        _holding_days(holdings, histories)
-        .join(opening_equity.hint("merge"), ["account_id", "et_date"])
+        parts.join(scales, ["account_id", "stretch"])
         .groupBy(*HOLDING_KEY)
-        .agg(
-            F.count("*").alias("n_days"),
-            F.sum(F.col("weight") * F.col("gain") * F.col("opening_equity")).alias("pnl"),
-        )
+        .agg(F.sum("n_days").alias("n_days"), F.sum(F.col("pnl") * F.col("scale")).alias("pnl"))
     )
     return (
         holdings.select(*HOLDING_KEY, "weight")

@@ -68,6 +68,51 @@ def test_slicing_popular_symbols_changes_no_result(spark, sample_dir, monkeypatc
     assert_matches_sql(stats, portfolio_sql.PORTFOLIO_STATS_SQL, sample_dir)
 
 
+def test_attribution_unpacks_and_shuffles_the_daily_rows_once(spark, sample_dir, monkeypatch):
+    frame, steps = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def noted_checkpoint(rows):
+        steps.append(rows)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", noted_checkpoint)
+    steps.append(portfolio.portfolio_attribution(spark, sample_dir))
+
+    plans = [step.select("*")._jdf.queryExecution().executedPlan().toString() for step in steps]
+    (daily_plan,) = [plan for plan in plans if "et_date" in plan]
+    assert daily_plan.count("Generate inline(days") == 1
+    assert daily_plan.count("Exchange hashpartitioning(account_id") == 1
+
+
+def test_cutting_accounts_into_stretches_changes_no_attribution(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(portfolio, "HOLDINGS_PER_STRETCH", 1)
+    shares = portfolio.portfolio_attribution(spark, data_dir)
+    assert_matches_sql(shares, portfolio_sql.PORTFOLIO_ATTRIBUTION_SQL, data_dir, 1e-6)
+
+
+def test_attribution_of_repeated_accounts_and_null_keys(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        accounts=[account(1), account(1), account(2), account(None)],
+        universe=listing(1, "A") + listing(2, "A", None) + listing(None, "A"),
+        raw_bars=daily_bars("A", [100.0, 110.0, 99.0]) + daily_bars(None, [1.0, 2.0, 3.0]),
+    )
+
+    # A gains a tenth and then a ninth. An account that comes twice holds it twice.
+    twice = pytest.approx(2 * (5_000 + 60_000 / 9))
+    assert rows_of(portfolio.portfolio_attribution(spark, data_dir)) == [
+        (1, "A", 1.0, 6, twice),
+        (1, "A", 1.0, 6, twice),
+        (2, None, 0.5, 0, 0.0),
+        (2, "A", 0.5, 3, pytest.approx(2_500 + 52_500 * 0.5 / 9)),
+    ]
+
+
+def test_attribution_of_empty_tables(spark, tmp_path):
+    assert portfolio.portfolio_attribution(spark, write_tables(tmp_path)).collect() == []
+
+
 def test_salted_join_spreads_a_hot_key_over_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
