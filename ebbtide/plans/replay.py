@@ -19,7 +19,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbtide.functions.skew import salted_join
@@ -139,10 +139,11 @@ def replay_holdings(
 
 
 def _quotes_by_period(bars: DataFrame, days: list[date], settings: Settings) -> DataFrame:
-    """Per symbol and period, the ``quotes`` of its days: signals, closes and new marks.
+    """Per symbol and period, its signals, closes and new marks, each as a map from day to value.
 
     A bar dated between two sessions fills no order, but is the next session's mark until that has
-    a close of its own. Values that a quote lacks are NaN.
+    a close of its own. These rows are copied to every group that holds the symbol, so a day
+    without a value has no entry.
     """
     dates = [days[0] + timedelta(days=n) for n in range((days[-1] - days[0]).days + 1)]
     numbers = [bisect_left(days, day) for day in dates]
@@ -155,7 +156,7 @@ def _quotes_by_period(bars: DataFrame, days: list[date], settings: Settings) ->
         .withColumnRenamed("as_of", "et_date")
         .join(calendar, "et_date")
         .where(is_session)
-        .select("symbol", "number", F.col("signal").cast("double"), "prev_close")
+        .select("symbol", "number", F.col("signal").cast("byte"), "prev_close")
     )
     next_date = F.lead("et_date").over(Window.partitionBy("symbol").orderBy("et_date"))
     closes = (
@@ -166,13 +167,16 @@ def _quotes_by_period(bars: DataFrame, days: list[date], settings: Settings) ->
         .select("symbol", "number", "close", "mark")
     )
     period = F.floor(F.col("number") / DAYS_PER_PERIOD).cast("int").alias("period")
-    day = (F.col("number") % DAYS_PER_PERIOD).alias("day")
-    quote = F.struct(day, *_Book.QUOTED)
+    day = (F.col("number") % DAYS_PER_PERIOD).cast("byte")
+
+    def by_day(name: str) -> Column:
+        entry = F.when(F.col(name).isNotNull(), F.struct(day, name))
+        return F.map_from_entries(F.collect_list(entry)).alias(name)
+
     return (
         signals.unionByName(closes, allowMissingColumns=True)
-        .fillna(float("nan"), _Book.QUOTED)
         .groupBy("symbol", period)
-        .agg(F.collect_list(quote).alias("quotes"))
+        .agg(*map(by_day, _Book.QUOTED))
     )
 
 
@@ -213,12 +217,12 @@ class _Book:
         values = np.full((len(self.QUOTED), DAYS_PER_PERIOD, n_symbols + 1), np.nan)
         if not prices:
             return values[:, :, np.zeros(len(self.symbols), int)]
-        lists = prices["quotes"].combine_chunks()
-        quotes, columns = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
         for matrix, name in zip(values, self.QUOTED):
-            given = quotes.field(name).to_numpy()
-            known = ~np.isnan(given)
-            matrix[quotes.field("day").to_numpy()[known], columns[known]] = given[known]
+            maps = prices[name].combine_chunks()
+            offsets = maps.offsets.to_numpy()
+            days, given = maps.values[offsets[0] : offsets[-1]].flatten()
+            columns = np.repeat(np.arange(n_symbols), np.diff(offsets))
+            matrix[days.to_numpy(), columns] = given.to_numpy()
         places = pc.index_in(self.symbols, prices["symbol"].combine_chunks())
         return values[:, :, pc.fill_null(places, n_symbols).to_numpy()]
 

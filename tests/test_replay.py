@@ -7,8 +7,9 @@ import pytest
 
 from ebbtide.operators.fills import wrong_side_positions
 from ebbtide.operators.portfolio_sql import RESOLVED_WEIGHTS_SQL
-from ebbtide.plans.replay import account_replay
+from ebbtide.plans.replay import _quotes_by_period, account_replay
 from ebbtide.settings import AS_OF, Settings
+from ebbtide.sources.bars import load_bars
 from ebbtide.sources.bars_sql import CLEAN_BARS_SQL
 from tests.helpers import (
     account,
@@ -123,6 +124,45 @@ def test_a_week_worked_out_by_hand(spark, tmp_path, output_dir):
     assert len(list(Path(output_dir, "replay_days").iterdir())) == 2
 
 
+def test_quotes_carry_only_the_values_that_a_day_has(spark, tmp_path):
+    # Of the three sessions, the first has no signal yet, and the second has no bar of its own.
+    closes = {5: 100.0, 4: 110.0, 3: 90.0, 1: 80.0}
+    raw_bars = [bar("A", days_ago(age), close) for age, close in closes.items()]
+    bars = load_bars(spark, write_tables(tmp_path, raw_bars=raw_bars))
+
+    (quotes,) = _quotes_by_period(bars, [days_ago(age) for age in (4, 2, 1)], Settings()).collect()
+
+    assert quotes.asDict() == {
+        "symbol": "A",
+        "period": 0,
+        "signal": {1: 1, 2: 1},
+        "prev_close": {1: 90.0, 2: 90.0},
+        "close": {0: 110.0, 2: 80.0},
+        "mark": {0: 110.0, 1: 90.0, 2: 80.0},
+    }
+
+
+def test_replay_of_repeated_rows_and_null_keys(spark, tmp_path):
+    closes = [101.0, 100.0, 110.0, 105.0]
+    data_dir = write_tables(
+        tmp_path,
+        accounts=[account(1), account(1), account(2), account(None)],
+        universe=listing(1, "A") + listing(2, "A", None) + listing(None, "A"),
+        assets=[asset("A"), asset(None)],
+        raw_bars=daily_bars("A", closes) * 2 + daily_bars(None, closes),
+        market_sessions=[session(days_ago(age)) for age in (2, 1, 1)],
+    )
+    settings = Settings(starting_capital=1_000.0, position_fraction=1.0)
+
+    # An account that comes twice holds its symbol twice, and a null symbol's share stays in cash.
+    assert rows_of(account_replay(spark, data_dir, settings=settings)) == [
+        (1, days_ago(2), 2, -1_200.0, 2_200.0, 1_000.0),
+        (1, days_ago(1), 2, 900.0, 0.0, 900.0),
+        (2, days_ago(2), 1, 450.0, 550.0, 1_000.0),
+        (2, days_ago(1), 1, 975.0, 0.0, 975.0),
+    ]
+
+
 @pytest.mark.parametrize("tables", [{}, {"market_sessions": [session(days_ago(1))]}])
 def test_replay_of_empty_tables(spark, tmp_path, tables):
     assert account_replay(spark, write_tables(tmp_path, **tables)).collect() == []
