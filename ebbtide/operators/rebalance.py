@@ -30,7 +30,7 @@ from ebbtide.sources.storage import ensure_checkpoint_dir
 
 
 def closed_bar_signals(
-    bars: DataFrame, first_day: date, last_day: date, settings: Settings
+    bars: DataFrame, first_day: date, last_day: date, settings: Settings, keep_bars: bool = False
 ) -> DataFrame:
     """The signal of each symbol on each ``as_of`` date of a range, and the two closes behind it.
 
@@ -38,6 +38,10 @@ def closed_bar_signals(
     a day without two such bars. Each bar lists the few days on which it is the latest one, which
     turns the as-of lookup into an equi-join on symbol and date. The clean ``bars`` have to reach
     back to ``settings.signal_start(first_day)``.
+
+    ``keep_bars`` saves a second pass where the bars are needed too. Every bar then has one more
+    row, with a null ``as_of``, that gives it as ``prev_date`` and ``prev_close``. The column
+    ``next_date`` is added, with the date of the bar after it.
     """
     max_age = settings.max_bar_age_days
     by_date = Window.partitionBy("symbol").orderBy("et_date")
@@ -51,15 +55,18 @@ def closed_bar_signals(
     )
     serves_from = F.greatest(F.date_add("prev_date", 1), F.lit(first_day))
     serves_until = F.least("next_date", F.date_add("prev_prev_date", max_age), F.lit(last_day))
-    return pairs.where(F.col("prev_prev_date").isNotNull() & (serves_from <= serves_until)).select(
+    serves = F.col("prev_prev_date").isNotNull() & (serves_from <= serves_until)
+    days = F.when(serves, F.sequence(serves_from, serves_until)).otherwise(F.array())
+    return pairs.select(
         "symbol",
-        F.explode(F.sequence(serves_from, serves_until)).alias("as_of"),
+        F.explode(F.array_append(days, None) if keep_bars else days).alias("as_of"),
         "prev_prev_date",
         "prev_date",
         "prev_prev_close",
         "prev_close",
         F.log(F.col("prev_close") / F.col("prev_prev_close")).alias("lag_return"),
         F.when(F.col("prev_close") > F.col("prev_prev_close"), -1).otherwise(1).alias("signal"),
+        *(["next_date"] if keep_bars else []),
     )
 
 

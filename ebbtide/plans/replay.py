@@ -19,7 +19,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbtide.functions.skew import salted_join
@@ -149,34 +149,28 @@ def _quotes_by_period(bars: DataFrame, days: list[date], settings: Settings) ->
     numbers = [bisect_left(days, day) for day in dates]
     calendar = {"et_date": dates, "number": numbers, "session": [days[n] for n in numbers]}
     calendar = F.broadcast(bars.sparkSession.createDataFrame(pa.table(calendar)))
-    is_session = F.col("et_date") == F.col("session")
-
-    signals = (
-        closed_bar_signals(bars, days[0], days[-1], settings)
-        .withColumnRenamed("as_of", "et_date")
-        .join(calendar, "et_date")
-        .where(is_session)
-        .select("symbol", "number", F.col("signal").cast("byte"), "prev_close")
-    )
-    next_date = F.lead("et_date").over(Window.partitionBy("symbol").orderBy("et_date"))
-    closes = (
-        bars.withColumn("next_date", next_date)
+    rows = (
+        closed_bar_signals(bars, days[0], days[-1], settings, keep_bars=True)
+        .withColumn("et_date", F.coalesce("as_of", "prev_date"))
         .join(calendar, "et_date")
-        .where(F.col("next_date").isNull() | (F.col("next_date") > F.col("session")))
-        .withColumns({"mark": F.col("close"), "close": F.when(is_session, F.col("close"))})
-        .select("symbol", "number", "close", "mark")
     )
+
+    # A row with an as_of date is that day's signal. A row without one is a bar.
+    session, next_date, price = F.col("session"), F.col("next_date"), F.col("prev_close")
+    is_signal = F.col("as_of") == session
+    is_mark = F.col("as_of").isNull() & (next_date.isNull() | (next_date > session))
     period = F.floor(F.col("number") / DAYS_PER_PERIOD).cast("int").alias("period")
     day = (F.col("number") % DAYS_PER_PERIOD).cast("byte")
 
-    def by_day(name: str) -> Column:
-        entry = F.when(F.col(name).isNotNull(), F.struct(day, name))
-        return F.map_from_entries(F.collect_list(entry)).alias(name)
+    def by_day(is_known: Column, value: Column) -> Column:
+        return F.map_from_entries(F.collect_list(F.when(is_known, F.struct(day, value))))
 
-    return (
-        signals.unionByName(closes, allowMissingColumns=True)
-        .groupBy("symbol", period)
-        .agg(*map(by_day, _Book.QUOTED))
+    quoted = rows.where(is_signal | is_mark)
+    return quoted.groupBy("symbol", period).agg(
+        by_day(is_signal, F.col("signal").cast("byte")).alias("signal"),
+        by_day(is_signal, price).alias("prev_close"),
+        by_day(is_mark & (F.col("et_date") == session), price).alias("close"),
+        by_day(is_mark, price).alias("mark"),
     )
 
 

@@ -142,6 +142,12 @@ def test_quotes_carry_only_the_values_that_a_day_has(spark, tmp_path):
     }
 
 
+def test_quotes_take_one_pass_over_the_bars(spark, sample_dir, capsys):
+    _quotes_by_period(load_bars(spark, sample_dir), [days_ago(1)], Settings()).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and plan.count("Window [") == 1
+
+
 def test_replay_of_repeated_rows_and_null_keys(spark, tmp_path):
     closes = [101.0, 100.0, 110.0, 105.0]
     data_dir = write_tables(
